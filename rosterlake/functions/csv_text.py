@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_NEXT_RECORD = rf"{_BYTE_ORDER_MARK}(?:\r?\n)*+(?!\z)({_RECORD})"
+_NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}(?:\r?\n)*+(?!\z)({_RECORD})"
 
 
 def records(text: str) -> str:
@@ -21,7 +21,7 @@ def records(text: str) -> str:
 
 def first_record(text: str) -> str:
     """The header of a file, or null if the file has no record."""
-    return rf"nullif(regexp_extract({text}, r'\A{_NEXT_RECORD}', 1), '')"
+    return f"nullif(regexp_extract({text}, r'{_NEXT_RECORD}', 1), '')"
 
 
 def fields(record: str) -> str:

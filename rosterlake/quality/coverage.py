@@ -66,12 +66,13 @@ def reconcile_views(staged: Mapping[str, DataFrame], fact: DataFrame) -> DataFra
             "table_name", f"if(table_name = '{FACT}', reviews, 0) AS input_rows", "0L AS output_rows"
         )
     )
+    is_dropped = F.expr(f"output_rows = 0 AND table_name <> '{FACT}'")
     return (
         flows.unionByName(starting_counts)
         .groupBy("table_name")
         .agg(
             F.sum("input_rows").alias("input_rows"),
-            total(F.when(F.col("output_rows") == 0, F.col("input_rows"))).alias("dropped_rows"),
+            total(F.when(is_dropped, F.col("input_rows"))).alias("dropped_rows"),
             F.sum("output_rows").alias("output_rows"),
         )
     )

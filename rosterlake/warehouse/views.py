@@ -44,7 +44,7 @@ def salary_by_job_level(employees: DataFrame) -> DataFrame:
     return summary.join(exact_median(salaries, keys, "base_salary_annual"), keys, "left").select(
         *keys,
         round_aggregate("mean", MONEY_PLACES).alias("avg_salary"),
-        round_half_even("median", MONEY_PLACES).alias("median_salary"),
+        round_aggregate("median", MONEY_PLACES).alias("median_salary"),
         "employee_count",
     )
 
