@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,16 @@ PACKAGES = ("warehouse", "uploads", "quality", "history", "performance", "people
 
 def batch_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``queries`` module. All take ``(spark, data_dir)``."""
-    modules = [import_module(f"rosterlake.{package}.queries") for package in PACKAGES]
+    found = {}
+    for package in PACKAGES:
+        found |= public_functions(import_module(f"rosterlake.{package}.queries"))
+    return found
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself, other than private ones."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
