@@ -34,13 +34,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rosterlake").setLevel(logging.INFO)
     try:
-        arguments.handler(spark or build_session(), arguments)
+        arguments.handler(spark or build_session(dict(arguments.conf)), arguments)
     except RosterlakeError as error:
         parser.exit(1, f"rosterlake: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlake", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name the queries and the streams.")
 
@@ -73,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
+
+
 def _list_jobs() -> None:
     for name, query in batch_queries().items():
         print(f"query  {name:<34} {_summary(query)}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.errors import MissingTableError
 from rosterlake.sources.csv_files import read_export
 from rosterlake.sources.filesystem import Folder
+from rosterlake.sources.layer import Layer
 from rosterlake.sources.layouts import EXPORTS, SCHEMAS
 from rosterlake.staging.tables import first_listed, stage
 from rosterlake.warehouse.star import fact_employee_monthly
@@ -22,7 +23,8 @@ class Dataset:
     """The tables under ``root``, each as ``<name>.parquet`` or, for an export, ``<name>.csv``.
 
     Parquet is read with the declared schemas, unless ``keep_unknown_columns`` asks for the
-    files' own.
+    files' own. ``root`` may also be a staging layer, which saves parsing the exports again and
+    lets filters reach the Parquet scan.
     """
 
     def __init__(
@@ -37,9 +39,12 @@ class Dataset:
         self.as_of = as_of
         self._keep_unknown_columns = keep_unknown_columns
         self._folder = Folder(spark, root)
+        self._layer = Layer(spark, root)
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
+        if self._layer.has(table):
+            raise MissingTableError(f"{self._folder.uri} holds {table} only in staged form")
         if self._folder.has(f"{table}.parquet"):
             reader = self.spark.read
             if not self._keep_unknown_columns:
@@ -51,6 +56,8 @@ class Dataset:
 
     def staged(self, table: str) -> DataFrame:
         """An export, staged."""
+        if self._layer.has(table):
+            return self._layer.read(table)
         return stage(table, self.raw(table), self.as_of)
 
     def all_staged(self) -> dict[str, DataFrame]:

@@ -5,8 +5,6 @@ each has its own header. Like ``parsing``, the functions take and return Spark S
 quantifier is possessive, so long or broken text neither backtracks nor overflows the stack.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 # An optional quoted part, then anything up to a comma or the end of the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -33,9 +31,3 @@ def fields(record: str) -> str:
         THEN transform({as_written}, field -> if(field LIKE '"%"', {unquoted}, field))
         ELSE split({record}, ',')
     END"""
-
-
-def lower_case(text: str) -> str:
-    """``lower``, which takes seconds to load its Unicode tables, only where ASCII will not do."""
-    ascii_only = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return f"if(length({text}) = octet_length({text}), {ascii_only}, lower({text}))"

@@ -38,9 +38,9 @@ def comparable(value: Column | str) -> Column:
     return round_half_even(value, NOISE_PLACES)
 
 
-def zero_if_noise(value: Column) -> Column:
+def zero_if_noise(value: Column | str) -> Column:
     """Zero for magnitudes that cannot be told from zero."""
-    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
+    return F.when(F.abs(value) < NOISE, 0.0).otherwise(as_column(value))
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:

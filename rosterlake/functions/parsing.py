@@ -4,6 +4,8 @@ The functions take and return Spark SQL text instead of Columns. They are applie
 column of every export, and one ``selectExpr`` plans far faster than hundreds of Column calls.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Texts that spreadsheets and export tools write in place of a missing value.
 MISSING_MARKERS = (
     "",
@@ -34,6 +36,8 @@ _DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _MONTH = r"^(?!0000)\d{4}-\d{1,2}\z"
 _FALSE_FLAG = r"(?i)^ *(?:false|f|no|n|[+-]?(?:0++\.?0*+|\.0++)(?:e[+-]?\d+)?) *\z"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
+_SHORT_DECIMAL = r"^-?\d{1,30}(?:\.\d++)?\z"
+_SHORT_INTEGER = r"^-?\d{1,9}\z"
 _ZERO = r"^ *[+-]?[0.]++(?:[eE][+-]?\d+)? *\z"
 _TWENTY_SIGNIFICANT_DIGITS = r"^[ +\-0.]*+[1-9](?:\.?\d){18}[.0]*+[1-9]"
 
@@ -53,6 +57,12 @@ def text(value: str) -> str:
     return f"CASE WHEN {value} NOT IN ({_MARKER_LIST}) THEN {value} END"
 
 
+def lower_case(value: str) -> str:
+    """``lower``, which takes seconds to load its Unicode tables, only where ASCII will not do."""
+    ascii_only = f"translate({value}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if(length({value}) = octet_length({value}), {ascii_only}, lower({value}))"
+
+
 def without_nan(value: str) -> str:
     """Null in place of NaN, which would otherwise spread through every sum and mean."""
     return f"nanvl({value}, NULL)"
@@ -74,11 +84,10 @@ def flag(value: str) -> str:
     return f"coalesce({value} = 'False' OR {value} RLIKE r'{_FALSE_FLAG}', false) = false"
 
 
-def decimal_number(value: str) -> str:
-    """The finite decimal number in the text as a double, or null. Outer spaces are allowed."""
-    number = f"try_cast({value} AS DOUBLE)"
-    finite = f"abs({number}) < double('Infinity')"
-    return f"CASE WHEN {value} RLIKE r'{_DECIMAL}' AND {finite} THEN {number} END"
+def is_decimal(value: str) -> str:
+    """Whether the text is a finite number in plain decimal notation. Outer spaces are allowed."""
+    finite = f"abs(try_cast({value} AS DOUBLE)) < double('Infinity')"
+    return f"({value} RLIKE r'{_SHORT_DECIMAL}' OR {value} RLIKE r'{_DECIMAL}' AND {finite})"
 
 
 def whole_number(value: str, sql_type: str) -> str:
@@ -89,6 +98,7 @@ def whole_number(value: str, sql_type: str) -> str:
     """
     exact = f"try_cast({value} AS DECIMAL(38, 19))"
     return f"""CASE
+        WHEN {value} RLIKE r'{_SHORT_INTEGER}' THEN CAST({value} AS {sql_type})
         WHEN {value} NOT RLIKE r'{_DECIMAL}' THEN NULL
         WHEN {value} RLIKE r'{_ZERO}' THEN CAST(0 AS {sql_type})
         WHEN {value} RLIKE r'{_TWENTY_SIGNIFICANT_DIGITS}' THEN NULL
@@ -99,4 +109,6 @@ def whole_number(value: str, sql_type: str) -> str:
 
 def number(value: str, sql_type: str) -> str:
     """The text as a DOUBLE, INT or BIGINT, or null if it is no number of that type."""
-    return decimal_number(value) if sql_type == "DOUBLE" else whole_number(value, sql_type)
+    if sql_type == "DOUBLE":
+        return f"try_cast({text(value)} AS DOUBLE)"
+    return whole_number(value, sql_type)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.concurrency import run_together
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import first_per_key, present
 from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, in_months
 from rosterlake.sources.workspace import cached
 from rosterlake.staging.tables import stage_monthly_performance
-from rosterlake.warehouse.star import FACT_COLUMNS, REVIEW_KEY, with_employee, with_kpis
+from rosterlake.warehouse.star import FACT_COLUMNS, REVIEW_KEY, with_kpis_and_employee
 
 _PROVENANCE = ("correction_id", "received_at", "withdrawn")
 
@@ -64,7 +65,7 @@ class CorrectedReviews:
             if months:
                 stored = self.table.read(months)
                 rows = (
-                    stored.join(news, list(REVIEW_KEY), "left_anti")
+                    join_null_safe(stored, news.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
                     .unionByName(self._rows_for(news.where("NOT withdrawn"), months))
                     .unionByName(
                         news.where("withdrawn").select(*REVIEW_KEY, *_PROVENANCE),
@@ -94,7 +95,7 @@ class CorrectedReviews:
 class CorrectedFact(CorrectedReviews):
     """The employee-month fact under a stream of corrections.
 
-    Only corrected reviews are joined again, and only with the KPIs of their months.
+    Only corrected reviews are joined again, and only their own KPI rows are shuffled.
     """
 
     def __init__(
@@ -109,6 +110,9 @@ class CorrectedFact(CorrectedReviews):
         return super().read(months).drop("correction_id")
 
     def _rows_for(self, reviews: DataFrame, months: Sequence[int] | None) -> DataFrame:
-        kpis = self._kpis if months is None else self._kpis.where(in_months(months))
-        fact = with_employee(with_kpis(reviews, kpis), self._employees)
+        kpis = self._kpis
+        if months is not None:
+            keys = reviews.select(*REVIEW_KEY)
+            kpis = join_null_safe(kpis.where(in_months(months)), keys, REVIEW_KEY, "left_semi")
+        fact = with_kpis_and_employee(reviews, kpis, self._employees)
         return fact.select(*FACT_COLUMNS, *_PROVENANCE)

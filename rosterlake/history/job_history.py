@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import join_monthly
 from rosterlake.operators.keyed import first_per_key
 from rosterlake.sources.stored_tables import StoredTable, by_hash
 
@@ -41,18 +42,16 @@ def reviews_with_job(reviews: DataFrame, history: DataFrame) -> DataFrame:
     one version per calendar month, however often the employee's record was edited.
     """
     versions = history.where("valid_to IS NULL OR valid_to > last_day(valid_from)").selectExpr(
-        "employee_id AS holder",
+        "employee_id",
         "trunc(valid_from, 'month') AS first_month",
         "trunc(valid_to, 'month') AS next_month",
         "valid_from",
         *JOB_COLUMNS,
         "is_active",
     )
-    holds = F.expr(
-        "employee_id = holder AND year_month >= first_month"
-        " AND (next_month IS NULL OR year_month < next_month)"
-    )
-    return reviews.join(versions, holds, "left").drop("holder", "first_month", "next_month")
+    holds = "year_month >= first_month AND (next_month IS NULL OR year_month < next_month)"
+    joined = join_monthly(reviews, versions, "employee_id", "left", holds)
+    return joined.drop("first_month", "next_month")
 
 
 class StoredJobHistory:

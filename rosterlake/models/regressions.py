@@ -1,15 +1,14 @@
 """What ratings and salaries depend on, by least squares over all rows."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.numbers import zero_if_noise
 from rosterlake.operators.keyed import present
 from rosterlake.operators.least_squares import MAX_DIRECT_TERMS, least_squares
+from rosterlake.operators.moments import Moments, moments_by, slopes_of_last
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import checkpoint
 
@@ -23,9 +22,6 @@ RATING_PREDICTORS = (
 )
 PAY_LABELS = ("job_level", "department", "employment_type")
 
-# Predictors whose correlation matrix has an eigenvalue this small are linearly dependent.
-_SINGULAR = 1e-11
-
 
 def rating_drivers(fact: DataFrame, predictors: Sequence[str] = RATING_PREDICTORS) -> DataFrame:
     """The rating points that go with one more unit of each predictor, the others held equal.
@@ -34,30 +30,23 @@ def rating_drivers(fact: DataFrame, predictors: Sequence[str] = RATING_PREDICTOR
     Coefficients are null if the data does not determine them.
     """
     columns = [*predictors, "performance_rating"]
-    count, averages, varying, packed = (
-        present(fact, *columns)
-        .agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*(F.expr(f"min({name}) < max({name})") for name in columns)),
-            covariances(columns),
-        )
-        .first()
-    )
+    everything = moments_by(present(fact, *columns), columns, F.lit("all"))
+    moments = everything.get("all", Moments.of_no_rows(len(columns)))
 
     coefficients, r_squared = [None] * len(columns), None
-    matrix = covariance_matrix(packed, len(columns))
-    slopes = solve_for_last(matrix) if all(varying[:-1]) else None
+    slopes = slopes_of_last(moments.scatter) if moments.varies[:-1].all() else None
     if slopes is not None:
-        coefficients = [averages[-1] - slopes @ averages[:-1], *slopes]
-        r_squared = slopes @ matrix[:-1, -1] / matrix[-1, -1] if varying[-1] else None
+        coefficients = [moments.means[-1] - slopes @ moments.means[:-1], *slopes]
+        if moments.varies[-1]:
+            r_squared = slopes @ moments.scatter[:-1, -1] / moments.scatter[-1, -1]
 
+    terms = zip(["intercept", *predictors], coefficients)
     fitted = local_table(
         fact.sparkSession,
-        [(*term, count, r_squared) for term in zip(["intercept", *predictors], coefficients)],
+        [(*term, moments.count, r_squared) for term in terms],
         "term STRING, coefficient DOUBLE, rows_used BIGINT, r_squared DOUBLE",
     )
-    return fitted.withColumns({name: zero_if_noise(F.col(name)) for name in ("coefficient", "r_squared")})
+    return fitted.withColumns({name: zero_if_noise(name) for name in ("coefficient", "r_squared")})
 
 
 def expected_pay(roster: DataFrame, max_direct_terms: int = MAX_DIRECT_TERMS) -> DataFrame:
@@ -108,27 +97,3 @@ def expected_pay(roster: DataFrame, max_direct_terms: int = MAX_DIRECT_TERMS) ->
         "exp(log_pay) AS expected_salary",
         "try_divide(base_salary_annual, exp(log_pay)) AS pay_ratio",
     )
-
-
-def covariances(columns: Sequence[str]) -> Column:
-    """Aggregate: the population covariance of every two columns, for ``covariance_matrix``."""
-    pairs = combinations_with_replacement(columns, 2)
-    return F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})")
-
-
-def covariance_matrix(packed: Sequence[float | None], size: int) -> np.ndarray:
-    """The symmetric matrix of a ``covariances`` value."""
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = np.array(packed, dtype=float)
-    return upper + np.triu(upper, 1).T
-
-
-def solve_for_last(matrix: np.ndarray) -> np.ndarray | None:
-    """From a covariance matrix: the slopes of its last variable on the others, if they are unique."""
-    if not np.isfinite(matrix).all() or not (matrix.diagonal()[:-1] > 0).all():
-        return None
-    spread = np.sqrt(matrix.diagonal()[:-1])
-    correlations = matrix[:-1, :-1] / np.outer(spread, spread)
-    if np.linalg.eigvalsh(correlations)[0] < _SINGULAR:
-        return None
-    return np.linalg.solve(correlations, matrix[:-1, -1] / spread) / spread

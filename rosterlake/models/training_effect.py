@@ -7,16 +7,17 @@ The estimate is causal unless training is assigned in reaction to passing highs
 that has not happened yet cannot have an effect, so the row for month -1 tests just that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import on_scale
 from rosterlake.functions.months import monthly_window
-from rosterlake.models.regressions import covariance_matrix, covariances, solve_for_last
 from rosterlake.operators.keyed import grouped, present
+from rosterlake.operators.moments import Moments, moments_by, slopes_of_last
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import checkpoint
 from rosterlake.warehouse.star import REVIEW_KEY
@@ -38,19 +39,9 @@ def training_effect(reviews: DataFrame, months_later: Sequence[int] = MONTHS_LAT
     changes = [*(f"hours_change_{lag}" for lag in lags), "rating_change"]
     panel = checkpoint(present(_panel(reviews, months_later), *changes))
 
-    months = (
-        panel.groupBy("year_month")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, changes)).alias("averages"),
-            covariances(changes).alias("packed"),
-        )
-        .collect()
-    )
-    scatter = np.zeros((len(changes), len(changes)))
-    for month in sorted(months):
-        scatter += month.size * covariance_matrix(month.packed, len(changes))
-    effects = solve_for_last(scatter)
+    months = moments_by(panel, changes, F.col("year_month"))
+    scatter = sum((month.scatter for month in months.values()), np.zeros((len(changes),) * 2))
+    effects = slopes_of_last(scatter)
 
     unknown = [None] * len(lags)
     errors = unknown if effects is None else _errors(panel, changes, months, scatter, effects)
@@ -95,14 +86,14 @@ def _mean_on_scale(measure: str) -> Column:
 def _errors(
     panel: DataFrame,
     changes: Sequence[str],
-    months: Sequence[Row],
+    months: Mapping[date, Moments],
     scatter: np.ndarray,
     effects: np.ndarray,
 ) -> list[float]:
     """Standard errors clustered by employee: the root of everyone's squared influence, summed."""
     averages = local_table(
         panel.sparkSession,
-        [(month.year_month, month.averages) for month in months],
+        [(month, moments.means.tolist()) for month, moments in months.items()],
         "year_month DATE, averages ARRAY<DOUBLE>",
     )
     centred = [f"({name} - averages[{i}])" for i, name in enumerate(changes)]

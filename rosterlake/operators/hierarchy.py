@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.sources.workspace import checkpoint
 
@@ -100,7 +101,7 @@ def _describe(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     looping = looping.join(members, "node", "left")
     if weights:
         totals = grouped(state, "loop").agg(*(F.sum(name).alias(f"all_{name}") for name in weights))
-        looping = looping.join(totals, "loop")
+        looping = join_null_safe(looping, totals, ["loop"], "inner")
     return ending.unionByName(
         looping.selectExpr(
             "node",

@@ -1,4 +1,4 @@
-"""Grouping, picking, joining and stacking rows by key."""
+"""Grouping, picking and stacking rows by key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -40,13 +40,6 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> D
     return rows.orderBy(*order).limit(count).withColumn("place", place)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided join on ``keys`` in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.operators.keyed import join_null_safe, present
+from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.keyed import present
 
 # Each band is 0.4% wider than the one below: around 30,000 it spans some 12,000 amounts in cents.
 _BANDS_PER_E_FOLD = 256

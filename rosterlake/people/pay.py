@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.numbers import percentage
-from rosterlake.operators.keyed import grouped, join_null_safe, present
+from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.ranking import exact_median, median_of_positions, value_positions
 from rosterlake.sources.workspace import checkpoint
 from rosterlake.warehouse.views import turnover_counts
@@ -21,7 +22,8 @@ def pay_position(roster: DataFrame) -> DataFrame:
     paid = checkpoint(paid.select("employee_id", *PEER_GROUP, SALARY))
     positions = value_positions(paid, PEER_GROUP, SALARY)
     medians = median_of_positions(positions, PEER_GROUP, SALARY)
-    return paid.join(positions.join(medians, list(PEER_GROUP)), [*PEER_GROUP, SALARY]).selectExpr(
+    salaries = join_null_safe(positions, medians, PEER_GROUP, "inner")
+    return join_null_safe(paid, salaries, [*PEER_GROUP, SALARY], "inner").selectExpr(
         *paid.columns,
         "group_size AS peers",
         "median AS peer_median",

@@ -1,6 +1,6 @@
 """The dashboard's cube: performance for every combination of its four filters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import mergeable_means, merged_means
@@ -9,20 +9,36 @@ FILTERS = ("year", "store_id", "department", "job_level")
 _MEANS = ("avg_performance", "avg_satisfaction", "avg_productivity")
 
 
-def workforce_cube(fact: DataFrame) -> DataFrame:
-    """Rows, distinct employees and three means for all 16 subsets of ``FILTERS``.
+def workforce_cube(fact: DataFrame, employees: DataFrame) -> DataFrame:
+    """Rows, exact distinct employees and three means for all 16 subsets of ``FILTERS``.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for the filters left open, which tells them from null
-    values. The fact is first reduced to about one row per employee and year, so the cube's
-    sixteenfold expansion applies to a twelfth of the rows.
+    ``rolled_up`` adds 8, 4, 2 and 1 for the filters left open, which tells them from null values.
+
+    A distinct count in a cube would shuffle every employee sixteen times. But someone with one
+    employee row lies in one cell per year, so such people can be added up, counting only their
+    first year where years are rolled up. Only the repeated ids need the distinct count.
     """
-    employee_years = fact.groupBy("employee_id", *FILTERS).agg(
+    repeated = employees.groupBy("employee_id").agg(F.expr("count(*) > 1 AS repeated"))
+    placement = Window.partitionBy("employee_id", *FILTERS[1:]).orderBy("year")
+    totals = fact.groupBy("employee_id", *FILTERS).agg(
         F.count("*").alias("fact_rows"), *mergeable_means(*_MEANS)
     )
-    cube = employee_years.cube(*FILTERS).agg(
+    cells = (
+        totals.withColumn("nth_year", F.row_number().over(placement))
+        .join(repeated.where("repeated"), "employee_id", "left")
+        .withColumn("single", F.expr("employee_id IS NOT NULL AND repeated IS NULL"))
+        .groupBy(*FILTERS, F.expr("if(repeated, employee_id, NULL) AS repeated_id"))
+        .agg(
+            F.count_if("single").alias("singles"),
+            F.expr("count_if(single AND nth_year = 1) AS new_singles"),
+            *(F.sum(name).alias(name) for name in totals.columns[1 + len(FILTERS) :]),
+        )
+    )
+    singles = F.when(F.grouping("year") == 1, F.sum("new_singles")).otherwise(F.sum("singles"))
+    cube = cells.cube(*FILTERS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("fact_rows").alias("fact_rows"),
-        F.count_distinct("employee_id").alias("employees"),
+        (singles + F.count_distinct("repeated_id")).alias("employees"),
         *merged_means(*_MEANS),
     )
     return cube.select("rolled_up", *FILTERS, "fact_rows", "employees", *_MEANS)

@@ -78,5 +78,6 @@ def workforce_drilldown(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store performance for every dashboard filter over year, store, department and job level."""
-    cube = drilldown.workforce_cube(Dataset(spark, data_dir).fact)
+    data = Dataset(spark, data_dir)
+    cube = drilldown.workforce_cube(data.fact, data.employees)
     return save(cube, "workforce_drilldown", output_dir)

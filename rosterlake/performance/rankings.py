@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.measures import means
 from rosterlake.functions.months import monthly_window
 from rosterlake.functions.numbers import NOISE, comparable, zero_if_noise
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present, top_overall
+from rosterlake.sources.workspace import checkpoint
 from rosterlake.warehouse.views import team_summary
 
 KPI_SLOTS = (1, 2, 3)
@@ -49,10 +51,9 @@ def kpi_scores(kpis: DataFrame, roster: DataFrame) -> DataFrame:
     readings = kpis.selectExpr(
         "employee_id", "year", f"stack({len(KPI_SLOTS)}, {slots}) AS (kpi_name, value)"
     )
-    results = (
+    results = checkpoint(
         grouped(present(readings, "value"), "employee_id", "year", "kpi_name")
-        .agg(F.count("*").alias("readings"), F.sum("value").alias("value_sum"))
-        .withColumn("avg_value", F.expr("value_sum / readings"))
+        .agg(F.count("*").alias("readings"), F.avg("value").alias("avg_value"))
         .join(present(roster, "job_role").select("employee_id", "job_role"), "employee_id")
     )
 
@@ -64,7 +65,7 @@ def kpi_scores(kpis: DataFrame, roster: DataFrame) -> DataFrame:
         F.stddev_samp("avg_value").alias("deviation"),
     )
     z_score = zero_if_noise(F.expr("try_divide(avg_value - peer_avg, deviation)"))
-    return results.join(peers, peer_group).select(
+    return join_null_safe(results, peers, peer_group, "inner").select(
         "employee_id",
         "year",
         "kpi_name",

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import on_scale
+from rosterlake.functions.numbers import zero_if_noise
 from rosterlake.functions.statistics import correlation, intercept, slope
 from rosterlake.operators.keyed import grouped, present
+from rosterlake.operators.moments import Moments, moments_by
 from rosterlake.operators.summaries import local_table, per_label_and_overall
 
 WORKFORCE_MEASURES = (
@@ -56,17 +58,25 @@ def age_fit(roster: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def measure_correlations(fact: DataFrame, measures: Sequence[str] = WORKFORCE_MEASURES) -> DataFrame:
-    """Pearson's correlation of every two measures, each over the rows that have both."""
-    pairs = list(combinations(measures, 2))
-    values = ", ".join(f"struct(double({a}) AS x, double({b}) AS y)" for a, b in pairs)
-    observed = fact.selectExpr(f"posexplode(array({values})) AS (pair, value)").select("pair", "value.*")
-    found = grouped(present(observed, "x", "y"), "pair").agg(
-        F.count("*").alias("pairs"), correlation("x", "y").alias("correlation")
-    )
-    names = local_table(
-        fact.sparkSession,
-        [(number, *pair) for number, pair in enumerate(pairs)],
-        "pair INT, measure_a STRING, measure_b STRING",
+def measure_correlations(
+    fact: DataFrame, measures: Sequence[str] = WORKFORCE_MEASURES
+) -> DataFrame:
+    """Pearson's correlation of every two measures, each over the rows that have both.
+
+    Rows are grouped by which measures they have, which for ten measures makes at most 1,024
+    groups. A pair's moments are the sum of those of the groups that have both.
+    """
+    flags = (f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(measures))
+    filled = fact.selectExpr(
+        f"{' + '.join(flags)} AS pattern", *(f"coalesce({name}, 0) AS {name}" for name in measures)
     )
-    return names.join(found, "pair", "left").fillna({"pairs": 0}).drop("pair")
+    groups = moments_by(filled, measures, F.col("pattern"))
+
+    pairs = []
+    for a, b in combinations(range(len(measures)), 2):
+        with_both = (group for pattern, group in groups.items() if pattern >> a & pattern >> b & 1)
+        moments = sum(with_both, Moments.of_no_rows(len(measures)))
+        pairs.append((measures[a], measures[b], moments.count, moments.correlation(a, b)))
+    schema = "measure_a STRING, measure_b STRING, pairs BIGINT, correlation DOUBLE"
+    table = local_table(fact.sparkSession, pairs, schema)
+    return table.withColumn("correlation", zero_if_noise("correlation"))

@@ -1,11 +1,14 @@
 """An independent check of a refresh: the size of every table, counted from the written files."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.functions.parsing import quoted
 from rosterlake.operators.keyed import union_all
+from rosterlake.operators.summaries import local_table
 from rosterlake.plans.refresh import Refreshed
 from rosterlake.sources.layer import FORMATS, Layer
 
@@ -21,20 +24,19 @@ def take_inventory(
     ``roots`` maps each layer's name to its folder. The formats of one table must agree.
     """
     layers = {name: Layer(spark, root) for name, root in roots.items()}
-    return union_all(
-        _measure(layers[entry.layer].read(entry.table_name, file_format), entry, file_format)
-        for entry in report
-        for file_format in formats
-    )
-
-
-def _measure(rows: DataFrame, entry: Refreshed, file_format: str) -> DataFrame:
-    nulls_in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
-    return rows.selectExpr(
-        f"'{entry.layer}' AS layer",
-        f"'{entry.table_name}' AS table_name",
-        f"'{file_format}' AS file_format",
-        "count(*) AS row_count",
-        f"{len(rows.columns)} AS column_count",
-        f"coalesce(sum({nulls_in_row}), 0) AS null_cells",
+    tables, nulls = [], []
+    for number, (entry, file_format) in enumerate(product(report, formats)):
+        rows = layers[entry.layer].read(entry.table_name, file_format)
+        tables.append((number, entry.layer, entry.table_name, file_format, len(rows.columns)))
+        in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
+        nulls.append(rows.selectExpr(f"{number} AS number", f"{in_row} AS nulls"))
+
+    counts = union_all(nulls).groupBy("number")
+    counts = counts.agg(F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"))
+    schema = "number INT, layer STRING, table_name STRING, file_format STRING, column_count INT"
+    return (
+        local_table(spark, tables, schema)
+        .join(counts, "number", "left")
+        .fillna(0)
+        .select("layer", "table_name", "file_format", "row_count", "column_count", "null_cells")
     )

@@ -130,8 +130,9 @@ def _refresh_table(
     resume: bool,
     order: Sequence[Column] = (),
 ) -> Refreshed:
-    if resume and layer.is_current(table, built_from):
-        logger.info("Kept %s, which is up to date", table)
-        return Refreshed(layer_name, table, layer.row_count(table), rebuilt=False)
-    row_count = layer.publish(table, build(), order, built_from)
-    return Refreshed(layer_name, table, row_count, rebuilt=True)
+    rebuilt = not (resume and layer.is_current(table, built_from))
+    if rebuilt:
+        layer.publish(table, build(), order, built_from)
+    row_count = layer.read(table).count()
+    logger.info("%s %s has %d rows", "New" if rebuilt else "Unchanged", table, row_count)
+    return Refreshed(layer_name, table, row_count, rebuilt)

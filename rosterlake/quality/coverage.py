@@ -94,9 +94,13 @@ def review_gaps(roster: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     spans = spans.where("first <= last" if first is not None else "false")
 
-    # The calendar bounds each set, however many reviews an id has.
-    reviewed = grouped(reviews, "employee_id").agg(
-        F.collect_set(month_number("year_month")).alias("reviewed")
+    # Months are gathered as bits first, so even a hot id shuffles one number per task and year.
+    years = grouped(reviews, "employee_id", "year").agg(
+        F.expr("bit_or(shiftleft(1, month - 1)) AS bits")
+    )
+    in_year = "filter(sequence(year * 12, year * 12 + 11), month -> getbit(bits, month % 12) = 1)"
+    reviewed = years.groupBy("employee_id").agg(
+        F.expr(f"flatten(collect_list({in_year})) AS reviewed")
     )
     inside = "filter(coalesce(reviewed, array()), month -> month BETWEEN first AND last)"
     gaps = """zip_with(

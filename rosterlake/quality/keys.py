@@ -73,7 +73,9 @@ def _unsound_keys(table: str, rows: DataFrame) -> DataFrame:
 
 def _orphaned_ids(table: str, rows: DataFrame, parent: DataFrame, id_column: str) -> DataFrame:
     ids = present(rows, id_column).groupBy(id_column).agg(F.count("*").alias("row_count"))
-    orphans = ids.join(parent.select(id_column).distinct(), id_column, "left_anti")
+    # Spark would move an anti join below the count, and so shuffle every row instead of every id.
+    listed = parent.select(id_column, F.lit(True).alias("listed")).distinct()
+    orphans = ids.join(listed, id_column, "left").where("listed IS NULL")
     return _as_findings(table, orphans.withColumn("issue", F.lit("orphaned")), id_column)
 
 

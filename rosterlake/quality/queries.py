@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dataset import EXPORT_DAY, Dataset
-from rosterlake.quality import coverage, keys, values
+from rosterlake.quality import consistency, coverage, keys, values
 from rosterlake.sources.layouts import EXPORTS
 from rosterlake.sources.workspace import save
 
@@ -49,3 +49,22 @@ def staged_column_profile(
 ) -> DataFrame:
     """Profile every staged column: nulls, numeric range and estimated distinct values."""
     return values.column_profile(Dataset(spark, data_dir, as_of).all_staged())
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find labels that differ only in case or spacing, each of which splits a group in a report."""
+    return consistency.label_variants(Dataset(spark, data_dir).all_staged())
+
+
+def reviews_outside_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find people reviewed, and paid bonuses or benefits, before their hire or after their exit."""
+    data = Dataset(spark, data_dir)
+    return consistency.reviews_outside_employment(data.roster, data.reviews)
+
+
+def export_change_log_mismatches(
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY
+) -> DataFrame:
+    """List where the employee export disagrees with the change log on the eve of the export."""
+    data = Dataset(spark, data_dir, as_of)
+    return consistency.export_mismatches(data.roster, data.changes, as_of)

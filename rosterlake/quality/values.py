@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from rosterlake.functions import parsing
 from rosterlake.functions.measures import SCALES
@@ -73,12 +73,7 @@ def count_offences(raw: Mapping[str, DataFrame], offences: DataFrame, as_of: dat
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, numeric range and estimated distinct values, in one scan a table."""
-    return union_all(
-        rows.selectExpr(f"array({', '.join(map(_profile, rows.schema))}) AS profiles").select(
-            F.lit(table).alias("table_name"), F.inline("profiles")
-        )
-        for table, rows in tables.items()
-    )
+    return union_all(_profile(table, rows) for table, rows in tables.items())
 
 
 def _offending_rows(table: str, raw: DataFrame, as_of: date) -> DataFrame:
@@ -95,15 +90,25 @@ def _offending_rows(table: str, raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _profile(field: StructField) -> str:
-    column = parsing.quoted(field.name)
-    number = f"double({column if isinstance(field.dataType, NumericType) else 'NULL'})"
-    hashed = f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END"
-    return f"""struct(
-        {parsing.literal(field.name)} AS column_name,
-        count(*) AS row_count,
-        count(*) - count({column}) AS null_count,
-        min({number}) AS min_value,
-        max({number}) AS max_value,
-        hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS distinct_estimate
-    )"""
+def _profile(table: str, rows: DataFrame) -> DataFrame:
+    # Sketches interpret their argument row by row, so hashing is done in a projection before.
+    inputs, profiles = [], []
+    for i, field in enumerate(rows.schema):
+        column = parsing.quoted(field.name)
+        inputs.append(f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END AS hash_{i}")
+        extremes = "double(NULL) AS min_value, double(NULL) AS max_value"
+        if isinstance(field.dataType, NumericType):
+            inputs.append(f"double({column}) AS number_{i}")
+            extremes = f"min(number_{i}) AS min_value, max(number_{i}) AS max_value"
+        profiles.append(f"""struct(
+            {parsing.literal(field.name)} AS column_name,
+            count(*) AS row_count,
+            count(*) - count(hash_{i}) AS null_count,
+            {extremes},
+            hll_sketch_estimate(hll_sketch_agg(hash_{i}, {SKETCH_BITS})) AS distinct_estimate
+        )""")
+    return (
+        rows.selectExpr(*inputs)
+        .selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        .select(F.lit(table).alias("table_name"), F.inline("profiles"))
+    )

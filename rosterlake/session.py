@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot key's join partition even where that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide that key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative jobs checkpoint every pass; let Spark remove the passes that are no longer needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every id they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,40 +1,40 @@
 """CSV in and out, in the RFC 4180 dialect that spreadsheets and BI tools speak."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.errors import MissingColumnsError, MissingTableError
+from rosterlake.errors import MissingTableError
 from rosterlake.functions import parsing
+from rosterlake.operators.ranking import with_positions
 from rosterlake.operators.summaries import local_table
-from rosterlake.sources.filesystem import Folder
+from rosterlake.sources.filesystem import Folder, has_file_larger_than
 from rosterlake.sources.layouts import ROW_NUMBER, Kind, Layout
+from rosterlake.sources.workspace import save
 
 # Spark's defaults would escape quotes with a backslash and trim values on writing.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Exports above this size are worth an extra scan to learn whether their files can be split.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# A file above this size is shared between tasks, at the cost of an extra scan.
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
+# A generated row_no is the file's number times this, plus a position within the file.
+_POSITIONS_PER_FILE = 1 << 44
+
+# Spark counts a task's rows in the lowest 33 bits of this id.
+_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33} + 1"
+
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header and with ISO dates."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(header=True, **_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
-    return spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(path)
+    return spark.read.options(header=True, multiLine=True, **_DIALECT).schema(schema).csv(path)
 
 
 def read_export(
@@ -45,65 +45,90 @@ def read_export(
     Columns are bound by name, ignoring case and order, and come back in lower case: first the
     layout's, then any others as text. Numbers are typed. An unreadable number, or a file whose
     header differs from the others, fails the job instead of silently losing values. An export
-    that needs ``row_no`` and has none is numbered by file name and position.
+    that needs ``row_no`` and has none is numbered, with gaps, by file name and position.
 
     Raises:
         MissingTableError: There is nothing at ``path``.
         MissingColumnsError: The header lacks a column of the layout.
     """
-    location = Folder(spark, path)
-    if not location.exists():
+    if not Folder(spark, path).exists():
         raise MissingTableError(f"The {layout.name} export is missing: {path}")
-
-    reader = spark.read.options(enforceSchema=False, **_DIALECT)
+    reader = spark.read.options(header=True, enforceSchema=False, **_DIALECT)
     fields = reader.csv(path, multiLine=True)
     names = [name.lower() for name in fields.columns]
-    require_columns(names, layout.columns, path)
+    layout.require_columns(names, path)
 
     needs_numbers = layout.numbered and ROW_NUMBER not in names
-    if not needs_numbers and location.size() > split_above and _one_record_per_line(spark, path):
-        fields = reader.csv(path, schema=fields.schema, multiLine=False)
+    if has_file_larger_than(spark, path, split_above):
+        if needs_numbers or not spark.read.text(path).where(f"{_ODD_QUOTES} = 1").isEmpty():
+            fields = _read_by_lines(spark, path, fields.schema)
+        else:
+            fields = reader.csv(path, schema=fields.schema, multiLine=False)
+    elif needs_numbers:
+        fields = fields.selectExpr(
+            "*", "input_file_name() AS _file", f"{_ROW_IN_TASK} AS _position"
+        )
     if needs_numbers:
-        fields, names = _numbered_in_file_order(fields), [*names, ROW_NUMBER]
+        fields, names = _numbered(fields, spark.read.text(path).inputFiles()), [*names, ROW_NUMBER]
 
     declared = layout.stored_columns
-    return fields.toDF(*names).selectExpr(
-        *(f"{_typed(name, kind, layout)} AS {name}" for name, kind in declared.items()),
-        *(parsing.quoted(name) for name in names if name not in declared),
+    return (
+        fields.drop("_file", "_position")
+        .toDF(*names)
+        .selectExpr(
+            *(f"{_typed(name, kind, layout)} AS {name}" for name, kind in declared.items()),
+            *(parsing.quoted(name) for name in names if name not in declared),
+        )
     )
 
 
-def require_columns(found: Sequence[str], expected: Sequence[str], source: str) -> None:
-    """Fail with the names of the expected columns that a source lacks."""
-    missing = [name for name in expected if name not in found]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
-
-
 def _typed(name: str, kind: Kind, layout: Layout) -> str:
     if not kind.is_number:
         return name
     complaint = f"concat('{layout.name}.{name} is no {kind.value}: ', {name})"
-    number = f"coalesce({parsing.number(name, kind.raw_type)}, raise_error({complaint}))"
-    return f"CASE WHEN {parsing.text(name)} IS NOT NULL THEN {number} END"
+    failure = f"CASE WHEN {parsing.text(name)} IS NOT NULL THEN raise_error({complaint}) END"
+    return f"coalesce({parsing.number(name, kind.raw_type)}, {failure})"
+
 
+def _numbered(fields: DataFrame, files: list[str]) -> DataFrame:
+    """Add a ``row_no`` that rises with ``_position`` and from one file name to the next."""
+    numbers = local_table(fields.sparkSession, enumerate(sorted(files)), "_no BIGINT, _file STRING")
+    row_no = F.expr(f"string(_no * {_POSITIONS_PER_FILE} + _position)")
+    return fields.join(numbers, "_file", "left").withColumn(ROW_NUMBER, row_no).drop("_no")
 
-def _one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """Whether no quoted value spans lines, so that many tasks can share one file."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
+def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFrame:
+    """The fields, ``_file`` and ``_position`` of each record, with every file read by many tasks.
 
-def _numbered_in_file_order(fields: DataFrame) -> DataFrame:
-    """Add a ``row_no`` that rises through each file and from one file name to the next."""
-    files = local_table(
-        fields.sparkSession, enumerate(sorted(fields.inputFiles())), "_file_no BIGINT, _file STRING"
+    Spark reads a file in one task if its values may hold line breaks. Here it is read as lines
+    instead. A line continues a record exactly if an odd number of quotes precedes it in the file.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "input_file_name() AS _file",
+        "input_file_block_start() AS block",
+        "monotonically_increasing_id() AS line",
+        f"{_ODD_QUOTES} AS odd",
     )
-    position = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
-    return (
-        fields.withColumns({"_file": F.input_file_name(), "_position": position})
-        .join(files, "_file", "left")
-        .withColumn(ROW_NUMBER, F.col("_file_no") * _ROWS_PER_TASK + F.col("_position"))
-        .withColumn(ROW_NUMBER, F.col(ROW_NUMBER).cast("string"))
-        .drop("_file", "_file_no", "_position")
+    # A block has no more lines than bytes, so this rises through the file. Only line one gets 1.
+    in_block = Window.partitionBy("_file", "block").orderBy("line")
+    lines = lines.withColumn("_position", F.col("block") + F.row_number().over(in_block))
+    lines = save(lines, "lines")
+    lines = with_positions(lines, ["_file"], F.col("block"), ["_position"], F.col("odd"))
+
+    is_part = F.expr("odd = 1 OR rows_before % 2 = 1")
+    parts = F.sort_array(F.collect_list(F.struct("_position", "value")))
+    rejoined = (
+        lines.where(is_part)
+        .groupBy("_file", F.expr("rows_before DIV 2"))
+        .agg(F.min("_position").alias("_position"), F.array_join(parts["value"], "\n").alias("value"))
     )
+    columns = ("_file", "_position", r"regexp_replace(value, r'\r\z', '') AS value")
+    records = lines.where(~is_part).selectExpr(*columns).unionByName(rejoined.selectExpr(*columns))
+
+    names = parsing.literal(",".join(header.names).lower())
+    is_header = f"""lower(translate(value, '"\\uFEFF', '')) = {names}"""
+    complaint = "concat('CSV header does not conform to the other files: ', _file)"
+    is_data = f"if(_position > 1, value <> '', if({is_header}, false, raise_error({complaint})))"
+    parsed = records.where(is_data).withColumn("fields", F.from_csv("value", header.toDDL(), _DIALECT))
+    return parsed.select("fields.*", "_file", "_position")

@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.errors import MissingTableError
@@ -65,11 +65,21 @@ class Folder:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files at a path. No content is read."""
+    """A digest of the names, sizes and times of the files at a path."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{}:{}".format(*_listing(spark, path).agg(F.count("*"), digest).first())
+
+
+def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether any one of the files at a path has more than ``size`` bytes."""
+    if Folder(spark, path).size() <= size:
+        return False
+    return not _listing(spark, path).where(F.col("length") > size).isEmpty()
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at a path. Spark does the listing, and reads no content."""
     if not Folder(spark, path).exists():
         raise MissingTableError(f"{path} does not exist")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = files.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
-    return f"{count}:{digest}"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path).drop("content")

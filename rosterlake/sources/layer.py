@@ -16,8 +16,8 @@ logger = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
 
-# A table of up to this many rows is sorted by one task, which saves a sampling job and a shuffle.
-_ONE_TASK_ROWS = 100_000
+# A table stored in this few bytes is sorted by one task, which saves a sampling job and a shuffle.
+_ONE_TASK_BYTES = 1024 * 1024
 
 
 class Layer:
@@ -35,14 +35,18 @@ class Layer:
     def path(self, name: str, file_format: str = "parquet") -> str:
         return self._folder.path(f"{name}.{file_format}")
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name was ever begun here."""
+        return self._folder.has(_status_file(name))
+
     def publish(
         self,
         name: str,
         rows: DataFrame,
         order: Sequence[Column] = (),
         built_from: Mapping[str, str] | None = None,
-    ) -> int:
-        """Overwrite a table in both formats and return its row count.
+    ) -> None:
+        """Overwrite a table in both formats.
 
         The CSV is made from the written Parquet, so ``rows`` is computed once and both formats
         hold the same values. Files taken in name order give the rows in ``order``.
@@ -50,17 +54,10 @@ class Layer:
         """
         self.mark_unfinished(name)
         stored = write_parquet(rows.orderBy(*order) if order else rows, self.path(name))
-        row_count = stored.count()
-        write_csv(_sorted(stored, order, row_count), self.path(name, "csv"))
-        status = {
-            "complete": True,
-            "rows": row_count,
-            "built_from": built_from,
-            "schema": stored.schema.jsonValue(),
-        }
+        write_csv(self._sorted(name, stored, order), self.path(name, "csv"))
+        status = {"complete": True, "built_from": built_from, "schema": stored.schema.jsonValue()}
         self._folder.write_json(_status_file(name), status)
-        logger.info("Wrote %s: %d rows", self._folder.path(name), row_count)
-        return row_count
+        logger.info("Wrote %s", self._folder.path(name))
 
     def mark_unfinished(self, name: str) -> None:
         """Bar a table from readers, and have the next refresh rebuild it even when resuming."""
@@ -73,11 +70,6 @@ class Layer:
             self._folder.has(f"{name}.{file_format}") for file_format in FORMATS
         )
 
-    def row_count(self, name: str) -> int:
-        """The number of rows of a complete table."""
-        status = self._status_if_readable(name)
-        return status["rows"] if status else self.read(name).count()
-
     def read(
         self, name: str, file_format: str = "parquet", order: Sequence[Column] = ()
     ) -> DataFrame:
@@ -94,7 +86,14 @@ class Layer:
         rows = reader.parquet(self.path(name))
         if file_format == "csv":
             rows = read_csv(self.spark, self.path(name, "csv"), rows.schema)
-        return _sorted(rows, order, self.row_count(name)) if order else rows
+        return self._sorted(name, rows, order)
+
+    def _sorted(self, name: str, stored: DataFrame, order: Sequence[Column]) -> DataFrame:
+        if not order:
+            return stored
+        if Folder(self.spark, self.path(name)).size() <= _ONE_TASK_BYTES:
+            return stored.coalesce(1).sortWithinPartitions(*order)
+        return stored.orderBy(*order)
 
     def _status(self, name: str) -> dict[str, Any] | None:
         return self._folder.read_json(_status_file(name))
@@ -110,11 +109,3 @@ class Layer:
 
 def _status_file(name: str) -> str:
     return f"_status/{name}.json"
-
-
-def _sorted(rows: DataFrame, order: Sequence[Column], row_count: int) -> DataFrame:
-    if not order:
-        return rows
-    if row_count <= _ONE_TASK_ROWS:
-        return rows.coalesce(1).sortWithinPartitions(*order)
-    return rows.orderBy(*order)

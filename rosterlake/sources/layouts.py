@@ -1,9 +1,11 @@
 """The declared columns of the five raw exports and the three feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
+from rosterlake.errors import MissingColumnsError
+
 ROW_NUMBER = "row_no"
 
 
@@ -54,6 +56,11 @@ class Layout:
         """The raw table's schema as DDL."""
         return ", ".join(f"{name} {kind.raw_type}" for name, kind in self.stored_columns.items())
 
+    def require_columns(self, found: Collection[str], source: str) -> None:
+        """Fail with the names of the business columns that a source lacks."""
+        if missing := [name for name in self.columns if name not in found]:
+            raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
+
 
 EMPLOYEES = Layout(
     "employees",

@@ -6,6 +6,7 @@ manifest. A stop at any moment leaves the table as it was or as it should be. Ea
 one writer at a time.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.operators.keyed import join_null_safe
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.sources.filesystem import Folder
 
 # Partitionings: SQL expressions that give each row a whole number, never null.
@@ -22,6 +23,7 @@ UNPARTITIONED = "0"
 BY_MONTH = "coalesce(year(year_month) * 100 + month(year_month), 0)"
 
 NO_BATCH = -1
+_BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
 
 
 def by_hash(spark: SparkSession, column: str) -> str:
@@ -199,14 +201,14 @@ class AppendTable(_ManifestTable):
             rows.write.mode("overwrite").parquet(self._folder.path(f"batch_id={batch_id}"))
             self._commit(schema=rows.schema.jsonValue(), batch_id=batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all committed batches, or of those up to the batch ``through``."""
+    def read(self, through: int | None = None, after: int = NO_BATCH) -> DataFrame:
+        """The rows of all committed batches, or of those ``after`` one and ``through`` another."""
         manifest = self._manifest()
         last = manifest.get("batch_id", NO_BATCH)
         last = last if through is None else min(last, through)
-        if last == NO_BATCH:
-            return self._read_folders(manifest, [])
-        return self._read_folders(manifest, [""]).where(F.col("batch_id") <= last).drop("batch_id")
+        numbers = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
+        folders = [found[0] for found in numbers if found and after < int(found[1]) <= last]
+        return self._read_folders(manifest, folders)
 
 
 def _partition_of(folder: str) -> str:

@@ -14,7 +14,6 @@ from rosterlake.functions.measures import age_band
 from rosterlake.functions.numbers import percentage, round_half_even
 from rosterlake.operators.keyed import first_per_key, present
 from rosterlake.sources import layouts
-from rosterlake.sources.csv_files import require_columns
 from rosterlake.sources.layouts import ROW_NUMBER, Kind, Layout
 
 _PARSERS = {
@@ -83,7 +82,7 @@ def first_listed(staged: DataFrame, id_column: str) -> DataFrame:
 
 
 def _typed(raw: DataFrame, layout: Layout) -> DataFrame:
-    require_columns(raw.columns, layout.columns, layout.name)
+    layout.require_columns(raw.columns, layout.name)
     expressions = []
     for name, sql_type in raw.dtypes:
         parse = _PARSERS.get(layout.columns.get(name) or _KINDS_OF_UNKNOWN_COLUMNS.get(sql_type))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.proximity import totals_within_radius
 from rosterlake.sources.workspace import checkpoint
@@ -33,7 +34,7 @@ def nearby_benchmark(store_list: DataFrame, outcomes: DataFrame, radius_km: floa
     is_rounding = F.abs("sales") <= F.abs("monthly_sales") * _RELATIVE_ROUNDING
     neighbour_sales = F.when(is_rounding, 0.0).otherwise(F.col("sales"))
     return (
-        stores.join(in_reach, ["latitude", "longitude"])
+        join_null_safe(stores, in_reach, ["latitude", "longitude"], "inner")
         .withColumns(others)
         .select(
             "store_id",

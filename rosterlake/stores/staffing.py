@@ -10,7 +10,8 @@ from rosterlake.functions.measures import means
 from rosterlake.functions.numbers import percentage, round_aggregate, total
 from rosterlake.functions.statistics import correlation
 from rosterlake.operators.components import connected_components
-from rosterlake.operators.keyed import grouped, join_null_safe, present, top_overall, union_all
+from rosterlake.operators.joins import join_monthly, join_null_safe
+from rosterlake.operators.keyed import grouped, present, top_overall, union_all
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import checkpoint, save
 from rosterlake.warehouse.star import fact_employee_monthly
@@ -73,7 +74,8 @@ def labor_cost(reviews: DataFrame, roster: DataFrame, outcomes: DataFrame) -> Da
     pay = roster.select("employee_id", "store_id", "base_salary_annual")
     terms = ("base_salary_annual / 12", "monthly_bonus", "benefits_cost")
     cost = " + ".join(f"coalesce({term}, 0)" for term in terms)
-    costs = reviews.distinct().join(pay, "employee_id").selectExpr(*STORE_MONTH, f"{cost} AS cost")
+    paid = join_monthly(reviews.distinct(), pay, "employee_id", "inner", skewed_like=reviews)
+    costs = paid.selectExpr(*STORE_MONTH, f"{cost} AS cost")
     sales = outcomes.distinct().select(*STORE_MONTH, "sales_actual")
     months = grouped(costs.unionByName(sales, allowMissingColumns=True), *STORE_MONTH).agg(
         F.count("cost").alias("staff_months"),
@@ -132,7 +134,7 @@ def transfer_networks(history: DataFrame) -> DataFrame:
         F.count("*").alias("network_stores"),
         F.sum("arrivals").alias("network_moves"),
     )
-    return stores.drop("arrivals").join(networks, "component").drop("component")
+    return join_null_safe(stores, networks, ["component"], "inner").drop("component", "arrivals")
 
 
 def _store_month_means(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,12 +1,9 @@
 """The employee-month fact from separate streams of reviews and KPIs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.concurrency import run_together
-from rosterlake.operators.keyed import join_null_safe
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.sources.stored_tables import BY_MONTH, AppendTable, StoredTable, in_months
 from rosterlake.staging.tables import stage_monthly_performance, stage_role_kpis
 from rosterlake.streaming.live_table import LiveTable
@@ -22,6 +19,8 @@ class LiveFact(LiveTable):
     KPI columns, and is taken out when they come. A micro-batch never rewrites a paired row.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame) -> None:
         super().__init__(spark, root)
         self._employees = employees
@@ -41,13 +40,17 @@ class LiveFact(LiveTable):
 
     def _create(self, empty_batch: DataFrame) -> None:
         self._arrivals.create(empty_batch.schema)
-        for part in (self._paired, self._waiting):
-            part.create(self._as_fact(empty_batch).schema)
+        schema = self._as_fact(empty_batch, empty_batch).schema
+        self._paired.create(schema)
+        self._waiting.create(schema)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._waiting.batch_id:
             return
+        self._arrivals.append(batch, batch_id)
+        batch = self._arrivals.read(through=batch_id, after=batch_id - 1)
         months = self._waiting.partitions_of(batch)
+        # Rows come roughly in month order, so Parquet's statistics skip most earlier batches.
         earlier = self._arrivals.read(through=batch_id - 1).where(in_months(months))
         new_kpis = batch.where("NOT is_review")
         all_kpis = earlier.where("NOT is_review").unionByName(new_kpis)
@@ -55,20 +58,14 @@ class LiveFact(LiveTable):
         pairs = with_kpis(_reviews(earlier), new_kpis, "inner").unionByName(
             with_kpis(_reviews(batch), all_kpis, "inner")
         )
-        # Sorted files let later batches skip the months that they do not touch.
-        arrivals = batch.sortWithinPartitions("year_month")
-        appends = [
-            partial(self._arrivals.append, arrivals, batch_id),
-            partial(self._paired.append, self._as_fact(pairs), batch_id),
-        ]
-        run_together(self.spark, appends)
+        self._paired.append(self._as_fact(pairs, batch), batch_id)
 
         still_waiting = _without_kpis(self._waiting.read(months), new_kpis)
-        now_waiting = self._as_fact(_without_kpis(batch.where("is_review"), all_kpis))
+        now_waiting = self._as_fact(_without_kpis(batch.where("is_review"), all_kpis), batch)
         self._waiting.replace(still_waiting.unionByName(now_waiting), months, batch_id)
 
-    def _as_fact(self, rows: DataFrame) -> DataFrame:
-        return with_employee(rows, self._employees).select(*FACT_COLUMNS)
+    def _as_fact(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        return with_employee(rows, self._employees, skewed_like=batch).select(*FACT_COLUMNS)
 
 
 def _reviews(arrivals: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ class LiveTable(ABC):
     """
 
     output_mode = "append"
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -57,6 +58,9 @@ class LiveTable(ABC):
         """Bring the stored tables up to date with one micro-batch of ``_updates``."""
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.caches_batches:
+            self._apply(batch, batch_id)
+            return
         # Counting runs every partition, which stateful operators need in order to commit, and
         # lets Spark plan the joins with the batch's true size.
         with cached(batch):

@@ -10,7 +10,7 @@ from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, by_hash, in_
 from rosterlake.sources.workspace import cached
 from rosterlake.staging.tables import stage_monthly_performance
 from rosterlake.streaming.live_table import LiveTable
-from rosterlake.warehouse.star import REVIEW_KEY, fact_employee_monthly
+from rosterlake.warehouse.star import REVIEW_KEY, with_kpis_and_employee
 from rosterlake.warehouse.views import promotion_counts, score_candidates
 
 _COUNTS = ("total_promotions", "months_observed")
@@ -69,7 +69,9 @@ class LivePromotionScores(LiveTable):
         return self._scores.read().drop(*_MEAN_PARTS)
 
     def _updates(self, reviews: DataFrame) -> DataFrame:
-        return stage_monthly_performance(reviews)
+        return stage_monthly_performance(reviews).select(
+            *REVIEW_KEY, "performance_rating", "employee_satisfaction", "promotion_flag"
+        )
 
     def _create(self, empty_batch: DataFrame) -> None:
         self._scores.create(self._scored(self._totals(empty_batch, self._kpis)).schema)
@@ -89,7 +91,7 @@ class LivePromotionScores(LiveTable):
             self._scores.replace(untouched.unionByName(rescored), buckets, batch_id)
 
     def _totals(self, reviews: DataFrame, kpis: DataFrame) -> DataFrame:
-        return grouped(fact_employee_monthly(reviews, kpis, self._employees), "employee_id").agg(
+        return grouped(with_kpis_and_employee(reviews, kpis, self._employees), "employee_id").agg(
             *promotion_counts(), *mergeable_means(*PROMOTION_POINTS)
         )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.numbers import total
 from rosterlake.history.job_history import latest_first
-from rosterlake.operators.keyed import first_per_key, join_null_safe
+from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.keyed import first_per_key
 from rosterlake.sources.stored_tables import StoredTable, by_hash
 from rosterlake.sources.workspace import cached
 from rosterlake.streaming.live_table import LiveTable

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions import csv_text
+from rosterlake.functions import csv_text, parsing
 from rosterlake.sources.layouts import EXPORTS
 
 OK = "ok"
@@ -36,7 +36,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     END"""
     return (
         files.withColumn("header", F.expr(csv_text.first_record("csv_text")))
-        .withColumn("header", F.expr(csv_text.lower_case("header")))
+        .withColumn("header", F.expr(parsing.lower_case("header")))
         .withColumn("header", F.expr(f"coalesce({csv_text.fields('header')}, array())"))
         .withColumn("expected", F.expr(_EXPECTED_NAMES))
         .withColumn("status", F.expr(status))

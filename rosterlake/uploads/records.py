@@ -45,20 +45,20 @@ def staged_records(checked: DataFrame, layout: Layout, as_of: date | None = None
 
 
 def _typed(cell: str, kind: Kind) -> str:
-    if kind is Kind.DOUBLE:
-        return f"double({parsing.text(cell)})"
-    return parsing.whole_number(cell, kind.raw_type) if kind.is_number else cell
+    return parsing.number(cell, kind.raw_type) if kind.is_number else cell
 
 
 def _first_bad_number(layout: Layout) -> str:
     cases = []
     for index, (name, kind) in enumerate(layout.columns.items()):
+        cell, faults = f"cells[{index}]", {}
         if kind.is_number:
-            cell = f"cells[{index}]"
-            unreadable = f"{parsing.number(cell, kind.raw_type)} IS NULL"
-            reason = f"if({parsing.decimal_number(cell)} IS NULL, 'not_a_number', 'not_an_integer')"
-            problem = _problem(reason, f"'{name}'", cell)
-            cases.append(f"WHEN {unreadable} AND {parsing.text(cell)} IS NOT NULL THEN {problem}")
+            faults["not_a_number"] = f"NOT {parsing.is_decimal(cell)}"
+        if kind in (Kind.INT, Kind.BIGINT):
+            faults["not_an_integer"] = f"{parsing.whole_number(cell, kind.raw_type)} IS NULL"
+        for reason, fault in faults.items():
+            problem = _problem(f"'{reason}'", f"'{name}'", cell)
+            cases.append(f"WHEN {fault} AND {parsing.text(cell)} IS NOT NULL THEN {problem}")
     return f"CASE {' '.join(cases)} END"
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.keyed import join_null_safe, present
+from rosterlake.operators.joins import join_monthly, join_null_safe
+from rosterlake.operators.keyed import present
 from rosterlake.staging.tables import first_listed
 
 REVIEW_KEY = ("employee_id", "year_month")
@@ -106,18 +107,26 @@ def fact_employee_monthly(reviews: DataFrame, kpis: DataFrame, employees: DataFr
     """Each review with that month's KPIs and the employee's present attributes.
 
     Null keys match each other and repeated keys multiply rows; ``key_integrity_audit`` tells
-    how much of either there is. All three inputs grow with the workforce, so none is hinted
-    for broadcast: Spark chooses by size, and adaptive execution splits a hot employee's reviews.
+    how much of either there is.
     """
-    return with_employee(with_kpis(reviews, kpis), employees).select(*FACT_COLUMNS)
+    return with_kpis_and_employee(reviews, kpis, employees).select(*FACT_COLUMNS)
+
+
+def with_kpis_and_employee(reviews: DataFrame, kpis: DataFrame, employees: DataFrame) -> DataFrame:
+    """The fact's two joins, keeping whatever columns the reviews have."""
+    return with_employee(with_kpis(reviews, kpis), employees, skewed_like=reviews)
 
 
 def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFrame:
-    """Add the fact's KPI columns to reviews."""
-    return join_null_safe(reviews, kpis.select(*REVIEW_KEY, *FROM_KPIS), REVIEW_KEY, how)
+    """Add the fact's KPI columns to reviews.
+
+    KPI rows are as many as reviews, so they are never broadcast, however well they compress.
+    """
+    measures = kpis.select(*REVIEW_KEY, *FROM_KPIS).hint("merge")
+    return join_null_safe(reviews, measures, REVIEW_KEY, how)
 
 
-def with_employee(reviews: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add the fact's employee columns to reviews."""
+def with_employee(reviews: DataFrame, employees: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Add the fact's employee columns to reviews, spreading out ids shared by many people."""
     attributes = employees.select("employee_id", *FROM_EMPLOYEE)
-    return join_null_safe(reviews, attributes, ["employee_id"], "left")
+    return join_monthly(reviews, attributes, "employee_id", "left", skewed_like=skewed_like)

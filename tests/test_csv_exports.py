@@ -1,5 +1,7 @@
 """Reading raw CSV exports. All files here, damage included, are made up for the tests."""
 
+import csv
+import io
 from datetime import date
 
 import pytest
@@ -13,6 +15,11 @@ from rosterlake.staging.tables import stage_stores
 from tests.support import settings, tuples
 
 HEADER = "Store_Id,Store_Name,City,City_Latitude,City_Longitude,Store_Type,Opening_Date"
+EITHER_WAY = pytest.mark.parametrize("split_above", [10**9, 0], ids=["whole", "split"])
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def export(tmp_path, text: str, name: str = "stores.csv") -> str:
@@ -51,34 +58,49 @@ def test_an_unreadable_number_fails_with_its_column(spark, tmp_path, numbers, co
         read_export(spark, path, BUSINESS_OUTCOMES).collect()
 
 
-def test_parts_with_different_headers_are_never_misread(spark, tmp_path):
+@EITHER_WAY
+def test_parts_with_different_headers_are_never_misread(spark, tmp_path, split_above):
     export(tmp_path, f"{HEADER}\nS1,A,Town,,,,\n", "stores.csv/1.csv")
     swapped = HEADER.replace("Store_Name,City,", "City,Store_Name,")
     export(tmp_path, f"{swapped}\nS2,Town,B,,,,\n", "stores.csv/2.csv")
     with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path / "stores.csv"), STORES).collect()
-
-
-def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path):
-    export(tmp_path, f"{HEADER}\nS9,first,,,,,\nS1,second,,,,,\n", "stores.csv/part 1é.csv")
-    export(tmp_path, f"{HEADER}\n" + "S9,later,,,,,\n" * 50, "stores.csv/part 2.csv")
-    data = Dataset(spark, str(tmp_path))
-    numbered = sorted(tuples(data.raw("stores"), "row_no", "store_name"))
-    assert [name for _, name in numbered] == ["first", "second"] + ["later"] * 50
-    assert len(set(numbered)) == 52
-    assert sorted(tuples(data.store_list, "row_no", "store_name")) == [(1, "first"), (2, "second")]
+        read_export(spark, str(tmp_path / "stores.csv"), STORES, split_above=split_above).collect()
+
+
+@EITHER_WAY
+def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path, split_above):
+    for part, names in {"part 1é.csv": range(2), "part 2.csv": range(2, 500)}.items():
+        records = "".join(f"S1,{name},,,,,\n" for name in names)
+        export(tmp_path, f"{HEADER}\n{records}", f"stores.csv/{part}")
+    with settings(spark, SMALL_BLOCKS):
+        stores = read_export(spark, str(tmp_path / "stores.csv"), STORES, split_above=split_above)
+        numbered = dict(tuples(stores, "row_no", "store_name"))
+    assert [int(numbered[row_no]) for row_no in sorted(numbered)] == list(range(500))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    "names", [["one, line", '#"'], ["a\nb", " plain ", '"\n\n""\r\n,', "x\n" * 3000, "\n"]]
+)
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, names, ending):
+    rows = [(names[n % len(names)], n, names[n // 7 % len(names)]) for n in range(300)]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator=ending)
+    others = [name for name in STORES.columns if name not in ("store_name", "city")]
+    writer.writerows([["Store_Name", "Row_No", *others, "City"], []])
+    writer.writerows([name, number, *[""] * len(others), city] for name, number, city in rows)
+
+    path = export(tmp_path, "\ufeff" + text.getvalue())
+    with settings(spark, SMALL_BLOCKS):
+        stores = read_export(spark, path, STORES, split_above=0)
+        assert stores.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert sorted(tuples(stores, "store_name", "row_no", "city")) == sorted(rows)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('"one, line"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_only_if_no_value_spans_lines(spark, tmp_path, name, is_split):
-    lines = "".join(f"{number},S{number},{name},,,,,\n" for number in range(500))
-    path = export(tmp_path, f"Row_No,{HEADER}\n{lines}")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        stores = read_export(spark, path, STORES, split_above=0)
-        tasks = stores.selectExpr("spark_partition_id()").distinct().count()
-        rows = sorted(tuples(stores, "row_no", "store_name"))
-    assert (tasks > 1) == is_split
-    assert rows == [(number, name.strip('"')) for number in range(500)]
+def test_queries_can_read_exports_directly(spark, tmp_path):
+    export(tmp_path, f"{HEADER}\nS9,first,,,,,\nS1,second,,,,,\nS9,later,,,,,\n")
+    listed = Dataset(spark, str(tmp_path)).store_list
+    assert sorted(tuples(listed, "row_no", "store_name")) == [(1, "first"), (2, "second")]
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):

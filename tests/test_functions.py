@@ -59,8 +59,10 @@ def test_flags_are_true_unless_they_say_no(check):
 
 def test_decimal_numbers_are_finite_and_plain(check):
     readable = {" 3.5 ": 3.5, "-.5": -0.5, "+5.": 5.0, "1E3": 1000.0, "1e-400": 0.0}
-    unreadable = ["3,5", "?", "inf", "NaN", "1e400", "1d", "0x10", "1_0", "٣", "\t1", ".", "1e", " "]
-    check(parsing.decimal_number("v"), readable | dict.fromkeys(unreadable))
+    others = ["3,5", "?", "inf", "NaN", "1e400", "1d", "0x10", "1_0", "٣", "\t1", ".", "1e", " "]
+    verdicts = dict.fromkeys(readable, True) | dict.fromkeys([*others, "9" * 400], False)
+    check(parsing.is_decimal("v"), verdicts)
+    check(parsing.number("v", "DOUBLE"), readable | {"NA": None, "-Infinity": float("-inf")})
 
 
 def test_whole_numbers_are_exact(check):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.hierarchy import climb
-from rosterlake.operators.keyed import join_null_safe
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.proximity import totals_within_radius
 from rosterlake.operators.ranking import exact_median, value_positions
 from rosterlake.operators.summaries import local_table

@@ -16,6 +16,7 @@ from rosterlake.plans.refresh import full_refresh, refresh_analytics, refresh_st
 from rosterlake.sources import layer as layer_module
 from rosterlake.sources.layer import FORMATS, Layer
 from rosterlake.sources.layouts import EXPORTS
+from rosterlake.stores.queries import store_labor_cost
 from tests.support import Stopped, assert_same_rows, by_sql, read_table, settings, stop_at_call
 
 # The column that leads each published order, and whether it descends.
@@ -98,6 +99,11 @@ def test_a_large_table_stays_ordered_across_many_files(spark, tmp_path):
     assert values == sorted(values, reverse=True)
 
 
+def test_queries_run_on_the_exports_and_on_the_staging_layer(spark, messy, raw_dir, refreshed):
+    for data_dir in (raw_dir, refreshed[0]["staging"]):
+        assert_same_rows(store_labor_cost(spark, data_dir), by_sql(messy, "store_labor_cost"))
+
+
 def test_the_inventory_counts_what_is_in_the_files(spark, messy, refreshed):
     roots, report = refreshed
     expected = []
