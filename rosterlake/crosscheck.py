@@ -17,7 +17,7 @@ def sql_names() -> list[str]:
 
 
 def duckdb_sql(name: str) -> str:
-    """One runnable statement: the named file, preceded by the files that its ``uses`` lines name."""
+    """One runnable statement: the named file, after the files that its ``uses`` lines name."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_inputs(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 

@@ -111,11 +111,9 @@ def _outcomes(net_changes: DataFrame, stored: DataFrame) -> DataFrame:
         WHEN wins OR NOT hired <=> hire_date THEN 'update'
         ELSE 'none'
     END"""
-    values = {
-        "full_name": "full_name",
-        "hire_date": "hired",
-        **{name: f"if(wins, winner.{name}, {name})" for name in ("exit_date", *JOB_COLUMNS, "set_by")},
-    }
+    values = {"full_name": "full_name", "hire_date": "hired"}
+    for name in ("exit_date", *JOB_COLUMNS, "set_by"):
+        values[name] = f"if(wins, winner.{name}, {name})"
     return compared.selectExpr(
         "employee_id",
         *(f"if(gone, NULL, {value}) AS {name}" for name, value in values.items()),

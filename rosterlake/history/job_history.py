@@ -8,7 +8,14 @@ from rosterlake.operators.keyed import first_per_key
 from rosterlake.sources.stored_tables import StoredTable, by_hash
 
 # What the change log says about an employee's job after each change.
-JOB_COLUMNS = ("department", "job_role", "job_level", "base_salary_annual", "store_id", "manager_id")
+JOB_COLUMNS = (
+    "department",
+    "job_role",
+    "job_level",
+    "base_salary_annual",
+    "store_id",
+    "manager_id",
+)
 _CHANGE_COLUMNS = (
     "employee_id",
     "effective_date",

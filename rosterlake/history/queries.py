@@ -44,7 +44,7 @@ def fact_incremental_refresh(
 def employee_changes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
 ) -> DataFrame:
-    """Bring the employees exported on ``as_of`` up to date with hires, moves, exits and erasures."""
+    """Bring the exported employees up to date with later hires, moves, exits and erasures."""
     data = Dataset(spark, data_dir, as_of)
     root = f"{output_folder(spark, output_dir)}/current_employees"
     employees = CurrentEmployees(spark, root, as_of)

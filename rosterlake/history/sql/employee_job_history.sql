@@ -13,7 +13,8 @@ WITH days AS (
     )
 ), versions AS (
     SELECT * FROM days
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY employee_id ORDER BY effective_date)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY employee_id ORDER BY effective_date)
 )
 SELECT
     employee_id,

@@ -31,7 +31,10 @@ def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     rows = rows.unionByName(blanks, allowMissingColumns=True)
     count, *averages = rows.agg(F.count("*"), *map(F.avg, features)).first()
 
-    filled = {f"{name}_filled": f"coalesce({name}, {mean or 0.0!r}D)" for name, mean in zip(features, averages)}
+    filled = {
+        f"{name}_filled": f"coalesce({name}, {mean or 0.0!r}D)"
+        for name, mean in zip(features, averages)
+    }
     selected = ", ".join(f"{value} AS {name}" for name, value in filled.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),

@@ -19,8 +19,10 @@ from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import checkpoint
 
-# A store's drift from one year to the next is believed up to this factor either way.
+# A store's drift from one year to the next is believed up to this factor either way, and
+# carried forward for at most this long.
 _MAX_YEARLY_DRIFT = 1.15
+_MAX_DRIFT_YEARS = 2
 
 # Pulls towards no season and no growth, in observed months. They decide only for short histories.
 _SEASON_PENALTY = 1e-3
@@ -42,11 +44,11 @@ def forecast_sales(outcomes: DataFrame, first_month: date, months: int = 6) -> D
         "sales", F.expr("if(sales > 0 AND sales < double('Infinity'), sales, NULL)")
     )
     ahead = range(start, start + months)
-    pattern = local_table(
-        outcomes.sparkSession, _fit_pattern(_chain_index(history), ahead), "month INT, pattern DOUBLE"
-    )
+    factors = _fit_pattern(_chain_index(history), ahead)
+    pattern = local_table(outcomes.sparkSession, factors, "month INT, pattern DOUBLE")
 
-    forecast = F.expr("coalesce(pattern * size * pow(drift, least(month - size_month, 24) / 12), 0)")
+    years_on = f"least((month - size_month) / 12, {_MAX_DRIFT_YEARS})"
+    forecast = F.expr(f"coalesce(pattern * size * pow(drift, {years_on}), 0)")
     forecasts = (
         _store_sizes(history.join(pattern, "month", "left"))
         .withColumn("month", F.explode(F.lit(list(ahead))))
@@ -71,13 +73,13 @@ def forecast_sales(outcomes: DataFrame, first_month: date, months: int = 6) -> D
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error of the forecast and of repeating last year, on the same months."""
-    errors = present(forecasts, "actual_sales", "sales_year_before").selectExpr(
-        "actual_sales", "stack(2, 'model', forecast_sales, 'baseline', sales_year_before) AS (scorer, guess)"
-    )
-    return errors.groupBy("scorer").agg(
+    guesses = "stack(2, 'model', forecast_sales, 'baseline', sales_year_before) AS (scorer, guess)"
+    known = present(forecasts, "actual_sales", "sales_year_before").selectExpr("*", guesses)
+    error = F.expr("sum(abs(guess - actual_sales))")
+    return known.groupBy("scorer").agg(
         F.count("*").alias("store_months"),
-        F.expr("sum(abs(guess - actual_sales)) AS absolute_error"),
-        F.expr("try_divide(sum(abs(guess - actual_sales)), sum(abs(actual_sales))) AS relative_error"),
+        error.alias("absolute_error"),
+        F.try_divide(error, F.sum(F.abs("actual_sales"))).alias("relative_error"),
     )
 
 
@@ -107,21 +109,17 @@ def _fit_pattern(index: Sequence[Row], ahead: Sequence[int]) -> list[tuple[int,
 
 
 def _store_sizes(history: DataFrame) -> DataFrame:
-    """Per store: its ``size`` over its last twelve months, and the ``drift`` from the twelve before."""
-    age = F.max("month").over(Window.partitionBy("store_id")) - F.col("month")
-    drift = "size / size_before"
+    """Per store: its ``size`` in its last twelve months, and the ``drift`` from the year before."""
+    months_ago = F.max("month").over(Window.partitionBy("store_id")) - F.col("month")
+    drift = F.expr("coalesce(size / size_before, 1)")
+    believable = F.least(F.greatest(drift, F.lit(1 / _MAX_YEARLY_DRIFT)), F.lit(_MAX_YEARLY_DRIFT))
     return (
-        history.select("*", F.floor(age / 12).alias("years_ago"), F.expr("sales / pattern AS level"))
+        history.withColumn("years_ago", F.floor(months_ago / 12))
         .groupBy("store_id")
         .agg(
-            F.expr("median(level) FILTER (WHERE years_ago = 0) AS size"),
+            F.expr("median(sales / pattern) FILTER (WHERE years_ago = 0) AS size"),
             F.expr("avg(month) FILTER (WHERE years_ago = 0) AS size_month"),
-            F.expr("median(level) FILTER (WHERE years_ago = 1) AS size_before"),
-        )
-        .selectExpr(
-            "store_id",
-            "size",
-            "size_month",
-            f"least(greatest(coalesce({drift}, 1), 1 / {_MAX_YEARLY_DRIFT}D), {_MAX_YEARLY_DRIFT}D) AS drift",
+            F.expr("median(sales / pattern) FILTER (WHERE years_ago = 1) AS size_before"),
         )
+        .select("store_id", "size", "size_month", believable.alias("drift"))
     )

@@ -82,14 +82,15 @@ def learn_and_score(
 ) -> DataFrame:
     """The examples of the year before ``year``, each with the ``probability`` of its outcome.
 
-    Writes the fitted pipeline to ``<folder>/model``, for ``PipelineModel.load``, and its held-out
-    area under the ROC curve, beside that of the ``baseline`` score, to ``<folder>/quality.parquet``.
+    The fitted pipeline is written to ``<folder>/model``, for ``PipelineModel.load``. Its held-out
+    area under the ROC curve and that of the ``baseline`` go to ``<folder>/quality.parquet``.
     """
     examples = checkpoint(examples)
     model = classifier.train(examples.where(F.col("year") == year - 2), features)
     scored = classifier.predict(model, examples.where(F.col("year") == year - 1), "probability")
     scored = checkpoint(scored)
-    quality = classifier.area_under_roc(scored, {"model": F.col("probability"), "baseline": baseline})
+    scorers = {"model": F.col("probability"), "baseline": baseline}
+    quality = classifier.area_under_roc(scored, scorers)
     writes = [
         partial(model.write().overwrite().save, f"{folder}/model"),
         partial(save, quality, "quality", folder),

@@ -22,7 +22,7 @@ HELD_OUT_FROM = date(2024, 7, 1)
 def promotion_likelihood(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Learn from past promotions who is likely to be promoted in a year, and test it on that year."""
+    """Learn from past promotions who is likely to be promoted, and test it on a held-out year."""
     data = Dataset(spark, data_dir)
     scored = propensity.learn_and_score(
         propensity.promotion_examples(data.reviews, data.kpis, year),
@@ -39,7 +39,7 @@ def promotion_likelihood(
 def attrition_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
-    """Learn from past exits who is likely to leave in a year, and test it on that year."""
+    """Learn from past exits who is likely to leave, and test it on a held-out year."""
     data = Dataset(spark, data_dir)
     scored = propensity.learn_and_score(
         propensity.attrition_examples(data.roster, data.reviews, year),
@@ -87,7 +87,7 @@ def store_sales_forecast(
     output_dir: str | None = None,
     first_month: date = HELD_OUT_FROM,
 ) -> DataFrame:
-    """Forecast every store's sales for six months, and store the error beside last year's figure's."""
+    """Forecast every store's sales for six months, and test that against repeating last year."""
     folder = f"{output_folder(spark, output_dir)}/store_sales_forecast"
     outcomes = Dataset(spark, data_dir).outcomes
     forecasts = save(forecast.forecast_sales(outcomes, first_month), "forecasts", folder)

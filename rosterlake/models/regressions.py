@@ -50,7 +50,7 @@ def rating_drivers(fact: DataFrame, predictors: Sequence[str] = RATING_PREDICTOR
 
 
 def expected_pay(roster: DataFrame, max_direct_terms: int = MAX_DIRECT_TERMS) -> DataFrame:
-    """Each active employee's salary over the usual one for their level, department, contract and tenure.
+    """Each active employee's salary over the usual one for their job, contract and tenure.
 
     The logarithm of the salary is fitted with one effect per label value and a slope for tenure.
     People with the same three labels enter the fit as two equations, which is exact: one through
@@ -78,7 +78,9 @@ def expected_pay(roster: DataFrame, max_direct_terms: int = MAX_DIRECT_TERMS) ->
         "double(people) AS weight", "log_pay AS target", f"map('tenure', tenure, {terms}) AS terms"
     )
     slopes = cells.where("tenure_varies").selectExpr(
-        "people * variance AS weight", "covariance / variance AS target", "map('tenure', 1D) AS terms"
+        "people * variance AS weight",
+        "covariance / variance AS target",
+        "map('tenure', 1D) AS terms",
     )
     coefficients = least_squares(through_means.unionByName(slopes), max_direct_terms)
 

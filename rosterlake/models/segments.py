@@ -31,8 +31,8 @@ def segment_stores(stores: DataFrame, outcomes: DataFrame, seed: int, kinds: int
         return features.withColumn("segment", F.lit(0))
 
     standardised = {
-        f"z_{name}": (comparable(name) - mean) / deviation if varying and deviation > 0 else F.lit(0.0)
-        for name, (mean, deviation, varying) in zip(SERVICE_MEANS, moments)
+        f"z_{name}": (comparable(name) - mean) / spread if varying and spread > 0 else F.lit(0.0)
+        for name, (mean, spread, varying) in zip(SERVICE_MEANS, moments)
     }
     points = features.withColumns(standardised)
     centres = fit_centres(points, list(standardised), kinds, seed)

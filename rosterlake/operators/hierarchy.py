@@ -52,7 +52,8 @@ def _double(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     If both stretches have the same least node, the chain has passed it twice: it is the least
     node of a loop. Many chains meet in a few senior nodes, which adaptive execution splits.
     """
-    above = state.selectExpr("node AS up_node", "struct(last, least, beyond, length, broken, loop) AS up")
+    stretch = "struct(last, least, beyond, length, broken, loop)"
+    above = state.selectExpr("node AS up_node", f"{stretch} AS up")
     extended = (
         present(state, "beyond")
         .join(above, F.expr("beyond = up_node"), "left")

@@ -46,7 +46,7 @@ def _solve_directly(entries: DataFrame) -> DataFrame:
         augmented[index[term], index.get(other, -1)] = entry
     matrix, right = augmented[:, :-1], augmented[:, -1]
 
-    # With a unit diagonal, a term seen once is not mistaken for noise beside one seen a billion times.
+    # With a unit diagonal, a rare term is not mistaken for noise beside a very common one.
     scale = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1.0))
     scaled = np.linalg.lstsq(matrix / np.outer(scale, scale), right / scale, rcond=_TOLERANCE)[0]
     coefficients = zip(index, scaled / scale)

@@ -51,7 +51,8 @@ def totals_within_radius(
 
     others = sites.selectExpr("site AS other", f"{_cell(width)} AS cell", *weights)
     distance = _squared_length(f"site.{axis} - other.{axis}" for axis in _AXES)
-    found.append(cut.join(others, "cell").where(f"{distance} <= {reach**2!r}D").select("site", *weights))
+    close_pairs = cut.join(others, "cell").where(f"{distance} <= {reach**2!r}D")
+    found.append(close_pairs.select("site", *weights))
     return union_all(found).groupBy("site.latitude", "site.longitude").agg(*sums)
 
 

@@ -48,7 +48,7 @@ def with_positions(
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its ``ties``, ``rows_before`` and ``group_size``."""
+    """Per group and distinct value: its ``ties``, the ``rows_before`` it and the ``group_size``."""
     tally = present(rows, value).groupBy(*keys, value).agg(F.count("*").alias("ties"))
     return with_positions(tally, keys, magnitude_band(value), [value], F.col("ties"))
 

@@ -12,7 +12,7 @@ from rosterlake.operators.keyed import grouped, present
 def reporting_chains(roster: DataFrame) -> DataFrame:
     """Where each employee's chain of managers ends, and whether it is broken or circular."""
     chains = climb(roster.selectExpr("employee_id AS node", "manager_id AS parent"))
-    return chains.selectExpr("node AS employee_id", "status AS chain_status", "top AS top_id", "depth")
+    return chains.toDF("employee_id", "chain_status", "top_id", "depth")
 
 
 def org_rollup(roster: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def org_rollup(roster: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def career_moves(history: DataFrame) -> DataFrame:
-    """Per pair of roles: how often one led to the other, after how long and with what change in pay.
+    """Per pair of roles: how often one led to the other, after how long and for how much more pay.
 
     Time in a role runs from the start of an unbroken spell in it, so a raise or a transfer does
     not reset it but leaving and coming back does.

@@ -16,7 +16,12 @@ from rosterlake.operators.summaries import fill_months
 from rosterlake.warehouse.star import REVIEW_KEY
 
 RETENTION_HORIZONS = (90, 180, 365, 730)
-WARNING_SIGNS = ("performance_rating", "employee_satisfaction", "overtime_hours", "absenteeism_days")
+WARNING_SIGNS = (
+    "performance_rating",
+    "employee_satisfaction",
+    "overtime_hours",
+    "absenteeism_days",
+)
 
 
 def headcount_flow(roster: DataFrame, as_of: date) -> DataFrame:
@@ -114,7 +119,7 @@ def pre_exit_signals(
         monthly.join(staff, "employee_id")
         .withColumn("months_before_exit", month_number("exit_date") - month_number("year_month"))
         .where(F.isnull("exit_date") | F.col("months_before_exit").between(0, months - 1))
-        .unpivot(["department", "year_month", "months_before_exit"], list(measures), "measure", "value")
+        .unpivot(["department", "year_month", "months_before_exit"], measures, "measure", "value")
     )
 
     # Those who stayed form the group with a null months_before_exit.

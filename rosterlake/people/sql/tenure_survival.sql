@@ -19,5 +19,7 @@ WITH spells AS (
     WHERE ended
     GROUP BY department, duration
 )
-SELECT *, product(1 - exits / at_risk) OVER (PARTITION BY department ORDER BY tenure_days) AS survival
+SELECT
+    *,
+    product(1 - exits / at_risk) OVER (PARTITION BY department ORDER BY tenure_days) AS survival
 FROM steps

@@ -69,9 +69,8 @@ def intervals(reviews: DataFrame, roster: DataFrame, lookback_months: int = 6) -
     promotions = (
         months.withColumn("prior_rating", prior_rating)
         .where("promoted")
-        .withColumns(
-            {"promotion_no": F.row_number().over(career), "previous": F.lag("year_month").over(career)}
-        )
+        .withColumn("promotion_no", F.row_number().over(career))
+        .withColumn("previous", F.lag("year_month").over(career))
     )
     waited = month_number("year_month") - month_number(F.coalesce("previous", "hire_date"))
     return promotions.join(roster.select("employee_id", "hire_date"), "employee_id", "left").select(

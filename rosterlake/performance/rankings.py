@@ -22,7 +22,7 @@ def top_managers(fact: DataFrame, employees: DataFrame, count: int = 10) -> Data
 
 
 def best_months(fact: DataFrame) -> DataFrame:
-    """Each month's mean rating, ranked within its year and overall, beside that of a year before."""
+    """Each month's mean rating, its rank in its year and overall, and the mean a year before."""
     months = (
         grouped(present(fact, "performance_rating"), "year_month")
         .agg(F.count("*").alias("ratings"), F.sum("performance_rating").alias("points"))
@@ -30,6 +30,7 @@ def best_months(fact: DataFrame) -> DataFrame:
     )
     # There is one row per calendar month by now, so these windows are tiny.
     year = Window.partitionBy(F.year("year_month"))
+    a_year_before = monthly_window().rangeBetween(-12, -12)
     best_first = comparable("avg_performance").desc()
     return months.select(
         "year_month",
@@ -38,7 +39,7 @@ def best_months(fact: DataFrame) -> DataFrame:
         (F.sum("points").over(year) / F.sum("ratings").over(year)).alias("year_avg"),
         F.rank().over(year.orderBy(best_first)).alias("rank_in_year"),
         F.rank().over(Window.orderBy(best_first)).alias("overall_rank"),
-        F.max("avg_performance").over(monthly_window().rangeBetween(-12, -12)).alias("avg_year_before"),
+        F.max("avg_performance").over(a_year_before).alias("avg_year_before"),
     )
 
 

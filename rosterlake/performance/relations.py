@@ -28,7 +28,7 @@ WORKFORCE_MEASURES = (
 
 
 def training_fit(fact: DataFrame) -> DataFrame:
-    """The line of rating on training hours, per department and, under a null one, overall."""
+    """The line of rating on training hours, per department and (null department) overall."""
     pair = ("training_hours", "performance_rating")
     rows = present(fact, *pair).where(on_scale("training_hours")).select("department", *pair)
     return per_label_and_overall(
@@ -42,7 +42,7 @@ def training_fit(fact: DataFrame) -> DataFrame:
 
 
 def age_fit(roster: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The line of a person's mean rating on their age, per job level and, under a null one, overall."""
+    """The line of people's mean ratings on their age, per job level and (null level) overall."""
     ratings = grouped(present(reviews, "performance_rating"), "employee_id").agg(
         F.avg("performance_rating").alias("rating")
     )

@@ -7,7 +7,8 @@ WITH months AS (
     SELECT
         employee_id,
         e.hours,
-        avg(o.rating) FILTER (datediff('month', o.year_month, e.year_month) IN (1, 2, 3)) AS earlier,
+        avg(o.rating) FILTER (datediff('month', o.year_month, e.year_month) IN (1, 2, 3))
+            AS earlier,
         avg(o.rating) FILTER (datediff('month', e.year_month, o.year_month) IN (1, 2, 3)) AS later
     FROM months e JOIN months o USING (employee_id)
     WHERE e.hours BETWEEN 0 AND 200

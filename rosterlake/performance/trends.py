@@ -14,7 +14,7 @@ from rosterlake.warehouse.star import REVIEW_KEY
 
 
 def rating_trend(reviews: DataFrame) -> DataFrame:
-    """Monthly ratings with moving means over calendar months, in which absent months are skipped."""
+    """Monthly ratings with moving means over calendar months. Absent months are skipped."""
     months = grouped(present(reviews, "performance_rating"), *REVIEW_KEY).agg(
         F.avg("performance_rating").alias("rating")
     )
@@ -62,9 +62,10 @@ def training_before_after(reviews: DataFrame, span_months: int = 3) -> DataFrame
         F.max("training_hours").alias("hours"), F.avg("performance_rating").alias("rating")
     )
     career = monthly_window("employee_id")
+    untrained = F.when(F.col("hours") == 0, "none")
     events = months.withColumns(
         {
-            "training_bucket": F.when(F.col("hours") == 0, "none").otherwise(training_bucket("hours")),
+            "training_bucket": F.coalesce(training_bucket("hours"), untrained),
             "before": F.avg("rating").over(career.rangeBetween(-span_months, -1)),
             "after": F.avg("rating").over(career.rangeBetween(1, span_months)),
         }

@@ -60,7 +60,12 @@ _TABLES = (
         (FACT, "employees"),
         ("-avg_performance", "manager_id"),
     ),
-    Table("v_training_vs_performance", views.training_vs_performance, (FACT,), ("training_bucket",)),
+    Table(
+        "v_training_vs_performance",
+        views.training_vs_performance,
+        (FACT,),
+        ("training_bucket",),
+    ),
     Table(
         "v_store_revenue",
         views.store_revenue,

@@ -100,7 +100,9 @@ def refresh_analytics(
     def refresh(table: Table) -> Refreshed:
         build = partial(table.build, *(inputs[name] for name in table.inputs))
         built_from = {name: fingerprints[name] for name in table.inputs}
-        return _refresh_table(analytics, ANALYTICS, table.name, build, built_from, resume, table.order)
+        return _refresh_table(
+            analytics, ANALYTICS, table.name, build, built_from, resume, table.order
+        )
 
     def refresh_all(wave: Iterable[Table]) -> list[Refreshed]:
         return run_together(spark, [partial(refresh, table) for table in wave])

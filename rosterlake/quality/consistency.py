@@ -76,7 +76,7 @@ def export_mismatches(roster: DataFrame, changes: DataFrame, export_day: date) -
     """
     before_export = changes.where((F.col("effective_date") < export_day) | F.expr(ERASED))
     logged = first_per_key(before_export, ["employee_id"], latest_first()).selectExpr(
-        "employee_id", f"{ERASED} AS erased", f"{_record("change_type = 'exit'")} AS logged"
+        "employee_id", f"{ERASED} AS erased", _record("change_type = 'exit'") + " AS logged"
     )
     day = f"DATE '{export_day.isoformat()}'"
     exported = roster.where(f"(hire_date >= {day}) IS NOT TRUE").selectExpr(
@@ -97,5 +97,9 @@ def export_mismatches(roster: DataFrame, changes: DataFrame, export_day: date) -
 
 
 def _record(has_left: str) -> str:
-    job = ", ".join(f"string({name}) AS {name}" for name in JOB_COLUMNS)
-    return f"struct(if({has_left}, 'left', 'employed') AS status, {job})"
+    """One source's view of an employee, as text. Salaries are compared to the cent."""
+    values = {name: name for name in JOB_COLUMNS} | {
+        "status": f"if({has_left}, 'left', 'employed')",
+        "base_salary_annual": "string(try_cast(base_salary_annual AS DECIMAL(38, 2)))",
+    }
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"

@@ -40,9 +40,10 @@ def reconcile_views(staged: Mapping[str, DataFrame], fact: DataFrame) -> DataFra
     groups = union_all(_group_sizes(inputs[name], views) for name, views in _GROUPINGS.items())
 
     # Two views repeat a group for each row that it finds in a lookup table.
+    active = staged["employees"].where("is_active")
     lookups = [
         _lookup_sizes("v_store_revenue", staged["stores"], "store_id"),
-        _lookup_sizes("v_promotion_candidates", staged["employees"].where("is_active"), "employee_id"),
+        _lookup_sizes("v_promotion_candidates", active, "employee_id"),
     ]
     output_rows = f"""CASE
         WHEN table_name = '{FACT}' THEN group_rows
@@ -63,7 +64,9 @@ def reconcile_views(staged: Mapping[str, DataFrame], fact: DataFrame) -> DataFra
         .agg(F.count("*").alias("reviews"))
         .select(F.explode(names).alias("table_name"), "reviews")
         .selectExpr(
-            "table_name", f"if(table_name = '{FACT}', reviews, 0) AS input_rows", "0L AS output_rows"
+            "table_name",
+            f"if(table_name = '{FACT}', reviews, 0) AS input_rows",
+            "0L AS output_rows",
         )
     )
     is_dropped = F.expr(f"output_rows = 0 AND table_name <> '{FACT}'")
@@ -126,7 +129,7 @@ def _group_sizes(rows: DataFrame, views: Mapping[str, tuple[str, ...]]) -> DataF
     columns = list(dict.fromkeys(name for keys in views.values() for name in keys))
     cases = []
     for view, keys in views.items():
-        grouping_id = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+        grouping_id = sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in keys)
         group_key = f"string({keys[0] if keys else 'NULL'})"
         has_null_key = " OR ".join(f"{name} IS NULL" for name in keys) or "false"
         cases.append(

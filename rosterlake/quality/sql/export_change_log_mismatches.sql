@@ -2,13 +2,14 @@
 WITH sources AS (
     SELECT 'export' AS source, employee_id,
         if(exit_date < DATE '2025-01-01', 'left', 'employed') AS status,
-        department, job_role, job_level, base_salary_annual::VARCHAR AS base_salary_annual,
-        store_id, manager_id
+        department, job_role, job_level, store_id, manager_id,
+        try_cast(base_salary_annual AS DECIMAL(38, 2))::VARCHAR AS base_salary_annual
     FROM roster
     WHERE hire_date IS NULL OR hire_date < DATE '2025-01-01'
     UNION ALL
     SELECT 'log', employee_id, if(change_type = 'exit', 'left', 'employed'),
-        department, job_role, job_level, base_salary_annual::VARCHAR, store_id, manager_id
+        department, job_role, job_level, store_id, manager_id,
+        try_cast(base_salary_annual AS DECIMAL(38, 2))::VARCHAR
     FROM employee_changes
     WHERE effective_date < DATE '2025-01-01'
     QUALIFY 1 = row_number() OVER (

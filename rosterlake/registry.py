@@ -7,7 +7,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("warehouse", "uploads", "quality", "history", "performance", "people", "stores", "models")
+PACKAGES = (
+    "warehouse",
+    "uploads",
+    "quality",
+    "history",
+    "performance",
+    "people",
+    "stores",
+    "models",
+)
 
 
 def batch_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -117,11 +117,11 @@ def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFr
     lines = with_positions(lines, ["_file"], F.col("block"), ["_position"], F.col("odd"))
 
     is_part = F.expr("odd = 1 OR rows_before % 2 = 1")
-    parts = F.sort_array(F.collect_list(F.struct("_position", "value")))
+    parts = F.sort_array(F.collect_list(F.struct("_position", "value")))["value"]
     rejoined = (
         lines.where(is_part)
         .groupBy("_file", F.expr("rows_before DIV 2"))
-        .agg(F.min("_position").alias("_position"), F.array_join(parts["value"], "\n").alias("value"))
+        .agg(F.min("_position").alias("_position"), F.array_join(parts, "\n").alias("value"))
     )
     columns = ("_file", "_position", r"regexp_replace(value, r'\r\z', '') AS value")
     records = lines.where(~is_part).selectExpr(*columns).unionByName(rejoined.selectExpr(*columns))
@@ -130,5 +130,6 @@ def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFr
     is_header = f"""lower(translate(value, '"\\uFEFF', '')) = {names}"""
     complaint = "concat('CSV header does not conform to the other files: ', _file)"
     is_data = f"if(_position > 1, value <> '', if({is_header}, false, raise_error({complaint})))"
-    parsed = records.where(is_data).withColumn("fields", F.from_csv("value", header.toDDL(), _DIALECT))
+    fields = F.from_csv("value", header.toDDL(), _DIALECT)
+    parsed = records.where(is_data).withColumn("fields", fields)
     return parsed.select("fields.*", "_file", "_position")

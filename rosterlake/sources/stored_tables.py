@@ -32,9 +32,9 @@ def by_hash(spark: SparkSession, column: str) -> str:
 
 
 def in_months(months: Iterable[int]) -> Column:
-    """Whether a row lies in one of these ``BY_MONTH`` partitions, as a filter that scans can use."""
+    """Whether a row lies in one of these ``BY_MONTH`` partitions, in a form that scans can use."""
     months = set(months)
-    days = ", ".join(f"make_date({month // 100}, {month % 100}, 1)" for month in sorted(months - {0}))
+    days = ", ".join(f"make_date({m // 100}, {m % 100}, 1)" for m in sorted(months - {0}))
     tests = [f"year_month IN ({days})"] if days else []
     tests += ["year_month IS NULL"] if 0 in months else []
     return F.expr(" OR ".join(tests) or "false")
@@ -189,7 +189,8 @@ class StoredTable(_ManifestTable):
         return {
             name: self._folder.first_file_in(name)
             for name in set(self._folder.names()) - set(live.values())
-            if name.startswith("part=") and (partitions is None or _partition_of(name) in partitions)
+            if name.startswith("part=")
+            if partitions is None or _partition_of(name) in partitions
         }
 
 

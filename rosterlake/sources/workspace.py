@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.errors import RosterlakeError
+from rosterlake.session import temporary_settings
 from rosterlake.sources.parquet_files import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,7 +53,10 @@ def save(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise even a few rows stay spread over all shuffle partitions, and make as many files.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with temporary_settings(rows.sparkSession, merge_small):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -12,13 +12,16 @@ from rosterlake.sources.workspace import checkpoint
 _RELATIVE_ROUNDING = 1e-13
 
 
-def nearby_benchmark(store_list: DataFrame, outcomes: DataFrame, radius_km: float = 50) -> DataFrame:
+def nearby_benchmark(
+    store_list: DataFrame, outcomes: DataFrame, radius_km: float = 50
+) -> DataFrame:
     """Each locatable store's mean monthly sales over the mean of the others within the radius."""
     sales = grouped(present(outcomes, "year_month", "sales_actual"), "store_id").agg(
         (F.sum("sales_actual") / F.size(F.collect_set("year_month"))).alias("monthly_sales")
     )
     stores = checkpoint(
-        store_list.selectExpr("store_id", "city_latitude AS latitude", "city_longitude AS longitude")
+        store_list.select("store_id", "city_latitude", "city_longitude")
+        .toDF("store_id", "latitude", "longitude")
         .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
         .join(sales, "store_id", "left")
     )

@@ -58,6 +58,7 @@ def sales_trend(outcomes: DataFrame) -> DataFrame:
         F.max(F.when(on_target, month)).over(history), F.min(month).over(history) - 1
     )
     ytd_sales = F.sum("sales_actual").over(year_to_date)
+    ytd_target = F.sum("sales_target").over(year_to_date)
     return fill_months(months, "store_id").select(
         "store_id",
         "year_month",
@@ -65,7 +66,7 @@ def sales_trend(outcomes: DataFrame) -> DataFrame:
         "sales_actual",
         "sales_target",
         ytd_sales.alias("ytd_sales"),
-        percentage(ytd_sales, F.sum("sales_target").over(year_to_date)).alias("ytd_achievement_pct"),
+        percentage(ytd_sales, ytd_target).alias("ytd_achievement_pct"),
         F.lag("sales_actual", 12).over(history).alias("sales_year_before"),
         (month - run_starts_after).alias("months_below_target"),
     )
@@ -95,9 +96,10 @@ def sales_outliers(
         )
 
     distance = F.col("sales_achievement_pct") - F.col("median_pct")
+    robust_z = F.try_divide(_NORMAL_MEDIAN_DEVIATION * distance, "median_deviation")
     return (
         described.where((F.col("series_rows") >= min_rows) & (F.col("median_deviation") >= NOISE))
-        .withColumn("robust_z", F.try_divide(_NORMAL_MEDIAN_DEVIATION * distance, "median_deviation"))
+        .withColumn("robust_z", robust_z)
         .where(F.abs(comparable("robust_z")) > threshold)
         .select(*columns, "median_pct", "median_deviation", "robust_z")
     )

@@ -21,7 +21,8 @@ WITH staff AS (
             'sales_achievement_pct', 'customer_satisfaction', 'nps_score', 'waste_percentage'
         ]) AS store_measure FROM (
             SELECT unnest([
-                'performance_rating', 'employee_satisfaction', 'engagement_index', 'absenteeism_days'
+                'performance_rating', 'employee_satisfaction',
+                'engagement_index', 'absenteeism_days'
             ]) AS staff_measure
         )
     )

@@ -1,7 +1,9 @@
 -- uses: stage_monthly_performance, stage_business_outcomes, roster
 WITH costs AS (
     SELECT store_id, year_month, count(*) AS reviews, sum(
-        coalesce(base_salary_annual / 12, 0) + coalesce(monthly_bonus, 0) + coalesce(benefits_cost, 0)
+        coalesce(base_salary_annual / 12, 0)
+        + coalesce(monthly_bonus, 0)
+        + coalesce(benefits_cost, 0)
     ) AS spent
     FROM (SELECT DISTINCT * FROM stage_monthly_performance) JOIN roster USING (employee_id)
     GROUP BY store_id, year_month

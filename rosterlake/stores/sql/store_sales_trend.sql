@@ -1,7 +1,8 @@
 -- uses: stage_business_outcomes
 WITH calendar AS (
     SELECT store_id,
-        unnest(generate_series(min(year_month), max(year_month), INTERVAL 1 MONTH))::DATE AS year_month
+        unnest(generate_series(min(year_month), max(year_month), INTERVAL 1 MONTH))::DATE
+            AS year_month
     FROM stage_business_outcomes
     WHERE store_id IS NOT NULL
     GROUP BY store_id

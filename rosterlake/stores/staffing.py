@@ -17,12 +17,17 @@ from rosterlake.sources.workspace import checkpoint, save
 from rosterlake.warehouse.star import fact_employee_monthly
 
 STORE_MONTH = ("store_id", "year_month")
-STAFF_MEASURES = ("performance_rating", "employee_satisfaction", "engagement_index", "absenteeism_days")
+STAFF_MEASURES = (
+    "performance_rating",
+    "employee_satisfaction",
+    "engagement_index",
+    "absenteeism_days",
+)
 STORE_MEASURES = ("sales_achievement_pct", "customer_satisfaction", "nps_score", "waste_percentage")
 
 
 def extreme_stores(outcomes: DataFrame, store_list: DataFrame, count: int = 5) -> DataFrame:
-    """The listed stores with the highest and with the lowest revenue, and their service measures."""
+    """The listed stores with the highest and the lowest revenue, and their service measures."""
     totals = grouped(outcomes, "store_id").agg(
         round_aggregate(F.sum("sales_actual"), 2).alias("total_sales_actual"),
         F.size(F.collect_set("year_month")).cast("long").alias("months_reported"),
@@ -49,7 +54,8 @@ def with_staff_measures(
     few_stores = save(few_stores, "stores")
     staff = save(employees.join(few_stores, "store_id", "left_semi"), "staff")
     ids = staff.select("employee_id")
-    reviews, kpis = (join_null_safe(rows, ids, ids.columns, "left_semi") for rows in (reviews, kpis))
+    reviews = join_null_safe(reviews, ids, ["employee_id"], "left_semi")
+    kpis = join_null_safe(kpis, ids, ["employee_id"], "left_semi")
     measures = (
         fact_employee_monthly(reviews, kpis, staff)
         .groupBy("store_id")
@@ -83,7 +89,8 @@ def labor_cost(reviews: DataFrame, roster: DataFrame, outcomes: DataFrame) -> Da
         total("sales_actual").alias("sales_actual"),
     )
     has_sales = round_aggregate("sales_actual", 2) > 0
-    return months.withColumn("labor_pct", F.when(has_sales, percentage("labor_cost", "sales_actual")))
+    share = F.when(has_sales, percentage("labor_cost", "sales_actual"))
+    return months.withColumn("labor_pct", share)
 
 
 def staff_vs_outcomes(fact: DataFrame, outcomes: DataFrame, max_lag_months: int = 3) -> DataFrame:

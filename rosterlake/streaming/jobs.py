@@ -28,13 +28,14 @@ class StreamJob(NamedTuple):
         *,
         every: str | None = None,
         files_per_batch: int | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Feed the table with the Parquet files that land in ``<landing_dir>/<feed>``."""
         streams = (
             read_arrivals(table.spark, f"{landing_dir}/{feed}", feed, files_per_batch)
             for feed in self.feeds
         )
-        return table.start(*streams, every=every)
+        return table.start(*streams, every=every, partitions=partitions)
 
 
 STREAM_JOBS = {

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.operators.summaries import local_table
+from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import cached
 
 
@@ -23,22 +24,30 @@ class LiveTable(ABC):
         self.spark = spark
         self.root = root
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow raw streams at an interval such as ``"1 minute"``, or else until caught up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow raw streams at an interval such as ``"1 minute"``, or else until caught up.
+
+        ``partitions`` replaces ``spark.sql.shuffle.partitions`` for this stream. Streaming state
+        keeps the number that it was first started with, and commits every one in every batch.
+        """
         updates = self._updates(*streams)
         self._create(local_table(self.spark, [], updates.schema.toDDL()))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             updates.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self._receive)
             .trigger(**trigger)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with temporary_settings(updates.sparkSession, sizing):
+            return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
         return self.read()
 
     @abstractmethod

@@ -46,7 +46,8 @@ class LiveMonthlyRatings(LiveTable):
         # All named months, not only the changed ones: a repeated batch changes no correction,
         # yet its first attempt may have stopped before this point.
         months = self.corrections.table.partitions_of(stage_monthly_performance(batch))
-        restated = _restated(self._reviews.where(in_months(months)), self.corrections.table.read(months))
+        originals = self._reviews.where(in_months(months))
+        restated = _restated(originals, self.corrections.table.read(months))
         self._months.replace(self._months.read().where(~in_months(months)).unionByName(restated))
 
 

@@ -47,7 +47,8 @@ class LiveHeadcount(LiveTable):
         before = self._positions.read(buckets).join(named, "employee_id", "left_semi")
         with cached(before.unionByName(batch)) as contenders:
             after = first_per_key(contenders, ["employee_id"], latest_first())
-            everyone = self._positions.read().join(named, "employee_id", "left_anti").unionByName(after)
+            unchanged = self._positions.read().join(named, "employee_id", "left_anti")
+            everyone = unchanged.unionByName(after)
             # Teams come first: once positions are stored, nothing tells which teams people left.
             self._recount(contenders.select(*_TEAM).distinct(), everyone)
             self._positions.upsert(after, ["employee_id"], buckets)

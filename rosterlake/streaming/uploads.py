@@ -48,4 +48,5 @@ class LiveUploads(LiveTable):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with self._sort_out(batch) as outcomes:
             pairs = zip(self._tables, outcomes)
-            run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in pairs])
+            appends = [partial(table.append, rows, batch_id) for table, rows in pairs]
+            run_together(self.spark, appends)

@@ -5,7 +5,8 @@ FROM (
         store_id,
         coalesce(sum(sales_target), 0)::BIGINT AS total_sales_target,
         round_even(coalesce(sum(sales_actual), 0) * 100, 0) / 100 AS total_sales_actual,
-        round_even(round(avg(customer_satisfaction) * 100, 7), 0) / 100 AS avg_customer_satisfaction,
+        round_even(round(avg(customer_satisfaction) * 100, 7), 0) / 100
+            AS avg_customer_satisfaction,
         round_even(round(avg(nps_score) * 100, 7), 0) / 100 AS avg_nps_score,
         round_even(round(avg(waste_percentage) * 100, 7), 0) / 100 AS avg_waste_pct,
         round_even(round(avg(on_time_delivery) * 100, 7), 0) / 100 AS avg_on_time_delivery,

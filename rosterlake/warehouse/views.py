@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import PROMOTION_POINTS, means, promotion_score, training_bucket
 from rosterlake.functions.numbers import percentage, round_aggregate, round_half_even, total
+from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.ranking import exact_median
 from rosterlake.warehouse.star import dim_manager
@@ -138,7 +139,7 @@ def score_candidates(records: DataFrame, employees: DataFrame) -> DataFrame:
     """Score rows that hold an employee's three means, and keep and describe the active ones."""
     active = employees.where("is_active").select("employee_id", *CANDIDATE_ATTRIBUTES)
     scored = records.withColumn("promotion_score", round_aggregate(promotion_score(), 2))
-    return scored.join(active, "employee_id")
+    return join_null_safe(scored, active, ["employee_id"], "inner")
 
 
 def _monthly_means(fact: DataFrame, key: str, *names: str) -> DataFrame:

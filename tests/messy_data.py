@@ -9,6 +9,7 @@ _PEOPLE = [f"E{number:02d}" for number in range(60)] + ["e01", "E01 ", "É01", "
 _STORES = [f"S{number}" for number in range(12)] + ["s1"]
 _MONTHS = [f"{year}-{month}" for year in (2022, 2023, 2024) for month in (1, 2, 3, 4, "04", 11, 12)]
 _DAYS = [f"{day}/{year}" for year in range(2020, 2026) for day in ("1/1", "15/03", "31/12")]
+_DAYS_FROM_EXPORT = [-700, -32, -31, -1, 0, 5]
 _KPIS = ["Speed", "speed", "Care"]
 
 _VALUES = {
@@ -68,7 +69,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "recorded_at": moment(),
             "employee_id": _PEOPLE[person],
             "change_type": chance.choice(kinds),
-            "effective_date": date(2025, 1, 1) + timedelta(chance.choice([-700, -32, -31, -1, 0, 5])),
+            "effective_date": date(2025, 1, 1) + timedelta(chance.choice(_DAYS_FROM_EXPORT)),
             "department": chance.choice(["Tills"] * 6 + ["N/A", None]),
             "job_role": chance.choice(["Clerk"] * 3 + ["Lead", "Lead", "Chef", None]),
             "base_salary_annual": chance.choice([20000.1] * 5 + [30000.7, 0.0, None]),
@@ -76,7 +77,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def correction(number: int) -> dict:
-        sent = {"correction_id": number, "received_at": moment(), "withdrawn": chance.random() < 0.3}
+        withdrawn = chance.random() < 0.3
+        sent = {"correction_id": number, "received_at": moment(), "withdrawn": withdrawn}
         return sent | export_row("monthly_performance")
 
     sizes = {

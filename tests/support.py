@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import csv
 import math
 from contextlib import contextmanager
 from itertools import count
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake.crosscheck import duckdb_sql
 from rosterlake.dataset import EXPORT_DAY
-from rosterlake.sources.layouts import SCHEMAS
+from rosterlake.sources.layouts import EXPORTS, SCHEMAS
 from rosterlake.staging.tables import stage
 
 _ARROW_TYPES = {
@@ -56,6 +57,18 @@ def read_table(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def write_exports(data_dir: str, raw_dir: Path) -> str:
+    """The raw tables as single CSV files, written by another tool than Spark."""
+    raw_dir.mkdir()
+    for table in EXPORTS:
+        rows = read_table(data_dir, table)
+        with open(raw_dir / f"{table}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file)
+            writer.writerow(name.title() for name in reversed(rows[0]))
+            writer.writerows(reversed(row.values()) for row in rows)
+    return str(raw_dir)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -80,7 +93,8 @@ def assert_same_rows(actual, expected) -> None:
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     actual, expected = (
-        sorted(tuples(t) if isinstance(t, pa.Table) else t, key=_sort_key) for t in (actual, expected)
+        sorted(tuples(t) if isinstance(t, pa.Table) else t, key=_sort_key)
+        for t in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
@@ -88,22 +102,6 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

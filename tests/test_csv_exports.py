@@ -9,10 +9,11 @@ import pytest
 from rosterlake.dataset import Dataset
 from rosterlake.errors import MissingColumnsError, MissingTableError
 from rosterlake.operators.summaries import local_table
+from rosterlake.session import temporary_settings
 from rosterlake.sources.csv_files import read_csv, read_export, write_csv
 from rosterlake.sources.layouts import BUSINESS_OUTCOMES, STORES
 from rosterlake.staging.tables import stage_stores
-from tests.support import settings, tuples
+from tests.support import tuples
 
 HEADER = "Store_Id,Store_Name,City,City_Latitude,City_Longitude,Store_Type,Opening_Date"
 EITHER_WAY = pytest.mark.parametrize("split_above", [10**9, 0], ids=["whole", "split"])
@@ -32,7 +33,7 @@ def export(tmp_path, text: str, name: str = "stores.csv") -> str:
 def test_columns_bind_by_name_and_unknown_ones_stay(spark, tmp_path):
     path = export(
         tmp_path,
-        "﻿Opening_Date,Floor.Area,CITY,Store_Type,City_Longitude,City_Latitude,Store_Name,"
+        "\ufeffOpening_Date,Floor.Area,CITY,Store_Type,City_Longitude,City_Latitude,Store_Name,"
         "Store_Id,Row_No\r\n"
         '5/6/2021,big,NA,,NaN, 1.5 ,"#1, ""The"" Shop\\",S1,7.0\r\n',
     )
@@ -51,9 +52,10 @@ def test_a_missing_file_or_column_fails_at_once(spark, tmp_path):
         read_export(spark, export(tmp_path, "", "empty.csv"), STORES)
 
 
-@pytest.mark.parametrize(("numbers", "column"), [("1.5,2", "sales_target"), ("1,?", "sales_actual")])
+@pytest.mark.parametrize("numbers, column", [("1.5,2", "sales_target"), ("1,?", "sales_actual")])
 def test_an_unreadable_number_fails_with_its_column(spark, tmp_path, numbers, column):
-    path = export(tmp_path, ",".join(BUSINESS_OUTCOMES.columns) + f"\nS1,Tills,2024-1,{numbers},,,,\n")
+    header = ",".join(BUSINESS_OUTCOMES.columns)
+    path = export(tmp_path, f"{header}\nS1,Tills,2024-1,{numbers},,,,\n")
     with pytest.raises(Exception, match=f"business_outcomes.{column} is no"):
         read_export(spark, path, BUSINESS_OUTCOMES).collect()
 
@@ -72,7 +74,7 @@ def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path, split_
     for part, names in {"part 1é.csv": range(2), "part 2.csv": range(2, 500)}.items():
         records = "".join(f"S1,{name},,,,,\n" for name in names)
         export(tmp_path, f"{HEADER}\n{records}", f"stores.csv/{part}")
-    with settings(spark, SMALL_BLOCKS):
+    with temporary_settings(spark, SMALL_BLOCKS):
         stores = read_export(spark, str(tmp_path / "stores.csv"), STORES, split_above=split_above)
         numbered = dict(tuples(stores, "row_no", "store_name"))
     assert [int(numbered[row_no]) for row_no in sorted(numbered)] == list(range(500))
@@ -91,7 +93,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, names, ending):
     writer.writerows([name, number, *[""] * len(others), city] for name, number, city in rows)
 
     path = export(tmp_path, "\ufeff" + text.getvalue())
-    with settings(spark, SMALL_BLOCKS):
+    with temporary_settings(spark, SMALL_BLOCKS):
         stores = read_export(spark, path, STORES, split_above=0)
         assert stores.selectExpr("spark_partition_id()").distinct().count() > 1
         assert sorted(tuples(stores, "store_name", "row_no", "city")) == sorted(rows)

@@ -41,7 +41,8 @@ def test_column_profile(spark, data_dir):
 def test_salary_quantiles(spark, data_dir):
     employees = by_sql(data_dir, "stage_employees").to_pandas().dropna(subset="base_salary_annual")
     groups = dict(list(employees.groupby(["job_level", "department"])["base_salary_annual"]))
-    for level, department, count, *quantiles in tuples(queries.approx_salary_quantiles(spark, data_dir)):
+    bands = tuples(queries.approx_salary_quantiles(spark, data_dir))
+    for level, department, count, *quantiles in bands:
         salaries = groups.pop((level, department)).to_numpy()
         assert count == len(salaries) and quantiles == sorted(quantiles)
         for share, value in zip((0.1, 0.25, 0.5, 0.75, 0.9), quantiles):
@@ -52,8 +53,8 @@ def test_salary_quantiles(spark, data_dir):
 
 
 def test_distinct_staff(spark, data_dir):
-    fact = by_sql(data_dir, "fact_employee_monthly").select(["employee_id", "department", "year_month"])
-    fact = fact.to_pandas(date_as_object=False).dropna()
+    fact = by_sql(data_dir, "fact_employee_monthly").to_pandas(date_as_object=False)
+    fact = fact[["employee_id", "department", "year_month"]].dropna()
     departments = dict(list(fact.groupby("department")))
     estimates = tuples(queries.approx_distinct_staff(spark, data_dir))
     assert len(estimates) == len(fact.groupby(["department", "year_month"]))
@@ -97,12 +98,13 @@ def test_satisfaction_intervals(spark, data_dir):
     exact = people.groupby("department").employee_satisfaction.agg(["count", "mean", "sem"])
 
     intervals = tuples(queries.satisfaction_confidence_intervals(spark, data_dir))
-    assert_same_rows([row[:4] for row in intervals], list(exact[exact["count"] >= 10].itertuples(name=None)))
+    large_enough = list(exact[exact["count"] >= 10].itertuples(name=None))
+    assert_same_rows([row[:4] for row in intervals], large_enough)
     assert sum(row[-1] for row in intervals) == pytest.approx(1)
     for _, employees, mean, error, low, high, _ in intervals:
         assert low < mean < high
         if employees >= 200:
-            assert np.allclose([(low - mean) / error, (high - mean) / error], [-1.96, 1.96], atol=0.75)
+            assert np.allclose((np.array([low, high]) - mean) / error, [-1.96, 1.96], atol=0.75)
 
     data = Dataset(spark, data_dir)
     again = surveys.satisfaction_intervals(data.roster.repartition(3), data.reviews, seed=42)
@@ -110,7 +112,7 @@ def test_satisfaction_intervals(spark, data_dir):
 
 
 def test_equally_happy_departments_share_first_place(spark):
-    people = [{"employee_id": f"E{number}", "department": "ABC"[number % 3]} for number in range(33)]
+    people = [{"employee_id": f"E{n}", "department": "ABC"[n % 3]} for n in range(33)]
     reviews = [
         {"employee_id": p["employee_id"], "employee_satisfaction": 7.1 - (p["department"] == "C")}
         for p in people

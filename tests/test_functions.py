@@ -10,7 +10,8 @@ from rosterlake.functions.measures import age_band, training_bucket
 from rosterlake.functions.months import first_day, month_number
 from rosterlake.functions.numbers import percentage, round_aggregate, round_half_even
 from rosterlake.operators.summaries import local_table
-from tests.support import settings, tuples
+from rosterlake.session import temporary_settings
+from tests.support import tuples
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -22,8 +23,9 @@ def check(spark, request):
         values = local_table(spark, [(value,) for value in cases], f"v {sql_type}").repartition(1)
         assert dict(tuples(values.select("v", column.alias("result")))) == cases
 
-    zone = "Pacific/Apia"
-    with settings(spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": zone}):
+    # Samoa skipped 30 December 2011, so any detour through timestamps would show.
+    zone = {"spark.sql.session.timeZone": "Pacific/Apia"}
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param, **zone}):
         yield assert_maps
 
 
@@ -41,19 +43,22 @@ def test_dates_are_day_first_and_strict(check):
         "1/1/0001": date(1, 1, 1),
     }
     unreadable = ["31/02/2021", "29/2/2023", "2021-05-20", "1/1/21", "1/13/2021", "0/1/2021"]
-    unreadable += [" 1/1/2021", "1/1/2021\n", "001/1/2021", "1/1/0000", "１/1/2021", "soon", "", None]
+    unreadable += [" 1/1/2021", "1/1/2021\n", "001/1/2021", "1/1/0000", "１/1/2021"]
+    unreadable += ["soon", "", None]
     check(parsing.day_first_date("v"), readable | dict.fromkeys(unreadable))
 
 
 def test_months_become_their_first_day(check):
-    readable = {"2022-01": date(2022, 1, 1), "2022-1": date(2022, 1, 1), "9999-12": date(9999, 12, 1)}
+    readable = dict.fromkeys(["2022-01", "2022-1"], date(2022, 1, 1))
+    readable["9999-12"] = date(9999, 12, 1)
     unreadable = ["2022-13", "2022-0", "2022", "2022-01-01", "22-01", "2022-01 ", "2022-01\n", None]
     check(parsing.month_start("v"), readable | dict.fromkeys(unreadable))
 
 
 def test_flags_are_true_unless_they_say_no(check):
     false = ["False", "FALSE", " false ", "f", "No", "n", "0", "0.0", "-0", "+.0", "00.", "0e5"]
-    true = ["True", "1", "2", "y", "pending", "NA", "", " ", None, "0.01", "0x0", "\tno", "no\n", "."]
+    true = ["True", "1", "2", "y", "pending", "NA", "", " ", None]
+    true += ["0.01", "0x0", "\tno", "no\n", "."]
     check(parsing.flag("v"), dict.fromkeys(false, False) | dict.fromkeys(true, True))
 
 
@@ -81,7 +86,7 @@ def test_age_bands_include_their_lower_edge(check):
 
 
 def test_training_buckets_include_their_upper_edge(check):
-    buckets = {5.0: "0-5h", 5.5: "6-10h", 10.0: "6-10h", 20.0: "11-20h", 40.0: "21-40h", 200.0: "40h+"}
+    buckets = {5: "0-5h", 5.5: "6-10h", 10: "6-10h", 20: "11-20h", 40: "21-40h", 200: "40h+"}
     check(training_bucket("v"), buckets | dict.fromkeys([-1.0, 0.0, 200.5, None]), "DOUBLE")
 
 

@@ -90,7 +90,8 @@ def test_job_history_in_disorder(spark, messy, tmp_path):
 
 def test_a_withdrawal_empties_its_month_for_good_and_touches_no_other(spark, tmp_path):
     reviews = CorrectedReviews(spark, str(tmp_path))
-    originals = [{"employee_id": "A", "year_month": m} for m in ("2024-1", "2024-01", "2024-2", None)]
+    months = ("2024-1", "2024-01", "2024-2", None)
+    originals = [{"employee_id": "A", "year_month": month} for month in months]
     reviews.start_from(staged(spark, "monthly_performance", originals))
     other_files = set(reviews.read([0, 202402]).inputFiles())
 
@@ -119,8 +120,10 @@ def test_a_merge_counts_its_changes_and_leaves_no_trace_of_the_erased(spark, tmp
     ]
     assert employees.merge(raw(spark, "employee_changes", load)) == (1, 1, 1)
     assert "Person B" not in all_stored_text(tmp_path)
-    assert employees.merge(raw(spark, "employee_changes", [*load, change(6, "E", "hire", 9)])) == (0, 0, 0)
-    assert sorted(tuples(employees.read(), "employee_id", "hire_date", "is_active", "change_id")) == [
+    load.append(change(6, "E", "hire", 9))
+    assert employees.merge(raw(spark, "employee_changes", load)) == (0, 0, 0)
+    remaining = tuples(employees.read(), "employee_id", "hire_date", "is_active", "change_id")
+    assert sorted(remaining) == [
         ("A", None, False, 1),
         ("C", None, True, None),
         ("D", date(2025, 1, 3), True, 4),
@@ -135,9 +138,13 @@ def test_a_backdated_change_revives_one_that_changed_nothing(spark, tmp_path):
         versions = sorted(tuples(history.read(), "valid_from", "job_role"))
         return [(start.day, role) for start, role in versions]
 
-    same_role = [change(1, "A", "hire", 1, job_role="Clerk"), change(2, "A", "details", 20, job_role="Clerk")]
+    same_role = [
+        change(1, "A", "hire", 1, job_role="Clerk"),
+        change(2, "A", "details", 20, job_role="Clerk"),
+    ]
     assert merge(*same_role) == [(1, "Clerk")]
-    assert merge(change(3, "A", "promotion", 10, job_role="Lead")) == [(1, "Clerk"), (10, "Lead"), (20, "Clerk")]
+    backdated = change(3, "A", "promotion", 10, job_role="Lead")
+    assert merge(backdated) == [(1, "Clerk"), (10, "Lead"), (20, "Clerk")]
     assert merge(change(4, "A", "erase", 1)) == []
     assert "Clerk" not in all_stored_text(tmp_path)
     assert merge(*same_role) == []

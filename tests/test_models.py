@@ -31,6 +31,10 @@ def as_rows(table: pd.DataFrame) -> list[tuple]:
     return list(table.astype(object).where(table.notna(), None).itertuples(name=None))
 
 
+def means_in_2023(reviews: pd.DataFrame, measure: str) -> pd.DataFrame:
+    return reviews[reviews.year == 2023].groupby("employee_id")[[measure]].mean()
+
+
 def auc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = scores[outcomes].to_numpy(), scores[~outcomes].to_numpy()
     return (np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2
@@ -42,7 +46,8 @@ def assert_learned(scored: pd.DataFrame, baseline: pd.Series, folder) -> None:
     baseline = baseline.dropna()
     outcome, probability = (scored.loc[baseline.index].iloc[:, column] for column in (-2, -1))
     areas = {"model": auc(probability, outcome), "baseline": auc(baseline, outcome)}
-    assert {row["scorer"]: row["auc"] for row in read_table(folder, "quality")} == pytest.approx(areas)
+    reported = {row["scorer"]: row["auc"] for row in read_table(folder, "quality")}
+    assert reported == pytest.approx(areas)
     if outcome.value_counts().min() >= 200:
         assert areas["model"] >= areas["baseline"] - 0.03
         assert probability.mean() == pytest.approx(outcome.mean(), abs=0.05)
@@ -63,8 +68,9 @@ def upset_2024_review(row: dict) -> dict:
 
 def test_promotion_likelihood(spark, data_dir, tmp_path):
     reviews = frame(data_dir, "stage_monthly_performance")
-    expected = reviews[reviews.year == 2023].groupby("employee_id")[["performance_rating"]].mean().dropna()
-    expected["promoted"] = expected.index.isin(reviews.employee_id[(reviews.year == 2024) & reviews.promotion_flag])
+    expected = means_in_2023(reviews, "performance_rating").dropna()
+    promoted = reviews.employee_id[(reviews.year == 2024) & reviews.promotion_flag]
+    expected["promoted"] = expected.index.isin(promoted)
 
     scored = queries.promotion_likelihood(spark, data_dir, str(tmp_path))
     assert_same_rows(scored.drop("probability"), as_rows(expected))
@@ -74,9 +80,9 @@ def test_promotion_likelihood(spark, data_dir, tmp_path):
 
 def test_attrition_risk(spark, data_dir, tmp_path):
     reviews, staff = frame(data_dir, "stage_monthly_performance"), frame(data_dir, "roster")
-    staff = staff[(staff.hire_date.dt.year < 2024) & ~(staff.exit_date.dt.year < 2024)].set_index("employee_id")
-    expected = reviews[reviews.year == 2023].groupby("employee_id")[["employee_satisfaction"]].mean()
-    expected = expected.reindex(staff.index).assign(left=staff.exit_date.dt.year == 2024)
+    staff = staff[(staff.hire_date.dt.year < 2024) & ~(staff.exit_date.dt.year < 2024)]
+    expected = means_in_2023(reviews, "employee_satisfaction").reindex(staff.employee_id)
+    expected["left"] = (staff.exit_date.dt.year == 2024).to_numpy()
 
     scored = queries.attrition_risk(spark, data_dir, str(tmp_path))
     assert_same_rows(scored.drop("risk"), as_rows(expected))
@@ -86,10 +92,14 @@ def test_attrition_risk(spark, data_dir, tmp_path):
 
 def test_the_held_out_year_does_not_leak_into_the_scores(spark, sample, tmp_path):
     def stay_after_2023(row: dict) -> dict:
-        return row | {"exit_date": None} if (row["exit_date"] or "")[-5:] in ("/2024", "/2025") else row
+        left_later = (row["exit_date"] or "").endswith(("/2024", "/2025"))
+        return row | {"exit_date": None} if left_later else row
 
-    altered = with_edits(sample, tmp_path, monthly_performance=upset_2024_review, employees=stay_after_2023)
-    for query, score in ((queries.promotion_likelihood, "probability"), (queries.attrition_risk, "risk")):
+    altered = with_edits(
+        sample, tmp_path, monthly_performance=upset_2024_review, employees=stay_after_2023
+    )
+    scorers = {"probability": queries.promotion_likelihood, "risk": queries.attrition_risk}
+    for score, query in scorers.items():
         before, after = (tuples(query(spark, d), "employee_id", score) for d in (sample, altered))
         assert sorted(before) == sorted(after)
 
@@ -107,9 +117,11 @@ def test_rating_drivers(spark, data_dir):
     predictors = list(regressions.RATING_PREDICTORS)
     rows = frame(data_dir, "fact_employee_monthly")[[*predictors, "performance_rating"]].dropna()
     rating = rows.performance_rating
-    coefficients, (residual,), *_ = np.linalg.lstsq(np.column_stack([rating * 0 + 1, rows[predictors]]), rating)
+    design = np.column_stack([np.ones(len(rows)), rows[predictors]])
+    coefficients, (residual,), *_ = np.linalg.lstsq(design, rating)
     r_squared = 1 - residual / (rating.var(ddof=0) * len(rows))
-    expected = [(t, c, len(rows), r_squared) for t, c in zip(["intercept", *predictors], coefficients)]
+    terms = zip(["intercept", *predictors], coefficients)
+    expected = [(*term, len(rows), r_squared) for term in terms]
     assert_same_rows(queries.rating_drivers(spark, data_dir), expected)
 
 
@@ -126,7 +138,7 @@ def test_rating_drivers(spark, data_dir):
 def test_rating_drivers_on_degenerate_rows(spark, second_predictor, rating, expected):
     rows = [(x, second_predictor(x), rating(x)) for x in map(float, range(23))]
     fact = local_table(spark, rows, "a DOUBLE, b DOUBLE, performance_rating DOUBLE")
-    wanted = [(term, value, 23, expected[-1]) for term, value in zip(["intercept", "a", "b"], expected)]
+    wanted = [(*term, 23, expected[-1]) for term in zip(["intercept", "a", "b"], expected)]
     assert_same_rows(regressions.rating_drivers(fact, ["a", "b"]), wanted)
 
 
@@ -162,7 +174,8 @@ def best_of_ten_k_means(points: np.ndarray) -> float:
 
 
 def test_store_segments(spark, data_dir, tmp_path):
-    features = frame(data_dir, "stage_business_outcomes").groupby("store_id")[SERVICE].mean().dropna()
+    outcomes = frame(data_dir, "stage_business_outcomes")
+    features = outcomes.groupby("store_id")[SERVICE].mean().dropna()
     features = features[features.index.isin(frame(data_dir, "stage_stores").store_id)]
     segmented = queries.store_segments(spark, data_dir, str(tmp_path))
     assert_same_rows(segmented.drop("segment"), as_rows(features))
@@ -177,14 +190,16 @@ def test_store_segments(spark, data_dir, tmp_path):
     profiles = {row["segment"]: row["stores"] for row in read_table(tmp_path, "segment_profiles")}
     assert profiles == dict(enumerate(np.bincount(segment)))
     data = Dataset(spark, data_dir)
-    assert_same_rows(segments.segment_stores(data.store_list, data.outcomes.repartition(5), 42), segmented)
+    again = segments.segment_stores(data.store_list, data.outcomes.repartition(5), seed=42)
+    assert_same_rows(again, segmented)
 
 
 def test_all_segments_are_used_when_one_store_dwarfs_the_rest(spark):
     waste = {f"S{number}": float(number) for number in range(30)} | {"slip": 1e7}
-    outcomes = [dict.fromkeys(SERVICE, 1.0) | {"store_id": s, "waste_percentage": w} for s, w in waste.items()]
+    alike = dict.fromkeys(SERVICE, 1.0)
+    rows = [alike | {"store_id": store, "waste_percentage": pct} for store, pct in waste.items()]
     stores = staged(spark, "stores", [{"store_id": store} for store in waste])
-    segmented = segments.segment_stores(stores, staged(spark, "business_outcomes", outcomes), seed=1)
+    segmented = segments.segment_stores(stores, staged(spark, "business_outcomes", rows), seed=1)
     sizes = sorted(size for (size,) in tuples(segments.describe_segments(segmented), "stores"))
     assert sizes[0] == 1 and all(9 <= size <= 11 for size in sizes[1:]) and len(sizes) == 4
 
@@ -193,9 +208,9 @@ def test_sales_forecast(spark, data_dir, tmp_path):
     outcomes = by_sql(data_dir, "stage_business_outcomes").to_pandas().dropna(subset="sales_actual")
     sales = outcomes.groupby(["store_id", "year_month"]).sales_actual.sum().to_dict()
     expected = [
-        (store, date(2024, month, 1), *(sales.get((store, date(y, month, 1))) for y in (2024, 2023)))
+        (store, month, sales.get((store, month)), sales.get((store, month.replace(year=2023))))
         for store in {store for store, month in sales if month < date(2024, 7, 1)}
-        for month in range(7, 13)
+        for month in (date(2024, number, 1) for number in range(7, 13))
     ]
     forecasts = queries.store_sales_forecast(spark, data_dir, str(tmp_path))
     assert_same_rows(forecasts.drop("forecast_sales"), expected)
@@ -212,14 +227,15 @@ def test_sales_forecast(spark, data_dir, tmp_path):
 
 def test_the_held_out_months_do_not_leak_into_the_forecast(spark, sample, tmp_path):
     held_out = {f"2024-{month:{width}}" for month in range(7, 13) for width in ("d", "02d")}
-    altered = with_edits(
-        sample,
-        tmp_path,
-        business_outcomes=lambda row: row | {"sales_actual": 1.0} if row["year_month"] in held_out else row,
-    )
-    columns = ("store_id", "year_month", "forecast_sales")
-    before, after = (tuples(queries.store_sales_forecast(spark, d), *columns) for d in (sample, altered))
-    assert sorted(before) == sorted(after)
+
+    def upset(row: dict) -> dict:
+        return row | {"sales_actual": 1.0} if row["year_month"] in held_out else row
+
+    def forecasts(data_dir: str) -> list[tuple]:
+        rows = queries.store_sales_forecast(spark, data_dir)
+        return sorted(tuples(rows, "store_id", "year_month", "forecast_sales"))
+
+    assert forecasts(sample) == forecasts(with_edits(sample, tmp_path, business_outcomes=upset))
 
 
 def test_a_planted_training_effect_is_told_apart_from_ability_and_season(spark):
@@ -231,7 +247,8 @@ def test_a_planted_training_effect_is_told_apart_from_ability_and_season(spark):
             hours = 20 * ability + 10 * chance.random() + 8 * peak
             rating = 1 + 2 * ability + 0.02 * last_hours + 0.5 * peak + chance.gauss(0, 0.1)
             last_hours = hours
-            review = {"employee_id": f"E{person}", "year_month": f"{2022 + month // 12}-{month % 12 + 1}"}
+            label = f"{2022 + month // 12}-{month % 12 + 1}"
+            review = {"employee_id": f"E{person}", "year_month": label}
             if chance.random() < 0.95:
                 reviews.append(review | {"training_hours": hours, "performance_rating": rating})
 

@@ -96,8 +96,10 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     path = [(number, number + 1) for number in range(300)]
     star = [(leaf, 1000) for leaf in range(1001, 1200)]
     ring = [(2000 + number, 2000 + (number + 1) % 9) for number in range(9)]
-    edges = local_table(spark, [*path, *star, *ring, *ring, (5000, 5000), (6000, None)], "a INT, b INT")
-    components = connected_components(edges).groupBy("component").agg(F.collect_list("node").alias("nodes"))
+    no_links = [(5000, 5000), (6000, None)]
+    edges = local_table(spark, [*path, *star, *ring, *ring, *no_links], "a INT, b INT")
+    members = F.collect_list("node").alias("nodes")
+    components = connected_components(edges).groupBy("component").agg(members)
     found = sorted(sorted(nodes) for (nodes,) in tuples(components, "nodes"))
     assert found == [list(range(301)), list(range(1000, 1200)), list(range(2000, 2009))]
 
@@ -107,7 +109,7 @@ def test_totals_within_radius_in_a_city_at_a_pole_and_on_the_date_line(spark, le
     chance = random.Random(11)
     places = [(48 + chance.gauss(0, 0.3), 2 + chance.gauss(0, 0.4)) for _ in range(400)]
     places += [(90 - chance.random() * 0.6, chance.uniform(-180, 180)) for _ in range(40)]
-    places += [(chance.random(), chance.choice([-1, 1]) * (180 - chance.random())) for _ in range(40)]
+    places += [(chance.random(), side * (180 - chance.random())) for side in [-1, 1] * 20]
     places += [(0.0, 0.0)] * 3 + [(0.0, 180.0), (0.0, -180.0), (-90.0, 0.0)]
 
     def kilometres(a, b):

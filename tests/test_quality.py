@@ -16,7 +16,7 @@ def test_offending_rows_are_stored_as_they_came(spark, tmp_path):
         ("employees", "hire_date", "unparsed", 1, 2),
     ]
     findings = read_table(tmp_path, "raw_value_findings")
-    assert [json.loads(finding["raw_row"]) for finding in findings] == [{"row_no": 1, **employee}] * 2
+    assert [json.loads(found["raw_row"]) for found in findings] == [{"row_no": 1, **employee}] * 2
 
 
 def test_faulty_keys_are_stored_with_their_row_counts(spark, tmp_path):
@@ -31,7 +31,8 @@ def test_faulty_keys_are_stored_with_their_row_counts(spark, tmp_path):
         spark, write_tables(tmp_path / "data", employees=employees), str(tmp_path)
     )
     assert tuples(audit.where("total_rows > 0")) == [("employees", 5, 1, 2, 1, 2, 2)]
-    assert sorted((f["issue"], f["key"], f["row_count"]) for f in read_table(tmp_path, "key_findings")) == [
+    findings = read_table(tmp_path, "key_findings")
+    assert sorted((found["issue"], found["key"], found["row_count"]) for found in findings) == [
         ("conflicting", '{"employee_id":"A"}', 2),
         ("null_key", '{"employee_id":null}', 1),
         ("orphaned", '{"store_id":"S9"}', 2),

@@ -13,11 +13,12 @@ from rosterlake.errors import IncompleteTableError, MissingColumnsError, Missing
 from rosterlake.plans.catalog import ANALYTICS_TABLES, STAR_NAMES, VIEW_NAMES
 from rosterlake.plans.inventory import take_inventory
 from rosterlake.plans.refresh import full_refresh, refresh_analytics, refresh_staging
+from rosterlake.session import temporary_settings
 from rosterlake.sources import layer as layer_module
 from rosterlake.sources.layer import FORMATS, Layer
 from rosterlake.sources.layouts import EXPORTS
 from rosterlake.stores.queries import store_labor_cost
-from tests.support import Stopped, assert_same_rows, by_sql, read_table, settings, stop_at_call
+from tests.support import Stopped, assert_same_rows, by_sql, stop_at_call, write_exports
 
 # The column that leads each published order, and whether it descends.
 ORDERS = {
@@ -35,18 +36,6 @@ ORDERS = {
 }
 
 
-def write_exports(data_dir: str, raw_dir: Path) -> str:
-    """The raw tables as single CSV files, written by another tool than Spark."""
-    raw_dir.mkdir()
-    for table in EXPORTS:
-        rows = read_table(data_dir, table)
-        with open(raw_dir / f"{table}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.writer(file)
-            writer.writerow(name.title() for name in reversed(rows[0]))
-            writer.writerows(reversed(row.values()) for row in rows)
-    return str(raw_dir)
-
-
 def expected_rows(data_dir: str, table: str):
     return by_sql(data_dir, f"stage_{table}" if table in EXPORTS else table.removeprefix("v_"))
 
@@ -91,7 +80,7 @@ def test_csv_files_are_in_the_published_order(refreshed, table):
 def test_a_large_table_stays_ordered_across_many_files(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     rows = spark.range(150_000).selectExpr("xxhash64(id) AS value")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         layer.publish("large", rows, [F.desc("value")])
     parts = sorted((tmp_path / "large.csv").glob("part-*"))
     values = [int(line) for part in parts for line in part.read_text().split()[1:]]
@@ -128,7 +117,8 @@ def test_a_stopped_refresh_resumes_with_the_unfinished_tables(spark, messy, raw_
         return rebuilt(full_refresh(spark, raw_dir, staging, analytics, EXPORT_DAY, resume=True))
 
     assert resume() == set(VIEW_NAMES)
-    assert_same_rows(Layer(spark, analytics).read("v_store_revenue"), by_sql(messy, "store_revenue"))
+    revenue = Layer(spark, analytics).read("v_store_revenue")
+    assert_same_rows(revenue, by_sql(messy, "store_revenue"))
     assert resume() == set()
 
 

@@ -12,9 +12,10 @@ from rosterlake.errors import RosterlakeError
 from rosterlake.operators.joins import join_null_safe
 from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
 from rosterlake.registry import batch_queries
+from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import shared_folder
 from rosterlake.warehouse import star, views
-from tests.support import assert_same_rows, by_sql, settings, staged
+from tests.support import assert_same_rows, by_sql, staged
 
 # What a large cluster sees: nothing is small enough to broadcast or to merge into one partition.
 LARGE = {
@@ -42,7 +43,7 @@ def test_warehouse_plans_stay_in_the_jvm_and_join_on_keys(spark, sample, name):
 
 
 def test_a_view_scans_only_its_columns(spark, sample):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         text = plan(views.performance_by_month(Dataset(spark, sample).fact))
     assert set(re.findall(r"ReadSchema: struct<(.*)>", text)) == {
         "employee_id:string,year_month:string,performance_rating:double",
@@ -61,7 +62,7 @@ def test_an_id_with_a_third_of_the_reviews_is_spread_over_tasks(spark, hot_id):
     months = [f"{year}-{month}" for year in (2023, 2024) for month in range(1, 13)]
     reviews = [{"employee_id": who, "year_month": month} for who in ids for month in months]
     employees = [{"employee_id": who, "age": 30} for who in set(ids)]
-    with settings(spark, LARGE | {"spark.sql.shuffle.partitions": "32"}):
+    with temporary_settings(spark, LARGE | {"spark.sql.shuffle.partitions": "32"}):
         fact = star.fact_employee_monthly(
             staged(spark, "monthly_performance", reviews),
             staged(spark, "role_kpis", reviews[-1:]),
@@ -72,13 +73,13 @@ def test_an_id_with_a_third_of_the_reviews_is_spread_over_tasks(spark, hot_id):
 
 
 def test_a_join_back_to_group_totals_can_be_split(spark):
-    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     thresholds = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, LARGE | thresholds):
+    with temporary_settings(spark, LARGE | thresholds):
         joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"], "inner")
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan(joined)
@@ -96,7 +97,7 @@ def test_a_join_back_to_group_totals_can_be_split(spark):
     ],
 )
 def test_salted_and_shuffled_joins_give_the_same_rows(spark, messy, name):
-    with settings(spark, LARGE):
+    with temporary_settings(spark, LARGE):
         assert_same_rows(batch_queries()[name](spark, messy), by_sql(messy, name))
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlake.dataset import Dataset
-from rosterlake.session import RECOMMENDED_SETTINGS
+from rosterlake.session import RECOMMENDED_SETTINGS, temporary_settings
 from rosterlake.sources.filesystem import Folder
 from rosterlake.streaming.jobs import STREAM_JOBS
 from rosterlake.streaming.live_table import LiveTable
@@ -16,7 +16,6 @@ from tests.support import (
     by_sql,
     raw,
     read_table,
-    settings,
     stop_at_call,
     tuples,
     write_tables,
@@ -102,11 +101,12 @@ def test_a_review_waits_for_its_kpis_however_late_they_come(spark, tmp_path):
 
 
 def test_a_running_stream_quarantines_bad_uploads(spark, messy, tmp_path):
-    uploads = [row for row in read_table(messy, "upload_files") if row["layout"] == "monthly_performance"]
+    uploads = read_table(messy, "upload_files")
+    uploads = [upload for upload in uploads if upload["layout"] == "monthly_performance"]
     deployment = Deployment(spark, "performance_uploads", messy, tmp_path)
     table = deployment.open()
     recommended = {name: value for name, value in RECOMMENDED_SETTINGS.items() if ".sql." in name}
-    with settings(spark, recommended):
+    with temporary_settings(spark, recommended):
         query = deployment.job.follow(table, str(tmp_path), every="100 milliseconds")
     try:
         for delivery in (uploads[:10], uploads):

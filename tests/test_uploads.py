@@ -22,7 +22,7 @@ def data_dir(request):
 
 
 def review_files(folder, *texts: str) -> str:
-    sent = {"received_at": datetime(2025, 1, 1), "layout": "monthly_performance", "file_name": "a.csv"}
+    sent = {"received_at": datetime(2025, 1, 1), "layout": "monthly_performance", "file_name": "a"}
     files = [{**sent, "file_id": number, "csv_text": text} for number, text in enumerate(texts)]
     return write_tables(folder, upload_files=files)
 

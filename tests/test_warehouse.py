@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
+from rosterlake.dataset import Dataset
 from rosterlake.errors import MissingColumnsError
 from rosterlake.plans.catalog import ANALYTICS_TABLES
 from rosterlake.sources.layouts import EXPORTS
-from rosterlake.dataset import Dataset
 from rosterlake.staging.tables import stage_employees
 from rosterlake.warehouse import queries, star, views
 from tests.support import assert_same_rows, by_sql, raw, staged, tuples
@@ -54,7 +54,8 @@ def test_a_manager_is_described_by_their_first_report_alone(spark):
         {"row_no": 2, "manager_id": "M", "department": "B"},
         {"row_no": 1, "manager_id": "N/A", "manager_name": "nobody"},
     ]
-    assert tuples(star.dim_manager(staged(spark, "employees", employees))) == [("M", None, None, "B")]
+    managers = star.dim_manager(staged(spark, "employees", employees))
+    assert tuples(managers) == [("M", None, None, "B")]
 
 
 def test_the_calendar_fills_no_gaps(spark):
@@ -83,7 +84,8 @@ def test_the_fact_matches_nulls_and_multiplies_repeats(spark):
 
 
 def test_turnover_counts_ids_and_skips_null_departments(spark):
-    employees = [{"employee_id": f"E{n}", "department": d} for n, d in enumerate(["A", "A", "B", None])]
+    departments = ["A", "A", "B", None]
+    employees = [{"employee_id": f"E{n}", "department": d} for n, d in enumerate(departments)]
     employees += [{"employee_id": "E9", "department": "A", "exit_date": "1/1/2024"}]
     employees += [{"department": "C", "exit_date": "1/1/2024"}]
     assert_same_rows(
@@ -109,7 +111,8 @@ def test_a_store_without_takings_totals_zero(spark):
 
 def test_the_promotion_score_needs_all_three_means_and_an_active_employee(spark):
     good = {"year_month": "2024-1", "performance_rating": 4.0, "employee_satisfaction": 8.0}
-    employees = [{"employee_id": "A"}, {"employee_id": "B"}, {"employee_id": "C", "exit_date": "1/2/2024"}]
+    leaver = {"employee_id": "C", "exit_date": "1/2/2024"}
+    employees = [{"employee_id": "A"}, {"employee_id": "B"}, leaver]
     kpis = [{"employee_id": e, "year_month": "2024-1", "productivity_index": 1.5} for e in "AC"]
     fact = fact_of(spark, [{"employee_id": e, **good} for e in "ABC"], kpis, employees)
     candidates = views.promotion_candidates(fact, staged(spark, "employees", employees))

@@ -21,7 +21,7 @@ def judge_uploads(uploads: list[dict]) -> tuple[list[tuple], list[tuple], dict[s
     """The verdict on each file, the rejected records, and the accepted raw rows by layout."""
     verdicts, rejected, accepted = [], [], {name: [] for name in EXPORTS}
     for file_id, upload in {upload["file_id"]: upload for upload in uploads}.items():
-        text = io.StringIO(upload["csv_text"].removeprefix("﻿"), newline="")
+        text = io.StringIO(upload["csv_text"].removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(text) if record] or [[]]
         header, layout = [name.lower() for name in header], upload["layout"]
         if layout not in EXPORTS:
@@ -36,7 +36,9 @@ def judge_uploads(uploads: list[dict]) -> tuple[list[tuple], list[tuple], dict[s
             padded = record + [""] * len(header)
             cells = {name: padded[header.index(name)] for name in columns}
             problems = [("too_many_fields", None, None)] if len(record) > len(header) else []
-            problems += [(why, n, cells[n]) for n in columns if (why := _fault(cells[n], columns[n]))]
+            for name, kind in columns.items():
+                if reason := _fault(cells[name], kind):
+                    problems.append((reason, name, cells[name]))
             if problems:
                 rejected.append((file_id, number, layout, *problems[0]))
             else:
@@ -48,7 +50,7 @@ def judge_uploads(uploads: list[dict]) -> tuple[list[tuple], list[tuple], dict[s
 def staged_uploads(uploads: list[dict], layout: str, folder) -> list[tuple]:
     """The accepted records of one layout, staged by the SQL, after their file and record number."""
     records = judge_uploads(uploads)[2][layout]
-    table = arrow_table(layout, [row for _, _, row in records]).select(list(EXPORTS[layout].columns))
+    table = arrow_table(layout, [row for *_, row in records]).select(list(EXPORTS[layout].columns))
     for position, name in enumerate(["file_id", "record_no"]):
         table = table.add_column(position, name, [[record[position] for record in records]])
     data_dir = write_tables(folder)
@@ -60,13 +62,15 @@ def messy_uploads(seed: int) -> list[dict]:
     """Made-up files with every kind of header, quoting, line ending and bad number."""
     chance = random.Random(seed)
     numbers = ["1", "34.0", " 2 ", "-3e1", "", "NA", "NaN"] * 12 + ["2.5", "3,5", "?", " ", "1e10"]
-    texts = ["E1", "2024-1", "5/6/2021", "no", "", "null", 'a "b", c', "x\ny", "x\r\n\r\ny", "Ω\\", " "]
+    texts = ["E1", "2024-1", "5/6/2021", "no", "", "null"]
+    texts += ['a "b", c', "x\ny", "x\r\n\r\ny", "Ω\\", " "]
     uploads = []
     for file_id in range(120):
         layout = chance.choice([*EXPORTS, "employees", "monthly_performance"])
         columns = EXPORTS[layout].columns
         names = chance.sample(list(columns), len(columns) - (chance.random() < 0.1))
-        names += chance.sample(["Ärger", "b,a", " store_id", "", names[0]], chance.choice([0, 0, 2]))
+        extras = ["Ärger", "b,a", " store_id", "", names[0]]
+        names += chance.sample(extras, chance.choice([0, 0, 2]))
         records = [[chance.choice([str.title, str.upper])(name) for name in names]]
         for _ in range(chance.randrange(8)):
             kinds = [columns.get(name, Kind.TEXT) for name in [*names, "surplus"]]
@@ -74,16 +78,18 @@ def messy_uploads(seed: int) -> list[dict]:
             records.append(fields[: chance.choice([-1] * 8 + [0, 1, 3, None])])
 
         text = io.StringIO()
-        quoting, ending = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), chance.choice(["\n", "\r\n"])
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        ending = chance.choice(["\n", "\r\n"])
         csv.writer(text, quoting=quoting, lineterminator=ending).writerows(records)
-        body = chance.choice([text.getvalue()] * 8 + [text.getvalue().removesuffix(ending)] * 4 + [""])
+        whole = text.getvalue()
+        body = chance.choice([whole] * 8 + [whole.removesuffix(ending)] * 4 + [""])
         uploads.append(
             {
                 "file_id": file_id,
                 "received_at": datetime(2025, 1, 1),
                 "layout": chance.choice([layout] * 15 + [layout.title()]),
                 "file_name": "site/upload.csv",
-                "csv_text": chance.choice(["", "﻿"]) + chance.choice(["", "", ending]) + body,
+                "csv_text": chance.choice(["", "\ufeff"]) + chance.choice(["", "", ending]) + body,
             }
         )
     return uploads + chance.sample(uploads, 30)
