@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dataset import Dataset
 from rosterlake.errors import RosterlakeError
@@ -60,7 +60,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=batch_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="where the job keeps its tables, findings and models")
-    query.add_argument("--publish", metavar="DIR", help="write the result as Parquet and CSV")
     query.add_argument("--as-of", type=date.fromisoformat, help="the day of the export")
     query.add_argument("--seed", type=int)
     query.set_defaults(handler=_query)
@@ -73,6 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(handler=_stream)
+
+    for command in (query, stream):
+        command.add_argument("--publish", metavar="DIR", help="write the result as Parquet and CSV")
     return parser
 
 
@@ -102,12 +104,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _given(arguments, "output_dir", "as_of", "seed")
     if unused := sorted(options.keys() - inspect.signature(query).parameters.keys()):
         raise RosterlakeError(f"{arguments.name} takes no --{unused[0].replace('_', '-')}")
-    result = query(spark, arguments.data_dir, **options)
-    if arguments.publish:
-        # The result may be read from the very files that publishing overwrites.
-        Layer(spark, arguments.publish).publish(arguments.name, checkpoint(result))
-    else:
-        result.show(truncate=False)
+    _deliver(query(spark, arguments.data_dir, **options), arguments)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -115,7 +112,15 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = job.open(Dataset(spark, arguments.data_dir), arguments.table_dir)
     pace = _given(arguments, "every", "files_per_batch")
     job.follow(table, arguments.landing_dir, **pace).awaitTermination()
-    table.read().show(truncate=False)
+    _deliver(table.read(), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.publish:
+        # The result may be read from the very files that publishing overwrites.
+        Layer(result.sparkSession, arguments.publish).publish(arguments.name, checkpoint(result))
+    else:
+        result.show(truncate=False)
 
 
 def _given(arguments: argparse.Namespace, *names: str) -> dict[str, object]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.concurrency import run_together
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import prefiltered
 from rosterlake.operators.keyed import first_per_key, present
 from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, in_months
 from rosterlake.sources.workspace import cached
@@ -63,16 +63,10 @@ class CorrectedReviews:
         with cached(self._news_in(corrections)) as news:
             months = self.table.partitions_of(news)
             if months:
-                stored = self.table.read(months)
-                rows = (
-                    join_null_safe(stored, news.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
-                    .unionByName(self._rows_for(news.where("NOT withdrawn"), months))
-                    .unionByName(
-                        news.where("withdrawn").select(*REVIEW_KEY, *_PROVENANCE),
-                        allowMissingColumns=True,
-                    )
-                )
-                self.table.replace(rows, months)
+                markers = news.where("withdrawn").select(*REVIEW_KEY, *_PROVENANCE)
+                rows = self._rows_for(news.where("NOT withdrawn"), months)
+                rows = rows.unionByName(markers, allowMissingColumns=True)
+                self.table.upsert(rows, REVIEW_KEY, months, replacing=news)
         return months
 
     def _news_in(self, corrections: DataFrame) -> DataFrame:
@@ -95,7 +89,7 @@ class CorrectedReviews:
 class CorrectedFact(CorrectedReviews):
     """The employee-month fact under a stream of corrections.
 
-    Only corrected reviews are joined again, and only their own KPI rows are shuffled.
+    Only corrected reviews are joined again, and only with the KPIs of their months.
     """
 
     def __init__(
@@ -112,7 +106,6 @@ class CorrectedFact(CorrectedReviews):
     def _rows_for(self, reviews: DataFrame, months: Sequence[int] | None) -> DataFrame:
         kpis = self._kpis
         if months is not None:
-            keys = reviews.select(*REVIEW_KEY)
-            kpis = join_null_safe(kpis.where(in_months(months)), keys, REVIEW_KEY, "left_semi")
+            kpis = prefiltered(kpis.where(in_months(months)), reviews, REVIEW_KEY)
         fact = with_kpis_and_employee(reviews, kpis, self._employees)
         return fact.select(*FACT_COLUMNS, *_PROVENANCE)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_monthly
+from rosterlake.operators.joins import SAMPLE_FRACTION, join_monthly
 from rosterlake.operators.keyed import first_per_key
 from rosterlake.sources.stored_tables import StoredTable, by_hash
 
@@ -45,20 +45,28 @@ def job_history(changes: DataFrame) -> DataFrame:
 def reviews_with_job(reviews: DataFrame, history: DataFrame) -> DataFrame:
     """Each review with the job version that held on the last day of its month, if any.
 
-    Versions that span no month's end are dropped first. A review is then compared with at most
-    one version per calendar month, however often the employee's record was edited.
+    Versions that span no month's end are dropped, and the others are joined by employee and
+    year. A review is then compared with at most twelve versions, however often the employee's
+    record was edited. Years outside the usual span of the reviews are lumped together, so that
+    mistyped years do not multiply the versions.
     """
-    versions = history.where("valid_to IS NULL OR valid_to > last_day(valid_from)").selectExpr(
-        "employee_id",
-        "trunc(valid_from, 'month') AS first_month",
-        "trunc(valid_to, 'month') AS next_month",
-        "valid_from",
-        *JOB_COLUMNS,
-        "is_active",
+    usual_years = F.percentile_approx(F.year("year_month"), [0.01, 0.99])
+    earliest, latest = reviews.sample(SAMPLE_FRACTION, seed=0).agg(usual_years).first()[0] or (0, 0)
+
+    def period(day: str) -> Column:
+        return F.greatest(F.least(F.year(day), F.lit(latest + 1)), F.lit(earliest - 1))
+
+    versions = (
+        history.withColumn("_first", F.trunc("valid_from", "month"))
+        .withColumn("_last", F.add_months(F.trunc("valid_to", "month"), -1))
+        .where("_last IS NULL OR _first <= _last")
+        .withColumn("_period", F.explode(F.sequence(period("_first"), period("_last"))))
+        .drop("valid_to", "is_current")
     )
-    holds = "year_month >= first_month AND (next_month IS NULL OR year_month < next_month)"
-    joined = join_monthly(reviews, versions, "employee_id", "left", holds)
-    return joined.drop("first_month", "next_month")
+    reviews = reviews.withColumn("_period", period("year_month"))
+    holds = "year_month BETWEEN _first AND coalesce(_last, year_month)"
+    joined = join_monthly(reviews, versions, ["employee_id", "_period"], "left", holds)
+    return joined.drop("_period", "_first", "_last")
 
 
 class StoredJobHistory:
@@ -80,8 +88,7 @@ class StoredJobHistory:
         stored, named = self.table.read(buckets), changes.select("employee_id").distinct()
         earlier = stored.join(named, "employee_id", "left_semi").select(*_CHANGE_COLUMNS)
         rebuilt = _timeline(earlier.unionByName(changes.select(*_CHANGE_COLUMNS)))
-        untouched = stored.join(named, "employee_id", "left_anti")
-        self.table.replace(untouched.unionByName(rebuilt), buckets)
+        self.table.upsert(rebuilt, ["employee_id"], buckets, replacing=named)
         self.table.overwrite_previous(self.table.partitions_of(changes.where(ERASED)))
 
     def read(self) -> DataFrame:

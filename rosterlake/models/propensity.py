@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterlake.concurrency import run_together
 from rosterlake.functions.measures import SCALES
 from rosterlake.models import classifier
-from rosterlake.operators.keyed import grouped, present
+from rosterlake.operators.keyed import present
 from rosterlake.sources.workspace import checkpoint, save
 
 # Yearly means that serve as features, each over the values within these bounds.
@@ -100,7 +100,8 @@ def learn_and_score(
 
 
 def _yearly(monthly: DataFrame, first: int, last: int) -> GroupedData:
-    return grouped(monthly.where(F.col("year").between(first, last)), "employee_id", "year")
+    in_years = monthly.where(F.col("year").isin(*range(first, last + 1)))
+    return present(in_years, "employee_id").groupBy("employee_id", "year")
 
 
 def _within(measure: str, bounds: tuple[int, int]) -> Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.months import month_number
 
-# A key is hot if it has this share of a sample of the rows, so at most 200 keys are.
+# The share of the rows that is looked at to lay out a join. Results never depend on the sample.
+SAMPLE_FRACTION = 0.02
+
+# A key is hot if it has this share of the sample, so at most 200 keys are.
 _HOT_SHARE = 0.005
-_SAMPLE_FRACTION = 0.02
 _SALTS = 48
 
 
@@ -34,7 +36,7 @@ def join_null_safe(
 def join_monthly(
     monthly: DataFrame,
     lookup: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str,
     condition: str = "true",
     *,
@@ -44,29 +46,38 @@ def join_monthly(
 
     Unless Spark will broadcast the lookup, a sample names the hot keys. Their rows are spread
     by month and only their lookup rows are copied. Adaptive execution alone can miss such a key,
-    because it goes by bytes and repeated values compress well. The sample only affects where
-    rows are joined, never the result. ``skewed_like`` is a cheaper table to take it from.
+    because it goes by bytes and repeated values compress well. ``skewed_like`` is a cheaper table
+    with the same hot keys to take the sample from.
     """
     sampled = monthly if skewed_like is None else skewed_like
-    hot = [] if _is_broadcast_size(lookup) else _hot_hashes(sampled, key)
+    hot = [] if is_broadcast_size(lookup) else _hot_hashes(sampled, keys)
     if not hot:
-        return join_null_safe(monthly, lookup, [key], how, condition)
+        return join_null_safe(monthly, lookup, keys, how, condition)
 
-    is_hot = F.xxhash64(key).isin(hot)
+    is_hot = F.xxhash64(*keys).isin(hot)
     salt = F.coalesce(F.when(is_hot, month_number("year_month") % _SALTS), F.lit(0))
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     monthly, lookup = monthly.withColumn("_salt", salt), lookup.withColumn("_salt", all_salts)
-    return join_null_safe(monthly, lookup, [key, "_salt"], how, condition).drop("_salt")
+    return join_null_safe(monthly, lookup, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, less those whose keys ``wanted`` lacks if that can be told without a shuffle.
+
+    Before a join with a small load, this keeps the rest of a large table out of the shuffle.
+    """
+    wanted = wanted.select(*keys)
+    return join_null_safe(rows, wanted, keys, "left_semi") if is_broadcast_size(wanted) else rows
 
 
-def _is_broadcast_size(rows: DataFrame) -> bool:
+def is_broadcast_size(rows: DataFrame) -> bool:
     """Spark's own test: the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_hashes(rows: DataFrame, key: str) -> list[int]:
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     largest_first = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
     counts = dict(largest_first.take(round(1 / _HOT_SHARE) + 1))
     sample_size = counts.pop(None, 0)

@@ -57,8 +57,8 @@ def reviews_outside_employment(roster: DataFrame, reviews: DataFrame) -> DataFra
         WHEN year_month > exit_date THEN 'after_exit'
     END"""
     spans = roster.select("employee_id", "hire_date", "exit_date")
-    dated = join_monthly(reviews, spans, "employee_id", "inner").withColumn("issue", F.expr(issue))
-    return grouped(dated, "employee_id", "issue").agg(
+    dated = join_monthly(reviews, spans, ["employee_id"], "inner")
+    return grouped(dated.withColumn("issue", F.expr(issue)), "employee_id", "issue").agg(
         F.count("*").alias("reviews"),
         F.min("year_month").alias("first_month"),
         F.max("year_month").alias("last_month"),

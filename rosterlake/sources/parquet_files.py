@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.errors import MissingTableError
+from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layouts import SCHEMAS
 
 
@@ -15,6 +17,8 @@ def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
+    if not Folder(spark, path).exists():
+        raise MissingTableError(f"The landing folder of {table} is missing: {path}")
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import is_broadcast_size, join_null_safe
 from rosterlake.sources.filesystem import Folder
 
 # Partitionings: SQL expressions that give each row a whole number, never null.
@@ -125,12 +125,51 @@ class StoredTable(_ManifestTable):
 
         ``rows`` may be derived from this table. A partition that gets no rows ceases to exist.
         """
+        self._write(self._balanced(rows), partitions, batch_id)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Sequence[int] | None = None,
+        *,
+        replacing: DataFrame | None = None,
+        batch_id: int | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the stored rows whose keys occur in ``replacing``.
+
+        ``replacing`` defaults to ``rows``; a key that only it has is deleted. The keys must
+        determine the partition. Only their partitions are rewritten; pass them if they are known.
+        """
+        replacing = (rows if replacing is None else replacing).select(*keys)
+        partitions = self.partitions_of(replacing) if partitions is None else partitions
+        others = join_null_safe(self.read(partitions), replacing, keys, "left_anti")
+        if is_broadcast_size(replacing):
+            # The other rows go from file to file and stay grouped, so they need no shuffle.
+            self._write(others.unionByName(self._balanced(rows)), partitions, batch_id)
+        else:
+            self.replace(others.unionByName(rows), partitions, batch_id)
+
+    def overwrite_previous(self, partitions: Sequence[int]) -> None:
+        """Write the partitions once more, so that no file holds rows deleted from them."""
+        if partitions:
+            self._write(self.read(partitions), partitions, batch_id=None)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows with each large partition spread over many tasks and each small one in one."""
+        return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
+
+    def _write(
+        self, rows: DataFrame, partitions: Iterable[int] | None, batch_id: int | None
+    ) -> None:
         manifest = self._manifest()
         live = manifest.get("live", {})
         replaced = None if partitions is None else {str(partition) for partition in partitions}
 
         before = self._spare_folders(live, replaced)
-        self._write_to_spare_folders(rows, live)
+        writer = rows.withColumn("part", self._spare_folder(live, replaced)).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(self._folder.uri)
         # File names are unique to a write, which tells this write's folders from leftovers.
         written = {
             _partition_of(folder): folder
@@ -146,41 +185,18 @@ class StoredTable(_ManifestTable):
             batch_id=manifest.get("batch_id", NO_BATCH) if batch_id is None else batch_id,
         )
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partitions: Sequence[int] | None = None,
-        batch_id: int | None = None,
-    ) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys.
+    def _spare_folder(self, live: dict[str, str], replaced: set[str] | None) -> Column:
+        """The folder that a row is written to. A row that the commit would miss is an error."""
 
-        The keys must determine the partition. Only the partitions that ``rows`` fall into are
-        rewritten; pass them if they are already known. ``rows`` is read more than once.
-        """
-        partitions = self.partitions_of(rows) if partitions is None else partitions
-        others = join_null_safe(self.read(partitions), rows.select(*keys), keys, "left_anti")
-        self.replace(others.unionByName(rows), partitions, batch_id)
+        def is_among(partitions: Iterable[str]) -> str:
+            return f"({self._partition_by}) IN ({', '.join(sorted(partitions)) or 'NULL'})"
 
-    def overwrite_previous(self, partitions: Sequence[int]) -> None:
-        """Write the partitions once more, so that no file holds rows deleted from them."""
-        if partitions:
-            self.replace(self.read(partitions), partitions)
-
-    def _write_to_spare_folders(self, rows: DataFrame, live: dict[str, str]) -> None:
-        live_in_a = [partition for partition, folder in live.items() if folder.endswith("_a")]
-        side = "'_a'"
-        if live_in_a:
-            side = f"if(({self._partition_by}) IN ({', '.join(live_in_a)}), '_b', '_a')"
-        # Rebalancing spreads a large partition over many tasks and gives a small one one file.
-        (
-            rows.withColumn("part", F.expr(f"concat(string({self._partition_by}), {side})"))
-            .hint("rebalance", "part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part")
-            .parquet(self._folder.uri)
-        )
+        live_in_a = is_among(p for p, folder in live.items() if folder.endswith("_a"))
+        folder = f"concat(string({self._partition_by}), if({live_in_a}, '_b', '_a'))"
+        if replaced is None:
+            return F.expr(folder)
+        stray = "raise_error('A row lies outside the partitions being replaced')"
+        return F.expr(f"if({is_among(replaced)}, {folder}, {stray})")
 
     def _spare_folders(
         self, live: dict[str, str], partitions: set[str] | None

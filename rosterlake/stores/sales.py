@@ -8,7 +8,7 @@ from rosterlake.functions.numbers import NOISE, comparable, percentage, round_ag
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.ranking import exact_median
 from rosterlake.operators.summaries import fill_months
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import checkpoint, save
 
 SERIES = ("store_id", "department")
 
@@ -92,7 +92,7 @@ def sales_outliers(
         described = _spread_by_window(reports)
     else:
         described = _spread_by_window(reports.join(huge, list(SERIES), "left_anti")).unionByName(
-            _spread_by_bands(reports.join(huge, list(SERIES)))
+            _spread_by_bands(save(reports.join(huge, list(SERIES)), "huge_series"))
         )
 
     distance = F.col("sales_achievement_pct") - F.col("median_pct")

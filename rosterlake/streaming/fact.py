@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import join_null_safe, prefiltered
 from rosterlake.sources.stored_tables import BY_MONTH, AppendTable, StoredTable, in_months
 from rosterlake.staging.tables import stage_monthly_performance, stage_role_kpis
 from rosterlake.streaming.live_table import LiveTable
@@ -52,6 +52,7 @@ class LiveFact(LiveTable):
         months = self._waiting.partitions_of(batch)
         # Rows come roughly in month order, so Parquet's statistics skip most earlier batches.
         earlier = self._arrivals.read(through=batch_id - 1).where(in_months(months))
+        earlier = prefiltered(earlier, batch, REVIEW_KEY)
         new_kpis = batch.where("NOT is_review")
         all_kpis = earlier.where("NOT is_review").unionByName(new_kpis)
 
@@ -60,9 +61,10 @@ class LiveFact(LiveTable):
         )
         self._paired.append(self._as_fact(pairs, batch), batch_id)
 
-        still_waiting = _without_kpis(self._waiting.read(months), new_kpis)
-        now_waiting = self._as_fact(_without_kpis(batch.where("is_review"), all_kpis), batch)
-        self._waiting.replace(still_waiting.unionByName(now_waiting), months, batch_id)
+        measured = all_kpis.select(*REVIEW_KEY)
+        unpaired = join_null_safe(batch.where("is_review"), measured, REVIEW_KEY, "left_anti")
+        waiting = self._as_fact(unpaired, batch)
+        self._waiting.upsert(waiting, REVIEW_KEY, months, replacing=new_kpis, batch_id=batch_id)
 
     def _as_fact(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
         return with_employee(rows, self._employees, skewed_like=batch).select(*FACT_COLUMNS)
@@ -70,7 +72,3 @@ class LiveFact(LiveTable):
 
 def _reviews(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("is_review").drop(*FROM_KPIS)
-
-
-def _without_kpis(reviews: DataFrame, kpis: DataFrame) -> DataFrame:
-    return join_null_safe(reviews, kpis.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")

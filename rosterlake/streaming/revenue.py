@@ -42,7 +42,7 @@ class LiveStoreRevenue(LiveTable):
         self._revenue.create(self._named(empty_batch).schema)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._revenue.upsert(self._named(batch), _KEY, self._revenue.partitions_of(batch))
+        self._revenue.upsert(self._named(batch), _KEY, replacing=batch)
 
     def _named(self, totals: DataFrame) -> DataFrame:
         measures = [name for name in totals.columns if name not in _KEY]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import PROMOTION_POINTS, mergeable_means, merged_means
 from rosterlake.history.corrections import CorrectedReviews
+from rosterlake.operators.joins import join_null_safe, prefiltered
 from rosterlake.operators.keyed import grouped
 from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, by_hash, in_months
 from rosterlake.sources.workspace import cached
@@ -83,13 +84,13 @@ class LivePromotionScores(LiveTable):
         months, buckets = batch.agg(
             F.collect_set(F.expr(BY_MONTH)), F.collect_set(self._scores.partition)
         ).first()
-        with cached(self._totals(batch, self._kpis.where(in_months(months)))) as new:
-            stored = self._scores.read(buckets)
+        kpis = prefiltered(self._kpis.where(in_months(months)), batch, REVIEW_KEY)
+        with cached(self._totals(batch, kpis)) as new:
+            key = ["employee_id"]
+            earlier = join_null_safe(self._scores.read(buckets), new.select(key), key, "left_semi")
             # An id with several employee rows has a score row, with the same totals, for each.
-            earlier = stored.join(new, "employee_id", "left_semi").select(new.columns).distinct()
-            untouched = stored.join(new, "employee_id", "left_anti")
-            rescored = self._scored(earlier.unionByName(new))
-            self._scores.replace(untouched.unionByName(rescored), buckets, batch_id)
+            rescored = self._scored(earlier.select(new.columns).distinct().unionByName(new))
+            self._scores.upsert(rescored, key, buckets, replacing=new, batch_id=batch_id)
 
     def _totals(self, reviews: DataFrame, kpis: DataFrame) -> DataFrame:
         return grouped(with_kpis_and_employee(reviews, kpis, self._employees), "employee_id").agg(

@@ -14,6 +14,7 @@ from rosterlake.streaming.live_table import LiveTable
 MOVEMENTS = ("hire", "promotion", "transfer", "exit")
 BACKDATED_AFTER_DAYS = 30
 
+_ID = ["employee_id"]
 _TEAM = ("store_id", "department")
 _WEEK = ("week_start", "department")
 
@@ -43,21 +44,14 @@ class LiveHeadcount(LiveTable):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         buckets = self._positions.partitions_of(batch)
-        named = batch.select("employee_id").distinct()
-        before = self._positions.read(buckets).join(named, "employee_id", "left_semi")
-        with cached(before.unionByName(batch)) as contenders:
-            after = first_per_key(contenders, ["employee_id"], latest_first())
-            unchanged = self._positions.read().join(named, "employee_id", "left_anti")
-            everyone = unchanged.unionByName(after)
+        before = join_null_safe(self._positions.read(buckets), batch.select(_ID), _ID, "left_semi")
+        with cached(first_per_key(before.unionByName(batch), _ID, latest_first())) as after:
+            teams = before.unionByName(after).select(*_TEAM).distinct()
+            unchanged = join_null_safe(self._positions.read(), after.select(_ID), _ID, "left_anti")
+            members = join_null_safe(unchanged.unionByName(after), teams, _TEAM, "left_semi")
             # Teams come first: once positions are stored, nothing tells which teams people left.
-            self._recount(contenders.select(*_TEAM).distinct(), everyone)
-            self._positions.upsert(after, ["employee_id"], buckets)
-
-    def _recount(self, teams: DataFrame, positions: DataFrame) -> None:
-        buckets = self._teams.partitions_of(teams)
-        others = join_null_safe(self._teams.read(buckets), teams, _TEAM, "left_anti")
-        recounted = _team_totals(join_null_safe(positions, teams, _TEAM, "left_semi"))
-        self._teams.replace(others.unionByName(recounted), buckets)
+            self._teams.upsert(_team_totals(members), _TEAM, replacing=teams)
+            self._positions.upsert(after, _ID, buckets)
 
 
 class LiveWeeklyMovements(LiveTable):

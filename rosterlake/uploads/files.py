@@ -34,8 +34,10 @@ def check_headers(files: DataFrame) -> DataFrame:
         WHEN size(array_except(expected, header)) > 0 THEN 'missing_columns'
         ELSE '{OK}'
     END"""
+    # As a plain column, the header would be cut from the whole text again for each use in a filter.
+    header_once = F.explode(F.array(F.expr(csv_text.first_record("csv_text"))))
     return (
-        files.withColumn("header", F.expr(csv_text.first_record("csv_text")))
+        files.withColumn("header", header_once)
         .withColumn("header", F.expr(parsing.lower_case("header")))
         .withColumn("header", F.expr(f"coalesce({csv_text.fields('header')}, array())"))
         .withColumn("expected", F.expr(_EXPECTED_NAMES))

@@ -129,4 +129,4 @@ def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFra
 def with_employee(reviews: DataFrame, employees: DataFrame, skewed_like: DataFrame) -> DataFrame:
     """Add the fact's employee columns to reviews, spreading out ids shared by many people."""
     attributes = employees.select("employee_id", *FROM_EMPLOYEE)
-    return join_monthly(reviews, attributes, "employee_id", "left", skewed_like=skewed_like)
+    return join_monthly(reviews, attributes, ["employee_id"], "left", skewed_like=skewed_like)

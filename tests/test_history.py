@@ -4,12 +4,14 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.dataset import EXPORT_DAY, Dataset
 from rosterlake.history.corrections import CorrectedFact, CorrectedReviews
 from rosterlake.history.current_employees import CurrentEmployees
-from rosterlake.history.job_history import StoredJobHistory
+from rosterlake.history.job_history import StoredJobHistory, job_history, reviews_with_job
 from rosterlake.sources.filesystem import Folder
+from rosterlake.staging.tables import stage_monthly_performance
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -148,3 +150,18 @@ def test_a_backdated_change_revives_one_that_changed_nothing(spark, tmp_path):
     assert merge(change(4, "A", "erase", 1)) == []
     assert "Clerk" not in all_stored_text(tmp_path)
     assert merge(*same_role) == []
+
+
+def test_a_review_gets_the_job_of_its_months_last_day_in_any_year(spark):
+    changes = [
+        change(1, "A", "hire", 1, job_role="Clerk"),
+        change(2, "A", "promotion", 31, job_role="Lead"),
+        change(3, "A", "promotion", 1, job_role="Chief") | {"effective_date": date(2100, 2, 1)},
+    ]
+    roles = {"1925-1": None, "2024-12": None, "2025-1": "Lead", "2100-1": "Lead", "2205-1": "Chief"}
+    months = [*roles, *["2025-1"] * 1000, None]
+    rows = [{"employee_id": "A", "year_month": month} for month in months]
+    reviews = raw(spark, "monthly_performance", rows).withColumn("sent", F.col("year_month"))
+    history = job_history(raw(spark, "employee_changes", changes))
+    dated = reviews_with_job(stage_monthly_performance(reviews), history)
+    assert_same_rows(dated.select("sent", "job_role"), [(m, roles.get(m)) for m in months])

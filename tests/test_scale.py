@@ -14,6 +14,7 @@ from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
 from rosterlake.registry import batch_queries
 from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import shared_folder
+from rosterlake.stores.sales import sales_outliers
 from rosterlake.warehouse import star, views
 from tests.support import assert_same_rows, by_sql, staged
 
@@ -101,6 +102,11 @@ def test_salted_and_shuffled_joins_give_the_same_rows(spark, messy, name):
         assert_same_rows(batch_queries()[name](spark, messy), by_sql(messy, name))
 
 
+def test_outliers_are_the_same_when_a_series_is_too_large_for_one_task(spark, sample):
+    outliers = sales_outliers(Dataset(spark, sample).outcomes, one_task_rows=35)
+    assert_same_rows(outliers, by_sql(sample, "store_sales_outliers"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"

@@ -4,6 +4,7 @@ import pytest
 
 from rosterlake.errors import MissingTableError
 from rosterlake.operators.summaries import local_table
+from rosterlake.session import temporary_settings
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.stored_tables import AppendTable, StoredTable
 from tests.support import Stopped, stop_at_call, tuples
@@ -60,6 +61,19 @@ def test_an_existing_table_keeps_its_partitioning(spark, table, rows, tmp_path):
     assert content(table, [2]) == [(2, "b"), (2, None)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small load", "large load"])
+def test_an_upsert_inserts_replaces_and_deletes(spark, table, rows, threshold):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        table.upsert(rows((2, "x"), (4, "y")), ["slot"], replacing=rows((2, ""), (3, ""), (4, "")))
+    assert content(table) == [(-1, "a"), (2, "x"), (4, "y")]
+
+
+def test_a_row_outside_the_replaced_partitions_is_not_lost_silently(table, rows):
+    with pytest.raises(Exception, match="outside the partitions"):
+        table.replace(rows((2, "x"), (3, "stray")), [2])
+    assert table.version == 1
+
+
 def test_reading_a_table_that_was_never_created_fails(spark, tmp_path):
     with pytest.raises(MissingTableError):
         StoredTable(spark, str(tmp_path)).read()
