@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.functions import parsing
+from rosterlake.functions import csv_text, parsing
 from rosterlake.operators.ranking import with_positions
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.filesystem import Folder, has_file_larger_than
@@ -101,7 +101,7 @@ def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFr
     """The fields, ``_file`` and ``_position`` of each record, with every file read by many tasks.
 
     Spark reads a file in one task if its values may hold line breaks. Here it is read as lines
-    instead. A line continues a record exactly if an odd number of quotes precedes it in the file.
+    instead, which are then put together again where a record spans several.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value",
@@ -113,10 +113,28 @@ def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFr
     # A block has no more lines than bytes, so this rises through the file. Only line one gets 1.
     in_block = Window.partitionBy("_file", "block").orderBy("line")
     lines = lines.withColumn("_position", F.col("block") + F.row_number().over(in_block))
-    lines = save(lines, "lines")
+    records = _rejoin_records(save(lines, "lines"))
+
+    names = parsing.literal(",".join(header.names).lower())
+    is_header = f"""lower(translate(value, '"\\uFEFF', '')) = {names}"""
+    complaint = "concat('CSV header does not conform to the other files: ', _file)"
+    is_data = f"if(_position > 1, value <> '', if({is_header}, false, raise_error({complaint})))"
+    fields = F.from_csv("value", header.toDDL(), _DIALECT)
+    parsed = records.where(is_data).withColumn("fields", fields)
+    return parsed.select("fields.*", "_file", "_position")
+
+
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """A line continues a record exactly if an odd number of quotes precedes it in its file.
+
+    A stray quote inside an unquoted field would upset that count, so it fails the job.
+    """
     lines = with_positions(lines, ["_file"], F.col("block"), ["_position"], F.col("odd"))
+    if_closed = csv_text.records("""concat(value, '\\n"')""")
+    stray = "raise_error(concat('Stray quote in ', _file, ': ', value))"
+    opens = f"odd = 1 AND if(size({if_closed}) = 1, true, {stray})"
+    is_part = F.expr(f"if(rows_before % 2 = 1, true, {opens})")
 
-    is_part = F.expr("odd = 1 OR rows_before % 2 = 1")
     parts = F.sort_array(F.collect_list(F.struct("_position", "value")))["value"]
     rejoined = (
         lines.where(is_part)
@@ -124,12 +142,4 @@ def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFr
         .agg(F.min("_position").alias("_position"), F.array_join(parts, "\n").alias("value"))
     )
     columns = ("_file", "_position", r"regexp_replace(value, r'\r\z', '') AS value")
-    records = lines.where(~is_part).selectExpr(*columns).unionByName(rejoined.selectExpr(*columns))
-
-    names = parsing.literal(",".join(header.names).lower())
-    is_header = f"""lower(translate(value, '"\\uFEFF', '')) = {names}"""
-    complaint = "concat('CSV header does not conform to the other files: ', _file)"
-    is_data = f"if(_position > 1, value <> '', if({is_header}, false, raise_error({complaint})))"
-    fields = F.from_csv("value", header.toDDL(), _DIALECT)
-    parsed = records.where(is_data).withColumn("fields", fields)
-    return parsed.select("fields.*", "_file", "_position")
+    return lines.where(~is_part).selectExpr(*columns).unionByName(rejoined.selectExpr(*columns))

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.operators.joins import is_broadcast_size, join_null_safe
+from rosterlake.operators.joins import estimated_bytes, is_broadcast_size, join_null_safe
 from rosterlake.sources.filesystem import Folder
 
 # Partitionings: SQL expressions that give each row a whole number, never null.
 UNPARTITIONED = "0"
 BY_MONTH = "coalesce(year(year_month) * 100 + month(year_month), 0)"
 
+# A small load copies the rows it leaves alone from file to file, without a shuffle. Once the files
+# average less than this, they are shuffled after all, which merges them.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+
 NO_BATCH = -1
 _BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
 
@@ -143,9 +147,10 @@ class StoredTable(_ManifestTable):
         """
         replacing = (rows if replacing is None else replacing).select(*keys)
         partitions = self.partitions_of(replacing) if partitions is None else partitions
-        others = join_null_safe(self.read(partitions), replacing, keys, "left_anti")
-        if is_broadcast_size(replacing):
-            # The other rows go from file to file and stay grouped, so they need no shuffle.
+        stored = self.read(partitions)
+        others = join_null_safe(stored, replacing, keys, "left_anti")
+        files_are_large = estimated_bytes(stored) >= LARGE_FILE_BYTES * len(stored.inputFiles())
+        if files_are_large and is_broadcast_size(replacing):
             self._write(others.unionByName(self._balanced(rows)), partitions, batch_id)
         else:
             self.replace(others.unionByName(rows), partitions, batch_id)

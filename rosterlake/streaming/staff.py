@@ -45,12 +45,15 @@ class LiveHeadcount(LiveTable):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         buckets = self._positions.partitions_of(batch)
         before = join_null_safe(self._positions.read(buckets), batch.select(_ID), _ID, "left_semi")
-        with cached(first_per_key(before.unionByName(batch), _ID, latest_first())) as after:
-            teams = before.unionByName(after).select(*_TEAM).distinct()
+        with (
+            cached(first_per_key(before.unionByName(batch), _ID, latest_first())) as after,
+            cached(before.unionByName(after).select(*_TEAM).distinct()) as teams,
+        ):
+            team_buckets = self._teams.partitions_of(teams)
             unchanged = join_null_safe(self._positions.read(), after.select(_ID), _ID, "left_anti")
             members = join_null_safe(unchanged.unionByName(after), teams, _TEAM, "left_semi")
             # Teams come first: once positions are stored, nothing tells which teams people left.
-            self._teams.upsert(_team_totals(members), _TEAM, replacing=teams)
+            self._teams.upsert(_team_totals(members), _TEAM, team_buckets, replacing=teams)
             self._positions.upsert(after, _ID, buckets)
 
 

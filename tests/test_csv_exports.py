@@ -99,6 +99,12 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, names, ending):
         assert sorted(tuples(stores, "store_name", "row_no", "city")) == sorted(rows)
 
 
+def test_stray_quotes_in_a_large_file_never_swallow_records(spark, tmp_path):
+    path = export(tmp_path, f'{HEADER}\nS1,5" nails,,,,,\nS2,b,,,,,\nS3,6" nails,,,,,\n')
+    with pytest.raises(Exception, match="Stray quote"):
+        read_export(spark, path, STORES, split_above=0).collect()
+
+
 def test_queries_can_read_exports_directly(spark, tmp_path):
     export(tmp_path, f"{HEADER}\nS9,first,,,,,\nS1,second,,,,,\nS9,later,,,,,\n")
     listed = Dataset(spark, str(tmp_path)).store_list

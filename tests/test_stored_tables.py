@@ -62,12 +62,19 @@ def test_an_existing_table_keeps_its_partitioning(spark, table, rows, tmp_path):
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small load", "large load"])
-def test_an_upsert_inserts_replaces_and_deletes(spark, table, rows, threshold):
+def test_an_upsert_inserts_replaces_and_deletes(spark, table, rows, monkeypatch, threshold):
+    monkeypatch.setattr("rosterlake.sources.stored_tables.LARGE_FILE_BYTES", 0)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         table.upsert(rows((2, "x"), (4, "y")), ["slot"], replacing=rows((2, ""), (3, ""), (4, "")))
     assert content(table) == [(-1, "a"), (2, "x"), (4, "y")]
 
 
+def test_many_small_loads_do_not_pile_up_files(table, rows):
+    for key in "wxyz":
+        table.upsert(rows((2, key), (3, key)), ["slot", "key"])
+    assert len(content(table)) == 11 and len(table.read().inputFiles()) == 3
+
+
 def test_a_row_outside_the_replaced_partitions_is_not_lost_silently(table, rows):
     with pytest.raises(Exception, match="outside the partitions"):
         table.replace(rows((2, "x"), (3, "stray")), [2])
