@@ -22,8 +22,8 @@ class CorrectedReviews:
 
     Per employee and month, the correction received last (then the one with the highest id)
     replaces all earlier rows. Each row remembers the correction it came from, and a withdrawn
-    review stays behind as a hidden marker. Data and memory thus change in the same commit, and
-    loads may be repeated or come in any order.
+    review stays behind as a hidden marker. The rows and the record of what was applied thus change
+    in one commit, and loads may be repeated or come in any order.
 
     Corrections without an employee or a readable month go to the table ``quarantine``.
     """

@@ -1,4 +1,4 @@
-"""Shapes of result that several reports share."""
+"""Shapes of result that several reports share: totals beside groups, gapless months, few rows."""
 
 from collections.abc import Iterable, Sequence
 

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from rosterlake.errors import RosterlakeError
 from rosterlake.session import temporary_settings
 from rosterlake.sources.parquet_files import write_parquet
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,7 +50,10 @@ def save(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame
 
     Spark knows the true size of a stored table, so it broadcasts it only if it is small.
     """
-    return write_parquet(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}.parquet")
+    path = f"{output_folder(rows.sparkSession, output_dir)}/{name}.parquet"
+    stored = write_parquet(rows, path)
+    logger.info("Wrote %s", path)
+    return stored
 
 
 @contextmanager
