@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import SAMPLE_FRACTION, join_monthly
+from rosterlake.operators.joins import SAMPLE_FRACTION, join_salted
 from rosterlake.operators.keyed import first_per_key
 from rosterlake.sources.stored_tables import StoredTable, by_hash
 
@@ -65,7 +65,7 @@ def reviews_with_job(reviews: DataFrame, history: DataFrame) -> DataFrame:
     )
     reviews = reviews.withColumn("_period", period("year_month"))
     holds = "year_month BETWEEN _first AND coalesce(_last, year_month)"
-    joined = join_monthly(reviews, versions, ["employee_id", "_period"], "left", holds)
+    joined = join_salted(reviews, versions, ["employee_id", "_period"], "left", holds)
     return joined.drop("_period", "_first", "_last")
 
 

@@ -8,7 +8,7 @@ of the graph. That takes O(log n) passes, each over a smaller graph than the las
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes, the same one on every run.
     """
     merges: list[DataFrame] = []
-    edges = checkpoint(_simplified(edges))
+    edges = store(_simplified(edges))
     while not edges.isEmpty():
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        merges.append(store(_choose_leaders(edges, seed=len(merges))))
+        edges = store(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
 
     if not merges:
         return edges.selectExpr("a AS node", "a AS component")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import store
 
 _UNFINISHED = "beyond IS NOT NULL AND loop IS NULL"
 
@@ -28,7 +28,7 @@ def climb(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     * ``depth``: the steps to the last node; null for loops.
     * each of the non-null ``weights``, summed over all other nodes whose chain passes this one.
     """
-    state = checkpoint(
+    state = store(
         links.selectExpr(
             "node",
             "node AS last",
@@ -42,7 +42,7 @@ def climb(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
         )
     )
     while not state.where(_UNFINISHED).isEmpty():
-        state = checkpoint(_add_weights_from_below(_double(state, weights), state, weights))
+        state = store(_add_weights_from_below(_double(state, weights), state, weights))
     return _describe(state, weights)
 
 

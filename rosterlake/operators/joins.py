@@ -1,18 +1,22 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.months import month_number
+from rosterlake.operators.keyed import unused_name
 
 # The share of the rows that is looked at to lay out a join. Results never depend on the sample.
 SAMPLE_FRACTION = 0.02
 
-# A key is hot if it has this share of the sample, so at most 200 keys are.
-_HOT_SHARE = 0.005
-_SALTS = 48
+# A hot key is cut into pieces of at most this part of an average task, so that chance evens out.
+_PIECES_PER_TASK = 4
+
+# Fewer sightings than this say nothing about a key's share.
+_LEAST_SIGHTINGS = 5
 
 
 def join_null_safe(
@@ -25,7 +29,7 @@ def join_null_safe(
     alike. It also gives both sides a shuffle of their own, without which adaptive execution
     cannot split a skewed partition, as happens when the right side was just grouped by the keys.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(f"_right_{key}", left, right) for key in keys}
     same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
     # least() is an AND that Spark does not take apart into further join keys.
     same_keys = f"least(true, {', '.join(f'{a} <=> {b}' for a, b in renamed.items())})"
@@ -33,32 +37,36 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_monthly(
-    monthly: DataFrame,
+def join_salted(
+    rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
     condition: str = "true",
     *,
+    spread_by: Sequence[str] = ("*",),
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``join_null_safe`` of rows that have a ``year_month`` with a lookup, salting hot keys.
+    """``join_null_safe`` of rows with a lookup, cutting hot keys into pieces.
+
+    Unless Spark will broadcast the lookup, a sample names the hot keys. The number of a key's
+    pieces follows from its share and the number of shuffle partitions, and only its lookup rows
+    are copied. Adaptive execution alone can miss such a key, because it goes by bytes and
+    repeated values compress well.
 
-    Unless Spark will broadcast the lookup, a sample names the hot keys. Their rows are spread
-    by month and only their lookup rows are copied. Adaptive execution alone can miss such a key,
-    because it goes by bytes and repeated values compress well. ``skewed_like`` is a cheaper table
-    with the same hot keys to take the sample from.
+    A row's piece is a hash of its ``spread_by`` columns, so a retried task makes the same choice.
+    ``skewed_like`` is a cheaper table with the same hot keys to take the sample from.
     """
-    sampled = monthly if skewed_like is None else skewed_like
-    hot = [] if is_broadcast_size(lookup) else _hot_hashes(sampled, keys)
-    if not hot:
-        return join_null_safe(monthly, lookup, keys, how, condition)
+    sampled = rows if skewed_like is None else skewed_like
+    pieces = None if is_broadcast_size(lookup) else _pieces_per_key(sampled, keys)
+    if pieces is None:
+        return join_null_safe(rows, lookup, keys, how, condition)
 
-    is_hot = F.xxhash64(*keys).isin(hot)
-    salt = F.coalesce(F.when(is_hot, month_number("year_month") % _SALTS), F.lit(0))
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    monthly, lookup = monthly.withColumn("_salt", salt), lookup.withColumn("_salt", all_salts)
-    return join_null_safe(monthly, lookup, [*keys, "_salt"], how, condition).drop("_salt")
+    salt = unused_name("_salt", rows, lookup)
+    own_piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    rows, lookup = rows.withColumn(salt, own_piece), lookup.withColumn(salt, every_piece)
+    return join_null_safe(rows, lookup, [*keys, salt], how, condition).drop(salt)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,9 +88,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many pieces a row's key needs, as a power of two. None if no key needs more than one."""
+    all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     largest_first = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
-    counts = dict(largest_first.take(round(1 / _HOT_SHARE) + 1))
+    counts = dict(largest_first.take(all_pieces + 1))
     sample_size = counts.pop(None, 0)
-    return [hashed for hashed, count in counts.items() if count >= _HOT_SHARE * sample_size]
+
+    hot = defaultdict(list)
+    for hashed, count in counts.items():
+        needed = all_pieces * count / sample_size
+        if needed > 1 and count >= _LEAST_SIGHTINGS:
+            hot[2 ** math.ceil(math.log2(needed))].append(hashed)
+    cases = [F.when(F.xxhash64(*keys).isin(hashes), pieces) for pieces, hashes in hot.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

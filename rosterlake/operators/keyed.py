@@ -31,7 +31,9 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key, whole: its nulls are not filled in from other rows."""
-    return top_per_key(rows, keys, order, 1).drop("place")
+    place = unused_name("place", rows)
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(f"{place} = 1").drop(place)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -43,3 +45,11 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> D
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column: ``name``, lengthened if one of the tables already has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

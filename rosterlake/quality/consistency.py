@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions import parsing
 from rosterlake.functions.numbers import total
 from rosterlake.history.job_history import ERASED, JOB_COLUMNS, latest_first
-from rosterlake.operators.joins import join_monthly, join_null_safe
+from rosterlake.operators.joins import join_null_safe, join_salted
 from rosterlake.operators.keyed import first_per_key, grouped, union_all
 
 # The text columns by which the reports group.
@@ -57,7 +57,7 @@ def reviews_outside_employment(roster: DataFrame, reviews: DataFrame) -> DataFra
         WHEN year_month > exit_date THEN 'after_exit'
     END"""
     spans = roster.select("employee_id", "hire_date", "exit_date")
-    dated = join_monthly(reviews, spans, ["employee_id"], "inner")
+    dated = join_salted(reviews, spans, ["employee_id"], "inner")
     return grouped(dated.withColumn("issue", F.expr(issue)), "employee_id", "issue").agg(
         F.count("*").alias("reviews"),
         F.min("year_month").alias("first_month"),

@@ -22,6 +22,13 @@ class Folder:
         """The URI of an entry."""
         return f"{self.uri}/{name}"
 
+    def qualified_uri(self) -> str:
+        """The folder's URI with its scheme, as readers outside Spark need it."""
+        return self._fs.makeQualified(self._path_class(self.uri)).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path_class(self.uri))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path_class(self.uri))
 
@@ -67,17 +74,17 @@ class Folder:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at a path."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}:{}".format(*_listing(spark, path).agg(F.count("*"), digest).first())
+    return "{}:{}".format(*list_files(spark, path).agg(F.count("*"), digest).first())
 
 
 def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
     """Whether any one of the files at a path has more than ``size`` bytes."""
     if Folder(spark, path).size() <= size:
         return False
-    return not _listing(spark, path).where(F.col("length") > size).isEmpty()
+    return not list_files(spark, path).where(F.col("length") > size).isEmpty()
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at a path. Spark does the listing, and reads no content."""
     if not Folder(spark, path).exists():
         raise MissingTableError(f"{path} does not exist")

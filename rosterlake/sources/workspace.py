@@ -56,6 +56,15 @@ def save(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame
     return stored
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` as a Parquet table, which is smaller and whose true size Spark knows.
+
+    Loops need this form. A checkpoint keeps the optimiser's size estimate, which every join
+    multiplies, until after a dozen passes merely planning with that number takes minutes.
+    """
+    return write_parquet(rows, output_folder(rows.sparkSession))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""

@@ -10,7 +10,7 @@ from rosterlake.functions.measures import means
 from rosterlake.functions.numbers import percentage, round_aggregate, total
 from rosterlake.functions.statistics import correlation
 from rosterlake.operators.components import connected_components
-from rosterlake.operators.joins import join_monthly, join_null_safe, prefiltered
+from rosterlake.operators.joins import join_null_safe, join_salted, prefiltered
 from rosterlake.operators.keyed import grouped, present, top_overall, union_all
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import checkpoint, save
@@ -78,7 +78,7 @@ def labor_cost(reviews: DataFrame, roster: DataFrame, outcomes: DataFrame) -> Da
     pay = roster.select("employee_id", "store_id", "base_salary_annual")
     terms = ("base_salary_annual / 12", "monthly_bonus", "benefits_cost")
     cost = " + ".join(f"coalesce({term}, 0)" for term in terms)
-    paid = join_monthly(reviews.distinct(), pay, ["employee_id"], "inner", skewed_like=reviews)
+    paid = join_salted(reviews.distinct(), pay, ["employee_id"], "inner", skewed_like=reviews)
     costs = paid.selectExpr(*STORE_MONTH, f"{cost} AS cost")
     sales = outcomes.distinct().select(*STORE_MONTH, "sales_actual")
     months = grouped(costs.unionByName(sales, allowMissingColumns=True), *STORE_MONTH).agg(

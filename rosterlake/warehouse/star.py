@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_monthly, join_null_safe
+from rosterlake.operators.joins import join_null_safe, join_salted
 from rosterlake.operators.keyed import present
 from rosterlake.staging.tables import first_listed
 
@@ -129,4 +129,4 @@ def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFra
 def with_employee(reviews: DataFrame, employees: DataFrame, skewed_like: DataFrame) -> DataFrame:
     """Add the fact's employee columns to reviews, spreading out ids shared by many people."""
     attributes = employees.select("employee_id", *FROM_EMPLOYEE)
-    return join_monthly(reviews, attributes, ["employee_id"], "left", skewed_like=skewed_like)
+    return join_salted(reviews, attributes, ["employee_id"], "left", skewed_like=skewed_like)
