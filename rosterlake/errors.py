@@ -15,3 +15,11 @@ class MissingColumnsError(RosterlakeError, ValueError):
 
 class IncompleteTableError(RosterlakeError):
     """A table's last write did not finish, so its files must not be read."""
+
+
+class MalformedExportError(RosterlakeError, ValueError):
+    """An export cannot be read without losing data. ``faults`` gives each bad file's fault."""
+
+    def __init__(self, faults: dict[str, str]) -> None:
+        super().__init__("; ".join(f"{file}: {fault}" for file, fault in sorted(faults.items())))
+        self.faults = faults

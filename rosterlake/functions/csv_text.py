@@ -11,6 +11,25 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}(?:\r?\n)*+(?!\z)({_RECORD})"
 
+# Where a line can leave a file. A quote is stray if it closes a value that then goes on.
+OUTSIDE_QUOTES, INSIDE_QUOTES, STRAY_QUOTE = range(3)
+_OPENED = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+
+
+def quote_states(line: str) -> str:
+    """An array of the state after a line, for each of the three states before it."""
+
+    def after(text: str) -> str:
+        return rf"""CASE
+            WHEN {text} RLIKE r'\A(?:{_WHOLE_FIELD},)*+{_WHOLE_FIELD}\r?\z' THEN {OUTSIDE_QUOTES}
+            WHEN {text} RLIKE r'\A(?:{_WHOLE_FIELD},)*+{_OPENED}\z' THEN {INSIDE_QUOTES}
+            ELSE {STRAY_QUOTE}
+        END"""
+
+    continued = f"""concat('"', {line})"""
+    return f"array({after(line)}, {after(continued)}, {STRAY_QUOTE})"
+
 
 def records(text: str) -> str:
     """The records of a file, header included. A byte-order mark and empty lines are skipped."""

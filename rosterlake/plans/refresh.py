@@ -7,7 +7,7 @@ table built from it stale.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rosterlake.concurrency import run_together
+from rosterlake.errors import MalformedExportError
 from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT, Table
 from rosterlake.sources.csv_files import read_export
 from rosterlake.sources.filesystem import Folder, fingerprint
@@ -46,9 +47,12 @@ def full_refresh(
     as_of: date | None = None,
     *,
     resume: bool = False,
+    single_line: Collection[str] = (),
 ) -> list[Refreshed]:
     """Rebuild both layers from the five CSV exports. ``as_of`` defaults to today."""
-    staged = refresh_staging(spark, raw_dir, staging_dir, as_of, resume=resume)
+    staged = refresh_staging(
+        spark, raw_dir, staging_dir, as_of, resume=resume, single_line=single_line
+    )
     return staged + refresh_analytics(spark, staging_dir, analytics_dir, resume=resume)
 
 
@@ -60,11 +64,13 @@ def refresh_staging(
     *,
     resume: bool = False,
     tables: Sequence[str] = tuple(EXPORTS),
+    single_line: Collection[str] = (),
 ) -> list[Refreshed]:
     """Stage each ``<raw_dir>/<table>.csv`` as Parquet and CSV.
 
-    All headers are checked before anything is written, so a missing file or column leaves the
-    layer as it was.
+    All exports are checked before anything is written, so a missing file or column, an unclosed
+    quote or an over-long record leaves the layer as it was. ``single_line`` names the exports
+    without line breaks in their values, whose files can be shared between tasks.
     """
     as_of = as_of or date.today()
     raw, staging = Folder(spark, raw_dir), Layer(spark, staging_dir)
@@ -72,7 +78,7 @@ def refresh_staging(
     def prepare(table: str) -> Callable[[], Refreshed]:
         path = raw.path(f"{table}.csv")
         built_from = {"export": fingerprint(spark, path), "as_of": as_of.isoformat()}
-        export = read_export(spark, path, EXPORTS[table])
+        export = read_export(spark, path, EXPORTS[table], single_line=table in single_line)
         build = partial(stage, table, export, as_of)
         return partial(_refresh_table, staging, STAGING, table, build, built_from, resume)
 
@@ -80,6 +86,25 @@ def refresh_staging(
     return run_together(spark, writes)
 
 
+def stage_sound_exports(
+    spark: SparkSession, raw_dir: str, staging_dir: str, as_of: date | None = None
+) -> dict[str, dict[str, str]]:
+    """Stage each export on its own. A malformed one is refused, and its staged table stays.
+
+    Returns, per table, the fault of each refused file; none if the table was staged.
+    """
+
+    def attempt(table: str) -> dict[str, str]:
+        try:
+            refresh_staging(spark, raw_dir, staging_dir, as_of, tables=[table])
+        except MalformedExportError as refusal:
+            logger.warning("Refused the %s export: %s", table, refusal)
+            return refusal.faults
+        return {}
+
+    return dict(zip(EXPORTS, run_together(spark, [partial(attempt, table) for table in EXPORTS])))
+
+
 def refresh_analytics(
     spark: SparkSession,
     staging_dir: str,

@@ -1,85 +1,158 @@
-"""CSV in and out, in the RFC 4180 dialect that spreadsheets and BI tools speak."""
+"""CSV in and out, in the RFC 4180 dialect that spreadsheets and BI tools speak.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Spark's reader does all the parsing, in the same way at every file size. It passes over an
+unclosed quote or a surplus field in silence, so exports are checked for those first.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.errors import MissingTableError
+from rosterlake.errors import MalformedExportError, MissingTableError
 from rosterlake.functions import csv_text, parsing
-from rosterlake.operators.ranking import with_positions
+from rosterlake.functions.csv_text import INSIDE_QUOTES, OUTSIDE_QUOTES, STRAY_QUOTE
 from rosterlake.operators.summaries import local_table
-from rosterlake.sources.filesystem import Folder, has_file_larger_than
+from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layouts import ROW_NUMBER, Kind, Layout
-from rosterlake.sources.workspace import save
-
-# Spark's defaults would escape quotes with a backslash and trim values on writing.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A file above this size is shared between tasks, at the cost of an extra scan.
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
+# Spark's defaults would escape quotes with a backslash and trim values on writing. With any other
+# line separator than this, it would also rewrite the line breaks inside quoted values.
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # A generated row_no is the file's number times this, plus a position within the file.
 _POSITIONS_PER_FILE = 1 << 44
 
-# Spark counts a task's rows in the lowest 33 bits of this id.
-_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33} + 1"
-
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# Spark counts a task's rows in the lowest 33 bits of this id. A block has fewer rows than bytes.
+_POSITION = f"input_file_block_start() + monotonically_increasing_id() % {1 << 33} + 1"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header and with ISO dates."""
-    rows.write.mode("overwrite").options(header=True, **_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
-    return spark.read.options(header=True, multiLine=True, **_DIALECT).schema(schema).csv(path)
+    return spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(path)
 
 
 def read_export(
-    spark: SparkSession, path: str, layout: Layout, *, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, layout: Layout, *, single_line: bool = False
 ) -> DataFrame:
-    """Read a raw export: one CSV file, or a folder of files that share a header.
+    """Read a raw export: one CSV file, or a folder of files that share a header and line ending.
 
     Columns are bound by name, ignoring case and order, and come back in lower case: first the
-    layout's, then any others as text. Numbers are typed. An unreadable number, or a file whose
-    header differs from the others, fails the job instead of silently losing values. An export
-    that needs ``row_no`` and has none is numbered, with gaps, by file name and position.
+    layout's, then any others as text. Numbers are typed, and a short record is filled with nulls.
+    An unreadable number, or a file whose header differs from the others, fails the job instead of
+    silently losing values. An export that needs ``row_no`` and has none is numbered, with gaps,
+    by file name and position.
+
+    Each file is read by one task, unless ``single_line`` declares that no value holds a line
+    break. Then Spark can split large files.
 
     Raises:
         MissingTableError: There is nothing at ``path``.
         MissingColumnsError: The header lacks a column of the layout.
+        MalformedExportError: A file has an ``unclosed_quote``, a record with ``too_many_fields``
+            or, against the declaration, a ``multi_line_value``.
     """
     if not Folder(spark, path).exists():
         raise MissingTableError(f"The {layout.name} export is missing: {path}")
-    reader = spark.read.options(header=True, enforceSchema=False, **_DIALECT)
-    fields = reader.csv(path, multiLine=True)
-    names = [name.lower() for name in fields.columns]
+    header = _reader(spark).csv(path).schema
+    if faults := _faults(spark, path, header, single_line):
+        raise MalformedExportError(faults)
+    names = [name.lower().removesuffix("\r") for name in header.names]
     layout.require_columns(names, path)
 
-    needs_numbers = layout.numbered and ROW_NUMBER not in names
-    if has_file_larger_than(spark, path, split_above):
-        if needs_numbers or not spark.read.text(path).where(f"{_ODD_QUOTES} = 1").isEmpty():
-            fields = _read_by_lines(spark, path, fields.schema)
-        else:
-            fields = reader.csv(path, schema=fields.schema, multiLine=False)
-    elif needs_numbers:
-        fields = fields.selectExpr(
-            "*", "input_file_name() AS _file", f"{_ROW_IN_TASK} AS _position"
-        )
-    if needs_numbers:
-        fields, names = _numbered(fields, spark.read.text(path).inputFiles()), [*names, ROW_NUMBER]
-
+    fields = _reader(spark).csv(path, header, multiLine=not single_line).toDF(*names)
+    if _lines(spark, path).first()[0].endswith("\r"):
+        fields = _without_carriage_returns(fields)
+    if layout.numbered and ROW_NUMBER not in names:
+        fields = _numbered(fields)
     declared = layout.stored_columns
-    return (
-        fields.drop("_file", "_position")
-        .toDF(*names)
+    return fields.selectExpr(
+        *(f"{_typed(name, kind, layout)} AS {name}" for name, kind in declared.items()),
+        *(parsing.quoted(name) for name in names if name not in declared),
+    )
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
+
+
+def _faults(spark: SparkSession, path: str, header: StructType, single_line: bool) -> dict[str, str]:
+    """The fault of each malformed file. Only lines with quotes or many commas are looked into."""
+    has_many_commas = f"octet_length(value) - octet_length(replace(value, ',')) >= {len(header)}"
+    states = f"array({OUTSIDE_QUOTES}, {INSIDE_QUOTES}, {STRAY_QUOTE})"
+    in_turn = "aggregate(steps.step, {}, (state, step) -> step[state])"
+    files = (
+        _lines(spark, path)
+        .where(f"""contains(value, '"') OR {has_many_commas}""")
         .selectExpr(
-            *(f"{_typed(name, kind, layout)} AS {name}" for name, kind in declared.items()),
-            *(parsing.quoted(name) for name in names if name not in declared),
+            "input_file_name() AS file",
+            "input_file_block_start() AS block",
+            "monotonically_increasing_id() AS place",
+            f"{csv_text.quote_states('value')} AS step",
+            f"{has_many_commas} AS long",
         )
+        .withColumn("spans", F.col("step")[OUTSIDE_QUOTES] == INSIDE_QUOTES)
     )
+    # Each line's effect on the quote state is combined per block, and each block's per file.
+    for keys in (["file", "block"], ["file"]):
+        files = (
+            files.groupBy(*keys)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("place", "step"))).alias("steps"),
+                *(F.bool_or(name).alias(name) for name in ("long", "spans")),
+            )
+            .withColumn("step", F.expr(f"transform({states}, first -> {in_turn.format('first')})"))
+            .withColumnRenamed("block", "place")
+        )
+
+    faults, needs_counting = {}, False
+    for file, step, long, spans in files.select("file", "step", "long", "spans").collect():
+        if step[OUTSIDE_QUOTES] != OUTSIDE_QUOTES:
+            faults[file] = "unclosed_quote"
+        elif spans and single_line:
+            faults[file] = "multi_line_value"
+        else:
+            needs_counting |= long or spans
+    too_long = _files_with_long_records(spark, path, header) if needs_counting else []
+    return dict.fromkeys(too_long, "too_many_fields") | faults
+
+
+def _files_with_long_records(spark: SparkSession, path: str, header: StructType) -> list[str]:
+    schema = StructType(header.fields[:]).add("_misfit", "string")
+    records = _reader(spark).csv(path, schema, columnNameOfCorruptRecord="_misfit")
+    too_long = records.where(f"size({csv_text.fields('_misfit')}) > {len(header)}")
+    # Spark refuses to read nothing but the misfits, so one real column is counted too.
+    per_file = too_long.withColumn("_file", F.input_file_name()).groupBy("_file")
+    return [row[0] for row in per_file.agg(F.count(parsing.quoted(header.names[0]))).collect()]
+
+
+def _without_carriage_returns(fields: DataFrame) -> DataFrame:
+    """For CRLF files: drop empty lines, and the CR that is left on each record's last field."""
+    columns = [parsing.quoted(name) for name in fields.columns]
+    is_last = [
+        f"coalesce({', '.join([*columns[place + 1 :], 'NULL'])}) IS NULL"
+        for place in range(len(columns))
+    ]
+    cleaned = (
+        rf"if(endswith({name}, '\r') AND {last}, nullif(left({name}, length({name}) - 1), ''), {name})"
+        for name, last in zip(columns, is_last)
+    )
+    records = fields.where(rf"NOT ({columns[0]} <=> '\r' AND {is_last[0]})")
+    return records.selectExpr(*cleaned).toDF(*fields.columns)
 
 
 def _typed(name: str, kind: Kind, layout: Layout) -> str:
@@ -90,56 +163,10 @@ def _typed(name: str, kind: Kind, layout: Layout) -> str:
     return f"coalesce({parsing.number(name, kind.raw_type)}, {failure})"
 
 
-def _numbered(fields: DataFrame, files: list[str]) -> DataFrame:
-    """Add a ``row_no`` that rises with ``_position`` and from one file name to the next."""
-    numbers = local_table(fields.sparkSession, enumerate(sorted(files)), "_no BIGINT, _file STRING")
+def _numbered(fields: DataFrame) -> DataFrame:
+    """Add a ``row_no`` that rises through each file and from one file name to the next."""
+    files = enumerate(sorted(fields.inputFiles()))
+    numbers = local_table(fields.sparkSession, files, "_no BIGINT, _file STRING")
+    placed = fields.selectExpr("*", "input_file_name() AS _file", f"{_POSITION} AS _position")
     row_no = F.expr(f"string(_no * {_POSITIONS_PER_FILE} + _position)")
-    return fields.join(numbers, "_file", "left").withColumn(ROW_NUMBER, row_no).drop("_no")
-
-
-def _read_by_lines(spark: SparkSession, path: str, header: StructType) -> DataFrame:
-    """The fields, ``_file`` and ``_position`` of each record, with every file read by many tasks.
-
-    Spark reads a file in one task if its values may hold line breaks. Here it is read as lines
-    instead, which are then put together again where a record spans several.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "input_file_name() AS _file",
-        "input_file_block_start() AS block",
-        "monotonically_increasing_id() AS line",
-        f"{_ODD_QUOTES} AS odd",
-    )
-    # A block has no more lines than bytes, so this rises through the file. Only line one gets 1.
-    in_block = Window.partitionBy("_file", "block").orderBy("line")
-    lines = lines.withColumn("_position", F.col("block") + F.row_number().over(in_block))
-    records = _rejoin_records(save(lines, "lines"))
-
-    names = parsing.literal(",".join(header.names).lower())
-    is_header = f"""lower(translate(value, '"\\uFEFF', '')) = {names}"""
-    complaint = "concat('CSV header does not conform to the other files: ', _file)"
-    is_data = f"if(_position > 1, value <> '', if({is_header}, false, raise_error({complaint})))"
-    fields = F.from_csv("value", header.toDDL(), _DIALECT)
-    parsed = records.where(is_data).withColumn("fields", fields)
-    return parsed.select("fields.*", "_file", "_position")
-
-
-def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """A line continues a record exactly if an odd number of quotes precedes it in its file.
-
-    A stray quote inside an unquoted field would upset that count, so it fails the job.
-    """
-    lines = with_positions(lines, ["_file"], F.col("block"), ["_position"], F.col("odd"))
-    if_closed = csv_text.records("""concat(value, '\\n"')""")
-    stray = "raise_error(concat('Stray quote in ', _file, ': ', value))"
-    opens = f"odd = 1 AND if(size({if_closed}) = 1, true, {stray})"
-    is_part = F.expr(f"if(rows_before % 2 = 1, true, {opens})")
-
-    parts = F.sort_array(F.collect_list(F.struct("_position", "value")))["value"]
-    rejoined = (
-        lines.where(is_part)
-        .groupBy("_file", F.expr("rows_before DIV 2"))
-        .agg(F.min("_position").alias("_position"), F.array_join(parts, "\n").alias("value"))
-    )
-    columns = ("_file", "_position", r"regexp_replace(value, r'\r\z', '') AS value")
-    return lines.where(~is_part).selectExpr(*columns).unionByName(rejoined.selectExpr(*columns))
+    return placed.join(numbers, "_file", "left").withColumn(ROW_NUMBER, row_no)

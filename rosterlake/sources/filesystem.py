@@ -52,9 +52,12 @@ class Folder:
         return files[0].getPath().getName() if files else None
 
     def write_json(self, name: str, content: dict[str, Any]) -> None:
+        self.write_text(name, json.dumps(content, indent=1, sort_keys=True))
+
+    def write_text(self, name: str, content: str) -> None:
         stream = self._fs.create(self._path_class(self.path(name)), True)
         try:
-            stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+            stream.write(content.encode())
         finally:
             stream.close()
 
@@ -77,13 +80,6 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return "{}:{}".format(*list_files(spark, path).agg(F.count("*"), digest).first())
 
 
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether any one of the files at a path has more than ``size`` bytes."""
-    if Folder(spark, path).size() <= size:
-        return False
-    return not list_files(spark, path).where(F.col("length") > size).isEmpty()
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at a path. Spark does the listing, and reads no content."""
     if not Folder(spark, path).exists():

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from rosterlake.dataset import Dataset
-from rosterlake.errors import MissingColumnsError, MissingTableError
+from rosterlake.errors import MalformedExportError, MissingColumnsError, MissingTableError
 from rosterlake.operators.summaries import local_table
 from rosterlake.session import temporary_settings
 from rosterlake.sources.csv_files import read_csv, read_export, write_csv
@@ -16,7 +16,8 @@ from rosterlake.staging.tables import stage_stores
 from tests.support import tuples
 
 HEADER = "Store_Id,Store_Name,City,City_Latitude,City_Longitude,Store_Type,Opening_Date"
-EITHER_WAY = pytest.mark.parametrize("split_above", [10**9, 0], ids=["whole", "split"])
+EITHER_WAY = pytest.mark.parametrize("single_line", [False, True], ids=["whole", "split"])
+EITHER_ENDING = pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
 SMALL_BLOCKS = {
     "spark.sql.files.maxPartitionBytes": "4096",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -61,30 +62,34 @@ def test_an_unreadable_number_fails_with_its_column(spark, tmp_path, numbers, co
 
 
 @EITHER_WAY
-def test_parts_with_different_headers_are_never_misread(spark, tmp_path, split_above):
+def test_parts_with_different_headers_are_never_misread(spark, tmp_path, single_line):
     export(tmp_path, f"{HEADER}\nS1,A,Town,,,,\n", "stores.csv/1.csv")
     swapped = HEADER.replace("Store_Name,City,", "City,Store_Name,")
     export(tmp_path, f"{swapped}\nS2,Town,B,,,,\n", "stores.csv/2.csv")
     with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, str(tmp_path / "stores.csv"), STORES, split_above=split_above).collect()
+        read_export(spark, str(tmp_path / "stores.csv"), STORES, single_line=single_line).collect()
 
 
 @EITHER_WAY
-def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path, split_above):
+def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path, single_line):
     for part, names in {"part 1é.csv": range(2), "part 2.csv": range(2, 500)}.items():
         records = "".join(f"S1,{name},,,,,\n" for name in names)
         export(tmp_path, f"{HEADER}\n{records}", f"stores.csv/{part}")
     with temporary_settings(spark, SMALL_BLOCKS):
-        stores = read_export(spark, str(tmp_path / "stores.csv"), STORES, split_above=split_above)
+        stores = read_export(spark, str(tmp_path / "stores.csv"), STORES, single_line=single_line)
         numbered = dict(tuples(stores, "row_no", "store_name"))
     assert [int(numbered[row_no]) for row_no in sorted(numbered)] == list(range(500))
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@EITHER_ENDING
 @pytest.mark.parametrize(
-    "names", [["one, line", '#"'], ["a\nb", " plain ", '"\n\n""\r\n,', "x\n" * 3000, "\n"]]
+    ("names", "single_line"),
+    [
+        (["one, line", '#"', " ," * 9], True),
+        (["a\nb", " plain ", '"\n\n""\r\n,', "x\n" * 3000, "\n", "a\r\nb"], False),
+    ],
 )
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, names, ending):
+def test_values_survive_and_single_line_files_are_split(spark, tmp_path, names, single_line, ending):
     rows = [(names[n % len(names)], n, names[n // 7 % len(names)]) for n in range(300)]
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=ending)
@@ -94,15 +99,43 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, names, ending):
 
     path = export(tmp_path, "\ufeff" + text.getvalue())
     with temporary_settings(spark, SMALL_BLOCKS):
-        stores = read_export(spark, path, STORES, split_above=0)
-        assert stores.selectExpr("spark_partition_id()").distinct().count() > 1
+        stores = read_export(spark, path, STORES, single_line=single_line)
+        assert (stores.selectExpr("spark_partition_id()").distinct().count() > 1) == single_line
         assert sorted(tuples(stores, "store_name", "row_no", "city")) == sorted(rows)
 
 
-def test_stray_quotes_in_a_large_file_never_swallow_records(spark, tmp_path):
-    path = export(tmp_path, f'{HEADER}\nS1,5" nails,,,,,\nS2,b,,,,,\nS3,6" nails,,,,,\n')
-    with pytest.raises(Exception, match="Stray quote"):
-        read_export(spark, path, STORES, split_above=0).collect()
+@EITHER_WAY
+@EITHER_ENDING
+def test_untidy_text_and_short_records_load_unchanged(spark, tmp_path, single_line, ending):
+    lines = [HEADER, 'S1,5" nails,,,,,', 'S2,"\r",,,,,"x"', 'S3,6" nails', ",,,,,,", ""]
+    stores = read_export(spark, export(tmp_path, ending.join(lines)), STORES, single_line=single_line)
+    assert tuples(stores, "row_no", "store_name", "opening_date") == [
+        (1, '5" nails', None),
+        (2, "\r", "x"),
+        (3, '6" nails', None),
+        (4, None, None),
+    ]
+
+
+@EITHER_WAY
+def test_each_malformed_file_is_named_with_its_fault(spark, tmp_path, single_line):
+    sound = 'S0,"a, b",,,,,\n' * 600
+    files = {
+        "sound": (sound, None),
+        "first": ('S1,"open,,,,,\nS2,b,,,,,\n', "unclosed_quote"),
+        "last": (f'{sound}S1,a,,,,,"open', "unclosed_quote"),
+        "middle": (f'{sound}S1,"open,,,,,\n{sound}S2,"open,,,,,\n', "unclosed_quote"),
+        "comma": (f"{sound}S1,a,,,,Big,Mall,1/1/2020\n", "too_many_fields"),
+        "trailing": ("S1,a,,,,,,", "too_many_fields"),
+        "spread": ('S1,,,,"a\nb",,,\n', "multi_line_value" if single_line else "too_many_fields"),
+    }
+    for name, (records, _) in files.items():
+        export(tmp_path, f"{HEADER}\n{records}", f"stores.csv/{name}")
+    with temporary_settings(spark, SMALL_BLOCKS):
+        with pytest.raises(MalformedExportError, match="stores.csv/comma") as refusal:
+            read_export(spark, str(tmp_path / "stores.csv"), STORES, single_line=single_line)
+    named = {file.rpartition("/")[2]: fault for file, fault in refusal.value.faults.items()}
+    assert named == {name: fault for name, (_, fault) in files.items() if fault}
 
 
 def test_queries_can_read_exports_directly(spark, tmp_path):
