@@ -9,13 +9,17 @@ from rosterlake.errors import MissingTableError
 from rosterlake.sources.csv_files import read_export
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layer import Layer
-from rosterlake.sources.layouts import EXPORTS, SCHEMAS
-from rosterlake.staging.tables import first_listed, stage
+from rosterlake.sources.layouts import EXPORTS
+from rosterlake.sources.parquet_files import read_declared
+from rosterlake.staging.tables import first_listed, stage, with_tenure
 from rosterlake.warehouse.star import fact_employee_monthly
 
 # The day on which the 2022-2024 exports were taken: the default as-of date of the queries.
 EXPORT_DAY = date(2025, 1, 1)
 
+# The last day of the feeds that followed those exports.
+FEEDS_END = date(2025, 3, 31)
+
 DEFAULT_SEED = 42
 
 
@@ -24,7 +28,7 @@ class Dataset:
 
     Parquet is read with the declared schemas, unless ``keep_unknown_columns`` asks for the
     files' own. ``root`` may also be a staging layer, which saves parsing the exports again and
-    lets filters reach the Parquet scan.
+    lets filters reach the Parquet scan. Either way, tenure runs to ``as_of``.
     """
 
     def __init__(
@@ -46,10 +50,9 @@ class Dataset:
         if self._layer.has(table):
             raise MissingTableError(f"{self._folder.uri} holds {table} only in staged form")
         if self._folder.has(f"{table}.parquet"):
-            reader = self.spark.read
-            if not self._keep_unknown_columns:
-                reader = reader.schema(SCHEMAS[table])
-            return reader.parquet(self._folder.path(f"{table}.parquet"))
+            path = self._folder.path(f"{table}.parquet")
+            declared = read_declared(self.spark, path, table)
+            return self.spark.read.parquet(path) if self._keep_unknown_columns else declared
         if table in EXPORTS and self._folder.has(f"{table}.csv"):
             return read_export(self.spark, self._folder.path(f"{table}.csv"), EXPORTS[table])
         raise MissingTableError(f"The table {table} is missing from {self._folder.uri}")
@@ -57,7 +60,8 @@ class Dataset:
     def staged(self, table: str) -> DataFrame:
         """An export, staged."""
         if self._layer.has(table):
-            return self._layer.read(table)
+            rows = self._layer.read(table)
+            return with_tenure(rows, self.as_of) if table == "employees" else rows
         return stage(table, self.raw(table), self.as_of)
 
     def all_staged(self) -> dict[str, DataFrame]:

@@ -1,8 +1,10 @@
 """Parquet tables and Parquet landing folders."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rosterlake.errors import MissingTableError
+from rosterlake.errors import MissingColumnsError, MissingTableError
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layouts import SCHEMAS
 
@@ -13,13 +15,35 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet with the declared schema of ``table``. Fails if the files lack a column."""
+    _require_columns(spark, path, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
+    """Stream the Parquet files that land in a folder, with the declared schema of ``table``.
+
+    Fails if the files that are already there lack a column.
+    """
     if not Folder(spark, path).exists():
         raise MissingTableError(f"The landing folder of {table} is missing: {path}")
+    _require_columns(spark, path, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _require_columns(spark: SparkSession, path: str, table: str) -> None:
+    """Look at the files' own schema, since an imposed one reads an absent column as all null."""
+    try:
+        found = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in found]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")

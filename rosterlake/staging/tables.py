@@ -32,14 +32,14 @@ def stage_employees(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     Active means that there is no readable exit date, so someone whose exit lies ahead is
     already a leaver. Tenure runs to the exit, or else to ``as_of`` (today by default).
     """
-    last_day = F.coalesce("exit_date", F.lit(as_of or date.today()))
-    return _typed(raw, layouts.EMPLOYEES).withColumns(
-        {
-            "is_active": F.isnull("exit_date"),
-            "tenure_days": F.datediff(last_day, "hire_date"),
-            "age_band": age_band("age"),
-        }
-    )
+    typed = _typed(raw, layouts.EMPLOYEES).withColumn("is_active", F.isnull("exit_date"))
+    return with_tenure(typed, as_of or date.today()).withColumn("age_band", age_band("age"))
+
+
+def with_tenure(employees: DataFrame, as_of: date) -> DataFrame:
+    """Set ``tenure_days``: from the hire to the exit, or else to ``as_of``."""
+    last_day = F.coalesce("exit_date", F.lit(as_of))
+    return employees.withColumn("tenure_days", F.datediff(last_day, "hire_date"))
 
 
 def stage_stores(raw: DataFrame) -> DataFrame:

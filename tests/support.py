@@ -28,6 +28,11 @@ _ARROW_TYPES = {
 }
 
 
+def rows(columns: str, *values: tuple) -> list[dict]:
+    """Partial rows from column names separated by spaces. A short tuple leaves the rest null."""
+    return [dict(zip(columns.split(), row)) for row in values]
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """A raw table from partial rows. Other columns are null, and ``row_no`` counts from 1."""
     columns = (column.split() for column in SCHEMAS[table].split(", "))

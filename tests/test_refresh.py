@@ -8,11 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.dataset import EXPORT_DAY
-from rosterlake.errors import IncompleteTableError, MissingColumnsError, MissingTableError
+from rosterlake.dataset import EXPORT_DAY, Dataset
+from rosterlake.errors import (
+    IncompleteTableError,
+    MalformedExportError,
+    MissingColumnsError,
+    MissingTableError,
+)
 from rosterlake.plans.catalog import ANALYTICS_TABLES, STAR_NAMES, VIEW_NAMES
 from rosterlake.plans.inventory import take_inventory
-from rosterlake.plans.refresh import full_refresh, refresh_analytics, refresh_staging
+from rosterlake.plans.refresh import (
+    full_refresh,
+    refresh_analytics,
+    refresh_staging,
+    stage_sound_exports,
+)
 from rosterlake.session import temporary_settings
 from rosterlake.sources import layer as layer_module
 from rosterlake.sources.layer import FORMATS, Layer
@@ -150,3 +160,25 @@ def test_analytics_needs_all_five_staged_tables(spark, raw_dir, tmp_path):
     refresh_staging(spark, raw_dir, str(tmp_path / "staging"), tables=["employees"])
     with pytest.raises(MissingTableError, match="stores"):
         refresh_analytics(spark, str(tmp_path / "staging"), str(tmp_path / "analytics"))
+
+
+def test_a_malformed_export_stops_a_refresh_or_is_refused_alone(spark, raw_dir, refreshed, tmp_path):
+    raw, staging = shutil.copytree(raw_dir, tmp_path / "raw"), tmp_path / "staging"
+    shutil.copytree(refreshed[0]["staging"], staging)
+    # Made up for the test: a last record whose quote never closes.
+    with open(raw / "stores.csv", "a") as file:
+        file.write('"1/1/2020,Mall')
+    before = set(staging.glob("*/part-*"))
+
+    with pytest.raises(MalformedExportError, match="stores.csv: unclosed_quote"):
+        refresh_staging(spark, str(raw), str(staging))
+    assert set(staging.glob("*/part-*")) == before
+    refusals = stage_sound_exports(spark, str(raw), str(staging))
+    assert [table for table, faults in refusals.items() if faults] == ["stores"]
+    assert {file.parent.stem for file in before if file.exists()} == {"stores"}
+
+
+def test_tenure_from_a_staging_layer_runs_to_the_day_asked_for(spark, messy, refreshed):
+    day = date(2030, 5, 6)
+    from_layer = Dataset(spark, refreshed[0]["staging"], day).employees
+    assert_same_rows(from_layer, Dataset(spark, messy, day).employees)
