@@ -72,10 +72,7 @@ def on_scale(measure: str) -> Column:
 
 def means(*names: str, places: int | None = None) -> list[Column]:
     """Aggregates: the named entries of ``MEANS``, rounded if ``places`` is given."""
-    averages = {name: F.avg(MEANS[name]) for name in names}
-    if places is not None:
-        averages = {name: round_aggregate(mean, places) for name, mean in averages.items()}
-    return [mean.alias(name) for name, mean in averages.items()]
+    return _named({name: F.avg(MEANS[name]) for name in names}, places)
 
 
 def mergeable_means(*names: str) -> list[Column]:
@@ -87,9 +84,10 @@ def mergeable_means(*names: str) -> list[Column]:
     ]
 
 
-def merged_means(*names: str) -> list[Column]:
-    """Aggregates: the means over all rows behind a group of ``mergeable_means``."""
-    return [F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in names]
+def merged_means(*names: str, places: int | None = None) -> list[Column]:
+    """Aggregates: the ``means`` over all rows behind a group of ``mergeable_means``."""
+    merged = {name: F.expr(f"try_divide(sum({name}_sum), sum({name}_count))") for name in names}
+    return _named(merged, places)
 
 
 def promotion_score() -> Column:
@@ -98,3 +96,9 @@ def promotion_score() -> Column:
         F.col(name) / SCALES[MEANS[name]][1] * points for name, points in PROMOTION_POINTS.items()
     )
     return sum(others, first)
+
+
+def _named(averages: dict[str, Column], places: int | None) -> list[Column]:
+    if places is not None:
+        averages = {name: round_aggregate(mean, places) for name, mean in averages.items()}
+    return [mean.alias(name) for name, mean in averages.items()]

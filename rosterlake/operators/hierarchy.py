@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import join_salted
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.sources.workspace import store
 
@@ -50,13 +50,12 @@ def _double(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Extend each stretch by that of the node beyond it.
 
     If both stretches have the same least node, the chain has passed it twice: it is the least
-    node of a loop. Many chains meet in a few senior nodes, which adaptive execution splits.
+    node of a loop. Many chains meet in a few senior nodes, so the join is salted.
     """
     stretch = "struct(last, least, beyond, length, broken, loop)"
-    above = state.selectExpr("node AS up_node", f"{stretch} AS up")
+    above = state.selectExpr("node AS beyond", f"{stretch} AS up")
     extended = (
-        present(state, "beyond")
-        .join(above, F.expr("beyond = up_node"), "left")
+        join_salted(present(state, "beyond"), above, ["beyond"], "left", spread_by=["node"])
         .selectExpr(
             "node",
             "coalesce(up.last, last) AS last",
@@ -102,7 +101,7 @@ def _describe(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     looping = looping.join(members, "node", "left")
     if weights:
         totals = grouped(state, "loop").agg(*(F.sum(name).alias(f"all_{name}") for name in weights))
-        looping = join_null_safe(looping, totals, ["loop"], "inner")
+        looping = join_salted(looping, totals, ["loop"], "inner", spread_by=["node"])
     return ending.unionByName(
         looping.selectExpr(
             "node",

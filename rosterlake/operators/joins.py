@@ -57,16 +57,27 @@ def join_salted(
     A row's piece is a hash of its ``spread_by`` columns, so a retried task makes the same choice.
     ``skewed_like`` is a cheaper table with the same hot keys to take the sample from.
     """
-    sampled = rows if skewed_like is None else skewed_like
-    pieces = None if is_broadcast_size(lookup) else _pieces_per_key(sampled, keys)
-    if pieces is None:
+    if is_broadcast_size(lookup):
         return join_null_safe(rows, lookup, keys, how, condition)
+    rows, lookup, salted = with_salt(rows, lookup, keys, spread_by, skewed_like)
+    return join_null_safe(rows, lookup, salted, how, condition).drop(*salted[len(keys) :])
+
 
+def with_salt(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = ("*",),
+    skewed_like: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides and the keys of ``join_salted``, each with a salt added if any key is hot."""
+    pieces = _pieces_per_key(rows if skewed_like is None else skewed_like, keys)
+    if pieces is None:
+        return rows, lookup, list(keys)
     salt = unused_name("_salt", rows, lookup)
     own_piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    rows, lookup = rows.withColumn(salt, own_piece), lookup.withColumn(salt, every_piece)
-    return join_null_safe(rows, lookup, [*keys, salt], how, condition).drop(salt)
+    return rows.withColumn(salt, own_piece), lookup.withColumn(salt, every_piece), [*keys, salt]
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.warehouse import star, views
+from rosterlake.warehouse import star, tallies, views
 
 FACT = "fact_employee_monthly"
 
@@ -20,12 +21,24 @@ class Table:
         build: Makes its rows from the ``inputs``, passed in order.
         inputs: Staged tables or the fact. The first is the one it summarises.
         sorted_by: Column names, with a leading minus for descending. Nulls come last.
+        period: The grouping column of a view over the fact that needs no employee attribute.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     sorted_by: tuple[str, ...] = ()
+    period: str | None = None
+
+    def build_alone(self, staged: Callable[[str], DataFrame]) -> DataFrame:
+        """The rows, from the staged tables by name. Tallies stand in for a fact nobody has built."""
+        staged = cache(staged)
+        if self.inputs[0] != FACT:
+            return self.build(*map(staged, self.inputs))
+        sources = map(staged, ANALYTICS_TABLES[FACT].inputs)
+        if self.period:
+            return self.build(tallies.period_tallies(*sources, by=[self.period]))
+        return self.build(tallies.employee_tallies(*sources), *map(staged, self.inputs[1:]))
 
     @property
     def order(self) -> list[Column]:
@@ -53,7 +66,13 @@ _TABLES = (
         ("employees",),
         ("job_level", "-avg_salary", "department"),
     ),
-    Table("v_performance_by_month", views.performance_by_month, (FACT,), ("year_month",)),
+    Table(
+        "v_performance_by_month",
+        views.performance_by_month,
+        (FACT,),
+        ("year_month",),
+        period="year_month",
+    ),
     Table(
         "v_manager_team_performance",
         views.manager_team_performance,
@@ -65,6 +84,7 @@ _TABLES = (
         views.training_vs_performance,
         (FACT,),
         ("training_bucket",),
+        period="training_bucket",
     ),
     Table(
         "v_store_revenue",

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dataset import EXPORT_DAY, Dataset
-from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
+from rosterlake.plans.catalog import ANALYTICS_TABLES
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.workspace import output_folder
 
@@ -114,7 +114,6 @@ def age_vs_performance(
 
 def _publish(data: Dataset, name: str, output_dir: str | None) -> DataFrame:
     table = ANALYTICS_TABLES[name]
-    inputs = [data.fact if source == FACT else data.staged(source) for source in table.inputs]
     layer = Layer(data.spark, output_folder(data.spark, output_dir))
-    layer.publish(name, table.build(*inputs), table.order)
+    layer.publish(name, table.build_alone(data.staged), table.order)
     return layer.read(name, order=table.order)

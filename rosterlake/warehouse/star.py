@@ -118,12 +118,8 @@ def with_kpis_and_employee(reviews: DataFrame, kpis: DataFrame, employees: DataF
 
 
 def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFrame:
-    """Add the fact's KPI columns to reviews.
-
-    KPI rows are as many as reviews, so they are never broadcast, however well they compress.
-    """
-    measures = kpis.select(*REVIEW_KEY, *FROM_KPIS).hint("merge")
-    return join_null_safe(reviews, measures, REVIEW_KEY, how)
+    """Add the fact's KPI columns to reviews, spreading out ids with many reviews in a month."""
+    return join_salted(reviews, kpis.select(*REVIEW_KEY, *FROM_KPIS), REVIEW_KEY, how)
 
 
 def with_employee(reviews: DataFrame, employees: DataFrame, skewed_like: DataFrame) -> DataFrame:

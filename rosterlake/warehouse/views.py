@@ -3,17 +3,19 @@
 All of them leave out rows with a null grouping column, and all but the promotion candidates
 include leavers. Means are taken over rows, so someone with more months weighs more. The rows
 are unordered here; ``plans.catalog`` holds the order in which each view is published.
+
+The views over the fact take either its rows or ``tallies`` of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.measures import PROMOTION_POINTS, means, promotion_score, training_bucket
+from rosterlake.functions.measures import PROMOTION_POINTS, means, merged_means, promotion_score
 from rosterlake.functions.numbers import percentage, round_aggregate, round_half_even, total
-from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import grouped, present
 from rosterlake.operators.ranking import exact_median
 from rosterlake.warehouse.star import dim_manager
+from rosterlake.warehouse.tallies import as_tallies
 
 MONEY_PLACES = 2
 RATING_PLACES = 3
@@ -52,9 +54,9 @@ def salary_by_job_level(employees: DataFrame) -> DataFrame:
 
 def performance_by_month(fact: DataFrame) -> DataFrame:
     """How were people rated each month? ``employee_count`` counts ratings, not people."""
-    months = grouped(fact, "year_month").agg(
-        *means("avg_performance", places=RATING_PLACES),
-        F.count("performance_rating").alias("employee_count"),
+    months = grouped(as_tallies(fact), "year_month").agg(
+        *merged_means("avg_performance", places=RATING_PLACES),
+        F.sum("avg_performance_count").alias("employee_count"),
     )
     return months.select(
         F.year("year_month").alias("year"), F.month("year_month").alias("month"), "*"
@@ -63,14 +65,13 @@ def performance_by_month(fact: DataFrame) -> DataFrame:
 
 def manager_team_performance(fact: DataFrame, employees: DataFrame) -> DataFrame:
     """How does each manager's team perform, and how engaged and satisfied is it?"""
-    measures = means("avg_performance", "avg_engagement", "avg_satisfaction", places=RATING_PLACES)
-    return team_summary(fact, employees, *measures)
+    names = "avg_performance", "avg_engagement", "avg_satisfaction"
+    return team_summary(as_tallies(fact), employees, *merged_means(*names, places=RATING_PLACES))
 
 
 def training_vs_performance(fact: DataFrame) -> DataFrame:
     """Are months with more training rated higher? Months without training are left out."""
-    bucketed = fact.withColumn("training_bucket", training_bucket("training_hours"))
-    return _monthly_means(bucketed, "training_bucket", "avg_performance", "avg_productivity")
+    return _monthly_means(fact, "training_bucket", "avg_performance", "avg_productivity")
 
 
 def store_revenue(outcomes: DataFrame, stores: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def productivity_by_role(fact: DataFrame) -> DataFrame:
 
 def promotion_candidates(fact: DataFrame, employees: DataFrame) -> DataFrame:
     """Who is ready for promotion? Scores every active employee who has been reviewed."""
-    records = grouped(fact, "employee_id").agg(*means(*PROMOTION_POINTS), *promotion_counts())
+    counts = (F.sum(name).alias(name) for name in ("total_promotions", "months_observed"))
+    records = grouped(as_tallies(fact), "employee_id").agg(*merged_means(*PROMOTION_POINTS), *counts)
     return score_candidates(records, employees)
 
 
@@ -139,10 +141,11 @@ def score_candidates(records: DataFrame, employees: DataFrame) -> DataFrame:
     """Score rows that hold an employee's three means, and keep and describe the active ones."""
     active = employees.where("is_active").select("employee_id", *CANDIDATE_ATTRIBUTES)
     scored = records.withColumn("promotion_score", round_aggregate(promotion_score(), 2))
-    return join_null_safe(scored, active, ["employee_id"], "inner")
+    return scored.join(active, "employee_id")
 
 
 def _monthly_means(fact: DataFrame, key: str, *names: str) -> DataFrame:
-    return grouped(fact, key).agg(
-        *means(*names, places=RATING_PLACES), F.count("employee_id").alias("employee_months")
+    return grouped(as_tallies(fact), key).agg(
+        *merged_means(*names, places=RATING_PLACES),
+        F.sum("employee_months").alias("employee_months"),
     )

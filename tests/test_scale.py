@@ -16,7 +16,7 @@ from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import shared_folder
 from rosterlake.stores.sales import sales_outliers
 from rosterlake.warehouse import star, views
-from tests.support import assert_same_rows, by_sql, staged
+from tests.support import assert_same_rows, by_sql, rows, staged, write_tables
 
 # What a large cluster sees: nothing is small enough to broadcast or to merge into one partition.
 LARGE = {
@@ -73,6 +73,39 @@ def test_an_id_with_a_third_of_the_reviews_is_spread_over_tasks(spark, hot_id):
         assert tuple(fact.agg(F.count("*"), F.count("age")).first()) == (len(reviews),) * 2
 
 
+@pytest.fixture(scope="module")
+def one_busy_month(tmp_path_factory):
+    """A single month in which one id has a third of the reviews."""
+    ids = ["agency"] * 6000 + [f"E{number}" for number in range(12_000)]
+    reviews = [(who, "2024-1", number % 500 / 100) for number, who in enumerate(ids)]
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        monthly_performance=rows("employee_id year_month performance_rating", *reviews),
+        role_kpis=rows("employee_id year_month productivity_index", *reviews[5999:]),
+        employees=rows("employee_id age", *((who, 30) for who in ids[5999:])),
+    )
+
+
+def test_an_id_with_a_third_of_one_months_reviews_is_spread_in_both_joins(spark, one_busy_month):
+    data = Dataset(spark, one_busy_month)
+    with temporary_settings(spark, LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(star.with_kpis(data.reviews, data.kpis)) < 0.1
+        assert largest_share(data.fact) < 0.1
+        assert data.fact.count() == data.fact.dropna(subset=["age", "productivity_index"]).count()
+        view = ANALYTICS_TABLES["v_age_vs_performance"]
+        assert_same_rows(view.build_alone(data.staged), view.build(data.fact))
+
+
+@pytest.mark.parametrize("name", [n for n, view in ANALYTICS_TABLES.items() if FACT in view.inputs])
+def test_a_view_built_alone_shuffles_the_reviews_once(spark, messy, name):
+    with temporary_settings(spark, LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        view = ANALYTICS_TABLES[name].build_alone(Dataset(spark, messy).staged)
+        down_to_reviews = plan(view).partition("monthly_performance.parquet")[0]
+        below_the_tallies = down_to_reviews.rpartition("HashAggregate")[2]
+        assert below_the_tallies.count("Exchange") == 1 and "Join" not in below_the_tallies
+        assert_same_rows(view, by_sql(messy, name.removeprefix("v_")))
+
+
 def test_a_join_back_to_group_totals_can_be_split(spark):
     rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     thresholds = {
@@ -95,6 +128,7 @@ def test_a_join_back_to_group_totals_can_be_split(spark):
         "reviews_outside_employment",
         "fact_incremental_refresh",
         "turnover_and_pay_drilldown",
+        "org_rollup",
     ],
 )
 def test_salted_and_shuffled_joins_give_the_same_rows(spark, messy, name):
