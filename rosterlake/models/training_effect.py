@@ -31,13 +31,16 @@ _Z_95 = 1.96
 def training_effect(reviews: DataFrame, months_later: Sequence[int] = MONTHS_LATER) -> DataFrame:
     """Per number of months after training: the rating points gained from ten more hours of it.
 
-    ``naive_effect`` is the plain slope of the rating on those hours, for contrast. Standard
-    errors allow for any dependence among one person's months. Estimates are null if the data
-    does not determine them.
+    The effects rest on the ``employee_months`` whose surrounding months are all known, and
+    ``months_left_out`` counts the others. ``naive_effect``, for contrast, is the plain slope of
+    the rating on those hours over all ``naive_months`` that have both. Standard errors allow for
+    any dependence among one person's months. Estimates are null if the data does not determine
+    them.
     """
     lags = range(len(months_later))
     changes = [*(f"hours_change_{lag}" for lag in lags), "rating_change"]
-    panel = checkpoint(present(_panel(reviews, months_later), *changes))
+    all_months = checkpoint(_panel(reviews, months_later))
+    panel = present(all_months, *changes)
 
     months = moments_by(panel, changes, F.col("year_month"))
     scatter = sum((month.scatter for month in months.values()), np.zeros((len(changes),) * 2))
@@ -45,19 +48,24 @@ def training_effect(reviews: DataFrame, months_later: Sequence[int] = MONTHS_LAT
 
     unknown = [None] * len(lags)
     errors = unknown if effects is None else _errors(panel, changes, months, scatter, effects)
-    size, *naive = panel.agg(
-        F.count("*"), *(F.regr_slope("rating", f"hours_{lag}") for lag in lags)
+    total, size, naive, naive_months = all_months.agg(
+        F.count("*"),
+        F.expr(f"count({', '.join(changes)})"),
+        F.array(*(F.regr_slope("rating", f"hours_{lag}") for lag in lags)),
+        F.array(*(F.regr_count("rating", f"hours_{lag}") for lag in lags)),
     ).first()
     estimates = local_table(
         reviews.sparkSession,
-        zip(months_later, naive, unknown if effects is None else effects, errors),
-        "months_later INT, naive_effect DOUBLE, effect DOUBLE, standard_error DOUBLE",
+        zip(months_later, naive, naive_months, unknown if effects is None else effects, errors),
+        "months_later INT, naive_effect DOUBLE, naive_months BIGINT, effect DOUBLE, "
+        "standard_error DOUBLE",
     )
     return estimates.selectExpr(
         "*",
         f"effect - {_Z_95} * standard_error AS ci_low",
         f"effect + {_Z_95} * standard_error AS ci_high",
         f"{size}L AS employee_months",
+        f"{total - size}L AS months_left_out",
     )
 
 

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.errors import RosterlakeError
 from rosterlake.functions.numbers import NOISE
 
 # Each axis has 2 * 8 + 1 cells, a third of a unit wide at zero and wider in the tails. Four
@@ -44,8 +45,8 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int, seed: int
     for _ in range(_MAX_PASSES):
         previous, centres = centres, _refine(points, coordinates, centres)
         if _has_settled(previous, centres):
-            break
-    return centres
+            return centres
+    raise RosterlakeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.errors import RosterlakeError
 from rosterlake.operators.summaries import local_table
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import checkpoint, store
 
 # A thousand terms make at most a million entries and a matrix of 8 MB.
 MAX_DIRECT_TERMS = 1000
@@ -73,7 +73,7 @@ def _solve_by_conjugate_gradients(entries: DataFrame) -> DataFrame:
             .groupBy("term")
             .agg(F.expr("sum(entry * direction) AS product"))
         )
-        state = checkpoint(state.join(product, "term"))
+        state = store(state.join(product, "term"))
         step = size / state.agg(F.expr("sum(direction * product)")).first()[0]
         state = state.withColumns(
             {

@@ -2,8 +2,8 @@
 
 Points become vectors on the unit sphere, so poles and the date line need no special care. They
 are summed into cubic cells. A cell that lies wholly inside a point's radius counts with its
-totals, and one wholly outside is skipped. Only cells that the edge of the radius cuts are
-opened, into finer cells and at last into single points.
+totals, and one wholly outside is skipped. Only the point's own cell and those that the edge of
+the radius cuts are opened, into finer cells and at last into single points.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.keyed import union_all
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import store
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -21,17 +21,20 @@ _AXES = ("x", "y", "z")
 _CELLS_PER_SPLIT = 4
 _SITES_PER_LEAF = 32
 
+# Finer cells, under a millimetre wide, could not part sites such as a pole at many longitudes.
+_FINEST_WIDTH = 1e-10
+
 
 def totals_within_radius(
     points: DataFrame, radius_km: float, weights: Sequence[str], leaf_size: int = _SITES_PER_LEAF
 ) -> DataFrame:
     """Per distinct ``latitude`` and ``longitude``: each weight summed over the points in reach.
 
-    Distance is by great circle, and the points at the place itself are included.
+    Distance is by great circle, and the points at the place itself are left out.
     """
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     sums = [F.sum(name).alias(name) for name in weights]
-    sites = checkpoint(points.groupBy("latitude", "longitude").agg(*sums).transform(_with_vector))
+    sites = store(points.groupBy("latitude", "longitude").agg(*sums).transform(_with_vector))
 
     # Cells start out twice as wide as the reach, so a site looks into two along each axis.
     width = 2 * reach
@@ -42,16 +45,16 @@ def totals_within_radius(
     cut = cut.select("site", F.struct(*_AXES).alias("cell"))
 
     found = []
-    while _has_crowded_cell(cut, sites, width, leaf_size):
+    while width > _FINEST_WIDTH and _has_crowded_cell(cut, sites, width, leaf_size):
         parts = _subcells(sites, width, weights)
-        visited = checkpoint(_visit(cut.join(parts, "cell"), reach, weights))
+        visited = store(_visit(cut.join(parts, "cell"), reach, width / _CELLS_PER_SPLIT, weights))
         found.append(visited.where("cell IS NULL").drop("cell"))
         cut = visited.where("cell IS NOT NULL").select("site", "cell")
         width /= _CELLS_PER_SPLIT
 
     others = sites.selectExpr("site AS other", f"{_cell(width)} AS cell", *weights)
     distance = _squared_length(f"site.{axis} - other.{axis}" for axis in _AXES)
-    close_pairs = cut.join(others, "cell").where(f"{distance} <= {reach**2!r}D")
+    close_pairs = cut.join(others, "cell").where(f"site <> other AND {distance} <= {reach**2!r}D")
     found.append(close_pairs.select("site", *weights))
     return union_all(found).groupBy("site.latitude", "site.longitude").agg(*sums)
 
@@ -91,12 +94,13 @@ def _subcells(sites: DataFrame, width: float, weights: Sequence[str]) -> DataFra
     )
 
 
-def _visit(pairs: DataFrame, reach: float, weights: Sequence[str]) -> DataFrame:
+def _visit(pairs: DataFrame, reach: float, width: float, weights: Sequence[str]) -> DataFrame:
     """Per site: one row for each part still cut, and one with a null cell for all parts inside."""
     nearest = _squared_length(f"greatest(min_{a} - site.{a}, site.{a} - max_{a}, 0)" for a in _AXES)
     farthest = _squared_length(f"greatest(site.{a} - min_{a}, max_{a} - site.{a})" for a in _AXES)
+    is_cut = f"{farthest} > {reach**2!r}D OR part = {_cell(width)}"
     return (
         pairs.where(f"{nearest} <= {reach**2!r}D")
-        .groupBy("site", F.expr(f"if({farthest} > {reach**2!r}D, part, NULL) AS cell"))
+        .groupBy("site", F.expr(f"if({is_cut}, part, NULL) AS cell"))
         .agg(*(F.sum(name).alias(name) for name in weights))
     )

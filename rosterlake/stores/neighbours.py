@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import join_salted
 from rosterlake.operators.keyed import grouped, present
+from rosterlake.operators.others import with_sums_of_others
 from rosterlake.operators.proximity import totals_within_radius
-from rosterlake.sources.workspace import checkpoint
+from rosterlake.sources.workspace import store
 
-# What is left of a sum after taking a store's own sales out is rounding if it is this small.
-_RELATIVE_ROUNDING = 1e-13
+_PLACE = ["latitude", "longitude"]
 
 
 def nearby_benchmark(
@@ -19,7 +19,7 @@ def nearby_benchmark(
     sales = grouped(present(outcomes, "year_month", "sales_actual"), "store_id").agg(
         (F.sum("sales_actual") / F.size(F.collect_set("year_month"))).alias("monthly_sales")
     )
-    stores = checkpoint(
+    stores = store(
         store_list.select("store_id", "city_latitude", "city_longitude")
         .toDF("store_id", "latitude", "longitude")
         .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
@@ -31,19 +31,17 @@ def nearby_benchmark(
         "sellers": F.isnotnull("monthly_sales").cast("int"),
         "sales": F.coalesce("monthly_sales", F.lit(0.0)),
     }
-    in_reach = totals_within_radius(stores.withColumns(own), radius_km, list(own))
-    others = {name: F.col(name) - value for name, value in own.items()}
-
-    is_rounding = F.abs("sales") <= F.abs("monthly_sales") * _RELATIVE_ROUNDING
-    neighbour_sales = F.when(is_rounding, 0.0).otherwise(F.col("sales"))
+    stores = stores.withColumns(own)
+    same_place = with_sums_of_others(stores, _PLACE, "store_id", list(own))
+    elsewhere = store(totals_within_radius(stores, radius_km, list(own)))
     return (
-        join_null_safe(stores, in_reach, ["latitude", "longitude"], "inner")
-        .withColumns(others)
+        join_salted(same_place.drop(*own), elsewhere, _PLACE, "left", skewed_like=stores)
+        .withColumns({name: F.expr(f"other_{name} + ifnull({name}, 0)") for name in own})
         .select(
             "store_id",
             "monthly_sales",
             F.col("stores").alias("neighbours"),
-            F.try_divide(neighbour_sales, "sellers").alias("neighbour_avg_sales"),
+            F.try_divide("sales", "sellers").alias("neighbour_avg_sales"),
         )
         .withColumn("sales_index", F.try_divide("monthly_sales", "neighbour_avg_sales"))
     )

@@ -9,8 +9,10 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from rosterlake.dataset import Dataset
+from rosterlake.errors import RosterlakeError
 from rosterlake.models import classifier, propensity, queries, regressions, segments
 from rosterlake.models.training_effect import training_effect
+from rosterlake.operators import kmeans
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.layouts import EXPORTS
 from tests.support import assert_same_rows, by_sql, read_table, staged, tuples, write_tables
@@ -259,3 +261,12 @@ def test_a_planted_training_effect_is_told_apart_from_ability_and_season(spark):
         assert 0.003 < row.standard_error < 0.015
         assert abs(row.effect - planted) < 3 * row.standard_error
         assert row.naive_effect > planted + 0.4
+        assert row.employee_months + row.months_left_out == len(reviews)
+        assert row.naive_months > row.employee_months
+        assert row.months_later != 0 or row.naive_months == len(reviews)
+
+
+def test_k_means_fails_if_it_does_not_settle(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_refine", lambda points, coordinates, centres: centres + 1)
+    with pytest.raises(RosterlakeError, match="did not settle"):
+        kmeans.fit_centres(spark.range(4).selectExpr("double(id) AS x"), ["x"], k=2, seed=0)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.components import connected_components
 from rosterlake.operators.hierarchy import climb
-from rosterlake.operators.joins import join_null_safe
+from rosterlake.operators.joins import estimated_bytes, join_null_safe
 from rosterlake.operators.proximity import totals_within_radius
 from rosterlake.operators.ranking import exact_median, value_positions
 from rosterlake.operators.summaries import local_table
+from rosterlake.sources.workspace import store
 from tests.support import assert_same_rows, tuples
 
 CHANCE = random.Random(3)
@@ -104,6 +105,20 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     assert found == [list(range(301)), list(range(1000, 1200)), list(range(2000, 2009))]
 
 
+def test_the_size_estimate_does_not_grow_over_the_passes_of_a_deep_chain(spark, monkeypatch):
+    estimates = []
+
+    def measured_store(rows):
+        estimates.append(estimated_bytes(stored := store(rows)))
+        assert estimates[-1] <= 4 * estimates[0]
+        return stored
+
+    monkeypatch.setattr("rosterlake.operators.components.store", measured_store)
+    components = connected_components(spark.range(49_999).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(components.groupBy("component").count(), "count") == [(50_000,)]
+    assert len(estimates) > 20
+
+
 @pytest.mark.parametrize("leaf_size", [2, 10_000])
 def test_totals_within_radius_in_a_city_at_a_pole_and_on_the_date_line(spark, leaf_size):
     chance = random.Random(11)
@@ -117,10 +132,11 @@ def test_totals_within_radius_in_a_city_at_a_pole_and_on_the_date_line(spark, le
         across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
         return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across)))
 
-    expected = [
-        (*place, sum(n for n, other in enumerate(places) if kilometres(place, other) <= 50))
-        for place in set(places)
-    ]
+    around = {
+        place: [n for n, other in enumerate(places) if other != place and kilometres(place, other) <= 50]
+        for place in places
+    }
+    expected = [(*place, sum(numbers)) for place, numbers in around.items() if numbers]
     rows = [(*place, number) for number, place in enumerate(places)]
     points = local_table(spark, rows, "latitude DOUBLE, longitude DOUBLE, weight INT")
     assert_same_rows(totals_within_radius(points, 50, ["weight"], leaf_size), expected)
