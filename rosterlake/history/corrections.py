@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rosterlake.concurrency import run_together
 from rosterlake.operators.joins import prefiltered
 from rosterlake.operators.keyed import first_per_key, present
-from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, in_months
+from rosterlake.sources.stored_tables import BY_MONTH, StoredTable
 from rosterlake.sources.workspace import cached
 from rosterlake.staging.tables import stage_monthly_performance
 from rosterlake.warehouse.star import FACT_COLUMNS, REVIEW_KEY, with_kpis_and_employee
@@ -89,7 +89,8 @@ class CorrectedReviews:
 class CorrectedFact(CorrectedReviews):
     """The employee-month fact under a stream of corrections.
 
-    Only corrected reviews are joined again, and only with the KPIs of their months.
+    Only corrected reviews are joined again, and only with the KPIs of their months. For that
+    the ``kpis`` are stored by month when the table is started, and later ones are not looked at.
     """
 
     def __init__(
@@ -98,6 +99,12 @@ class CorrectedFact(CorrectedReviews):
         super().__init__(spark, root)
         self._kpis = kpis
         self._employees = employees
+        self.kpis_by_month = StoredTable(spark, f"{root}/kpis", BY_MONTH)
+
+    def start_from(self, reviews: DataFrame) -> None:
+        """Store the uncorrected fact and the KPIs, unless they exist."""
+        jobs = [partial(super().start_from, reviews), partial(self.kpis_by_month.fill_once, self._kpis)]
+        run_together(self.table.spark, jobs)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The current fact rows."""
@@ -106,6 +113,6 @@ class CorrectedFact(CorrectedReviews):
     def _rows_for(self, reviews: DataFrame, months: Sequence[int] | None) -> DataFrame:
         kpis = self._kpis
         if months is not None:
-            kpis = prefiltered(kpis.where(in_months(months)), reviews, REVIEW_KEY)
+            kpis = prefiltered(self.kpis_by_month.read(months), reviews, REVIEW_KEY)
         fact = with_kpis_and_employee(reviews, kpis, self._employees)
         return fact.select(*FACT_COLUMNS, *_PROVENANCE)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.history.job_history import ERASED, JOB_COLUMNS
-from rosterlake.sources.stored_tables import StoredTable, by_hash
+from rosterlake.sources.stored_tables import KEPT_VERSIONS, StoredTable, by_hash
 from rosterlake.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -33,8 +33,15 @@ class CurrentEmployees:
     hidden row that holds only the id. Loads may therefore be repeated or come in any order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, export_day: date) -> None:
-        self.table = StoredTable(spark, root, by_hash(spark, "employee_id"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        export_day: date,
+        buckets: int | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        self.table = StoredTable(spark, root, by_hash(spark, "employee_id", buckets), kept_versions)
         self._export_day = export_day
 
     def start_from(self, roster: DataFrame) -> None:
@@ -53,7 +60,10 @@ class CurrentEmployees:
             self.table.replace(exported)
 
     def merge(self, changes: DataFrame) -> MergeCounts:
-        """Apply a load, rewriting only the buckets in which a row changes."""
+        """Apply a load, writing only to the buckets in which a row changes.
+
+        The earlier rows of erased employees stay in old files until ``table.purge()``.
+        """
         since_export = changes.where(F.col("effective_date") >= self._export_day)
         stored = self.table.read(self.table.partitions_of(since_export))
         with cached(_outcomes(_net_changes(since_export), stored)) as outcomes:
@@ -61,8 +71,8 @@ class CurrentEmployees:
             changed = sorted({bucket for bucket, action, _, _ in tally if action != "none"})
             if changed:
                 rows = outcomes.where("action <> 'none'").drop("action")
-                self.table.upsert(rows, ["employee_id"], changed)
-        self.table.overwrite_previous(sorted({bucket for bucket, _, erased, _ in tally if erased}))
+                erasing = [bucket for bucket, action, _, _ in tally if action == "delete"]
+                self.table.upsert(rows, ["employee_id"], changed, to_purge=erasing)
 
         actions = Counter()
         for _, action, _, count in tally:

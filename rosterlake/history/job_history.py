@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import SAMPLE_FRACTION, join_salted
 from rosterlake.operators.keyed import first_per_key
-from rosterlake.sources.stored_tables import StoredTable, by_hash
+from rosterlake.sources.stored_tables import KEPT_VERSIONS, StoredTable, by_hash
+from rosterlake.sources.workspace import cached
 
 # What the change log says about an employee's job after each change.
 JOB_COLUMNS = (
@@ -76,20 +77,34 @@ class StoredJobHistory:
     change can make it matter later. Of an erased employee only the erasure is kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = StoredTable(spark, root, by_hash(spark, "employee_id"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        self.table = StoredTable(spark, root, by_hash(spark, "employee_id", buckets), kept_versions)
 
     def merge(self, changes: DataFrame) -> None:
-        """Rebuild the timelines of the employees that the load names."""
+        """Rebuild the timelines of the employees that the load names, and store those that differ.
+
+        The earlier rows of erased employees stay in old files until ``table.purge()``.
+        """
         if not self.table.exists():
             self.table.replace(_timeline(changes))
             return
-        buckets = self.table.partitions_of(changes)
-        stored, named = self.table.read(buckets), changes.select("employee_id").distinct()
-        earlier = stored.join(named, "employee_id", "left_semi").select(*_CHANGE_COLUMNS)
-        rebuilt = _timeline(earlier.unionByName(changes.select(*_CHANGE_COLUMNS)))
-        self.table.upsert(rebuilt, ["employee_id"], buckets, replacing=named)
-        self.table.overwrite_previous(self.table.partitions_of(changes.where(ERASED)))
+        key = ["employee_id"]
+        stored = self.table.read(self.table.partitions_of(changes))
+        earlier = stored.join(changes.select(key).distinct(), key, "left_semi")
+        both = earlier.select(*_CHANGE_COLUMNS).unionByName(changes.select(*_CHANGE_COLUMNS))
+        with cached(_timeline(both)) as rebuilt:
+            differing = rebuilt.subtract(earlier.select(rebuilt.columns)).select(key)
+            with cached(rebuilt.join(differing, key, "left_semi")) as news:
+                erasing = news.groupBy(self.table.partition).agg(F.expr(f"bool_or({ERASED})"))
+                if buckets := dict(erasing.collect()):
+                    to_purge = [bucket for bucket, erased in buckets.items() if erased]
+                    self.table.upsert(news, key, sorted(buckets), to_purge=to_purge)
 
     def read(self) -> DataFrame:
         return _versions(self.table.read())

@@ -9,11 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.dataset import EXPORT_DAY, Dataset
+from rosterlake.dataset import EXPORT_DAY, FEEDS_END, Dataset
+from rosterlake.history import restatements
 from rosterlake.history.corrections import CorrectedFact, CorrectedReviews
 from rosterlake.history.current_employees import CurrentEmployees
 from rosterlake.history.job_history import StoredJobHistory, job_history, reviews_with_job
-from rosterlake.sources.workspace import output_folder
+from rosterlake.history.views import CorrectedViews
+from rosterlake.operators.keyed import union_all
+from rosterlake.sources.workspace import output_folder, store
 
 
 def performance_corrections_upsert(
@@ -32,15 +35,27 @@ def fact_incremental_refresh(
 ) -> DataFrame:
     """Correct the stored fact month by month: first the backlog before ``as_of``, then the rest."""
     data = Dataset(spark, data_dir, as_of)
-    root = f"{output_folder(spark, output_dir)}/corrected_fact"
-    fact = CorrectedFact(spark, root, data.kpis, data.employees)
-    fact.start_from(data.reviews)
-    backlog = F.to_date("received_at") < as_of
-    fact.apply(data.corrections.where(backlog))
-    fact.apply(data.corrections.where(~backlog))
+    fact = _started_fact(data, output_folder(spark, output_dir))
+    for load in _loads(data):
+        fact.apply(load)
     return fact.read()
 
 
+def views_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
+) -> DataFrame:
+    """Keep the seven views over the fact current, and show them after each load of corrections."""
+    data, folder = Dataset(spark, data_dir, as_of), output_folder(spark, output_dir)
+    fact = _started_fact(data, folder)
+    views, overviews = CorrectedViews(fact, data.employees, f"{folder}/corrected_views"), []
+    views.refresh()
+    for number, load in enumerate(_loads(data), 1):
+        fact.apply(load)
+        views.refresh()
+        overviews.append(store(views.overview().selectExpr(f"{number} AS load_no", "*")))
+    return union_all(overviews)
+
+
 def employee_changes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = EXPORT_DAY
 ) -> DataFrame:
@@ -50,6 +65,7 @@ def employee_changes_merge(
     employees = CurrentEmployees(spark, root, as_of)
     employees.start_from(data.roster)
     employees.merge(data.changes)
+    employees.table.purge()
     return employees.read()
 
 
@@ -59,6 +75,7 @@ def employee_job_history(
     """Store each employee's career as dated versions of role, pay, store and manager."""
     history = StoredJobHistory(spark, f"{output_folder(spark, output_dir)}/job_history")
     history.merge(Dataset(spark, data_dir).changes)
+    history.table.purge()
     return history.read()
 
 
@@ -69,3 +86,22 @@ def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "employee_id", "year_month", "performance_rating", "employee_satisfaction"
     )
     return reviews_with_job(reviews, job_history(data.changes))
+
+
+def headcount_restatements(
+    spark: SparkSession, data_dir: str, through: date = FEEDS_END
+) -> DataFrame:
+    """Set each month's headcount as it was known then beside what backdated entries made of it."""
+    return restatements.headcount_restatements(Dataset(spark, data_dir).changes, through)
+
+
+def _started_fact(data: Dataset, folder: str) -> CorrectedFact:
+    fact = CorrectedFact(data.spark, f"{folder}/corrected_fact", data.kpis, data.employees)
+    fact.start_from(data.reviews)
+    return fact
+
+
+def _loads(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    """The corrections received before the as-of date, and the rest."""
+    backlog = F.to_date("received_at") < data.as_of
+    return data.corrections.where(backlog), data.corrections.where(~backlog)

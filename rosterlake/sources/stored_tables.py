@@ -8,6 +8,7 @@ one writer at a time.
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from rosterlake.errors import MissingTableError
 from rosterlake.operators.joins import estimated_bytes, is_broadcast_size, join_null_safe
 from rosterlake.sources.filesystem import Folder
+from rosterlake.sources.parquet_files import write_parquet
 
 # Partitionings: SQL expressions that give each row a whole number, never null.
 UNPARTITIONED = "0"
@@ -26,13 +28,24 @@ BY_MONTH = "coalesce(year(year_month) * 100 + month(year_month), 0)"
 # average less than this, they are shuffled after all, which merges them.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
+# A load with less than one key for every so many stored bytes is written as a layer of changes.
+# A partition that has reached the most layers is rewritten as one.
+BYTES_PER_CHANGED_KEY = 2048
+MAX_LAYERS = 8
+
+# What ``read`` returns stays readable for this many further commits.
+KEPT_VERSIONS = 8
+
 NO_BATCH = -1
 _BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
 
+# In a layer of changes: the commit that wrote a row, and whether it only names a replaced key.
+_LAYER_COLUMNS = StructType().add("_layer", "long").add("_replaces", "boolean")
 
-def by_hash(spark: SparkSession, column: str) -> str:
-    """A partitioning into hash buckets of a column, one for each core of the cluster."""
-    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
+
+def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> str:
+    """A partitioning into hash buckets of a column; by default one for each core of the cluster."""
+    return f"pmod(xxhash64({column}), {buckets or spark.sparkContext.defaultParallelism})"
 
 
 def in_months(months: Iterable[int]) -> Column:
@@ -79,24 +92,34 @@ class _ManifestTable:
         content = {**manifest, **changes, "version": version}
         self._folder.write_json(f"_manifest_{version % 2}.json", content)
 
-    def _read_folders(self, manifest: dict[str, Any], folders: Iterable[str]) -> DataFrame:
+    def _read_folders(
+        self, manifest: dict[str, Any], folders: Iterable[str], hidden: StructType = StructType()
+    ) -> DataFrame:
         if not manifest:
             raise MissingTableError(f"There is no table at {self._folder.uri}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*map(self._folder.path, folders))
+        schema = StructType([*StructType.fromJson(manifest["schema"]), *hidden])
+        return self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
 
 
 class StoredTable(_ManifestTable):
     """A partitioned table in which any set of partitions is replaced in one atomic step.
 
-    Each partition has two folders, ``part=<n>_a`` and ``part=<n>_b``. A write goes to the one
-    that is not live, so the table never needs cleaning and takes at most twice its size.
+    A partition is a base folder and up to ``MAX_LAYERS`` - 1 folders of later changes, all named
+    ``part=<partition>_<slot>``. A write goes to a slot that none of the last ``kept_versions``
+    versions uses, so readers survive that many commits and the table never needs cleaning.
     ``partition_by`` applies to a new table; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str = UNPARTITIONED) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str = UNPARTITIONED,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
         super().__init__(spark, root)
         self._partition_by = self._manifest().get("partition_by", partition_by)
+        self._kept_versions = kept_versions
 
     @property
     def partition(self) -> Column:
@@ -109,18 +132,24 @@ class StoredTable(_ManifestTable):
             return [0]
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
+    def changed_since(self, version: int) -> list[int]:
+        """The partitions that later commits than the given one wrote or emptied."""
+        changed = self._manifest().get("changed", {})
+        return sorted(int(partition) for partition, last in changed.items() if last > version)
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The committed rows of some or all partitions. Other partitions are not even listed."""
-        manifest = self._manifest()
-        live = manifest.get("live", {})
-        wanted = live if partitions is None else [str(p) for p in partitions if str(p) in live]
-        return self._read_folders(manifest, [live[partition] for partition in wanted])
+        return self._read(self._manifest(), partitions)
 
     def snapshot(self) -> tuple[DataFrame, int]:
         """All committed rows, and the last micro-batch that went into exactly those rows."""
         manifest = self._manifest()
-        rows = self._read_folders(manifest, manifest.get("live", {}).values())
-        return rows, manifest.get("batch_id", NO_BATCH)
+        return self._read(manifest, None), manifest.get("batch_id", NO_BATCH)
+
+    def fill_once(self, rows: DataFrame) -> None:
+        """Store the rows, unless the table exists."""
+        if not self.exists():
+            self.replace(rows)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[int] | None = None, batch_id: int | None = None
@@ -139,98 +168,188 @@ class StoredTable(_ManifestTable):
         *,
         replacing: DataFrame | None = None,
         batch_id: int | None = None,
+        to_purge: Iterable[int] = (),
     ) -> None:
         """Put ``rows`` in place of the stored rows whose keys occur in ``replacing``.
 
         ``replacing`` defaults to ``rows``; a key that only it has is deleted. The keys must
-        determine the partition. Only their partitions are rewritten; pass them if they are known.
+        determine the partition. Only their partitions are written; pass them if they are known.
+        A load that is small beside them is added as a layer, and leaves their files alone.
+        ``to_purge`` notes partitions whose earlier rows must not outlive the next ``purge``.
         """
         replacing = (rows if replacing is None else replacing).select(*keys)
         partitions = self.partitions_of(replacing) if partitions is None else partitions
-        stored = self.read(partitions)
-        others = join_null_safe(stored, replacing, keys, "left_anti")
-        files_are_large = estimated_bytes(stored) >= LARGE_FILE_BYTES * len(stored.inputFiles())
-        if files_are_large and is_broadcast_size(replacing):
-            self._write(others.unionByName(self._balanced(rows)), partitions, batch_id)
+        manifest = self._manifest()
+        notes = {"to_purge": sorted({*manifest.get("to_purge", []), *to_purge})}
+        layers = _layers(manifest, partitions)
+        files = self._read_folders(manifest, [folder for some in layers for folder in some])
+        size = estimated_bytes(files)
+
+        can_add_layer = manifest.get("keys", list(keys)) == list(keys)
+        can_add_layer &= len(layers) == len(partitions) > 0 and max(map(len, layers)) < MAX_LAYERS
+        if can_add_layer and size > BYTES_PER_CHANGED_KEY * replacing.count():
+            markers = replacing.distinct().withColumn("_replaces", F.lit(True))
+            layer = rows.unionByName(markers, allowMissingColumns=True)
+            layer = layer.withColumn("_layer", F.lit(self.version + 1).cast("long"))
+            self._write(self._balanced(layer), partitions, batch_id, keys=list(keys), **notes)
+            return
+
+        others = join_null_safe(self._read(manifest, partitions), replacing, keys, "left_anti")
+        if size >= LARGE_FILE_BYTES * len(files.inputFiles()) and is_broadcast_size(replacing):
+            content = others.unionByName(self._balanced(rows))
         else:
-            self.replace(others.unionByName(rows), partitions, batch_id)
+            content = self._balanced(others.unionByName(rows))
+        self._write(content, partitions, batch_id, **notes)
 
-    def overwrite_previous(self, partitions: Sequence[int]) -> None:
-        """Write the partitions once more, so that no file holds rows deleted from them."""
-        if partitions:
-            self._write(self.read(partitions), partitions, batch_id=None)
+    def purge(self) -> None:
+        """Leave no file with rows that were deleted from the partitions noted ``to_purge``.
+
+        This is the one step that cuts off earlier readers. With nothing noted it does nothing.
+        """
+        if partitions := self._manifest().get("to_purge"):
+            self.replace(self.read(partitions), partitions)
+            live = {folder for some in _layers(self._manifest(), partitions) for folder in some}
+            dead = self._folders_of({str(partition) for partition in partitions}) - live
+            names = F.lit(sorted(folder.removeprefix("part=") for folder in dead))
+            blanks = self.spark.range(1).withColumn("part", F.explode(names.cast("ARRAY<STRING>")))
+            self._write_folders(blanks)
+            self._commit(to_purge=[])
+
+    def _read(self, manifest: dict[str, Any], partitions: Iterable[int] | None) -> DataFrame:
+        layers = _layers(manifest, partitions)
+        folders = [folder for some in layers for folder in some]
+        if not (changes := [folder for some in layers for folder in some[1:]]):
+            return self._read_folders(manifest, folders)
+        rows = self._read_folders(manifest, folders, _LAYER_COLUMNS).where("_replaces IS NULL")
+        replaced = self._read_folders(manifest, changes, _LAYER_COLUMNS).where("_replaces")
+        replaced = replaced.selectExpr(*manifest["keys"], "_layer AS _replaced_in")
+        later = "_replaced_in > ifnull(_layer, 0)"
+        current = join_null_safe(rows, replaced, manifest["keys"], "left_anti", later)
+        return current.drop(*_LAYER_COLUMNS.names)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """The rows with each large partition spread over many tasks and each small one in one."""
         return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
 
     def _write(
-        self, rows: DataFrame, partitions: Iterable[int] | None, batch_id: int | None
+        self, rows: DataFrame, partitions: Iterable[int] | None, batch_id: int | None, **notes: Any
     ) -> None:
+        """Commit the rows as the partitions' content or, given their ``keys``, as a new layer."""
         manifest = self._manifest()
-        live = manifest.get("live", {})
-        replaced = None if partitions is None else {str(partition) for partition in partitions}
-
-        before = self._spare_folders(live, replaced)
-        writer = rows.withColumn("part", self._spare_folder(live, replaced)).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part").parquet(self._folder.uri)
-        # File names are unique to a write, which tells this write's folders from leftovers.
-        written = {
-            _partition_of(folder): folder
-            for folder, file in self._spare_folders(live, replaced).items()
-            if file != before.get(folder)
+        version, live = manifest.get("version", 0) + 1, _live(manifest)
+        named = None if partitions is None else {str(partition) for partition in partitions}
+        retired = {
+            folder: since
+            for folder, since in manifest.get("retired", {}).items()
+            if version - since < self._kept_versions
         }
+        in_use = {*retired, *(folder for some in live.values() for folder in some)}
 
-        kept = {} if replaced is None else {p: live[p] for p in live.keys() - replaced}
+        # File names are unique to a write, which tells this write's folders from leftovers.
+        before = self._first_files(self._folders_of(named) - in_use)
+        self._write_folders(rows.withColumn("part", self._free_folder(in_use, named)))
+        after = self._first_files(self._folders_of(named) - in_use)
+        written = {_partition_of(name): [name] for name in after if after[name] != before.get(name)}
+
+        if "keys" in notes:
+            written = {partition: live[partition] + layer for partition, layer in written.items()}
+            replaced = set()
+        else:
+            notes["schema"] = rows.schema.jsonValue()
+            replaced = live.keys() if named is None else live.keys() & named
         self._commit(
-            live=kept | written,
-            schema=rows.schema.jsonValue(),
+            live={partition: live[partition] for partition in live.keys() - replaced} | written,
+            retired=retired | {name: version for partition in replaced for name in live[partition]},
+            changed=manifest.get("changed", {}) | dict.fromkeys({*replaced, *written}, version),
             partition_by=self._partition_by,
             batch_id=manifest.get("batch_id", NO_BATCH) if batch_id is None else batch_id,
+            **notes,
         )
 
-    def _spare_folder(self, live: dict[str, str], replaced: set[str] | None) -> Column:
+    def _write_folders(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(self._folder.uri)
+
+    def _free_folder(self, in_use: set[str], named: set[str] | None) -> Column:
         """The folder that a row is written to. A row that the commit would miss is an error."""
 
         def is_among(partitions: Iterable[str]) -> str:
             return f"({self._partition_by}) IN ({', '.join(sorted(partitions)) or 'NULL'})"
 
-        live_in_a = is_among(p for p, folder in live.items() if folder.endswith("_a"))
-        folder = f"concat(string({self._partition_by}), if({live_in_a}, '_b', '_a'))"
-        if replaced is None:
+        by_slot = {0: []}
+        for partition in set(map(_partition_of, in_use)):
+            slot = next(slot for slot in count() if f"part={partition}_{slot}" not in in_use)
+            by_slot.setdefault(slot, []).append(partition)
+        cases = " ".join(f"WHEN {is_among(some)} THEN {slot}" for slot, some in by_slot.items())
+        folder = f"concat({self._partition_by}, '_', CASE {cases} ELSE 0 END)"
+        if named is None:
             return F.expr(folder)
         stray = "raise_error('A row lies outside the partitions being replaced')"
-        return F.expr(f"if({is_among(replaced)}, {folder}, {stray})")
-
-    def _spare_folders(
-        self, live: dict[str, str], partitions: set[str] | None
-    ) -> dict[str, str | None]:
-        """The folders of the given partitions that are not live, each with one of its files."""
-        return {
-            name: self._folder.first_file_in(name)
-            for name in set(self._folder.names()) - set(live.values())
-            if name.startswith("part=")
-            if partitions is None or _partition_of(name) in partitions
-        }
+        return F.expr(f"if({is_among(named)}, {folder}, {stray})")
+
+    def _folders_of(self, partitions: set[str] | None) -> set[str]:
+        folders = (name for name in self._folder.names() if name.startswith("part="))
+        return {name for name in folders if partitions is None or _partition_of(name) in partitions}
+
+    def _first_files(self, folders: set[str]) -> dict[str, str | None]:
+        return {name: self._folder.first_file_in(name) for name in folders}
 
 
 class AppendTable(_ManifestTable):
-    """A table that grows by one folder per micro-batch, and ignores a batch it already has."""
+    """A table that grows by one folder per micro-batch, and ignores a batch it already has.
+
+    With ``index_by``, a partitioning, it notes which partitions each batch holds, so that a read
+    of some of them opens no other batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, index_by: str | None = None) -> None:
+        super().__init__(spark, root)
+        self._index_by = index_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id > self.batch_id:
-            rows.write.mode("overwrite").parquet(self._folder.path(f"batch_id={batch_id}"))
-            self._commit(schema=rows.schema.jsonValue(), batch_id=batch_id)
+            stored = write_parquet(rows, self._folder.path(f"batch_id={batch_id}"))
+            index = self._manifest().get("index", {})
+            if self._index_by:
+                held = stored.selectExpr(self._index_by).distinct().collect()
+                index[str(batch_id)] = sorted(row[0] for row in held)
+            self._commit(schema=rows.schema.jsonValue(), batch_id=batch_id, index=index)
+
+    def partitions_in(self, batch_id: int) -> list[int]:
+        """The partitions that an indexed batch holds."""
+        return self._manifest()["index"][str(batch_id)]
+
+    def read(
+        self,
+        through: int | None = None,
+        after: int = NO_BATCH,
+        holding: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The rows of all committed batches, or of those ``after`` one and ``through`` another.
 
-    def read(self, through: int | None = None, after: int = NO_BATCH) -> DataFrame:
-        """The rows of all committed batches, or of those ``after`` one and ``through`` another."""
+        ``holding`` skips the batches that are known to have none of these partitions.
+        """
         manifest = self._manifest()
         last = manifest.get("batch_id", NO_BATCH)
         last = last if through is None else min(last, through)
-        numbers = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
-        folders = [found[0] for found in numbers if found and after < int(found[1]) <= last]
-        return self._read_folders(manifest, folders)
+        names = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
+        batches = [found[1] for found in names if found and after < int(found[1]) <= last]
+        if holding is not None:
+            index = manifest.get("index", {})
+            batches = [batch for batch in batches if {*holding} & {*index.get(batch, holding)}]
+        return self._read_folders(manifest, [f"batch_id={batch}" for batch in batches])
+
+
+def _live(manifest: dict[str, Any]) -> dict[str, list[str]]:
+    """Each partition's folders, oldest first. A manifest may give a single one without a list."""
+    live = manifest.get("live", {})
+    return {p: [folders] if isinstance(folders, str) else folders for p, folders in live.items()}
+
+
+def _layers(manifest: dict[str, Any], partitions: Iterable[int] | None) -> list[list[str]]:
+    """The folders of each of the given partitions that exists, or of all."""
+    live = _live(manifest)
+    return [live[p] for p in (live if partitions is None else map(str, partitions)) if p in live]
 
 
 def _partition_of(folder: str) -> str:

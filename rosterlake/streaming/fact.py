@@ -24,7 +24,7 @@ class LiveFact(LiveTable):
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame) -> None:
         super().__init__(spark, root)
         self._employees = employees
-        self._arrivals = AppendTable(spark, f"{root}/arrivals")
+        self._arrivals = AppendTable(spark, f"{root}/arrivals", index_by=BY_MONTH)
         self._paired = AppendTable(spark, f"{root}/paired")
         self._waiting = StoredTable(spark, f"{root}/waiting", BY_MONTH)
 
@@ -49,9 +49,8 @@ class LiveFact(LiveTable):
             return
         self._arrivals.append(batch, batch_id)
         batch = self._arrivals.read(through=batch_id, after=batch_id - 1)
-        months = self._waiting.partitions_of(batch)
-        # Rows come roughly in month order, so Parquet's statistics skip most earlier batches.
-        earlier = self._arrivals.read(through=batch_id - 1).where(in_months(months))
+        months = self._arrivals.partitions_in(batch_id)
+        earlier = self._arrivals.read(through=batch_id - 1, holding=months).where(in_months(months))
         earlier = prefiltered(earlier, batch, REVIEW_KEY)
         new_kpis = batch.where("NOT is_review")
         all_kpis = earlier.where("NOT is_review").unionByName(new_kpis)

@@ -21,13 +21,14 @@ _MEAN_PARTS = tuple(f"{name}_{part}" for name in PROMOTION_POINTS for part in ("
 class LiveMonthlyRatings(LiveTable):
     """Each month's mean rating before and after a stream of ``performance_corrections``.
 
-    The original ``reviews`` are never copied. Only the winning corrections are stored, and a
-    micro-batch restates just the months that it names.
+    The original ``reviews`` are stored by month when the table is started, and the winning
+    corrections beside them. A micro-batch reads and restates just the months that it names.
     """
 
     def __init__(self, spark: SparkSession, root: str, reviews: DataFrame) -> None:
         super().__init__(spark, root)
         self._reviews = reviews
+        self._originals = StoredTable(spark, f"{root}/originals", BY_MONTH)
         self._months = StoredTable(spark, f"{root}/months")
         self.corrections = CorrectedReviews(spark, f"{root}/corrections")
 
@@ -38,6 +39,7 @@ class LiveMonthlyRatings(LiveTable):
         return corrections
 
     def _create(self, empty_batch: DataFrame) -> None:
+        self._originals.fill_once(self._reviews.select(*REVIEW_KEY, "performance_rating"))
         if not self._months.exists():
             self.corrections.start_from(self._reviews.limit(0))
             self._months.replace(_restated(self._reviews, self.corrections.table.read()))
@@ -47,8 +49,7 @@ class LiveMonthlyRatings(LiveTable):
         # All named months, not only the changed ones: a repeated batch changes no correction,
         # yet its first attempt may have stopped before this point.
         months = self.corrections.table.partitions_of(stage_monthly_performance(batch))
-        originals = self._reviews.where(in_months(months))
-        restated = _restated(originals, self.corrections.table.read(months))
+        restated = _restated(self._originals.read(months), self.corrections.table.read(months))
         self._months.replace(self._months.read().where(~in_months(months)).unionByName(restated))
 
 
@@ -56,7 +57,8 @@ class LivePromotionScores(LiveTable):
     """``promotion_candidates`` from a stream of ``monthly_performance``.
 
     The table keeps the sums and counts behind each mean, so a micro-batch is joined with the
-    KPIs of its own months only and added to the stored totals.
+    KPIs of its own months only and added to the stored totals. For that the ``kpis`` are
+    stored by month when the table is started.
     """
 
     def __init__(
@@ -65,6 +67,7 @@ class LivePromotionScores(LiveTable):
         super().__init__(spark, root)
         self._kpis = kpis
         self._employees = employees
+        self._kpis_by_month = StoredTable(spark, f"{root}/kpis", BY_MONTH)
         self._scores = StoredTable(spark, f"{root}/scores", by_hash(spark, "employee_id"))
 
     def read(self) -> DataFrame:
@@ -76,6 +79,7 @@ class LivePromotionScores(LiveTable):
         )
 
     def _create(self, empty_batch: DataFrame) -> None:
+        self._kpis_by_month.fill_once(self._kpis)
         self._scores.create(self._scored(self._totals(empty_batch, self._kpis)).schema)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +88,7 @@ class LivePromotionScores(LiveTable):
         months, buckets = batch.agg(
             F.collect_set(F.expr(BY_MONTH)), F.collect_set(self._scores.partition)
         ).first()
-        kpis = prefiltered(self._kpis.where(in_months(months)), batch, REVIEW_KEY)
+        kpis = prefiltered(self._kpis_by_month.read(months), batch, REVIEW_KEY)
         with cached(self._totals(batch, kpis)) as new:
             key = ["employee_id"]
             earlier = join_null_safe(self._scores.read(buckets), new.select(key), key, "left_semi")

@@ -22,15 +22,18 @@ _WEEK = ("week_start", "department")
 class LiveHeadcount(LiveTable):
     """Headcount and payroll per store and department.
 
-    A second table holds each employee's deciding change. A micro-batch recounts only the teams
-    that its employees were or are in. Recounting, unlike adding differences, lets no rounding
-    error or mistyped salary linger in the payroll.
+    Each employee's deciding change is stored twice: by employee, to look it up, and by store, to
+    count teams. A micro-batch recounts only the teams that its employees were or are in, from the
+    ``buckets`` of their stores. Recounting, unlike adding differences, lets no rounding error or
+    mistyped salary linger in the payroll.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root)
-        self._positions = StoredTable(spark, f"{root}/positions", by_hash(spark, "employee_id"))
-        self._teams = StoredTable(spark, f"{root}/headcount", by_hash(spark, "store_id"))
+        by_employee, by_store = (by_hash(spark, key, buckets) for key in ("employee_id", "store_id"))
+        self._positions = StoredTable(spark, f"{root}/positions", by_employee)
+        self._members = StoredTable(spark, f"{root}/members", by_store)
+        self._teams = StoredTable(spark, f"{root}/headcount", by_store)
 
     def read(self) -> DataFrame:
         return self._teams.read()
@@ -40,6 +43,7 @@ class LiveHeadcount(LiveTable):
 
     def _create(self, empty_batch: DataFrame) -> None:
         self._positions.create(empty_batch.schema)
+        self._members.fill_once(self._positions.read())
         self._teams.create(_team_totals(empty_batch).schema)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,13 +51,14 @@ class LiveHeadcount(LiveTable):
         before = join_null_safe(self._positions.read(buckets), batch.select(_ID), _ID, "left_semi")
         with (
             cached(first_per_key(before.unionByName(batch), _ID, latest_first())) as after,
-            cached(before.unionByName(after).select(*_TEAM).distinct()) as teams,
+            cached(before.unionByName(after).select(*_ID, *_TEAM)) as places,
         ):
-            team_buckets = self._teams.partitions_of(teams)
-            unchanged = join_null_safe(self._positions.read(), after.select(_ID), _ID, "left_anti")
-            members = join_null_safe(unchanged.unionByName(after), teams, _TEAM, "left_semi")
-            # Teams come first: once positions are stored, nothing tells which teams people left.
-            self._teams.upsert(_team_totals(members), _TEAM, team_buckets, replacing=teams)
+            stores = self._members.partitions_of(places)
+            self._members.upsert(after, [*_ID, "store_id"], stores, replacing=places)
+            teams = places.select(*_TEAM).distinct()
+            members = join_null_safe(self._members.read(stores), teams, _TEAM, "left_semi")
+            self._teams.upsert(_team_totals(members), _TEAM, replacing=teams)
+            # Positions come last: once they are stored, nothing tells which teams people left.
             self._positions.upsert(after, _ID, buckets)
 
 

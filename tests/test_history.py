@@ -10,7 +10,10 @@ from rosterlake.dataset import EXPORT_DAY, Dataset
 from rosterlake.history.corrections import CorrectedFact, CorrectedReviews
 from rosterlake.history.current_employees import CurrentEmployees
 from rosterlake.history.job_history import StoredJobHistory, job_history, reviews_with_job
+from rosterlake.history.views import CorrectedViews
+from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
 from rosterlake.sources.filesystem import Folder
+from rosterlake.sources.stored_tables import StoredTable
 from rosterlake.staging.tables import stage_monthly_performance
 from tests.support import (
     Stopped,
@@ -121,9 +124,13 @@ def test_a_merge_counts_its_changes_and_leaves_no_trace_of_the_erased(spark, tmp
         change(5, "E", "erase", 3),
     ]
     assert employees.merge(raw(spark, "employee_changes", load)) == (1, 1, 1)
+    employees.table.purge()
+    version = employees.table.version
     assert "Person B" not in all_stored_text(tmp_path)
     load.append(change(6, "E", "hire", 9))
     assert employees.merge(raw(spark, "employee_changes", load)) == (0, 0, 0)
+    employees.table.purge()
+    assert employees.table.version == version
     remaining = tuples(employees.read(), "employee_id", "hire_date", "is_active", "change_id")
     assert sorted(remaining) == [
         ("A", None, False, 1),
@@ -132,6 +139,55 @@ def test_a_merge_counts_its_changes_and_leaves_no_trace_of_the_erased(spark, tmp
     ]
 
 
+def test_twenty_changes_leave_the_files_alone_and_a_reader_survives(spark, tmp_path):
+    employees = CurrentEmployees(spark, str(tmp_path), EXPORT_DAY, buckets=4)
+    exported = [{"employee_id": f"E{n}", "full_name": f"Person {n}."} for n in range(5000)]
+    employees.start_from(staged(spark, "employees", exported))
+    reader = employees.read()
+    load = [change(n, f"E{n}", "exit" if n else "erase", 2) for n in range(20)]
+    assert employees.merge(raw(spark, "employee_changes", load)) == (0, 19, 1)
+    assert set(reader.inputFiles()) < set(employees.read().inputFiles())
+    assert reader.where("is_active").count() == 5000
+    assert employees.read().where("is_active").count() == 4980
+
+    employees.table.purge()
+    assert "Person 0." not in all_stored_text(tmp_path) and employees.read().count() == 4999
+
+
+def test_views_follow_the_fact_and_a_one_month_load_reads_only_that_month(
+    spark, messy, tmp_path, monkeypatch
+):
+    data = Dataset(spark, messy)
+    fact = CorrectedFact(spark, str(tmp_path / "fact"), data.kpis, data.employees)
+    fact.start_from(data.reviews)
+    views = CorrectedViews(fact, data.employees, str(tmp_path / "views"))
+    views.refresh()
+    fact.apply(data.corrections)
+    with stop_at_call(Folder, "write_json"), pytest.raises(Stopped):
+        views.refresh()
+    assert fact.apply(data.corrections) == []
+    views.refresh()
+
+    asked, read = [], StoredTable.read
+    for table in (fact.table, fact.kpis_by_month):
+        monkeypatch.setattr(table, "read", lambda some, t=table: asked.append(some) or read(t, some))
+    fact.apply(raw(spark, "performance_corrections", [correction(10**6, 9, performance_rating=1.0)]))
+    views.refresh()
+    assert asked and all(months == [202401] for months in asked)
+    monkeypatch.undo()
+
+    for name, view in ANALYTICS_TABLES.items():
+        if FACT in view.inputs:
+            expected = view.build(fact.read(), *map(data.staged, view.inputs[1:]))
+            assert_same_rows(views.layer.read(name), expected)
+    overview = views.overview().where("table_name = 'v_performance_by_month'")
+    months = views.layer.read("v_performance_by_month")
+    assert_same_rows(
+        tuples(overview, "group_key", "view_rows", "group_count"),
+        [(str(day), 1, count) for day, count in tuples(months, "year_month", "employee_count")],
+    )
+
+
 def test_a_backdated_change_revives_one_that_changed_nothing(spark, tmp_path):
     history = StoredJobHistory(spark, str(tmp_path))
 
@@ -148,8 +204,10 @@ def test_a_backdated_change_revives_one_that_changed_nothing(spark, tmp_path):
     backdated = change(3, "A", "promotion", 10, job_role="Lead")
     assert merge(backdated) == [(1, "Clerk"), (10, "Lead"), (20, "Clerk")]
     assert merge(change(4, "A", "erase", 1)) == []
+    history.table.purge()
     assert "Clerk" not in all_stored_text(tmp_path)
-    assert merge(*same_role) == []
+    version = history.table.version
+    assert merge(*same_role) == [] and history.table.version == version
 
 
 def test_a_review_gets_the_job_of_its_months_last_day_in_any_year(spark):

@@ -75,6 +75,34 @@ def test_many_small_loads_do_not_pile_up_files(table, rows):
     assert len(content(table)) == 11 and len(table.read().inputFiles()) == 3
 
 
+def test_small_loads_are_layers_until_the_partition_is_rewritten(table, rows, monkeypatch):
+    monkeypatch.setattr("rosterlake.sources.stored_tables.BYTES_PER_CHANGED_KEY", 0)
+    monkeypatch.setattr("rosterlake.sources.stored_tables.MAX_LAYERS", 4)
+    steps = [(None, None, {"b", None}), ("x", "b", {"x", None}), ("b", None, {"x", "b"})]
+    for files, (added, removed, keys) in zip((2, 3, 4, 1), [*steps, ("x", "x", {"x", "b"})]):
+        table.upsert(rows((2, added)), ["slot", "key"], replacing=rows((2, added), (2, removed)))
+        assert content(table, [2]) == sorted(((2, key) for key in keys), key=repr)
+        assert len(table.read([2]).inputFiles()) == files
+
+
+def test_a_reader_survives_as_many_commits_as_versions_are_kept(spark, table, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), kept_versions=3)
+    reader = table.read([2])
+    for key in "xyz":
+        table.replace(rows((2, key)), [2])
+    assert tuples(reader) == [(2, "b")]
+    table.replace(rows((2, "last")), [2])
+    assert len(list(tmp_path.glob("part=2_*"))) == 4
+    assert table.changed_since(1) == [2] and table.changed_since(table.version) == []
+
+
+def test_an_index_spares_the_batches_of_other_partitions(spark, tmp_path, rows):
+    table = AppendTable(spark, str(tmp_path), index_by="slot")
+    for batch_id in range(3):
+        table.append(rows((batch_id % 2, "a")), batch_id)
+    assert tuples(table.read(holding=[1, 5])) == [(1, "a")]
+
+
 def test_a_row_outside_the_replaced_partitions_is_not_lost_silently(table, rows):
     with pytest.raises(Exception, match="outside the partitions"):
         table.replace(rows((2, "x"), (3, "stray")), [2])

@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlake.dataset import Dataset
+from rosterlake.errors import MissingColumnsError
 from rosterlake.session import RECOMMENDED_SETTINGS, temporary_settings
 from rosterlake.sources.filesystem import Folder
 from rosterlake.streaming.jobs import STREAM_JOBS
 from rosterlake.streaming.live_table import LiveTable
+from rosterlake.warehouse.queries import turnover_by_department
 from tests.support import (
     Stopped,
     arrow_table,
@@ -27,7 +29,7 @@ COMMITS = {
     "performance_uploads": 3,
     "fact_employee_monthly": 3,
     "corrected_ratings_by_month": 3,
-    "store_headcount": 2,
+    "store_headcount": 3,
 }
 
 
@@ -121,3 +123,17 @@ def test_a_running_stream_quarantines_bad_uploads(spark, messy, tmp_path):
     refused = [verdict for verdict in verdicts if verdict[2] != "ok"]
     assert_same_rows(table.refused_files.read().drop("file_name"), refused)
     assert_same_rows(table.rejected_records.read().drop("file_name", "fields"), rejected)
+
+
+def test_a_missing_parquet_column_stops_a_query_and_a_stream(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    employees = arrow_table("employees", [{}]).drop_columns("exit_date")
+    pq.write_table(employees, f"{data_dir}/employees.parquet")
+    with pytest.raises(MissingColumnsError, match="exit_date"):
+        turnover_by_department(spark, data_dir)
+
+    deployment = Deployment(spark, "store_headcount", data_dir, tmp_path)
+    changes = arrow_table("employee_changes", [{}]).drop_columns("store_id")
+    pq.write_table(changes, tmp_path / "employee_changes" / "0.parquet")
+    with pytest.raises(MissingColumnsError, match="store_id"):
+        deployment.run()
