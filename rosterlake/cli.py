@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.dataset import Dataset
 from rosterlake.errors import RosterlakeError
 from rosterlake.plans import refresh
+from rosterlake.plans.catalog import ANALYTICS_TABLES
+from rosterlake.plans.erasure import erase_people
 from rosterlake.registry import batch_queries
 from rosterlake.session import build_session
 from rosterlake.sources.layer import Layer
+from rosterlake.sources.layouts import EXPORTS
 from rosterlake.sources.workspace import checkpoint
 from rosterlake.streaming.jobs import STREAM_JOBS
 
@@ -53,9 +56,22 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(folder)
         if "raw_dir" in folders:
             command.add_argument("--as-of", type=date.fromisoformat, help="default: today")
+            command.add_argument(
+                "--single-line",
+                nargs="+",
+                choices=EXPORTS,
+                metavar="TABLE",
+                help="exports without line breaks in their values, so that files can be split",
+            )
         command.add_argument("--resume", action="store_true", help="keep tables that are current")
         command.set_defaults(handler=_refresh)
 
+    erase = commands.add_parser("erase", help=_summary(erase_people))
+    erase.add_argument("data_dir", help="holds the change log")
+    erase.add_argument("staging_dir")
+    erase.add_argument("analytics_dir")
+    erase.set_defaults(handler=_erase)
+
     query = commands.add_parser("query", help="Run one query over a folder of raw tables.")
     query.add_argument("name", choices=batch_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -94,11 +110,16 @@ def _list_jobs() -> None:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, folders = _REFRESHES[arguments.command]
-    for table in job(spark, **_given(arguments, *folders, "as_of", "resume")):
+    for table in job(spark, **_given(arguments, *folders, "as_of", "resume", "single_line")):
         state = "rebuilt" if table.rebuilt else "kept"
         print(f"{table.layer:<10} {table.table_name:<30} {table.row_count:>15,} rows  {state}")
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    changes = Dataset(spark, arguments.data_dir).changes
+    erase_people(spark, changes, arguments.staging_dir, arguments.analytics_dir)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = batch_queries()[arguments.name]
     options = _given(arguments, "output_dir", "as_of", "seed")
@@ -117,8 +138,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.publish:
+        orders = {name.removeprefix("v_"): table.order for name, table in ANALYTICS_TABLES.items()}
+        layer = Layer(result.sparkSession, arguments.publish)
         # The result may be read from the very files that publishing overwrites.
-        Layer(result.sparkSession, arguments.publish).publish(arguments.name, checkpoint(result))
+        layer.publish(arguments.name, checkpoint(result), orders.get(arguments.name, ()))
     else:
         result.show(truncate=False)
 

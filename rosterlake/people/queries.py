@@ -1,12 +1,21 @@
 """Workforce analyses over a data folder."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.dataset import DEFAULT_SEED, EXPORT_DAY, Dataset
 from rosterlake.history.job_history import job_history
-from rosterlake.people import organisation, pay, retention, surveys
+from rosterlake.people import extracts, organisation, pay, retention, surveys
+from rosterlake.sources.layer import Layer
+from rosterlake.sources.workspace import output_folder, store
+
+logger = logging.getLogger(__name__)
+
+SECRET_SETTING = "spark.rosterlake.secret"
+SAMPLE_SECRET = "for sample data only"
 
 
 def monthly_headcount_flow(
@@ -81,3 +90,32 @@ def satisfaction_confidence_intervals(
     """Tell how sure the ranking of the happiest departments is, by resampling employees."""
     data = Dataset(spark, data_dir)
     return surveys.satisfaction_intervals(data.roster, data.reviews, seed)
+
+
+def pseudonymised_review_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    secret: str | None = None,
+    min_group: int = extracts.MIN_GROUP,
+) -> DataFrame:
+    """Publish the reviews without names or ids, each description shared by five people or more.
+
+    ``secret`` defaults to the setting ``spark.rosterlake.secret``, and without that to a public
+    one that is fit only for sample data.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, SAMPLE_SECRET)
+    if secret == SAMPLE_SECRET:
+        logger.warning("Anyone can trace these pseudonyms; set %s for real data", SECRET_SETTING)
+    data = Dataset(spark, data_dir)
+    reviewed = data.roster.join(data.reviews.select("employee_id").distinct(), "employee_id")
+    people = store(extracts.generalise(store(reviewed), min_group))
+    for hidden, count in sorted(people.groupBy("hidden_columns").count().collect()):
+        fate = "withheld" if hidden == extracts.WITHHELD else f"released with {hidden} columns hidden"
+        logger.info("%d employees %s", count, fate)
+
+    layer = Layer(spark, output_folder(spark, output_dir))
+    # In the order of the export, a row's place would give its employee away.
+    order = [F.col("person_key"), F.col("year_month"), *map(F.col, extracts.MEASURES)]
+    layer.publish("review_extract", extracts.review_extract(people, data.reviews, secret), order)
+    return layer.read("review_extract")

@@ -1,7 +1,7 @@
 """A folder of published tables, each as Parquet and as CSV, with a record of which are whole."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from rosterlake.errors import IncompleteTableError, MissingTableError
 from rosterlake.sources.csv_files import read_csv, write_csv
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.parquet_files import write_parquet
+from rosterlake.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -48,17 +49,41 @@ class Layer:
     ) -> None:
         """Overwrite a table in both formats.
 
-        The CSV is made from the written Parquet, so ``rows`` is computed once and both formats
-        hold the same values. Files taken in name order give the rows in ``order``.
+        ``rows`` is computed and sorted once: the CSV is made from the written Parquet, or from
+        the cached result of the sort. Files taken in name order give the rows in ``order``.
         ``built_from`` describes the inputs, for ``is_current``.
         """
         self.mark_unfinished(name)
-        stored = write_parquet(rows.orderBy(*order) if order else rows, self.path(name))
-        write_csv(self._sorted(name, stored, order), self.path(name, "csv"))
+        if order:
+            with cached(rows.orderBy(*order)) as in_order:
+                stored = write_parquet(in_order, self.path(name))
+                write_csv(in_order, self.path(name, "csv"))
+        else:
+            stored = write_parquet(rows, self.path(name))
+            write_csv(stored, self.path(name, "csv"))
         status = {"complete": True, "built_from": built_from, "schema": stored.schema.jsonValue()}
         self._folder.write_json(_status_file(name), status)
         logger.info("Wrote %s", self._folder.path(name))
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table with a function of its own rows, and keep no copy of either version.
+
+        The new rows are first put aside. If the job stops while it overwrites the table, the
+        next call restores the table from them before it goes on.
+        """
+        aside, note = self._folder.path(f"_rewrites/{name}.parquet"), f"_rewrites/{name}.json"
+        stopped = self._folder.read_json(note)
+        if stopped and not (self._status(name) or {}).get("complete"):
+            self.publish(name, self.spark.read.parquet(aside), **stopped)
+
+        self._folder.write_json(note, {})
+        rows = write_parquet(change(self.read(name)), aside)
+        origin = {"built_from": (self._status(name) or {}).get("built_from")}
+        self._folder.write_json(note, origin)
+        self.publish(name, rows, **origin)
+        self._folder.write_json(note, {})
+        write_parquet(self.spark.range(0), aside)
+
     def mark_unfinished(self, name: str) -> None:
         """Bar a table from readers, and have the next refresh rebuild it even when resuming."""
         self._folder.write_json(_status_file(name), {"complete": False})
