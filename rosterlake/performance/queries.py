@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dataset import Dataset
-from rosterlake.performance import drilldown, promotions, rankings, relations, trends
+from rosterlake.performance import calibration, drilldown, promotions, rankings, relations, trends
 from rosterlake.sources.workspace import save
 from rosterlake.warehouse.star import with_kpis
 
@@ -81,3 +81,9 @@ def workforce_drilldown(
     data = Dataset(spark, data_dir)
     cube = drilldown.workforce_cube(data.fact, data.employees)
     return save(cube, "workforce_drilldown", output_dir)
+
+
+def manager_evaluation_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make yearly evaluations comparable by taking out how leniently each manager marks."""
+    data = Dataset(spark, data_dir)
+    return calibration.calibrated_evaluations(data.roster, data.reviews)
