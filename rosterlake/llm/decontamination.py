@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake.llm.batches import small_batches, store_in_batches
 from rosterlake.llm.postings import Phrases, Segment, invert
 from rosterlake.llm.words import chunks
 from rosterlake.operators.joins import join_null_safe
@@ -60,7 +61,8 @@ class PhraseIndex:
         inverted = partial(_invert_batches, segment_bytes=segment_bytes)
         segments = docs.select("doc_id", "text").mapInArrow(inverted, schema)
         numbered = segments.withColumn("segment", F.monotonically_increasing_id())
-        numbered.write.options(**_STORAGE).parquet(path)
+        with small_batches(docs.sparkSession):
+            numbered.write.options(**_STORAGE).parquet(path)
         return cls(docs.sparkSession, path)
 
     def search(
@@ -92,7 +94,7 @@ class PhraseIndex:
             block = items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == number).toArrow()
             item_ids, texts = (column.combine_chunks() for column in block.columns)
             search = partial(_search_batches, item_ids, Phrases.of(texts, window), slop)
-            return store(self.segments.mapInArrow(search, schema))
+            return store_in_batches(self.segments.mapInArrow(search, schema))
 
         return union_all(map(search_block, range(n_blocks)))
 

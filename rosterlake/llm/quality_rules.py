@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import number_rows, struct_of
+from rosterlake.llm.batches import store_in_batches
 from rosterlake.llm.words import NON_SPACE, Words, map_texts, split_words
 from rosterlake.operators.joins import join_null_safe, join_salted
 from rosterlake.operators.keyed import unused_name
@@ -71,7 +72,7 @@ def apply_quality_rules(docs: DataFrame, host: str, limits: Limits = Limits()) -
     Exact copies on one host count as one document, so that they do not erase each other before
     deduplication has picked one. Null is a host like any other.
     """
-    profiles = store(
+    profiles = store_in_batches(
         docs.select(
             F.col(host).alias("host"),
             F.unhex(F.md5("text")).alias("digest"),

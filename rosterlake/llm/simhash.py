@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import expand_ranges, offsets_of
+from rosterlake.llm.batches import store_in_batches
 from rosterlake.llm.pivots import link_close
 from rosterlake.llm.words import NON_SPACE, byte_sizes, map_texts, split_words
 from rosterlake.operators.components import connected_components
@@ -40,7 +41,9 @@ def near_duplicate_groups(
     the least id that links lead to, the document's own included; null only if all are null.
     Texts without words form one group. Copies are reduced to one fingerprint before the search.
     """
-    documents = store(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    documents = store_in_batches(
+        docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    )
     distinct = store(
         documents.groupBy("fingerprint").agg(
             F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
