@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import small_batches, store_in_batches
+from rosterlake.llm.exclusion import without_listed
 from rosterlake.llm.postings import Phrases, Segment, invert
 from rosterlake.llm.words import chunks
-from rosterlake.operators.joins import join_null_safe
 from rosterlake.operators.keyed import union_all, unused_name
 from rosterlake.sources.workspace import output_folder, store
 
@@ -140,7 +140,7 @@ def drop_contaminated(
     index = PhraseIndex.build(docs.select(identity.alias("doc_id"), "text"))
     key = unused_name("identity", docs)
     tainted = store(index.search(items, window, slop).select(F.col("doc_id").alias(key)).distinct())
-    return join_null_safe(docs.withColumn(key, identity), tainted, [key], "left_anti").drop(key)
+    return without_listed(docs.withColumn(key, identity), tainted, key).drop(key)
 
 
 def _sql_type(rows: DataFrame, column: str) -> str:

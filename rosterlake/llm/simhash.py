@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import expand_ranges, offsets_of
 from rosterlake.llm.batches import store_in_batches
+from rosterlake.llm.exclusion import without_listed
 from rosterlake.llm.pivots import link_close
 from rosterlake.llm.words import NON_SPACE, byte_sizes, map_texts, split_words
 from rosterlake.operators.components import connected_components
@@ -77,7 +78,7 @@ def drop_near_duplicates(
     contested = store(groups.groupBy(key, "stays").count().where("NOT stays OR count > 1"))
 
     keyed = docs.withColumn(key, identity)
-    kept = join_salted(keyed, contested.select(key), [key], "left_anti", skewed_like=groups)
+    kept = without_listed(keyed, contested, key)
     tied = contested.where("stays").select(key)
     if not tied.isEmpty():
         rivals = join_salted(keyed, tied, [key], "left_semi", skewed_like=groups)
