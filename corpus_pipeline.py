@@ -18,7 +18,7 @@ from rosterlake.sources.workspace import output_folder, save
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger trained on the folder's labelled documents finds toxic; empty texts stay."""
+    """Drop what a tagger trained on the folder's labels finds toxic. Empty texts stay."""
     tagger = corpus.train_toxicity(read_table(spark, sf_dir, "documents"), sf_dir)
     return docs.select(*DOCUMENT_COLUMNS).where(tagger.tag()["score"] < corpus.TOXICITY_THRESHOLD)
 
@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one."""
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 

@@ -64,7 +64,9 @@ def _entries(messages: DataFrame, linked: LinkedCalls) -> DataFrame:
     def result(text: str) -> Column:
         return _json(content=text, role="'tool'", tool_call_id="call_id")
 
-    answer = F.when(F.isnotnull("result"), _entry("step", "result", "call_id", result("result.text")))
+    answer = F.when(
+        F.isnotnull("result"), _entry("step", "result", "call_id", result("result.text"))
+    )
     with_answer = F.array_compact(F.array(_entry("step", "call", "call_id", call), answer))
     tables = (
         (texts, _entry(_TEXT_STEP, "text", "NULL", _json(content="text", role="role"))),

@@ -84,7 +84,9 @@ class ChainCrf:
 
     def marginals(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
         """The chance that each word is tagged, given the whole of its sequence."""
-        places, slots = _with_loneliness(*_word_features(self.features, words), self.grades, lengths)
+        places, slots = _with_loneliness(
+            *_word_features(self.features, words), self.grades, lengths
+        )
         evidence = self.weights[_BIAS] + np.bincount(places, self.weights[slots], len(words))
         return chain_marginals(evidence, self.weights[_COUPLING], _follows_a_word(lengths))[0]
 

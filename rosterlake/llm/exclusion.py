@@ -32,4 +32,6 @@ def _sieve(listed: DataFrame, key: str, n_words: int) -> Column:
     zeros = listed.sparkSession.range(n_words).selectExpr("id", "0L")
     words = bits.union(zeros).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = store(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS words"))
-    return F.getbit(bitmap.scalar()[F.expr(f"int({slot} DIV 64)")], F.expr(f"int({slot} % 64)")) == 1
+    return F.getbit(
+        bitmap.scalar()[F.expr(f"int({slot} DIV 64)")], F.expr(f"int({slot} % 64)")
+    ) == 1

@@ -83,7 +83,9 @@ def _faults(node: Column) -> Column:
         "too_small": number < _keyword(node, "minimum", "DOUBLE"),
         "too_large": number > _keyword(node, "maximum", "DOUBLE"),
     }
-    own = [F.when(fails, F.concat(F.lit(f"{name} "), node["path"])) for name, fails in tests.items()]
+    own = [
+        F.when(fails, F.concat(F.lit(f"{name} "), node["path"])) for name, fails in tests.items()
+    ]
 
     present = F.map_keys(node["value"].try_cast(_OBJECT))
     absent = F.array_except(_keyword(node, "required", "ARRAY<STRING>"), present)

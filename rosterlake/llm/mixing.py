@@ -21,7 +21,7 @@ _BAND_BITS = 12
 
 
 def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Add each ``text``'s ``size`` in words, 0 for null, and a ``draw``: its lot under this seed."""
+    """Add each ``text``'s ``size`` in words, 0 for null, and a ``draw``: its seeded lot."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
     return docs.withColumns({"size": size, "draw": F.xxhash64(F.lit(seed), "doc_id", "text")})
 

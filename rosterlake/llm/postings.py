@@ -131,7 +131,9 @@ class Segment:
         by_rarity = np.argsort(self._frequencies[terms], axis=1)
         terms, offsets = (np.take_along_axis(rows, by_rarity, 1) for rows in (terms, offsets))
         rarest = terms[:, 0]
-        for phrase, entry in expand_ranges(self._list_starts[rarest], self._list_starts[rarest + 1]):
+        for phrase, entry in expand_ranges(
+            self._list_starts[rarest], self._list_starts[rarest + 1]
+        ):
             latest = (self._postings[entry] & _POSITION) - offsets[phrase, 0]
             starts = latest[:, None] - np.arange(slop + 1)
             proposed = (phrase[:, None] << 32 | starts)[starts >= 0]

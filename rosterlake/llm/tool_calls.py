@@ -101,9 +101,8 @@ def _calls(messages: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("calls", F.from_json("tool_calls", f"ARRAY<{_CALL}>"))
     )
-    return lists.select("*", F.inline_outer(_in_steps(F.col("calls")))).where(
-        "calls IS NULL OR size(calls) > 0"
-    ).selectExpr(
+    placed = lists.select("*", F.inline_outer(_in_steps(F.col("calls"))))
+    return placed.where("calls IS NULL OR size(calls) > 0").selectExpr(
         "conv_id",
         "turn",
         "call.id AS call_id",

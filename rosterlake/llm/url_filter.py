@@ -91,6 +91,6 @@ def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _hashed(rows: DataFrame, host: str, path: str, prefix_bytes: int) -> DataFrame:
     """Add the ``digest`` of a host and path, and its first bytes as the number ``hash_prefix``."""
-    return rows.withColumn("digest", F.expr(f"unhex(sha2({host} || '?' || {path}, 256))")).withColumn(
-        "hash_prefix", F.expr(f"bigint(conv(hex(substr(digest, 1, {prefix_bytes:d})), 16, 10))")
-    )
+    digest = F.expr(f"unhex(sha2({host} || '?' || {path}, 256))")
+    prefix = F.expr(f"bigint(conv(hex(substr(digest, 1, {prefix_bytes:d})), 16, 10))")
+    return rows.withColumn("digest", digest).withColumn("hash_prefix", prefix)

@@ -121,7 +121,9 @@ def test_nulls_ties_long_texts_and_long_conversations(spark):
     rows += [(1, None, "user", "when?"), (None, 0, "user", "where?"), (None, 1, "user", "where?")]
 
     def texts(*contents):
-        messages = [{"content": text, "role": None if text is None else "user"} for text in contents]
+        messages = [
+            {"content": text, "role": None if text is None else "user"} for text in contents
+        ]
         return canonical({"messages": messages})
 
     assert_same_rows(
@@ -141,7 +143,9 @@ def test_conversations_without_tool_columns_survive_the_round_trip(spark, sample
     no_tools = local_table(spark, [], "name STRING, parameters STRING")
     parsed = [
         (conv_id, message["role"], message["content"])
-        for conv_id, text in sorted(tuples(format_conversations(turns, no_tools), "conv_id", "json"))
+        for conv_id, text in sorted(
+            tuples(format_conversations(turns, no_tools), "conv_id", "json")
+        )
         for message in json.loads(text)["messages"]
     ]
     assert parsed == tuples(turns.orderBy("conv_id", "turn"), "conv_id", "role", "text")
@@ -152,7 +156,11 @@ def test_schemas_are_checked_at_any_depth(spark):
     route = {"properties": {"legs": {"items": {"items": point}}}, "additionalProperties": False}
     cases = [
         ({"legs": [[{"x": 0}, {"x": 9.0, "y": 1}], []]}, route, []),
-        ({"legs": [[{"x": -1}, {}]]}, route, ["missing $.legs[0][1].x", "too_small $.legs[0][0].x"]),
+        (
+            {"legs": [[{"x": -1}, {}]]},
+            route,
+            ["missing $.legs[0][1].x", "too_small $.legs[0][0].x"],
+        ),
         ({"legs": [], "a.b": None}, route, ["not_allowed $.a.b"]),
         ({"x": 10}, point, ["too_large $.x"]),
         ({"x": "10"}, point, ["wrong_type $.x"]),

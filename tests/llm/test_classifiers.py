@@ -32,7 +32,9 @@ def test_the_sample_is_bounded_and_ignores_ids_copies_and_odd_labels(spark):
 
     def drawn(ids):
         docs = local_table(spark, [*zip(ids, texts), (None, "no id")], DOCUMENTS)
-        return draw_sample(docs, local_table(spark, [*zip(ids, labels), (None, 1)] * 2, LABELS), 1000)
+        return draw_sample(
+            docs, local_table(spark, [*zip(ids, labels), (None, 1)] * 2, LABELS), 1000
+        )
 
     sample = drawn(range(66))
     assert sample == drawn(range(900, 0, -1)[:66])
@@ -60,17 +62,23 @@ def test_labelled_tokens_teach_spans_and_the_effect_of_a_neighbour(spark):
     sentences = local_table(spark, rows, "tokens ARRAY<STRING>, tags ARRAY<INT>")
     texts = ["Été 😀, you GRUBBY turnip! So grubby", "grubby", "turnip soup"]
     insult, word, recipe = verdicts(spark, ToxicityTagger.from_tokens(sentences).tag(), texts)
-    assert [texts[0][span.start : span.stop] for span in insult.spans] == ["GRUBBY turnip", "grubby"]
+    assert [
+        texts[0][span.start : span.stop] for span in insult.spans
+    ] == ["GRUBBY turnip", "grubby"]
     assert len(word.spans) == 1 and not recipe.spans
     assert insult.score > 0.99 and recipe.score < 0.1
 
 
 def test_document_labels_teach_word_families_and_length_changes_nothing(spark):
-    texts = [prose(n, 80) + (f" zorblat{n} {prose(n, 9)}" if n % 5 == 0 else "") for n in range(200)]
+    texts = [
+        prose(n, 80) + (f" zorblat{n} {prose(n, 9)}" if n % 5 == 0 else "") for n in range(200)
+    ]
     # Many near copies of one toxic text must not make its harmless rare word a cue.
     texts += [f"{prose(n, 3)} so very quaint a zorblatty day" for n in range(30)]
     labels = [(n, int(n % 5 == 0 or n >= 200)) for n in range(230)]
-    tagger = ToxicityTagger.from_documents(documents(spark, texts), local_table(spark, labels, LABELS))
+    tagger = ToxicityTagger.from_documents(
+        documents(spark, texts), local_table(spark, labels, LABELS)
+    )
     long = prose(1, 300_000)
     *clean, toxic = verdicts(spark, tagger.tag(), [*ODD_TEXTS, "quaint", long, f"{long} Zorblats"])
     assert clean[0].score == clean[1].score == 0

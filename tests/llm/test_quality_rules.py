@@ -70,7 +70,9 @@ def test_an_empty_table(spark):
 
 def test_the_report_has_the_statistics_and_keeps_ordinary_documents(spark, sample):
     report = queries.quality_verdicts(spark, sample).toArrow()
-    expected = [(row["doc_id"], *statistics(row["text"])) for row in read_table(sample, "documents")]
+    expected = [
+        (row["doc_id"], *statistics(row["text"])) for row in read_table(sample, "documents")
+    ]
     assert_same_rows(tuples(report, "doc_id", *STATISTICS, "base_failed"), expected)
     verdicts = Counter(tuples(report, "base_failed", "kept"))
     assert verdicts[True, True] == 0 and verdicts[False, True] > 50 * verdicts[False, False]

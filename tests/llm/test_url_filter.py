@@ -15,7 +15,13 @@ RULES = "host STRING, path STRING, verdict STRING"
 
 def test_hosts_paths_and_precedence(spark):
     cases = [
-        ("HTTP://WWW.Example.ORG/en/19?x#y", "www.example.org", "/en/19", "example.org/en/1", "block"),
+        (
+            "HTTP://WWW.Example.ORG/en/19?x#y",
+            "www.example.org",
+            "/en/19",
+            "example.org/en/1",
+            "block",
+        ),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", "allow"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("http://example.org?/es/", "example.org", "", None, "ask"),

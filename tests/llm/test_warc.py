@@ -53,7 +53,14 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(spark, tmp_p
 def test_records_inside_payloads_are_not_reached(spark, tmp_path, split_bytes):
     inner = record(b"inner", b"hello")
     # The last forgery ends where its host record does, so its successor is a true record.
-    blocks = [b"", inner * 5, gzip.compress(inner) * 5, b"WARC/1.0\r\n\x1f\x8b\x08", inner[:-4], b"z"]
+    blocks = [
+        b"",
+        inner * 5,
+        gzip.compress(inner) * 5,
+        b"WARC/1.0\r\n\x1f\x8b\x08",
+        inner[:-4],
+        b"z",
+    ]
     records = [record(b"outer", block) for block in blocks]
     files = {"a.warc": records, "b.warc.gz": [gzip.compress(r, 0) for r in records], "c.warc": []}
     expected = []
