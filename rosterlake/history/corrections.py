@@ -103,7 +103,10 @@ class CorrectedFact(CorrectedReviews):
 
     def start_from(self, reviews: DataFrame) -> None:
         """Store the uncorrected fact and the KPIs, unless they exist."""
-        jobs = [partial(super().start_from, reviews), partial(self.kpis_by_month.fill_once, self._kpis)]
+        jobs = [
+            partial(super().start_from, reviews),
+            partial(self.kpis_by_month.fill_once, self._kpis),
+        ]
         run_together(self.table.spark, jobs)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:

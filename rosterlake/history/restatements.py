@@ -55,7 +55,9 @@ def _count_changes(states: DataFrame) -> DataFrame:
         AS (state, {", ".join(_COUNTS)})"""
     return (
         states.withColumn("until", F.lead("year_month").over(monthly_window("employee_id")))
-        .selectExpr("reported", "restated", "stack(2, year_month, 1, until, -1) AS (year_month, sign)")
+        .selectExpr(
+            "reported", "restated", "stack(2, year_month, 1, until, -1) AS (year_month, sign)"
+        )
         .selectExpr("year_month", "sign", counted)
         .where("year_month IS NOT NULL AND state.change_type <> 'exit'")
         .groupBy(F.col("state.department").alias("department"), "year_month")

@@ -32,7 +32,9 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key, whole: its nulls are not filled in from other rows."""
     place = unused_name("place", rows)
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(
+        place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    )
     return numbered.where(f"{place} = 1").drop(place)
 
 

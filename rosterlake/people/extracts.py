@@ -42,7 +42,9 @@ def generalise(people: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     fates = too_small.pop().withColumn("hidden_columns", F.lit(WITHHELD))
     for lost, finer in reversed(list(enumerate([people, *too_small]))):
         fates = join_salted(finer, store(fates), keys[lost], "left").fillna(lost, "hidden_columns")
-    shown = (f"if(hidden_columns > {n}, NULL, {name}) AS {name}" for n, name in enumerate(DESCRIPTION))
+    shown = (
+        f"if(hidden_columns > {n}, NULL, {name}) AS {name}" for n, name in enumerate(DESCRIPTION)
+    )
     return fates.selectExpr("employee_id", "hidden_columns", *shown)
 
 
@@ -57,7 +59,7 @@ def review_extract(generalised: DataFrame, reviews: DataFrame, secret: str) -> D
 
 
 def pseudonym(column: str, secret: str) -> Column:
-    """The HMAC-SHA-256 of a text column, in hex. Without the secret no id can be tried against it."""
+    """The HMAC-SHA-256 of a text column, in hex. Only the secret links it to the value."""
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))

@@ -31,7 +31,7 @@ class Table:
     period: str | None = None
 
     def build_alone(self, staged: Callable[[str], DataFrame]) -> DataFrame:
-        """The rows, from the staged tables by name. Tallies stand in for a fact nobody has built."""
+        """The rows, from the staged tables by name. Tallies stand in for the fact."""
         staged = cache(staged)
         if self.inputs[0] != FACT:
             return self.build(*map(staged, self.inputs))

@@ -44,7 +44,9 @@ def _without_people(rows: DataFrame, erased: DataFrame) -> DataFrame:
     if "manager_id" in rows.columns:
         marked = erased.withColumn("_gone", F.lit(True))
         kept = join_salted(_with_plain_id(kept, "manager_id"), marked, ["_id"], "left")
-        kept = kept.withColumns({name: F.expr(f"if(_gone, NULL, {name})") for name in _ABOUT_MANAGER})
+        kept = kept.withColumns(
+            {name: F.expr(f"if(_gone, NULL, {name})") for name in _ABOUT_MANAGER}
+        )
     return kept.drop("_id", "_gone")
 
 

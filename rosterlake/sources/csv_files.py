@@ -90,7 +90,9 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-def _faults(spark: SparkSession, path: str, header: StructType, single_line: bool) -> dict[str, str]:
+def _faults(
+    spark: SparkSession, path: str, header: StructType, single_line: bool
+) -> dict[str, str]:
     """The fault of each malformed file. Only lines with quotes or many commas are looked into."""
     has_many_commas = f"octet_length(value) - octet_length(replace(value, ',')) >= {len(header)}"
     states = f"array({OUTSIDE_QUOTES}, {INSIDE_QUOTES}, {STRAY_QUOTE})"
@@ -148,7 +150,8 @@ def _without_carriage_returns(fields: DataFrame) -> DataFrame:
         for place in range(len(columns))
     ]
     cleaned = (
-        rf"if(endswith({name}, '\r') AND {last}, nullif(left({name}, length({name}) - 1), ''), {name})"
+        rf"if(endswith({name}, '\r') AND {last}, "
+        f"nullif(left({name}, length({name}) - 1), ''), {name})"
         for name, last in zip(columns, is_last)
     )
     records = fields.where(rf"NOT ({columns[0]} <=> '\r' AND {is_last[0]})")

@@ -30,7 +30,9 @@ class LiveHeadcount(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root)
-        by_employee, by_store = (by_hash(spark, key, buckets) for key in ("employee_id", "store_id"))
+        by_employee, by_store = (
+            by_hash(spark, key, buckets) for key in ("employee_id", "store_id")
+        )
         self._positions = StoredTable(spark, f"{root}/positions", by_employee)
         self._members = StoredTable(spark, f"{root}/members", by_store)
         self._teams = StoredTable(spark, f"{root}/headcount", by_store)

@@ -93,7 +93,9 @@ def _review_tallies(reviews: DataFrame, kpis: DataFrame, by: Sequence[str]) -> D
         both.repartition(*keys)
         .withColumns({name: F.sum(name).over(month) for name in ("kpi_rows", *_OF_KPIS)})
         .where("fact_rows IS NOT NULL")
-        .selectExpr(*keys, *by, *_OF_KPIS, *(f"{n} * ifnull(kpi_rows, 1) AS {n}" for n in _OF_REVIEW))
+        .selectExpr(
+            *keys, *by, *_OF_KPIS, *(f"{n} * ifnull(kpi_rows, 1) AS {n}" for n in _OF_REVIEW)
+        )
     )
     return add_up(matched, [*keys, *by]).select(*_ID, *by, *_AMOUNTS)
 

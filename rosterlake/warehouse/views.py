@@ -102,7 +102,9 @@ def productivity_by_role(fact: DataFrame) -> DataFrame:
 def promotion_candidates(fact: DataFrame, employees: DataFrame) -> DataFrame:
     """Who is ready for promotion? Scores every active employee who has been reviewed."""
     counts = (F.sum(name).alias(name) for name in ("total_promotions", "months_observed"))
-    records = grouped(as_tallies(fact), "employee_id").agg(*merged_means(*PROMOTION_POINTS), *counts)
+    records = grouped(as_tallies(fact), "employee_id").agg(
+        *merged_means(*PROMOTION_POINTS), *counts
+    )
     return score_candidates(records, employees)
 
 

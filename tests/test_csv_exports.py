@@ -89,7 +89,9 @@ def test_rows_without_numbers_are_numbered_in_file_order(spark, tmp_path, single
         (["a\nb", " plain ", '"\n\n""\r\n,', "x\n" * 3000, "\n", "a\r\nb"], False),
     ],
 )
-def test_values_survive_and_single_line_files_are_split(spark, tmp_path, names, single_line, ending):
+def test_values_survive_and_single_line_files_are_split(
+    spark, tmp_path, names, single_line, ending
+):
     rows = [(names[n % len(names)], n, names[n // 7 % len(names)]) for n in range(300)]
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=ending)
@@ -108,7 +110,9 @@ def test_values_survive_and_single_line_files_are_split(spark, tmp_path, names,
 @EITHER_ENDING
 def test_untidy_text_and_short_records_load_unchanged(spark, tmp_path, single_line, ending):
     lines = [HEADER, 'S1,5" nails,,,,,', 'S2,"\r",,,,,"x"', 'S3,6" nails', ",,,,,,", ""]
-    stores = read_export(spark, export(tmp_path, ending.join(lines)), STORES, single_line=single_line)
+    stores = read_export(
+        spark, export(tmp_path, ending.join(lines)), STORES, single_line=single_line
+    )
     assert tuples(stores, "row_no", "store_name", "opening_date") == [
         (1, '5" nails', None),
         (2, "\r", "x"),

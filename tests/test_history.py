@@ -170,8 +170,12 @@ def test_views_follow_the_fact_and_a_one_month_load_reads_only_that_month(
 
     asked, read = [], StoredTable.read
     for table in (fact.table, fact.kpis_by_month):
-        monkeypatch.setattr(table, "read", lambda some, t=table: asked.append(some) or read(t, some))
-    fact.apply(raw(spark, "performance_corrections", [correction(10**6, 9, performance_rating=1.0)]))
+        monkeypatch.setattr(
+            table, "read", lambda some, t=table: asked.append(some) or read(t, some)
+        )
+    fact.apply(
+        raw(spark, "performance_corrections", [correction(10**6, 9, performance_rating=1.0)])
+    )
     views.refresh()
     assert asked and all(months == [202401] for months in asked)
     monkeypatch.undo()

@@ -133,7 +133,9 @@ def test_totals_within_radius_in_a_city_at_a_pole_and_on_the_date_line(spark, le
         return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across)))
 
     around = {
-        place: [n for n, other in enumerate(places) if other != place and kilometres(place, other) <= 50]
+        place: [
+            n for n, other in enumerate(places) if other != place and kilometres(place, other) <= 50
+        ]
         for place in places
     }
     expected = [(*place, sum(numbers)) for place, numbers in around.items() if numbers]

@@ -17,7 +17,11 @@ from tests.support import Stopped, assert_same_rows, rows, stop_at_call, tuples,
 
 
 def test_an_erasure_survives_a_stop_and_leaves_no_trace(spark, tmp_path):
-    people = [("gone1", "Ann Gone", "Boss", "Bo"), ("Stays", "Cy", " GONE1", "Ann Gone"), (None, "Di")]
+    people = [
+        ("gone1", "Ann Gone", "Boss", "Bo"),
+        ("Stays", "Cy", " GONE1", "Ann Gone"),
+        (None, "Di"),
+    ]
     months = rows("employee_id year_month", ("Gone1 ", "2024-1"), ("Stays", "2024-2"), (None, None))
     folder = write_tables(
         tmp_path / "data",
@@ -38,7 +42,9 @@ def test_an_erasure_survives_a_stop_and_leaves_no_trace(spark, tmp_path):
         erase_people(spark, data.changes, *roots)
     erase_people(spark, data.changes, *roots)
 
-    remaining = tuples(analytics.read("dim_employee", "csv"), "employee_id", "full_name", "manager_id")
+    remaining = tuples(
+        analytics.read("dim_employee", "csv"), "employee_id", "full_name", "manager_id"
+    )
     assert_same_rows(remaining, [("Stays", "Cy", None), (None, "Di", None)])
     assert tuples(analytics.read("dim_date"), "year_month") == [(date(2024, 2, 1),)]
     assert analytics.read("fact_employee_monthly").count() == 2

@@ -162,7 +162,9 @@ def test_analytics_needs_all_five_staged_tables(spark, raw_dir, tmp_path):
         refresh_analytics(spark, str(tmp_path / "staging"), str(tmp_path / "analytics"))
 
 
-def test_a_malformed_export_stops_a_refresh_or_is_refused_alone(spark, raw_dir, refreshed, tmp_path):
+def test_a_malformed_export_stops_a_refresh_or_is_refused_alone(
+    spark, raw_dir, refreshed, tmp_path
+):
     raw, staging = shutil.copytree(raw_dir, tmp_path / "raw"), tmp_path / "staging"
     shutil.copytree(refreshed[0]["staging"], staging)
     # Made up for the test: a last record whose quote never closes.

@@ -99,10 +99,17 @@ def test_view_reconciliation(run):
 
 
 def test_workforce_drilldown_tells_a_null_department_from_the_total(run):
-    cube = run("workforce_drilldown", "rolled_up department fact_rows employees avg_performance", **CHAIN)
+    cube = run(
+        "workforce_drilldown", "rolled_up department fact_rows employees avg_performance", **CHAIN
+    )
     assert_same_rows(
         [row for row in cube if row[0] in (13, 15)],
-        [(13, "Tills", 4, 2, 3.25), (13, "Deli", 2, 1, 3.0), (13, None, 1, 0, 3.5), (15, None, 7, 3, 3.25)],
+        [
+            (13, "Tills", 4, 2, 3.25),
+            (13, "Deli", 2, 1, 3.0),
+            (13, None, 1, 0, 3.5),
+            (15, None, 7, 3, 3.25),
+        ],
     )
 
 
@@ -241,7 +248,11 @@ PAID = rows(
 
 def test_pay_position_with_ties_and_someone_alone(run):
     assert_same_rows(
-        run("pay_position", "employee_id peers peer_median compa_ratio share_paid_less", employees=PAID),
+        run(
+            "pay_position",
+            "employee_id peers peer_median compa_ratio share_paid_less",
+            employees=PAID,
+        ),
         [
             ("A", 4, 20.0, 0.5, 0.0),
             ("B", 4, 20.0, 0.5, 0.0),
@@ -292,7 +303,10 @@ CAREER = rows(
 
 def test_promotion_intervals(run):
     intervals = run("promotion_intervals", employees=CHAIN["employees"], monthly_performance=CAREER)
-    assert sorted(intervals) == [("A", month(2023, 3), 1, 2, 2.0), ("A", month(2024, 1), 2, 10, None)]
+    assert sorted(intervals) == [
+        ("A", month(2023, 3), 1, 2, 2.0),
+        ("A", month(2024, 1), 2, 10, None),
+    ]
 
 
 def test_training_events_need_a_rating_on_either_side(run):
@@ -313,7 +327,9 @@ def test_a_gap_or_an_unknown_month_ends_an_overtime_streak(run):
     months = [("2023-12", 20, 2), ("2024-1", 5, 4), ("2024-1", 30, 8), ("2024-2", 25, None)]
     months += [("2024-4", 40), ("2024-5", 40), ("2024-6", None), ("2024-7", 40)]
     columns = "employee_id year_month overtime_hours employee_satisfaction"
-    streaks = run("overtime_streaks", monthly_performance=rows(columns, *(("A", *m) for m in months)))
+    streaks = run(
+        "overtime_streaks", monthly_performance=rows(columns, *(("A", *m) for m in months))
+    )
     assert streaks == [("A", month(2023, 12), month(2024, 2), 3, 75.0, 4.0)]
 
 
@@ -379,7 +395,11 @@ SALES = rows(
 
 
 def test_sales_drilldown(run):
-    levels = run("store_sales_drilldown", stores=rows("store_id city", ("S1", "Ely")), business_outcomes=SALES)
+    levels = run(
+        "store_sales_drilldown",
+        stores=rows("store_id city", ("S1", "Ely")),
+        business_outcomes=SALES,
+    )
     assert_same_rows(
         [row[1:] for row in levels if row[0] == month(2024, 1)],
         [
@@ -411,7 +431,9 @@ def test_labor_cost_counts_exact_repeats_once(run):
         "store_labor_cost",
         employees=rows("employee_id store_id base_salary_annual", ("A", "S1", 120)),
         monthly_performance=rows(
-            "employee_id year_month monthly_bonus benefits_cost", *paid, ("A", "2024-2"), ("X", "2024-1")
+            "employee_id year_month monthly_bonus benefits_cost", *paid, (
+                "A", "2024-2"
+            ), ("X", "2024-1")
         ),
         business_outcomes=SALES[:3],
     )
@@ -487,9 +509,16 @@ def test_a_backdated_transfer_restates_two_departments(run):
 
 
 def test_leniency_comes_from_the_teammates_alone(run):
-    marks = [("A", "2024-1", 3, 3), ("B", "2024-1", 3, 5), ("C", "2024-1", 3, 4), ("C", "2024-2", None, 1)]
+    marks = [
+        ("A", "2024-1", 3, 3),
+        ("B", "2024-1", 3, 5),
+        ("C", "2024-1", 3, 4),
+        ("C", "2024-2", None, 1),
+    ]
     reviews = rows("employee_id year_month performance_rating manager_evaluation", *marks)
-    calibrated = run("manager_evaluation_calibration", employees=CHAIN["employees"], monthly_performance=reviews)
+    calibrated = run(
+        "manager_evaluation_calibration", employees=CHAIN["employees"], monthly_performance=reviews
+    )
     assert sorted(calibrated) == [
         ("A", 2024, "M1", 3.0, 0.0, 0, None, 3.0),
         ("B", 2024, "M2", 5.0, 2.0, 1, 0.0, 5.0),
