@@ -58,7 +58,11 @@ def _entries(messages: DataFrame, linked: LinkedCalls) -> DataFrame:
     texts = messages.where(f"NOT ({IS_RESULT} OR {only_calls})")
     calls = linked.calls.fillna(_LAST_STEP, "step")
     call = _json(
-        arguments="arguments", depends_on="depends_on", id="call_id", name="name", role="'tool_call'"
+        arguments="arguments",
+        depends_on="depends_on",
+        id="call_id",
+        name="name",
+        role="'tool_call'",
     )
 
     def result(text: str) -> Column:
