@@ -111,7 +111,7 @@ def pseudonymised_review_extract(
     reviewed = data.roster.join(data.reviews.select("employee_id").distinct(), "employee_id")
     people = store(extracts.generalise(store(reviewed), min_group))
     for hidden, count in sorted(people.groupBy("hidden_columns").count().collect()):
-        fate = "withheld" if hidden == extracts.WITHHELD else f"released with {hidden} columns hidden"
+        fate = "withheld" if hidden == extracts.WITHHELD else f"released at level {hidden}"
         logger.info("%d employees %s", count, fate)
 
     layer = Layer(spark, output_folder(spark, output_dir))

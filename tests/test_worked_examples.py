@@ -482,7 +482,8 @@ def test_export_and_change_log_are_compared_on_the_eve_of_the_export(run):
         (3, "B", "transfer", date(2025, 1, 1), "Deli"),
         (4, "C", "erase", date(2025, 2, 1), None),
     )
-    assert sorted(run("export_change_log_mismatches", employees=HIRES[:4], employee_changes=log)) == [
+    mismatches = run("export_change_log_mismatches", employees=HIRES[:4], employee_changes=log)
+    assert sorted(mismatches) == [
         ("A", "status", "left", "employed"),
         ("B", "department", "Deli", None),
         ("D", "status", "employed", None),
