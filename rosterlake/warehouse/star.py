@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe, join_salted
+from rosterlake.operators.joins import estimated_bytes, join_salted
 from rosterlake.operators.keyed import present
 from rosterlake.staging.tables import first_listed
 
@@ -118,8 +118,15 @@ def with_kpis_and_employee(reviews: DataFrame, kpis: DataFrame, employees: DataF
 
 
 def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFrame:
-    """Add the fact's KPI columns to reviews, spreading out ids with many reviews in a month."""
-    return join_salted(reviews, kpis.select(*REVIEW_KEY, *FROM_KPIS), REVIEW_KEY, how)
+    """Add the fact's KPI columns to reviews, spreading out ids with many reviews in a month.
+
+    KPIs of about the reviews' size are never broadcast, however well they compress. A small
+    load of them may be.
+    """
+    measures = kpis.select(*REVIEW_KEY, *FROM_KPIS)
+    if 10 * estimated_bytes(measures) > estimated_bytes(reviews):
+        measures = measures.hint("merge")
+    return join_salted(reviews, measures, REVIEW_KEY, how)
 
 
 def with_employee(reviews: DataFrame, employees: DataFrame, skewed_like: DataFrame) -> DataFrame:
