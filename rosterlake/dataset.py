@@ -1,16 +1,18 @@
 """A folder of raw exports and feeds, seen as the lazy tables that the queries start from."""
 
+from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.concurrency import run_together
 from rosterlake.errors import MissingTableError
 from rosterlake.sources.csv_files import read_export
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.layouts import EXPORTS
-from rosterlake.sources.parquet_files import read_declared
+from rosterlake.sources.parquet_files import read_as_found, read_declared
 from rosterlake.staging.tables import first_listed, stage, with_tenure
 from rosterlake.warehouse.star import fact_employee_monthly
 
@@ -50,9 +52,8 @@ class Dataset:
         if self._layer.has(table):
             raise MissingTableError(f"{self._folder.uri} holds {table} only in staged form")
         if self._folder.has(f"{table}.parquet"):
-            path = self._folder.path(f"{table}.parquet")
-            declared = read_declared(self.spark, path, table)
-            return self.spark.read.parquet(path) if self._keep_unknown_columns else declared
+            read = read_as_found if self._keep_unknown_columns else read_declared
+            return read(self.spark, self._folder.path(f"{table}.parquet"), table)
         if table in EXPORTS and self._folder.has(f"{table}.csv"):
             return read_export(self.spark, self._folder.path(f"{table}.csv"), EXPORTS[table])
         raise MissingTableError(f"The table {table} is missing from {self._folder.uri}")
@@ -64,9 +65,10 @@ class Dataset:
             return with_tenure(rows, self.as_of) if table == "employees" else rows
         return stage(table, self.raw(table), self.as_of)
 
-    def all_staged(self) -> dict[str, DataFrame]:
-        """The five exports, staged, by name."""
-        return {table: self.staged(table) for table in EXPORTS}
+    def all_staged(self, tables: Sequence[str] = tuple(EXPORTS)) -> dict[str, DataFrame]:
+        """The five exports or some of them, staged, by name. They are opened side by side."""
+        opened = run_together(self.spark, [partial(self.staged, table) for table in tables])
+        return dict(zip(tables, opened))
 
     @cached_property
     def employees(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,14 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     period: str | None = None
 
+    @property
+    def exports(self) -> list[str]:
+        """The staged tables that it depends on, directly or through the fact."""
+        behind = (ANALYTICS_TABLES[FACT].inputs if name == FACT else [name] for name in self.inputs)
+        return list(dict.fromkeys(chain.from_iterable(behind)))
+
     def build_alone(self, staged: Callable[[str], DataFrame]) -> DataFrame:
         """The rows, from the staged tables by name. Tallies stand in for the fact."""
-        staged = cache(staged)
         if self.inputs[0] != FACT:
             return self.build(*map(staged, self.inputs))
         sources = map(staged, ANALYTICS_TABLES[FACT].inputs)

@@ -1,17 +1,22 @@
 """An independent check of a refresh: the size of every table, counted from the written files."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rosterlake.concurrency import run_together
 from rosterlake.functions.parsing import quoted
-from rosterlake.operators.keyed import union_all
 from rosterlake.operators.summaries import local_table
 from rosterlake.plans.refresh import Refreshed
 from rosterlake.sources.layer import FORMATS, Layer
 
+_SCHEMA = (
+    "layer STRING, table_name STRING, file_format STRING, "
+    "row_count BIGINT, column_count INT, null_cells BIGINT"
+)
+
 
 def take_inventory(
     spark: SparkSession,
@@ -24,19 +29,13 @@ def take_inventory(
     ``roots`` maps each layer's name to its folder. The formats of one table must agree.
     """
     layers = {name: Layer(spark, root) for name, root in roots.items()}
-    tables, nulls = [], []
-    for number, (entry, file_format) in enumerate(product(report, formats)):
+
+    def measure(entry: Refreshed, file_format: str) -> tuple:
         rows = layers[entry.layer].read(entry.table_name, file_format)
-        tables.append((number, entry.layer, entry.table_name, file_format, len(rows.columns)))
-        in_row = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
-        nulls.append(rows.selectExpr(f"{number} AS number", f"{in_row} AS nulls"))
-
-    counts = union_all(nulls).groupBy("number")
-    counts = counts.agg(F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"))
-    schema = "number INT, layer STRING, table_name STRING, file_format STRING, column_count INT"
-    return (
-        local_table(spark, tables, schema)
-        .join(counts, "number", "left")
-        .fillna(0)
-        .select("layer", "table_name", "file_format", "row_count", "column_count", "null_cells")
-    )
+        nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
+        [(row_count, null_cells)] = rows.selectExpr("count(*)", f"sum({nulls})").collect()
+        size = row_count, len(rows.columns), null_cells or 0
+        return entry.layer, entry.table_name, file_format, *size
+
+    counts = [partial(measure, *written) for written in product(report, formats)]
+    return local_table(spark, run_together(spark, counts), _SCHEMA)

@@ -1,5 +1,7 @@
 """Parquet tables and Parquet landing folders."""
 
+from functools import cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,8 +19,27 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet with the declared schema of ``table``. Fails if the files lack a column."""
-    _require_columns(spark, path, table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows, declared = read_as_found(spark, path, table), _declared(table)
+    if rows.schema == declared:
+        return rows
+    return spark.read.schema(declared).parquet(path)
+
+
+def read_as_found(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet with the files' own schema. Fails if it lacks a declared column of ``table``.
+
+    An imposed schema would read that column as all null. A folder without files is an empty table.
+    """
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return spark.read.schema(_declared(table)).parquet(path)
+        raise
+    found = {name.lower() for name in rows.columns}
+    if missing := [name for name in _declared(table).names if name not in found]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows
 
 
 def read_arrivals(
@@ -30,20 +51,13 @@ def read_arrivals(
     """
     if not Folder(spark, path).exists():
         raise MissingTableError(f"The landing folder of {table} is missing: {path}")
-    _require_columns(spark, path, table)
+    read_as_found(spark, path, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def _require_columns(spark: SparkSession, path: str, table: str) -> None:
-    """Look at the files' own schema, since an imposed one reads an absent column as all null."""
-    try:
-        found = {name.lower() for name in spark.read.parquet(path).columns}
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
-        raise
-    if missing := [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in found]:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+@cache
+def _declared(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])

@@ -115,5 +115,5 @@ def age_vs_performance(
 def _publish(data: Dataset, name: str, output_dir: str | None) -> DataFrame:
     table = ANALYTICS_TABLES[name]
     layer = Layer(data.spark, output_folder(data.spark, output_dir))
-    layer.publish(name, table.build_alone(data.staged), table.order)
+    layer.publish(name, table.build_alone(data.all_staged(table.exports).get), table.order)
     return layer.read(name, order=table.order)
