@@ -6,10 +6,9 @@ manifest. A stop at any moment leaves the table as it was or as it should be. Ea
 one writer at a time.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,10 @@ MAX_LAYERS = 8
 # What ``read`` returns stays readable for this many further commits.
 KEPT_VERSIONS = 8
 
+# An appended table merges this many folders into one, unless they average a large file each.
+MERGE_EVERY = 16
+
 NO_BATCH = -1
-_BATCH_FOLDER = re.compile(r"batch_id=(\d+)")
 
 # In a layer of changes: the commit that wrote a row, and whether it only names a replaced key.
 _LAYER_COLUMNS = StructType().add("_layer", "long").add("_replaces", "boolean")
@@ -295,29 +296,57 @@ class StoredTable(_ManifestTable):
         return {name: self._folder.first_file_in(name) for name in folders}
 
 
+class _Run(NamedTuple):
+    """Consecutive micro-batches in one folder, the partitions they hold, and how often merged."""
+
+    first: int
+    last: int
+    holds: list[int] | None
+    merges: int = 0
+
+    @property
+    def folder(self) -> str:
+        return f"batch_id={self.first}_{self.last}" if self.merges else f"batch_id={self.first}"
+
+
 class AppendTable(_ManifestTable):
     """A table that grows by one folder per micro-batch, and ignores a batch it already has.
 
-    With ``index_by``, a partitioning, it notes which partitions each batch holds, so that a read
-    of some of them opens no other batch.
+    Every ``merge_every`` small folders are copied into one, and so are the copies in turn, so a
+    read opens few folders however many small batches came. The originals stay for their readers.
+
+    With ``index_by``, a partitioning, it notes which partitions each folder holds, so that a read
+    of some of them opens no other folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, index_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        index_by: str | None = None,
+        merge_every: int = MERGE_EVERY,
+    ) -> None:
+        if merge_every < 2:
+            raise ValueError("It takes at least two folders to merge")
         super().__init__(spark, root)
         self._index_by = index_by
+        self._merge_every = merge_every
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id > self.batch_id:
-            stored = write_parquet(rows, self._folder.path(f"batch_id={batch_id}"))
-            index = self._manifest().get("index", {})
-            if self._index_by:
-                held = stored.selectExpr(self._index_by).distinct().collect()
-                index[str(batch_id)] = sorted(row[0] for row in held)
-            self._commit(schema=rows.schema.jsonValue(), batch_id=batch_id, index=index)
-
-    def partitions_in(self, batch_id: int) -> list[int]:
-        """The partitions that an indexed batch holds."""
-        return self._manifest()["index"][str(batch_id)]
+        manifest = self._manifest()
+        if batch_id <= manifest.get("batch_id", NO_BATCH):
+            return
+        new = _Run(batch_id, batch_id, holds=None)
+        stored = write_parquet(rows, self._folder.path(new.folder))
+        if self._index_by:
+            held = stored.selectExpr(self._index_by).distinct().collect()
+            new = new._replace(holds=sorted(row[0] for row in held))
+        runs = [*self._merge_small(manifest), new]
+        self._commit(schema=rows.schema.jsonValue(), batch_id=batch_id, runs=runs)
+
+    def latest_partitions(self) -> list[int]:
+        """The partitions that the last batch of an indexed table holds."""
+        return self._runs(self._manifest())[-1].holds
 
     def read(
         self,
@@ -327,17 +356,42 @@ class AppendTable(_ManifestTable):
     ) -> DataFrame:
         """The rows of all committed batches, or of those ``after`` one and ``through`` another.
 
-        ``holding`` skips the batches that are known to have none of these partitions.
+        ``holding`` skips the folders that are known to have none of these partitions.
         """
-        manifest = self._manifest()
-        last = manifest.get("batch_id", NO_BATCH)
-        last = last if through is None else min(last, through)
-        names = (_BATCH_FOLDER.fullmatch(name) for name in self._folder.names())
-        batches = [found[1] for found in names if found and after < int(found[1]) <= last]
-        if holding is not None:
-            index = manifest.get("index", {})
-            batches = [batch for batch in batches if {*holding} & {*index.get(batch, holding)}]
-        return self._read_folders(manifest, [f"batch_id={batch}" for batch in batches])
+        manifest, folders = self._manifest(), []
+        through = manifest.get("batch_id", NO_BATCH) if through is None else through
+        for run in self._runs(manifest):
+            if holding is None or run.holds is None or {*holding} & {*run.holds}:
+                first, last = max(run.first, after + 1), min(run.last, through)
+                is_whole = (first, last) == (run.first, run.last)
+                parts = [run] if is_whole else self._single_batches(manifest, first, last)
+                folders += [part.folder for part in parts]
+        return self._read_folders(manifest, folders)
+
+    def _merge_small(self, manifest: dict[str, Any]) -> list[_Run]:
+        """The committed runs, with the latest ones merged if there are enough of one rank."""
+        runs, width = self._runs(manifest), self._merge_every
+        while len(latest := runs[-width:]) == width and len({run.merges for run in latest}) == 1:
+            rows = self._read_folders(manifest, [run.folder for run in latest])
+            if estimated_bytes(rows) > width * LARGE_FILE_BYTES:
+                break
+            held = [run.holds for run in latest]
+            holds = None if None in held else sorted(set().union(*held))
+            merged = _Run(latest[0].first, latest[-1].last, holds, latest[0].merges + 1)
+            write_parquet(rows.hint("rebalance"), self._folder.path(merged.folder))
+            runs[-width:] = [merged]
+        return runs
+
+    def _runs(self, manifest: dict[str, Any]) -> list[_Run]:
+        """The committed folders, oldest first. A manifest may give only the last batch's id."""
+        if "runs" in manifest:
+            return [_Run(*run) for run in manifest["runs"]]
+        return self._single_batches(manifest, 0, manifest.get("batch_id", NO_BATCH))
+
+    def _single_batches(self, manifest: dict[str, Any], first: int, last: int) -> list[_Run]:
+        index = manifest.get("index", {})
+        batches = (_Run(batch, batch, index.get(str(batch))) for batch in range(first, last + 1))
+        return [batch for batch in batches if self._folder.has(batch.folder)]
 
 
 def _live(manifest: dict[str, Any]) -> dict[str, list[str]]:

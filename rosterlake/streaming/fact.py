@@ -49,7 +49,7 @@ class LiveFact(LiveTable):
             return
         self._arrivals.append(batch, batch_id)
         batch = self._arrivals.read(through=batch_id, after=batch_id - 1)
-        months = self._arrivals.partitions_in(batch_id)
+        months = self._arrivals.latest_partitions()
         earlier = self._arrivals.read(through=batch_id - 1, holding=months).where(in_months(months))
         earlier = prefiltered(earlier, batch, REVIEW_KEY)
         new_kpis = batch.where("NOT is_review")

@@ -126,3 +126,41 @@ def test_a_batch_is_appended_once_and_only_when_committed(spark, tmp_path, rows)
     table.append(rows((2, "b")), 1)
     assert content(table) == [(1, "a"), (2, "b")]
     assert content(table, 0) == [(1, "a")]
+
+
+def test_small_batches_are_merged_and_any_range_of_them_still_reads(spark, tmp_path, rows):
+    table = AppendTable(spark, str(tmp_path), index_by="slot", merge_every=2)
+    batches = [0, 1, 3, 4, 5, 8]
+    table.append(rows((0, "a")), 0)
+    early_reader = table.read()
+    for batch_id in batches[1:]:
+        table.append(rows((batch_id, "a")), batch_id)
+
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"batch_id=0_4", "batch_id=5", "batch_id=8"}
+    assert content(table) == [(batch_id, "a") for batch_id in batches]
+    assert sorted(tuples(table.read(through=3, after=0))) == [(1, "a"), (3, "a")]
+    assert (3, "a") in tuples(table.read(holding=[3]))
+    assert tuples(table.read(holding=[5])) == [(5, "a")]
+    assert table.latest_partitions() == [8]
+    assert tuples(early_reader) == [(0, "a")]
+
+
+def test_a_stop_during_a_merge_neither_loses_nor_repeats_a_batch(spark, tmp_path, rows):
+    table = AppendTable(spark, str(tmp_path), merge_every=2)
+    for batch_id in range(2):
+        table.append(rows((batch_id, "a")), batch_id)
+    with stop_at_call(Folder, "write_json"), pytest.raises(Stopped):
+        table.append(rows((2, "lost")), 2)
+    assert content(table) == [(0, "a"), (1, "a")]
+    table.append(rows((2, "a")), 2)
+    assert content(table) == [(0, "a"), (1, "a"), (2, "a")]
+
+
+def test_a_manifest_that_names_only_its_last_batch_is_carried_on(spark, tmp_path, rows):
+    rows((1, "a")).write.parquet(f"{tmp_path}/batch_id=1")
+    manifest = {"version": 1, "batch_id": 1, "schema": rows().schema.jsonValue()}
+    Folder(spark, str(tmp_path)).write_json("_manifest_1.json", manifest)
+    table = AppendTable(spark, str(tmp_path))
+    table.append(rows((2, "b")), 2)
+    assert content(table) == [(1, "a"), (2, "b")]
