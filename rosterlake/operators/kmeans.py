@@ -24,6 +24,9 @@ _STARTS = 30
 _MAX_PASSES = 100
 _SETTLED = 1e-3
 
+# Squared distances that differ by less than this share are a tie.
+_TIE = 1e-8
+
 
 def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int, seed: int) -> np.ndarray:
     """The ``k`` centres, one per row. ``points`` must not be empty, and is read once per pass."""
@@ -42,41 +45,54 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int, seed: int
     random = np.random.default_rng(seed)
     starts = [_fit_grid(np.column_stack(positions), weights, k, random) for _ in range(_STARTS)]
     centres = min(starts, key=lambda start: start[0])[1]
+    sizes = np.zeros(k)
     for _ in range(_MAX_PASSES):
-        previous, centres = centres, _refine(points, coordinates, centres)
+        previous = centres
+        centres, sizes = _refine(points, coordinates, centres, sizes)
         if _has_settled(previous, centres):
             return centres
     raise RosterlakeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
-def nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``number``."""
+def nearest(
+    coordinates: Sequence[str], centres: np.ndarray, sizes: np.ndarray | None = None
+) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``number``.
+
+    A tie goes to the cluster with the least of the ``sizes``, which lowers the summed distance,
+    and then to the first. Rounding noise, which varies with the partitioning, does not decide it.
+    """
+    sizes = np.zeros(len(centres)) if sizes is None else sizes
+    handicaps = (1 + _TIE * sizes.argsort(kind="stable").argsort()).tolist()
     options = []
-    for number, centre in enumerate(centres.tolist()):
+    for number, (centre, handicap) in enumerate(zip(centres.tolist(), handicaps)):
         distance = " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(coordinates, centre))
-        options.append(f"struct({distance} AS distance, {number} AS number)")
+        options.append(f"struct(({distance}) * {handicap!r}D AS distance, {number} AS number)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _refine(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its points, and an unused one to the worst served point."""
+def _refine(
+    points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cluster's mean and size. An unused centre moves to the worst served point."""
     clusters = (
-        points.withColumn("nearest", nearest(coordinates, centres))
+        points.withColumn("nearest", nearest(coordinates, centres, sizes))
         .groupBy("nearest.number")
         .agg(
+            F.count("*").alias("size"),
             F.array(*map(F.avg, coordinates)).alias("mean"),
             F.max(F.array("nearest.distance", *coordinates)).alias("farthest"),
         )
         .collect()
     )
-    moved = centres.copy()
+    moved, sizes = centres.copy(), np.zeros(len(centres))
     for cluster in clusters:
-        moved[cluster.number] = cluster.mean
+        moved[cluster.number], sizes[cluster.number] = cluster.mean, cluster.size
     unused = set(range(len(centres))) - {cluster.number for cluster in clusters}
     distance, *position = max(cluster.farthest for cluster in clusters)
     if unused and distance > NOISE**2:
         moved[min(unused)] = position
-    return moved
+    return moved, sizes
 
 
 def _has_settled(previous: np.ndarray, centres: np.ndarray) -> bool:

@@ -196,8 +196,9 @@ def test_store_segments(spark, data_dir, tmp_path):
     assert_same_rows(again, segmented)
 
 
-def test_all_segments_are_used_when_one_store_dwarfs_the_rest(spark):
-    waste = {f"S{number}": float(number) for number in range(30)} | {"slip": 1e7}
+@pytest.mark.parametrize("slip", [1e6, 1e7, 3e7])
+def test_all_segments_are_used_when_one_store_dwarfs_the_rest(spark, slip):
+    waste = {f"S{number}": float(number) for number in range(30)} | {"slip": slip}
     alike = dict.fromkeys(SERVICE, 1.0)
     rows = [alike | {"store_id": store, "waste_percentage": pct} for store, pct in waste.items()]
     stores = staged(spark, "stores", [{"store_id": store} for store in waste])
