@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.parsing import quoted
 from rosterlake.operators.keyed import unused_name
 
 # The share of the rows that is looked at to lay out a join. Results never depend on the sample.
@@ -18,6 +20,8 @@ _PIECES_PER_TASK = 4
 # Fewer sightings than this say nothing about a key's share.
 _LEAST_SIGHTINGS = 5
 
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str = "true"
@@ -44,7 +48,7 @@ def join_salted(
     how: str,
     condition: str = "true",
     *,
-    spread_by: Sequence[str] = ("*",),
+    spread_by: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """``join_null_safe`` of rows with a lookup, cutting hot keys into pieces.
@@ -54,8 +58,9 @@ def join_salted(
     are copied. Adaptive execution alone can miss such a key, because it goes by bytes and
     repeated values compress well.
 
-    A row's piece is a hash of its ``spread_by`` columns, so a retried task makes the same choice.
-    ``skewed_like`` is a cheaper table with the same hot keys to take the sample from.
+    A row's piece is a hash of its ``spread_by`` columns, by default all that can be hashed, so a
+    retried task makes the same choice. ``skewed_like`` is a cheaper table with the same hot keys
+    to take the sample from.
     """
     if is_broadcast_size(lookup):
         return join_null_safe(rows, lookup, keys, how, condition)
@@ -67,7 +72,7 @@ def with_salt(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str] = ("*",),
+    spread_by: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The two sides and the keys of ``join_salted``, each with a salt added if any key is hot."""
@@ -75,7 +80,8 @@ def with_salt(
     if pieces is None:
         return rows, lookup, list(keys)
     salt = unused_name("_salt", rows, lookup)
-    own_piece = F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)).otherwise(0)
+    own_hash = F.hash(*(spread_by or _hashable_columns(rows)))
+    own_piece = F.when(pieces > 1, F.pmod(own_hash, pieces)).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     return rows.withColumn(salt, own_piece), lookup.withColumn(salt, every_piece), [*keys, salt]
 
@@ -99,6 +105,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """Spark refuses to hash maps and variants, at any depth."""
+    return [quoted(name) for name, sql_type in rows.dtypes if not _UNHASHABLE.search(sql_type)]
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """How many pieces a row's key needs, as a power of two. None if no key needs more than one."""
     all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
