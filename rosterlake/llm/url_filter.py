@@ -59,7 +59,8 @@ def judge_urls(
         .agg(F.max("precedence").alias("winner"))
         .select(*_ADDRESS, "winner.rule", "winner.verdict")
     )
-    judged = join_salted(addressed, store(decided), _ADDRESS, "left", spread_by=["page_id", "url"])
+    narrow = [name for name in ("page_id", "url") if name in pages.columns]
+    judged = join_salted(addressed, store(decided), _ADDRESS, "left", spread_by=narrow)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
