@@ -1,93 +1,232 @@
 """Checking JSON values against JSON Schemas that are data too, with Spark's own functions.
 
-The keywords understood are ``type``, ``enum``, ``minimum``, ``maximum``, ``required``,
-``properties``, ``additionalProperties`` and ``items``, at any depth, and the schema ``false``.
-Others, such as ``$ref`` and ``pattern``, are not checked.
+These are understood at any depth, as are the schemas ``true`` and ``false``:
+
+* Any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and a ``$ref``
+  to a named part of the same schema, which may be recursive.
+* Numbers: ``minimum``, ``maximum``, their exclusive forms, and ``multipleOf``.
+* Strings: ``minLength``, ``maxLength`` and ``pattern``, which must be a Java regular expression.
+* Arrays: ``items``, ``minItems``, ``maxItems`` and ``uniqueItems``.
+* Objects: ``properties``, ``additionalProperties``, ``required``, ``minProperties`` and
+  ``maxProperties``.
+
+Any other constraint that applies to a value is reported as unchecked, so nothing passes unseen.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT = "MAP<STRING, VARIANT>"
 _ARRAY = "ARRAY<VARIANT>"
+_EXACT = "DECIMAL(38, 18)"
+
+# A finding is a fault of its scope unless the number of its options without a fault lies between
+# least and most. Each option of a choice has a scope of its own.
+_FINDINGS = (
+    "ARRAY<STRUCT<scope: BIGINT, text: STRING, options: ARRAY<BIGINT>, least: INT, most: INT>>"
+)
+_OUTERMOST_SCOPE = 0
 
 # The JSON type of a value, by the first character of its text. Any other starts a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# Each choice's fault, and the least and most options that may fit.
+_CHOICES = {
+    "anyOf": ("no_option_fits", 1, 2**31 - 1),
+    "oneOf": ("not_exactly_one_fits", 1, 1),
+    "not": ("not_allowed", 0, 0),
+}
+
+_UNCHECKED = (
+    "$dynamicRef",
+    "contains",
+    "dependencies",
+    "dependentRequired",
+    "dependentSchemas",
+    "if",
+    "patternProperties",
+    "prefixItems",
+    "propertyNames",
+    "unevaluatedItems",
+    "unevaluatedProperties",
+)
+
 
 def violations(value: Column, schema: Column) -> Column:
     """What the variant ``value`` gets wrong, as an array of texts like ``wrong_type $.a[0]``.
 
-    The value is walked one level of nesting at a time, as deep as the schema can reach.
+    Pairs of a part of the value and a schema for it are visited one level at a time. A null
+    schema allows everything.
     """
 
     def visit(state: Column, _: Column) -> Column:
         nodes = state["nodes"]
-        found = F.concat(state["found"], F.flatten(F.transform(nodes, _faults)))
-        return _state(F.flatten(F.transform(nodes, _children)), found)
+        found = F.flatten(F.transform(nodes, partial(_findings, schema)))
+        deeper = F.flatten(F.transform(nodes, partial(_children, schema)))
+        advanced = _state(deeper, F.concat(state["found"], found))
+        return F.when(F.size(nodes) > 0, advanced).otherwise(state)
+
+    def containers(variant: Column) -> Column:
+        return F.regexp_count(F.to_json(variant), F.lit(r"[\[{]"))
 
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = _state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("ARRAY<STRING>"))
-    return F.aggregate(levels, start, visit, lambda state: state["found"])
+    # Through references, the whole schema can apply again at each depth of the value.
+    rounds = F.when(F.to_json(schema).contains('"$ref"'), containers(value) + 1).otherwise(1)
+    levels = F.sequence(F.lit(0), F.coalesce(containers(schema) * rounds, F.lit(0)))
+    root = _node(F.lit("$"), value, schema, F.lit(_OUTERMOST_SCOPE).cast("long"))
+    start = _state(F.array(root), F.array().cast(_FINDINGS))
+    return F.aggregate(levels, start, visit, lambda state: _settle(state["found"]))
 
 
 def _state(nodes: Column, found: Column) -> Column:
     return F.struct(nodes.alias("nodes"), found.alias("found"))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
-
-
-def _keyword(node: Column, name: str, sql_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", sql_type)
+def _node(
+    path: Column, value: Column, schema: Column, scope: Column, followed: Column | None = None
+) -> Column:
+    """A value with the ``keywords`` of a schema, and the references ``followed`` at this value."""
+    nothing_fits = F.create_map(F.lit("not"), F.lit(True).cast("variant"))
+    keywords = F.coalesce(
+        schema.try_cast(_OBJECT), F.when(F.to_json(schema) == "false", nothing_fits)
+    )
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        keywords.alias("keywords"),
+        scope.alias("scope"),
+        (F.array().cast("ARRAY<STRING>") if followed is None else followed).alias("followed"),
+    )
 
 
 def _or_empty(items: Column) -> Column:
     return F.coalesce(items, F.array())
 
 
-def _children(node: Column) -> Column:
-    """The members and elements of a node's value for which its schema has a schema."""
+def _children(root: Column, node: Column) -> Column:
+    """The nodes of the next level: members, elements, and further schemas for the same value."""
+    path, value, keywords, scope = (node[name] for name in ("path", "value", "keywords", "scope"))
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "VARIANT"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+    def members(declared: Column) -> Column:
+        def member(entry: Column) -> Column:
+            schema = F.coalesce(declared[entry["key"]], keywords["additionalProperties"])
+            return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema, scope)
+
+        return F.transform(F.map_entries(value.try_cast(_OBJECT)), member)
 
     def element(item: Column, index: Column) -> Column:
-        path = F.format_string("%s[%d]", node["path"], index)
-        return _node(path, item, _keyword(node, "items", "VARIANT"))
-
-    members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
-    elements = F.transform(node["value"].try_cast(_ARRAY), element)
-    children = _or_empty(F.coalesce(members, elements))
-    return F.filter(children, lambda child: child["schema"].isNotNull())
-
-
-def _faults(node: Column) -> Column:
-    """What is wrong with a node itself, leaving its children aside."""
-    text = F.to_json(node["value"])
-    cases = (F.when(text.startswith(first), name) for first, name in _TYPES.items())
-    kind = F.coalesce(*cases, F.lit("number"))
-    number = F.when(kind == "number", node["value"].try_cast("double"))
-    kinds = F.array(kind, F.when(number == F.rint(number), "integer").otherwise(kind))
-    allowed = F.coalesce(
-        _keyword(node, "type", "ARRAY<STRING>"), F.array(_keyword(node, "type", "STRING"))
+        return _node(F.concat(path, F.lit("["), index, F.lit("]")), item, keywords["items"], scope)
+
+    def part(schema: Column) -> Column:
+        return _node(path, value, schema, scope, node["followed"])
+
+    pointer = keywords["$ref"].try_cast("string")
+    followed = F.array_append(node["followed"], pointer)
+    referred = _node(path, value, _resolve(root, pointer), scope, followed)
+    groups = (
+        F.flatten(F.transform(F.array(keywords["properties"].try_cast(_OBJECT)), members)),
+        F.transform(value.try_cast(_ARRAY), element),
+        F.transform(keywords["allOf"].try_cast(_ARRAY), part),
+        F.when(~F.array_contains(node["followed"], pointer), F.array(referred)),
+        *(_options(node, choice) for choice in _CHOICES),
     )
-    options = F.transform(_keyword(node, "enum", _ARRAY), lambda option: F.to_json(option))
+    return F.filter(F.concat(*map(_or_empty, groups)), lambda child: child["keywords"].isNotNull())
+
+
+def _resolve(root: Column, pointer: Column) -> Column:
+    """The part of the schema that a pointer like ``#/$defs/point`` names, or null."""
+
+    def step(schema: Column, name: Column) -> Column:
+        name = F.replace(F.replace(name, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return schema.try_cast(_OBJECT)[name]
+
+    names = F.regexp_extract_all(pointer, F.lit("/([^/]*)"))
+    return F.when(pointer.rlike("^#(/|$)"), F.aggregate(names, root, step))
+
+
+def _options(node: Column, choice: str) -> Column:
+    """One node for each schema of a choice, each in a scope of its own."""
+
+    def option(schema: Column, index: Column) -> Column:
+        scope = F.xxhash64(node["scope"], index, F.to_json(schema), F.to_json(node["value"]))
+        return _node(node["path"], node["value"], schema, scope, node["followed"])
+
+    setting = node["keywords"][choice]
+    schemas = F.array_compact(F.array(setting)) if choice == "not" else setting.try_cast(_ARRAY)
+    return F.transform(schemas, option)
+
+
+def _findings(root: Column, node: Column) -> Column:
+    """What is wrong with a node itself, and the choices that wait for the nodes below it."""
+
+    def finding(text: Column, options: Column, least: int, most: int) -> Column:
+        return F.struct(node["scope"], text, options, F.lit(least), F.lit(most))
+
+    def faults_of(entry: Column) -> Column:
+        return _faults(root, node["path"], node["value"], entry["key"], entry["value"])
+
+    texts = F.flatten(F.transform(F.map_entries(node["keywords"]), faults_of))
+    groups = [F.transform(texts, lambda text: finding(text, F.array(), 1, 1))]
+    for choice, (fault, least, most) in _CHOICES.items():
+        text = F.concat_ws(" ", F.lit(fault), node["path"])
+        waiting = finding(text, _options(node, choice)["scope"], least, most)
+        groups.append(F.when(node["keywords"][choice].isNotNull(), F.array(waiting)))
+    return F.concat(*(_or_empty(group.cast(_FINDINGS)) for group in groups))
+
+
+def _faults(root: Column, path: Column, value: Column, keyword: Column, setting: Column) -> Column:
+    """The texts of the faults that one keyword finds in a value."""
+    text = F.to_json(value)
+    kinds = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
+    kind = F.coalesce(kinds[F.substring(text, 1, 1)], F.lit("number"))
+    number, exact = (F.when(kind == "number", value.try_cast(to)) for to in ("double", _EXACT))
+    string = F.when(kind == "string", value.try_cast("string"))
+    items = F.transform(value.try_cast(_ARRAY), lambda item: F.to_json(item))
+    names = F.map_keys(value.try_cast(_OBJECT))
+
+    bound, word = setting.try_cast("double"), setting.try_cast("string")
+    words = F.coalesce(setting.try_cast("ARRAY<STRING>"), F.array(word))
+    is_integer = F.array_contains(words, "integer") & (number == F.rint(number)).eqNullSafe(True)
+    listed = F.transform(setting.try_cast(_ARRAY), lambda option: F.to_json(option))
+    has_repeats = F.size(F.array_distinct(items)) < F.size(items)
     tests = {
-        "not_allowed": F.to_json(node["schema"]) == "false",
-        "wrong_type": ~F.arrays_overlap(allowed, kinds),
-        "not_in_enum": ~F.array_contains(options, text),
-        "too_small": number < _keyword(node, "minimum", "DOUBLE"),
-        "too_large": number > _keyword(node, "maximum", "DOUBLE"),
+        "type": ("wrong_type", ~(F.array_contains(words, kind) | is_integer)),
+        "enum": ("not_in_enum", ~F.array_contains(listed, text)),
+        "const": ("not_in_enum", F.to_json(setting) != text),
+        "minimum": ("too_small", number < bound),
+        "maximum": ("too_large", number > bound),
+        "exclusiveMinimum": ("too_small", number <= bound),
+        "exclusiveMaximum": ("too_large", number >= bound),
+        "multipleOf": ("not_a_multiple", F.try_mod(exact, setting.try_cast(_EXACT)) != 0),
+        "minLength": ("too_short", F.length(string) < bound),
+        "maxLength": ("too_long", F.length(string) > bound),
+        "pattern": ("pattern_mismatch", ~F.regexp_like(string, word)),
+        "minItems": ("too_short", F.array_size(items) < bound),
+        "maxItems": ("too_long", F.array_size(items) > bound),
+        "uniqueItems": ("repeated_items", (word == "true") & has_repeats),
+        "minProperties": ("too_short", F.array_size(names) < bound),
+        "maxProperties": ("too_long", F.array_size(names) > bound),
+        "items": ("unchecked_items", listed.isNotNull()),
+        "$ref": ("unchecked_$ref", _resolve(root, word).isNull()),
     }
-    own = [
-        F.when(fails, F.concat(F.lit(f"{name} "), node["path"])) for name, fails in tests.items()
-    ]
-
-    present = F.map_keys(node["value"].try_cast(_OBJECT))
-    absent = F.array_except(_keyword(node, "required", "ARRAY<STRING>"), present)
-    missing = F.transform(absent, lambda name: F.format_string("missing %s.%s", node["path"], name))
-    return F.filter(F.concat(F.array(*own), _or_empty(missing)), lambda fault: fault.isNotNull())
+    fault = F.when(keyword.isin(*_UNCHECKED), F.concat(F.lit("unchecked_"), keyword))
+    for tested, (name, fails) in tests.items():
+        fault = fault.when(keyword == tested, F.when(fails, name))
+
+    absent = F.array_except(setting.try_cast("ARRAY<STRING>"), names)
+    missing = F.transform(absent, lambda name: F.format_string("missing %s.%s", path, name))
+    single = F.array_compact(F.array(F.concat(fault, F.lit(" "), path)))
+    return F.when(keyword == "required", _or_empty(missing)).otherwise(single)
+
+
+def _settle(findings: Column) -> Column:
+    """Decide the choices from the innermost outwards, and give the faults that then remain."""
+
+    def decide(faults: Column, finding: Column) -> Column:
+        fitting = F.size(F.array_except(finding["options"], faults["scope"]))
+        is_met = fitting.between(finding["least"], finding["most"])
+        return F.when(is_met, faults).otherwise(F.concat(F.array(finding), faults))
+
+    faults = F.aggregate(F.reverse(findings), F.array().cast(_FINDINGS), decide)
+    return F.filter(faults, lambda fault: fault["scope"] == _OUTERMOST_SCOPE)["text"]

@@ -171,6 +171,65 @@ def test_schemas_are_checked_at_any_depth(spark):
         ([], {"type": "object", "required": ["a"]}, ["wrong_type $"]),
         ("anything", {}, []),
     ]
+    assert_violations(spark, cases)
+
+
+def test_bounds_apply_only_to_values_of_their_own_type(spark):
+    lengths = {"minLength": 2, "maxLength": 3, "minItems": 2, "maxItems": 3, "maxProperties": 1}
+    between = {"exclusiveMinimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.1}
+    cases = [
+        ("😀", lengths, ["too_short $"]),
+        ("abcd", lengths, ["too_long $"]),
+        ([1], lengths, ["too_short $"]),
+        ([1, 2, 3, 4], lengths, ["too_long $"]),
+        ({"a": 1, "b": 2}, lengths, ["too_long $"]),
+        ({}, {"minProperties": 1}, ["too_short $"]),
+        (["ab", [1, 2], 12345, None], {"items": lengths}, []),
+        (
+            [0, 0.3, 0.35, 1, "7"],
+            {"items": between},
+            ["too_small $[0]", "not_a_multiple $[2]", "too_large $[3]"],
+        ),
+        (["a1", "1a", 5], {"items": {"pattern": "^[a-z]"}}, ["pattern_mismatch $[1]"]),
+        ([{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], {"uniqueItems": True}, ["repeated_items $"]),
+        ([1, 1], {"uniqueItems": False}, []),
+        ([None, 0], {"items": {"const": None}}, ["not_in_enum $[1]"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_choices_are_decided_from_the_inside_out(spark):
+    optional = {"anyOf": [{"type": "array", "items": {"type": "integer"}}, {"type": "null"}]}
+    either = {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}
+    cases = [
+        ([[1], None, [1, "x"]], {"items": optional}, ["no_option_fits $[2]"]),
+        ([2, 6, 7], {"items": either}, ["not_exactly_one_fits $[1]", "not_exactly_one_fits $[2]"]),
+        ([2, 6], {"items": {"not": {"anyOf": [either, False]}}}, ["not_allowed $[0]"]),
+        (5, {"allOf": [{"minimum": 6}, True, {"maximum": 4}]}, ["too_small $", "too_large $"]),
+        (5, {"anyOf": [False, True]}, []),
+        (5, {"not": False}, []),
+        (5, False, ["not_allowed $"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_references_are_followed_and_nothing_passes_unchecked(spark):
+    link = {"properties": {"n": {"type": "integer"}, "next": {"$ref": "#/$defs/a~1b"}}}
+    chain, nested = {"$defs": {"a/b": link}, "$ref": "#/$defs/a~1b"}, {"n": "x"}
+    for _ in range(20):
+        nested = {"n": 1, "next": nested}
+    cases = [
+        (nested, chain, [f"wrong_type ${'.next' * 20}.n"]),
+        (1, {"allOf": [{"$ref": "#"}, {"$ref": "#"}]}, []),
+        (1, {"$ref": "#/$defs/absent"}, ["unchecked_$ref $"]),
+        (1, {"$ref": "other.json#/a"}, ["unchecked_$ref $"]),
+        ([1], {"contains": {"const": 2}, "description": "A note"}, ["unchecked_contains $"]),
+        ([1], {"items": [{"const": 2}]}, ["unchecked_items $"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def assert_violations(spark, cases):
     rows = [(json.dumps(value), json.dumps(schema)) for value, schema, _ in cases]
     found = local_table(spark, rows, "value STRING, schema STRING").select(
         violations(F.parse_json("value"), F.parse_json("schema")).alias("found")
