@@ -268,6 +268,9 @@ def test_a_planted_training_effect_is_told_apart_from_ability_and_season(spark):
 
 
 def test_k_means_fails_if_it_does_not_settle(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_refine", lambda points, coordinates, centres: centres + 1)
+    def drift(points, coordinates, centres, sizes):
+        return centres + 1, sizes
+
+    monkeypatch.setattr(kmeans, "_refine", drift)
     with pytest.raises(RosterlakeError, match="did not settle"):
         kmeans.fit_centres(spark.range(4).selectExpr("double(id) AS x"), ["x"], k=2, seed=0)
