@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import find_sorted, lists_by_owner, offsets_of, struct_of
-from rosterlake.llm.batches import small_batches, store_in_batches
 from rosterlake.llm.words import NON_SPACE, Words, chunks, indices_in, map_texts, split_words
 from rosterlake.operators.joins import join_salted
+from rosterlake.sources.workspace import store
 
 # The token that closes every text. No word can equal it, since words hold no white space.
 END = "\n"
@@ -157,8 +157,7 @@ class SuffixTreeModel:
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> Self:
         """Count over every ``text``: one pass for the vocabulary and one for each level."""
         texts = docs.select("text")
-        partial_counts = texts.mapInArrow(_count_tokens, "key STRING, count BIGINT")
-        vocabulary = store_in_batches(_summed(partial_counts))
+        vocabulary = store(_summed(texts.mapInArrow(_count_tokens, "key STRING, count BIGINT")))
         n_tokens, n_distinct = vocabulary.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
         frequent = F.col("count") >= max(growth.min_count, growth.min_share * n_tokens)
         is_short = F.octet_length("key") <= LONGEST_SYMBOL_BYTES
@@ -187,7 +186,7 @@ class SuffixTreeModel:
         A null or empty text is its end token alone. A model fitted on nothing scores 0.
         """
         partly = map_texts(self.tree.score_partly, "text", _PARTIAL_SCORE)
-        documents = store_in_batches(
+        documents = store(
             docs.select(F.struct(*carry).alias("carried"), partly.alias("partly")).select(
                 F.monotonically_increasing_id().alias("document"), "carried", "partly.*"
             )
@@ -304,5 +303,4 @@ def _summed(partial_counts: DataFrame) -> DataFrame:
 
 
 def _sorted_columns(counts: DataFrame) -> list[pa.Array]:
-    with small_batches(counts.sparkSession):
-        return [column.combine_chunks() for column in counts.toArrow().sort_by("key").columns]
+    return [column.combine_chunks() for column in counts.toArrow().sort_by("key").columns]
