@@ -13,6 +13,7 @@ These are understood at any depth, as are the schemas ``true`` and ``false``:
 Any other constraint that applies to a value is reported as unchecked, so nothing passes unseen.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column
@@ -39,6 +40,9 @@ _CHOICES = {
     "not": ("not_allowed", 0, 0),
 }
 
+# Most schemas have none of these, and so no nodes below them.
+_LEADING_ON = ("properties", "additionalProperties", "items", "allOf", "$ref", *_CHOICES)
+
 _UNCHECKED = (
     "$dynamicRef",
     "contains",
@@ -64,7 +68,8 @@ def violations(value: Column, schema: Column) -> Column:
     def visit(state: Column, _: Column) -> Column:
         nodes = state["nodes"]
         found = F.flatten(F.transform(nodes, partial(_findings, schema)))
-        deeper = F.flatten(F.transform(nodes, partial(_children, schema)))
+        parents = F.filter(nodes, partial(_has_any, _LEADING_ON))
+        deeper = F.flatten(F.transform(parents, partial(_children, schema)))
         advanced = _state(deeper, F.concat(state["found"], found))
         return F.when(F.size(nodes) > 0, advanced).otherwise(state)
 
@@ -100,6 +105,10 @@ def _node(
     )
 
 
+def _has_any(keywords: Iterable[str], node: Column) -> Column:
+    return F.exists(F.map_keys(node["keywords"]), lambda keyword: keyword.isin(*keywords))
+
+
 def _or_empty(items: Column) -> Column:
     return F.coalesce(items, F.array())
 
@@ -161,39 +170,43 @@ def _findings(root: Column, node: Column) -> Column:
     """What is wrong with a node itself, and the choices that wait for the nodes below it."""
 
     def finding(text: Column, options: Column, least: int, most: int) -> Column:
-        return F.struct(node["scope"], text, options, F.lit(least), F.lit(most))
+        about = node["scope"].alias("scope"), text.alias("text"), options.alias("options")
+        return F.struct(*about, F.lit(least).alias("least"), F.lit(most).alias("most"))
 
     def faults_of(entry: Column) -> Column:
         return _faults(root, node["path"], node["value"], entry["key"], entry["value"])
 
     texts = F.flatten(F.transform(F.map_entries(node["keywords"]), faults_of))
-    groups = [F.transform(texts, lambda text: finding(text, F.array(), 1, 1))]
+    faults = F.transform(texts, lambda text: finding(text, F.array().cast("ARRAY<BIGINT>"), 1, 1))
+    choices = []
     for choice, (fault, least, most) in _CHOICES.items():
         text = F.concat_ws(" ", F.lit(fault), node["path"])
         waiting = finding(text, _options(node, choice)["scope"], least, most)
-        groups.append(F.when(node["keywords"][choice].isNotNull(), F.array(waiting)))
-    return F.concat(*(_or_empty(group.cast(_FINDINGS)) for group in groups))
+        choices.append(F.when(node["keywords"][choice].isNotNull(), waiting))
+    with_choices = F.concat(faults, F.array_compact(F.array(*choices)))
+    return F.when(_has_any(_CHOICES, node), with_choices).otherwise(_or_empty(faults))
 
 
 def _faults(root: Column, path: Column, value: Column, keyword: Column, setting: Column) -> Column:
     """The texts of the faults that one keyword finds in a value."""
-    text = F.to_json(value)
+    # Spark sets up a new cast for every scalar variant, so going by the JSON texts is cheaper.
+    text, written = F.to_json(value), F.to_json(setting)
     kinds = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
     kind = F.coalesce(kinds[F.substring(text, 1, 1)], F.lit("number"))
-    number, exact = (F.when(kind == "number", value.try_cast(to)) for to in ("double", _EXACT))
+    number, exact = (F.when(kind == "number", text.try_cast(to)) for to in ("double", _EXACT))
     string = F.when(kind == "string", value.try_cast("string"))
     items = F.transform(value.try_cast(_ARRAY), lambda item: F.to_json(item))
     names = F.map_keys(value.try_cast(_OBJECT))
 
-    bound, word = setting.try_cast("double"), setting.try_cast("string")
-    words = F.coalesce(setting.try_cast("ARRAY<STRING>"), F.array(word))
-    is_integer = F.array_contains(words, "integer") & (number == F.rint(number)).eqNullSafe(True)
+    bound, word = written.try_cast("double"), setting.try_cast("string")
+    is_of_type = written.contains(F.concat(F.lit('"'), kind, F.lit('"')))
+    is_of_type |= written.contains('"integer"') & (number % 1).eqNullSafe(0)
     listed = F.transform(setting.try_cast(_ARRAY), lambda option: F.to_json(option))
     has_repeats = F.size(F.array_distinct(items)) < F.size(items)
     tests = {
-        "type": ("wrong_type", ~(F.array_contains(words, kind) | is_integer)),
+        "type": ("wrong_type", ~is_of_type),
         "enum": ("not_in_enum", ~F.array_contains(listed, text)),
-        "const": ("not_in_enum", F.to_json(setting) != text),
+        "const": ("not_in_enum", written != text),
         "minimum": ("too_small", number < bound),
         "maximum": ("too_large", number > bound),
         "exclusiveMinimum": ("too_small", number <= bound),
@@ -204,7 +217,7 @@ def _faults(root: Column, path: Column, value: Column, keyword: Column, setting:
         "pattern": ("pattern_mismatch", ~F.regexp_like(string, word)),
         "minItems": ("too_short", F.array_size(items) < bound),
         "maxItems": ("too_long", F.array_size(items) > bound),
-        "uniqueItems": ("repeated_items", (word == "true") & has_repeats),
+        "uniqueItems": ("repeated_items", (written == "true") & has_repeats),
         "minProperties": ("too_short", F.array_size(names) < bound),
         "maxProperties": ("too_long", F.array_size(names) > bound),
         "items": ("unchecked_items", listed.isNotNull()),
@@ -214,7 +227,7 @@ def _faults(root: Column, path: Column, value: Column, keyword: Column, setting:
     for tested, (name, fails) in tests.items():
         fault = fault.when(keyword == tested, F.when(fails, name))
 
-    absent = F.array_except(setting.try_cast("ARRAY<STRING>"), names)
+    absent = F.filter(setting.try_cast("ARRAY<STRING>"), lambda one: ~F.array_contains(names, one))
     missing = F.transform(absent, lambda name: F.format_string("missing %s.%s", path, name))
     single = F.array_compact(F.array(F.concat(fault, F.lit(" "), path)))
     return F.when(keyword == "required", _or_empty(missing)).otherwise(single)
