@@ -8,6 +8,7 @@ of the graph. That takes O(log n) passes, each over a smaller graph than the las
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import join_salted
 from rosterlake.sources.workspace import store
 
 
@@ -20,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = store(_simplified(edges))
     while not edges.isEmpty():
         merges.append(store(_choose_leaders(edges, seed=len(merges))))
-        edges = store(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        half_renamed = _renamed(edges, "a", merges[-1])
+        edges = store(_simplified(_renamed(half_renamed, "b", merges[-1], skewed_like=edges)))
 
     if not merges:
         return edges.selectExpr("a AS node", "a AS component")
@@ -41,11 +43,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("leader")["id"].alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace each node in a column with the one it merged into, if any."""
-    targets = merges.selectExpr("node AS merged", "component AS merged_into")
+def _renamed(
+    rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Replace each node in a column with the one it merged into, if any. Hubs are spread out."""
+    targets = merges.selectExpr(f"node AS {column}", "component AS merged_into")
     return (
-        rows.join(targets, F.expr(f"{column} = merged"), "left")
+        join_salted(rows, targets, [column], "left", skewed_like=skewed_like)
         .withColumn(column, F.coalesce("merged_into", column))
-        .drop("merged", "merged_into")
+        .drop("merged_into")
     )

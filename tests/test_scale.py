@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.dataset import Dataset
 from rosterlake.errors import RosterlakeError
+from rosterlake.operators.components import connected_components
 from rosterlake.operators.joins import join_null_safe
 from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
 from rosterlake.registry import batch_queries
@@ -106,6 +107,17 @@ def test_a_view_built_alone_shuffles_the_reviews_once(spark, messy, name):
         assert_same_rows(view, by_sql(messy, name.removeprefix("v_")))
 
 
+def test_the_hub_of_a_network_is_spread_over_tasks(spark):
+    nodes = spark.range(20_000)
+    hub = nodes.orderBy(F.xxhash64(F.lit(0), "id")).first()["id"]
+    spokes = nodes.selectExpr(f"{hub}L AS a", "id AS b")
+    tail = spark.range(19_999, 20_003).selectExpr("id AS a", "id + 1 AS b")
+    with temporary_settings(spark, LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        network = connected_components(spokes.union(tail))
+        assert largest_share(network) < 0.1
+        assert [row["count"] for row in network.groupBy("component").count().collect()] == [20_004]
+
+
 def test_a_join_back_to_group_totals_can_be_split(spark):
     rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     thresholds = {
