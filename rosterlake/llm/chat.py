@@ -27,18 +27,14 @@ def format_conversations(
     null part and the problem ``unplaced``.
     """
     messages = standard_messages(messages)
-    linked = link_tool_calls(messages, tools)
-    problems = linked.problems.where("conv_id IS NOT NULL AND turn IS NOT NULL").select(
-        "conv_id", "turn", F.concat_ws(": ", "call_id", "problem").alias("problem")
-    )
     parts = (
-        _entries(messages, linked)
-        .unionByName(problems, allowMissingColumns=True)
+        _entries(messages, link_tool_calls(messages, tools))
         .withColumn("part", F.expr(f"if(conv_id IS NULL, NULL, turn DIV {turns_per_part:d})"))
+        .where("part IS NOT NULL OR entry IS NOT NULL")
         .groupBy("conv_id", "part", F.expr("if(part IS NULL, entry, NULL)"))
         .agg(
             F.array_sort(F.collect_set("entry")).alias("entries"),
-            F.array_sort(F.collect_set("problem")).alias("found"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("found"),
         )
     )
     return parts.selectExpr(
@@ -53,10 +49,11 @@ def format_conversations(
 
 
 def _entries(messages: DataFrame, linked: LinkedCalls) -> DataFrame:
-    """Each message of the output as an ``entry`` that sorts into its place."""
+    """Each message of the output as an ``entry`` that sorts into its place, and ``problems``."""
     only_calls = "text IS NULL AND trim(ifnull(tool_calls, '')) NOT IN ('', 'null', '[]')"
     texts = messages.where(f"NOT ({IS_RESULT} OR {only_calls})")
-    calls = linked.calls.fillna(_LAST_STEP, "step")
+    texts = texts.selectExpr("*", "string(NULL) AS call_id", "array() AS problems")
+    calls, answers = (rows.fillna(_LAST_STEP, "step") for rows in (linked.calls, linked.answers))
     call = _json(
         arguments="arguments",
         depends_on="depends_on",
@@ -71,13 +68,17 @@ def _entries(messages: DataFrame, linked: LinkedCalls) -> DataFrame:
     answer = F.when(
         F.isnotnull("result"), _entry("step", "result", "call_id", result("result.text"))
     )
-    with_answer = F.array_compact(F.array(_entry("step", "call", "call_id", call), answer))
     tables = (
-        (texts, _entry(_TEXT_STEP, "text", "NULL", _json(content="text", role="role"))),
-        (calls, F.explode(with_answer)),
+        (texts, _entry(_TEXT_STEP, "text", "call_id", _json(content="text", role="role"))),
+        (calls, _entry("step", "call", "call_id", call)),
+        (answers, answer),
         (linked.stray_results, _entry(_LAST_STEP, "stray", "call_id", result("text"))),
+        (linked.unmet, F.lit(None)),
+    )
+    problems = F.expr("transform(problems, one -> concat_ws(': ', call_id, one)) AS problems")
+    return union_all(
+        rows.select("conv_id", "turn", entry.alias("entry"), problems) for rows, entry in tables
     )
-    return union_all(rows.select("conv_id", "turn", entry.alias("entry")) for rows, entry in tables)
 
 
 def _entry(step: int | str, kind: str, call_id: str, json: Column) -> Column:

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.json_schema import violations
-from rosterlake.operators.joins import is_broadcast_size, join_salted
-from rosterlake.operators.keyed import union_all
+from rosterlake.operators.joins import is_broadcast_size, join_salted, prefiltered
 from rosterlake.sources.workspace import store
 
 IS_RESULT = "role <=> 'tool'"
@@ -27,18 +26,22 @@ _WHERE = ("conv_id", "turn", "call_id")
 
 
 class LinkedCalls(NamedTuple):
-    """The tool use of some conversations. Every table has ``conv_id``, ``turn`` and ``call_id``.
+    """The tool use of some conversations, in tables that each take at most one join to read.
+
+    Every table has ``conv_id``, ``turn``, ``call_id`` and a list of ``problems``.
 
     Attributes:
-        calls: Each call's ``name``, ``arguments`` (a variant), ``depends_on``, its ``step`` within
-            its message (null behind a cycle) and the earliest ``result`` (``turn`` and ``text``).
+        calls: Each call's ``name``, ``arguments`` (a variant), ``depends_on`` and its ``step``
+            within its message, which is null behind a cycle.
+        answers: Each call's ``step`` and its earliest ``result`` (``turn`` and ``text``), if any.
         stray_results: The ``text`` of results that answer no call, or one that has an earlier one.
-        problems: One row per ``problem``.
+        unmet: The calls that depend on one that is neither in their message nor in an earlier turn.
     """
 
     calls: DataFrame
+    answers: DataFrame
     stray_results: DataFrame
-    problems: DataFrame
+    unmet: DataFrame
 
 
 def standard_messages(messages: DataFrame) -> DataFrame:
@@ -62,34 +65,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> LinkedCalls:
     """
     messages = standard_messages(messages)
     calls = store(_checked(_calls(messages), tools))
-    results = store(
-        messages.where(IS_RESULT)
-        .selectExpr("conv_id", "turn", "tool_call_id AS call_id", "text")
-        .distinct()
+    results = messages.where(IS_RESULT).selectExpr(
+        "conv_id", "turn", "tool_call_id AS call_id", "text"
     )
     ledger = _ledger(calls, results)
-
-    linked = join_salted(calls, ledger, _IDENTIFIER, "left", spread_by=["turn", "step"])
-    link_problems = _named(
-        missing_id="call_id IS NULL",
-        repeated_id="n_calls > 1",
-        dependency_cycle="step IS NULL",
-        missing_result="result IS NULL",
-        result_before_call="result.turn < turn",
-    )
-    all_problems = F.when(F.col("readable"), F.concat("problems", link_problems)).otherwise(
-        F.array(F.lit("malformed_calls"))
-    )
-    stray = (
-        join_salted(results, ledger, _IDENTIFIER, "left")
-        .where("ifnull(n_calls, 0) = 0 OR struct(turn, text) <> result")
-        .withColumn("problem", F.expr("if(n_calls > 0, 'repeated_result', 'result_without_call')"))
-    )
-    problems = [linked.withColumn("problem", F.explode(all_problems)), stray, _unmet(calls, ledger)]
     return LinkedCalls(
-        linked.select(*_WHERE, "name", "arguments", "depends_on", "step", "result"),
-        stray.select(*_WHERE, "text"),
-        union_all(table.select(*_WHERE, "problem") for table in problems),
+        calls.select(*_WHERE, "name", "arguments", "depends_on", "step", "problems"),
+        _answers(calls, ledger),
+        _strays(results, ledger),
+        _unmet(calls, ledger),
     )
 
 
@@ -142,7 +126,7 @@ def _in_steps(calls: Column) -> Column:
 
 
 def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Parse the ``arguments``, and list the ``problems`` that the tool's schema finds in them."""
+    """Parse the ``arguments``, and list the ``problems`` that a call has by itself."""
     schemas = store(
         tools.where("name IS NOT NULL")
         .groupBy("name")
@@ -152,10 +136,16 @@ def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
         {"parsed": F.try_parse_json("written"), "schema": F.try_parse_json("parameters")}
     )
     found = F.when(F.isnotnull("parsed"), violations(F.col("parsed"), F.col("schema")))
-    basic = _named(unknown_tool="parameters IS NULL", malformed_arguments="parsed IS NULL")
+    basic = _named(
+        missing_id="call_id IS NULL",
+        dependency_cycle="step IS NULL",
+        unknown_tool="parameters IS NULL",
+        malformed_arguments="parsed IS NULL",
+    )
+    problems = F.when(F.col("readable"), F.concat(basic, F.coalesce(found, F.array())))
     return parsed.withColumns(
         {
-            "problems": F.concat(basic, F.coalesce(found, F.array())),
+            "problems": problems.otherwise(F.array(F.lit("malformed_calls"))),
             "arguments": F.expr("ifnull(parsed, CAST(written AS VARIANT))"),
         }
     ).drop("written", "parsed", "schema", "parameters")
@@ -166,25 +156,55 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     mentions = calls.selectExpr(*_IDENTIFIER, "true AS is_call", "turn AS called_at").unionByName(
         results.selectExpr(*_IDENTIFIER, "struct(turn, text) AS result"), allowMissingColumns=True
     )
-    ledger = store(
+    return store(
         mentions.where("call_id IS NOT NULL")
         .groupBy(*_IDENTIFIER)
         .agg(
             F.count("is_call").alias("n_calls"),
+            F.count("result").alias("n_results"),
             F.min("called_at").alias("called_at"),
             F.min("result").alias("result"),
         )
     )
-    return ledger if is_broadcast_size(ledger) else ledger.hint("shuffle_hash")
+
+
+def _hash_join(rows: DataFrame, ledger: DataFrame, how: str, condition: str = "true") -> DataFrame:
+    built = ledger if is_broadcast_size(ledger) else ledger.hint("shuffle_hash")
+    return join_salted(rows, built, _IDENTIFIER, how, condition)
+
+
+def _answers(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Only the places of the calls are joined, so their arguments stay out of the shuffle."""
+    problems = _named(
+        repeated_id="n_calls > 1",
+        missing_result="result IS NULL",
+        result_before_call="result.turn < turn",
+    )
+    linked = _hash_join(calls.where("readable").select(*_WHERE, "step"), ledger, "left")
+    return linked.select(*_WHERE, "step", "result", problems.alias("problems"))
+
+
+def _strays(results: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Results are looked at again only for the ids that lack a call or have several results."""
+    doubtful = store(ledger.where("n_calls = 0 OR n_results > 1"))
+    surplus = _hash_join(results, doubtful, "inner", "n_calls = 0 OR struct(turn, text) <> result")
+    problem = "if(n_calls > 0, 'repeated_result', 'result_without_call')"
+    return (
+        surplus.unionByName(results.where("call_id IS NULL"), allowMissingColumns=True)
+        .selectExpr(*_WHERE, "text", f"array({problem}) AS problems")
+        .distinct()
+    )
 
 
 def _unmet(calls: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The calls that depend on one which is neither in their message nor in an earlier turn."""
-    needs = calls.selectExpr(
-        "conv_id", "turn", "call_id AS waiting", "explode(earlier_calls) AS call_id"
+    needs = store(
+        calls.selectExpr(
+            "conv_id", "turn", "call_id AS waiting", "explode(earlier_calls) AS call_id"
+        )
     )
-    return join_salted(needs, ledger, _IDENTIFIER, "left_anti", "called_at < turn").selectExpr(
-        "conv_id", "turn", "waiting AS call_id", "'unmet_dependency' AS problem"
+    needed = prefiltered(ledger, needs, _IDENTIFIER)
+    return _hash_join(needs, needed, "left_anti", "called_at < turn").selectExpr(
+        "conv_id", "turn", "waiting AS call_id", "array('unmet_dependency') AS problems"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.chat import format_conversations
 from rosterlake.llm.corpus import read_table
 from rosterlake.llm.json_schema import violations
+from rosterlake.llm.tool_calls import link_tool_calls
 from rosterlake.operators.summaries import local_table
 from rosterlake.session import temporary_settings
 from tests.llm.support import NO_BROADCASTS, uses_python, with_clashes
@@ -97,6 +98,25 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     ]
 
 
+def test_one_id_with_thousands_of_results_keeps_the_earliest_and_lists_the_rest(spark):
+    rows = [asks(1, 0, call("a"), call("b", "gone")), *[answers(1, 1, "b")] * 2]
+    rows += [answers(1, turn, "a", f"try {turn}") for turn in range(1, 3001)]
+    tools = local_table(spark, TOOLS, "name STRING, parameters STRING")
+    with temporary_settings(spark, NO_BROADCASTS):
+        linked = link_tool_calls(local_table(spark, rows, MESSAGES), tools)
+        assert_same_rows(tuples(linked.answers.select("result.text")), [("try 1",), ("ok",)])
+        assert sorted(tuples(linked.stray_results, "turn", "problems")) == [
+            (turn, ["repeated_result"]) for turn in range(2, 3001)
+        ]
+        assert tuples(linked.unmet) == [(1, 0, "b", ["unmet_dependency"])]
+        assert "ShuffledHashJoin" in linked.answers._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_unanswered_call_without_a_place_gives_one_row(spark):
+    rows = [asks(None, 0, call("a", "gone")), asks(1, None, call("a", "gone"))]
+    assert tuples(formatted(spark, rows), "n_calls", "problems") == [(1, ["unplaced"])] * 2
+
+
 def test_every_call_follows_the_results_it_needs(spark):
     chance, rows = random.Random(5), []
     for conv_id in range(40):
