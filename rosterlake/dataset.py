@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.concurrency import run_together
 from rosterlake.errors import MissingTableError
+from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
 from rosterlake.sources.csv_files import read_export
-from rosterlake.sources.filesystem import Folder
+from rosterlake.sources.filesystem import Folder, fingerprint
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.layouts import EXPORTS
 from rosterlake.sources.parquet_files import read_as_found, read_declared
@@ -30,7 +31,8 @@ class Dataset:
 
     Parquet is read with the declared schemas, unless ``keep_unknown_columns`` asks for the
     files' own. ``root`` may also be a staging layer, which saves parsing the exports again and
-    lets filters reach the Parquet scan. Either way, tenure runs to ``as_of``.
+    lets filters reach the Parquet scan. Either way, tenure runs to ``as_of``. If the analytics
+    layer lies in the same folder, or in ``analytics_dir``, its fact is used while it is current.
     """
 
     def __init__(
@@ -40,12 +42,14 @@ class Dataset:
         as_of: date = EXPORT_DAY,
         *,
         keep_unknown_columns: bool = False,
+        analytics_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.as_of = as_of
         self._keep_unknown_columns = keep_unknown_columns
         self._folder = Folder(spark, root)
         self._layer = Layer(spark, root)
+        self._analytics = Layer(spark, analytics_dir) if analytics_dir else self._layer
 
     def raw(self, table: str) -> DataFrame:
         """A table as it was delivered."""
@@ -102,8 +106,11 @@ class Dataset:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The employee-month fact."""
-        return fact_employee_monthly(self.reviews, self.kpis, self.employees)
+        """The employee-month fact: as published if that is current, or else joined anew."""
+        sources = self.reviews, self.kpis, self.employees
+        if self._has_current_fact():
+            return self._analytics.read(FACT)
+        return fact_employee_monthly(*sources)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -119,3 +126,10 @@ class Dataset:
     def uploads(self) -> DataFrame:
         """The CSV files that the sites sent, one per row."""
         return self.raw("upload_files")
+
+    def _has_current_fact(self) -> bool:
+        inputs = ANALYTICS_TABLES[FACT].inputs
+        if not (self._analytics.has(FACT) and all(map(self._layer.has, inputs))):
+            return False
+        staged = {table: fingerprint(self.spark, self._layer.path(table)) for table in inputs}
+        return self._analytics.is_current(FACT, staged)

@@ -15,7 +15,7 @@ from rosterlake.errors import (
     MissingColumnsError,
     MissingTableError,
 )
-from rosterlake.plans.catalog import ANALYTICS_TABLES, STAR_NAMES, VIEW_NAMES
+from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT, STAR_NAMES, VIEW_NAMES
 from rosterlake.plans.inventory import take_inventory
 from rosterlake.plans.refresh import (
     full_refresh,
@@ -184,3 +184,20 @@ def test_tenure_from_a_staging_layer_runs_to_the_day_asked_for(spark, messy, ref
     day = date(2030, 5, 6)
     from_layer = Dataset(spark, refreshed[0]["staging"], day).employees
     assert_same_rows(from_layer, Dataset(spark, messy, day).employees)
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_a_published_fact_is_read_until_its_inputs_change(spark, raw_dir, messy, tmp_path, apart):
+    staging = str(tmp_path / "staging")
+    analytics = str(tmp_path / "analytics") if apart else None
+    refresh_staging(spark, raw_dir, staging, EXPORT_DAY)
+    refresh_analytics(spark, staging, analytics or staging, tables=[FACT])
+
+    def is_read_back() -> bool:
+        fact = Dataset(spark, staging, analytics_dir=analytics).fact
+        assert_same_rows(fact, expected_rows(messy, FACT))
+        return all(f"{FACT}.parquet" in file for file in fact.inputFiles())
+
+    assert is_read_back()
+    refresh_staging(spark, raw_dir, staging, EXPORT_DAY, tables=["role_kpis"])
+    assert not is_read_back()
