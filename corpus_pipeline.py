@@ -6,14 +6,20 @@ and leave any others behind. A null text is an empty one, rows with null or repe
 by their own texts, and an empty table gives an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.errors import IncompleteTableError
 from rosterlake.llm import corpus, mixing
 from rosterlake.llm.corpus import DOCUMENT_COLUMNS, read_table
 from rosterlake.llm.decontamination import drop_contaminated
 from rosterlake.llm.quality_rules import apply_quality_rules
 from rosterlake.llm.simhash import drop_near_duplicates
+from rosterlake.session import build_session
+from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.workspace import output_folder, save
 
 
@@ -59,10 +65,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, start_at: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    ``start_at`` names a stage from which to go on, after a stop or with a new benchmark. It takes
+    what an earlier run of its predecessor left in ``output_dir``.
+
+    Raises:
+        IncompleteTableError: That predecessor did not finish.
+    """
     output_dir = output_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    names = [name for name, _ in STAGES]
+    first = names.index(start_at) if start_at else 0
+    if first == 0:
+        docs = read_table(spark, sf_dir, "documents")
+    elif Folder(spark, output_dir).has(f"{names[first - 1]}.parquet/_SUCCESS"):
+        docs = read_table(spark, output_dir, names[first - 1])
+    else:
+        raise IncompleteTableError(f"{output_dir} holds no whole result of {names[first - 1]}")
+    for name, stage in STAGES[first:]:
         docs = save(stage(spark, docs, sf_dir), name, output_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, and say how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets one Parquet table per stage")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="keep the stages before this one")
+    arguments = parser.parse_args(argv)
+    spark = spark or build_session()
+    run(spark, arguments.data_dir, arguments.output_dir, arguments.start_at)
+    for name, _ in STAGES:
+        print(f"{name:<16} {read_table(spark, arguments.output_dir, name).count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from rosterlake.errors import IncompleteTableError
+from rosterlake.llm.__main__ import main as write_report
 from rosterlake.llm.corpus import DOCUMENT_COLUMNS
 from rosterlake.operators.summaries import local_table
 from rosterlake.sources.workspace import save, store
@@ -43,6 +45,25 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder, tmp_p
     assert words["b"] / words["a"] == pytest.approx(2, rel=0.05)
 
 
+def test_a_run_goes_on_from_a_finished_stage_only(spark, folder, tmp_path, capsys):
+    with pytest.raises(IncompleteTableError, match="near_duplicates"):
+        corpus_pipeline.run(spark, folder, str(tmp_path), start_at="decontamination")
+
+    earlier = local_table(spark, [(1, "a short text", "en", "a"), (2, QUESTION, "en", "a")], SCHEMA)
+    for name, _ in corpus_pipeline.STAGES[:3]:
+        save(earlier, name, str(tmp_path))
+    corpus_pipeline.main([folder, str(tmp_path), "--start-at", "decontamination"], spark)
+    printed = capsys.readouterr().out.splitlines()
+    assert [int(line.split()[1]) for line in printed] == [2, 2, 2, 1, 1]
+    assert tuples(spark.read.parquet(f"{tmp_path}/mixing.parquet"), "doc_id") == [(1,)]
+
+
+def test_a_report_is_written_from_the_command_line(spark, folder, tmp_path):
+    write_report(["benchmark_contamination", folder, f"{tmp_path}/report"], spark)
+    contaminated = spark.read.parquet(f"{tmp_path}/report").where("contaminated")
+    assert tuples(contaminated, "doc_id") == [(103,)]
+
+
 def test_every_stage_takes_nulls_repeats_long_texts_and_extra_columns(spark, folder):
     good, long = (None, prose(1, 60), None, None, None), (1, prose(2, 200_000), "en", None, 7)
     rows = [good, good, long, (1, None, None, "a", None), (2, "", "en", "a", 0), (None,) * 5]
