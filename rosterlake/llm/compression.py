@@ -12,10 +12,11 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rosterlake.llm.arrays import struct_of
 from rosterlake.llm.labelled import LabelledSample, draw_sample
+from rosterlake.llm.model_files import load_arrays, save_arrays
 from rosterlake.llm.words import byte_sizes, map_texts
 
 # Texts are compressed in pieces. Otherwise a long text would become its own dictionary.
@@ -92,6 +93,16 @@ class CompressionClassifier:
         sizes, is_good = _held_out_sizes(sample, dictionary_bytes)
         return cls(dictionaries, _calibrate(sizes, is_good, np.take(sample.weights, is_good)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The classifier that ``save`` wrote."""
+        dictionaries, curve = (part.to_pylist() for part in load_arrays(spark, path).values())
+        return cls(Dictionaries(*dictionaries), Curve(*curve))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new ``path``. Its dictionaries quote the training texts."""
+        save_arrays(spark, path, dictionaries=self.dictionaries, curve=np.array(self.curve, float))
+
     def judge(self, text: Column | str = "text") -> Column:
         """A struct of ``score`` (the chance of good quality) and the measures behind it.
 

@@ -18,10 +18,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import find_sorted, lists_by_owner, offsets_of, struct_of
+from rosterlake.llm.model_files import load_arrays, save_arrays
 from rosterlake.llm.words import NON_SPACE, Words, chunks, indices_in, map_texts, split_words
 from rosterlake.operators.joins import join_salted
 from rosterlake.sources.workspace import store
@@ -176,6 +177,27 @@ class SuffixTreeModel:
             tree = replace(tree, levels=(*tree.levels, _grow(above, tested, keys, counts, growth)))
         return cls(tree, vocabulary.where(~is_symbol), n_tokens, n_distinct)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` wrote."""
+
+        def level(depth: int) -> Level:
+            arrays = load_arrays(spark, f"{path}/level_{depth}")
+            return Level(**{name: np.asarray(values) for name, values in arrays.items()})
+
+        symbols, totals = load_arrays(spark, f"{path}/summary").values()
+        n_levels, n_tokens, n_distinct = totals.to_pylist()
+        tree = ContextTree(symbols, tuple(map(level, range(n_levels))))
+        return cls(tree, spark.read.parquet(f"{path}/rare_tokens"), n_tokens, n_distinct)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new ``path``. One whose write was stopped cannot be loaded."""
+        self.rare_tokens.write.parquet(f"{path}/rare_tokens")
+        for depth, level in enumerate(self.tree.levels):
+            save_arrays(spark, f"{path}/level_{depth}", **vars(level))
+        totals = len(self.tree.levels), self.n_tokens, self.n_distinct
+        save_arrays(spark, f"{path}/summary", symbols=self.tree.symbols, totals=totals)
+
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row: the columns in ``carry``, and how likely its ``text`` is.
 

@@ -10,12 +10,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import lists_by_owner, number_rows, struct_of
 from rosterlake.llm.crf import ChainCrf, feature
 from rosterlake.llm.labelled import draw_sample
+from rosterlake.llm.model_files import load_arrays, save_arrays
 from rosterlake.llm.words import ALPHANUMERIC, Words, map_texts, split_words
 
 # A span is a run of words that are each more likely toxic than not.
@@ -66,6 +67,17 @@ class ToxicityTagger:
         tags, importance = _label_words(words, is_toxic), np.take(sample.weights, is_toxic)
         return cls(ChainCrf.fit(words.values, words.counts, tags, importance))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The tagger that ``save`` wrote."""
+        weights, grades, *features = load_arrays(spark, path).values()
+        return cls(ChainCrf(tuple(features), weights.to_numpy(), grades.to_numpy()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new ``path``."""
+        features = {f"features_{number}": known for number, known in enumerate(self.crf.features)}
+        save_arrays(spark, path, weights=self.crf.weights, grades=self.crf.grades, **features)
+
     def tag(self, text: Column | str = "text") -> Column:
         """A struct of the document's ``score`` and its toxic ``spans``.
 
