@@ -1,30 +1,39 @@
 """A language model as a probabilistic suffix tree over words.
 
-The root predicts from the counts of all training tokens. That vocabulary grows with the corpus,
-so it stays a table and is joined. Below the root, a context of one or more tokens is a node if it
-is frequent and if what follows it diverges from what its suffix predicts. A token is scored by
-the longest suffix of its history that is a node.
-
-A node lists the next tokens that are frequent after it, and spreads the rest of its probability
-over all others in the proportions of its suffix. "Frequent" is a share of the corpus, so each
-level has at most ``1 / min_share`` entries at any size, and the tree can travel to the tasks.
+The root predicts from the counts of all training tokens. Below it, a context of one or more tokens
+is a node if what follows it diverges from what its suffix predicts. A token is scored by the
+longest suffix of its history that is a node.
+
+A node lists the next tokens seen a fixed number of times after it, and spreads the rest of its
+probability over all others in the proportions of its suffix. Every level therefore grows with the
+corpus, so it stays a table and is joined.
+
+A run of tokens is called a gram, and its ``key`` is a 64-bit hash. Each node is kept as factors on
+what its suffix predicts, so the log probability of a text is a sum of weights over its grams.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.llm.arrays import find_sorted, lists_by_owner, offsets_of, struct_of
+from rosterlake.llm.arrays import lists_by_owner, offsets_of, struct_of
+from rosterlake.llm.batches import store_in_batches
+from rosterlake.llm.key_filter import KeyFilter
 from rosterlake.llm.model_files import load_arrays, save_arrays
-from rosterlake.llm.words import NON_SPACE, Words, chunks, indices_in, map_texts, split_words
+from rosterlake.llm.words import NON_SPACE, chunks, map_texts, split_words
 from rosterlake.operators.joins import join_salted
+from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import store
 
 # The token that closes every text. No word can equal it, since words hold no white space.
@@ -33,15 +42,17 @@ END = "\n"
 # The root adds this to the count of every token, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.5
 
-# Longer tokens are predicted but never listed, which bounds the tree in bytes as well as entries.
-LONGEST_SYMBOL_BYTES = 64
+# So many of the most frequent weights travel to the tasks. The others are joined, to equal effect.
+CACHED_WEIGHTS = 1 << 19
+
+_COUNTING_BYTES = 2 << 20
+_TOKENS_PER_BUCKET = 1 << 19
+_WEIGHTS = ("n_known", "n_in_context", "log_weight", "lift")
+_PARTIAL_SCORE = f"n_tokens BIGINT, {' DOUBLE, '.join(_WEIGHTS)} DOUBLE, lookups ARRAY<BIGINT>"
+_PARTIAL_COUNTS = "bucket BIGINT, context ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<INT>"
 
-_COUNTING_BYTES = 4 << 20
-_SYMBOL = 0xFFFFFFFF
-_PARTIAL_SCORE = (
-    "n_tokens BIGINT, n_in_context BIGINT, n_frequent BIGINT, log_weight DOUBLE, lift DOUBLE, "
-    "rare ARRAY<STRING>"
-)
+# Every step of the training is stored, so its shuffle files are of no use once it has ended.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -50,107 +61,36 @@ class Growth:
 
     Attributes:
         max_depth: The most tokens in a context.
-        min_context_share: A context is tested if it makes up this share of the training tokens.
-        min_share: A next token is listed if, with its context, it makes up this share,
-        min_count: and occurs at least this often.
+        min_count: A next token is listed if it follows its context at least this often. Every
+            context with such a token is tested.
         discount: Taken from each listed count and handed to the suffix's distribution.
         min_divergence: The Kullback-Leibler divergence from the suffix, in nats, that makes a
             context a node. The gain in likelihood must also pay for its entries (the BIC).
     """
 
     max_depth: int = 3
-    min_context_share: float = 5e-5
-    min_share: float = 1e-6
     min_count: int = 5
     discount: float = 0.75
     min_divergence: float = 0.01
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length. Each is an entry of the level above.
-
-    ``tested``, ``retained`` and ``backoff`` have a value per context. The others have one per
-    entry, in the order of ``keys``: ``context << 32 | symbol``. ``lift`` and ``backoff`` are the
-    log10 factors on the suffix's probability of a listed and of any other token.
-    """
-
-    tested: np.ndarray
-    retained: np.ndarray
-    backoff: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    lift: np.ndarray
-    suffixes: np.ndarray
-    """The entry of the level above that lacks only this entry's first token."""
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """The frequent tokens, called ``symbols``, and the ``levels``, of which the root is first."""
-
-    symbols: pa.Array
-    levels: tuple[Level, ...]
-
-    def count_pairs(
-        self, tested: np.ndarray, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Partial counts of the symbols that follow the ``tested`` entries of the last level."""
-        for words in _counting_chunks(batches):
-            symbols = entries = self._with_ends(words, self._symbols_of(words))
-            for level in self.levels[1:]:
-                entries = _descend(level, entries, symbols)[2]
-            places, contexts = _in_context(entries, tested)
-            keys = (contexts << 32 | symbols[places])[symbols[places] >= 0]
-            yield pa.record_batch(pc.value_counts(keys).flatten(), ["key", "count"])
-
-    def score_partly(self, texts: pa.Array) -> pa.Array:
-        """All that the tree knows about each text, and the ``rare`` words left to look up."""
-        words = split_words(texts, NON_SPACE)
-        of_words = self._symbols_of(words)
-        symbols = entries = self._with_ends(words, of_words)
-        lift, in_context = np.zeros(len(symbols)), np.zeros(len(symbols), bool)
-        for level in self.levels[1:]:
-            places, contexts, entries = _descend(level, entries, symbols)
-            listed = entries[places] >= 0
-            lift[places[listed]] += level.lift[entries[places[listed]]]
-            lift[places[~listed]] += level.backoff[contexts[~listed]]
-            in_context[places] |= level.retained[contexts]
-
-        firsts = offsets_of(words.counts + 1)[:-1]
-        counts = np.append(self.levels[0].counts, 0)[symbols]
-        rare = of_words < 0
-        rare_words = words.values.filter(rare).cast(pa.string())
-        return struct_of(
-            n_tokens=words.counts + 1,
-            n_in_context=np.add.reduceat(in_context, firsts, dtype=np.int64),
-            n_frequent=np.add.reduceat(symbols >= 0, firsts, dtype=np.int64),
-            log_weight=np.add.reduceat(np.log10(1 + counts / PSEUDO_COUNT), firsts),
-            lift=np.add.reduceat(lift, firsts),
-            rare=lists_by_owner(rare_words, words.owners()[rare], len(texts)),
-        )
-
-    @property
-    def end_symbol(self) -> int:
-        return pc.index(self.symbols, END).as_py()
-
-    def _symbols_of(self, words: Words) -> np.ndarray:
-        return indices_in(self.symbols, words.values).astype(np.int64)
-
-    def _with_ends(self, words: Words, symbols: np.ndarray) -> np.ndarray:
-        return np.insert(symbols, offsets_of(words.counts)[1:], self.end_symbol)
+class SuffixTreeModel:
+    """A trained model: the table of weights, the depth of the tree, and the training totals.
 
+    ``weights`` has a gram's ``key``, its ``count``, and what each occurrence adds to a text:
 
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """A trained model: the tree, the table of all other tokens, and the training totals.
+    * ``n_known`` and ``log_weight``: for a single token, 1 and the log10 of how many times more
+      likely the root finds it than an unseen one.
+    * ``n_in_context``: 1 for a node that has no other node but the root among its suffixes.
+    * ``lift``: as a node, its log10 factor on any next token; plus, as a node followed by a listed
+      token, how much that token's own factor exceeds the node's.
 
     Tokens are the runs between ASCII white space, with A-Z in lower case, and then one ``END``.
     """
 
-    tree: ContextTree
-    rare_tokens: DataFrame
+    weights: DataFrame
+    depth: int
     n_tokens: int
     n_distinct: int
 
@@ -158,45 +98,38 @@ class SuffixTreeModel:
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> Self:
         """Count over every ``text``: one pass for the vocabulary and one for each level."""
         texts = docs.select("text")
-        vocabulary = store(_summed(texts.mapInArrow(_count_tokens, "key STRING, count BIGINT")))
-        n_tokens, n_distinct = vocabulary.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
-        frequent = F.col("count") >= max(growth.min_count, growth.min_share * n_tokens)
-        is_short = F.octet_length("key") <= LONGEST_SYMBOL_BYTES
-        is_symbol = frequent & is_short | (F.col("key") == END)
-
-        symbols, counts = _sorted_columns(vocabulary.where(is_symbol))
-        tree = ContextTree(symbols, (_root(counts.to_numpy(), _root_total(n_tokens, n_distinct)),))
-        for _ in range(growth.max_depth):
-            above = tree.levels[-1]
-            tested = above.counts >= growth.min_context_share * n_tokens
-            tested &= above.keys & _SYMBOL != tree.end_symbol
-            if not tested.any():
-                break
-            pairs = _summed(_count_pairs(texts, tree, tested)).where(frequent)
-            keys, counts = (column.to_numpy() for column in _sorted_columns(pairs))
-            tree = replace(tree, levels=(*tree.levels, _grow(above, tested, keys, counts, growth)))
-        return cls(tree, vocabulary.where(~is_symbol), n_tokens, n_distinct)
+        with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+            counts = texts.mapInArrow(_count_tokens, "key BIGINT, count BIGINT")
+            tokens = store_in_batches(counts.groupBy("key").agg(F.sum("count").alias("count")))
+            n_tokens, n_distinct = tokens.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
+            probability = (F.col("count") + PSEUDO_COUNT) / _root_total(n_tokens, n_distinct)
+            level = tokens.where(F.col("count") >= growth.min_count).withColumns(
+                {"probability": probability, "in_context": F.lit(False)}
+            )
+            log_weight = f"log10(1 + count / {PSEUDO_COUNT}D)"
+            depth, parts = 0, [_weights(tokens, n_known="1", log_weight=log_weight)]
+            while depth < growth.max_depth:
+                grams = _count_grams(texts, level, depth + 1, n_tokens, growth.min_count)
+                if grams.isEmpty():
+                    break
+                nodes, level = _grow(level, grams, growth)
+                parts.append(_weights(nodes, n_in_context="int(NOT below_node)", lift="backoff"))
+                parts.append(_weights(level.where("lift IS NOT NULL"), lift="lift"))
+                depth += 1
+            by_gram = reduce(DataFrame.unionByName, parts).groupBy("key")
+            weights = store(by_gram.agg(F.max("count").alias("count"), *_sums()))
+        return cls(weights, depth, n_tokens, n_distinct)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``save`` wrote."""
-
-        def level(depth: int) -> Level:
-            arrays = load_arrays(spark, f"{path}/level_{depth}")
-            return Level(**{name: np.asarray(values) for name, values in arrays.items()})
-
-        symbols, totals = load_arrays(spark, f"{path}/summary").values()
-        n_levels, n_tokens, n_distinct = totals.to_pylist()
-        tree = ContextTree(symbols, tuple(map(level, range(n_levels))))
-        return cls(tree, spark.read.parquet(f"{path}/rare_tokens"), n_tokens, n_distinct)
+        totals = load_arrays(spark, f"{path}/summary")["totals"].to_pylist()
+        return cls(spark.read.parquet(f"{path}/weights"), *totals)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new ``path``. One whose write was stopped cannot be loaded."""
-        self.rare_tokens.write.parquet(f"{path}/rare_tokens")
-        for depth, level in enumerate(self.tree.levels):
-            save_arrays(spark, f"{path}/level_{depth}", **vars(level))
-        totals = len(self.tree.levels), self.n_tokens, self.n_distinct
-        save_arrays(spark, f"{path}/summary", symbols=self.tree.symbols, totals=totals)
+        self.weights.write.parquet(f"{path}/weights")
+        save_arrays(spark, f"{path}/summary", totals=(self.depth, self.n_tokens, self.n_distinct))
 
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row: the columns in ``carry``, and how likely its ``text`` is.
@@ -207,30 +140,73 @@ class SuffixTreeModel:
 
         A null or empty text is its end token alone. A model fitted on nothing scores 0.
         """
-        partly = map_texts(self.tree.score_partly, "text", _PARTIAL_SCORE)
-        documents = store(
+        cache = _WeightCache.of(self.weights, self.depth)
+        partly = map_texts(cache.score_partly, "text", _PARTIAL_SCORE)
+        documents = store_in_batches(
             docs.select(F.struct(*carry).alias("carried"), partly.alias("partly")).select(
                 F.monotonically_increasing_id().alias("document"), "carried", "partly.*"
             )
         )
-        lookups = documents.select("document", F.explode("rare").alias("key"))
-        found = (
-            join_salted(lookups, self.rare_tokens, ["key"], "inner")
-            .groupBy("document")
-            .agg(
-                F.count("*").alias("n_rare"),
-                F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_weight"),
-            )
-        )
+        lookups = documents.select("document", F.explode("lookups").alias("key"))
+        others = self.weights.where(F.col("count") <= cache.above_count).drop("count")
+        found = join_salted(lookups, others, ["key"], "inner").groupBy("document").agg(*_sums("_"))
+        total = {name: F.expr(f"{name} + ifnull(_{name}, 0)") for name in _WEIGHTS}
         unseen = math.log10(PSEUDO_COUNT / _root_total(self.n_tokens, self.n_distinct))
-        base_score = F.col("n_tokens") * unseen + F.expr("log_weight + ifnull(rare_weight, 0)")
+        base_score = F.col("n_tokens") * unseen + total["log_weight"]
         return documents.join(found, "document", "left").select(
             "carried.*",
             "n_tokens",
-            F.expr("n_frequent + ifnull(n_rare, 0) AS n_known"),
-            "n_in_context",
+            total["n_known"].cast("long").alias("n_known"),
+            total["n_in_context"].cast("long").alias("n_in_context"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + total["lift"]).alias("score"),
+        )
+
+
+@dataclass(frozen=True)
+class _WeightCache:
+    """The weights of the grams seen more than ``above_count`` times, and a filter of all keys."""
+
+    depth: int
+    above_count: int
+    keys: pd.Index
+    weights: dict[str, np.ndarray]
+    weighted: KeyFilter
+
+    @classmethod
+    def of(cls, weights: DataFrame, depth: int) -> Self:
+        # Counts that add up to n take fewer than sqrt(2 n) distinct values.
+        histogram = weights.groupBy("count").agg(F.count("*")).collect()
+        above_count, room = 0, CACHED_WEIGHTS
+        for count, n_grams in sorted(histogram, reverse=True):
+            if (room := room - n_grams) < 0:
+                above_count = count
+                break
+        rows = weights.where(F.col("count") > above_count).drop("count")
+        rows = rows.withColumns({name: F.col(name).cast("byte") for name in _WEIGHTS[:2]}).toArrow()
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        return cls(depth, above_count, pd.Index(columns.pop("key")), columns, KeyFilter.of(weights))
+
+    def score_partly(self, texts: pa.Array) -> pa.Array:
+        """The sums of each text's cached weights, and the keys that are left to look up."""
+        keys, owners = _tokens(texts)
+        candidates = []
+        for length in range(1, self.depth + 2):
+            starts = np.flatnonzero(_in_one_text(owners, length) & self.weighted.may_hold(keys))
+            candidates.append((keys[starts], owners[starts]))
+            keys = _key_of(keys[:-1], keys[1:])
+        keys, holders = map(np.concatenate, zip(*candidates))
+        places = self.keys.get_indexer(keys)
+        hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        misses = misses[np.argsort(holders[misses], kind="stable")]
+        places, hit_holders = places[hits], holders[hits]
+        return struct_of(
+            n_tokens=np.bincount(owners),
+            **{
+                name: np.bincount(hit_holders, self.weights[name][places], len(texts)).astype(float)
+                for name in _WEIGHTS
+            },
+            lookups=lists_by_owner(pa.array(keys[misses]), holders[misses], len(texts)),
         )
 
 
@@ -238,91 +214,133 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
 
-def _root(counts: np.ndarray, total: float) -> Level:
-    """The level of the empty context, with one entry per symbol."""
-    return Level(
-        tested=np.ones(1, bool),
-        retained=np.ones(1, bool),
-        backoff=np.zeros(1),
-        keys=np.arange(len(counts)),
-        counts=counts,
-        probability=(counts + PSEUDO_COUNT) / total,
-        lift=np.zeros(len(counts)),
-        suffixes=np.zeros(len(counts), np.int64),
-    )
+def _weights(grams: DataFrame, **given: str) -> DataFrame:
+    return grams.selectExpr("key", "count", *(f"{given.get(w, 0)} AS {w}" for w in _WEIGHTS))
+
+
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.sum(name).alias(prefix + name) for name in _WEIGHTS]
 
 
-def _grow(
-    above: Level, tested: np.ndarray, keys: np.ndarray, counts: np.ndarray, growth: Growth
-) -> Level:
-    """Smooth the next-token distribution of each tested context, and keep those that diverge.
+def _grow(above: DataFrame, grams: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
+    """Smooth the next-token distribution of each context: the nodes that diverge, and the level.
 
+    A gram's ``context`` lacks its last token and its ``suffix`` the first; both are keys ``above``.
     A context that fails the test predicts like its suffix, and may still lead to a longer node.
     """
-    contexts = keys >> 32
-    suffixes = find_sorted(above.keys, above.suffixes[contexts] << 32 | keys & _SYMBOL)
-    inherited = above.probability[suffixes]
-
-    def per_context(amounts: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(contexts, amounts, len(tested))
-
-    n_listed = per_context()
-    freed = growth.discount * n_listed[contexts] * inherited
-    smoothed = (counts - growth.discount + freed) / above.counts[contexts]
-    rest = 1 - per_context(smoothed)
-    backoff, lift = rest / (1 - per_context(inherited)), smoothed / inherited
-
-    divergence = per_context(smoothed * np.log(lift)) + rest * np.log(backoff)
-    pays = above.counts * divergence > n_listed * np.log(above.counts) / 2
-    retained = tested & pays & (divergence >= growth.min_divergence)
-    return Level(
-        tested=tested,
-        retained=retained,
-        backoff=np.where(retained, np.log10(backoff), 0),
-        keys=keys,
-        counts=counts,
-        probability=np.where(retained[contexts], smoothed, inherited),
-        lift=np.where(retained[contexts], np.log10(lift), 0),
-        suffixes=suffixes,
+    contexts = (
+        grams.groupBy("context")
+        .agg(F.count("*").alias("n_listed"))
+        .join(above.selectExpr("key AS context", "count AS size"), "context")
+    )
+    suffixes = above.selectExpr("key AS suffix", "probability AS inherited", "in_context")
+    entries = join_salted(grams, contexts, ["context"], "inner")
+    entries = join_salted(entries, suffixes, ["suffix"], "inner", skewed_like=grams)
+    smoothed = f"(count - {growth.discount}D * (1 - n_listed * inherited)) / size"
+    entries = store(entries.withColumn("smoothed", F.expr(smoothed)))
+
+    nodes = store(
+        entries.groupBy("context", "size", "n_listed")
+        .agg(
+            F.expr("1 - sum(smoothed) AS rest"),
+            F.expr("try_divide(1 - sum(smoothed), 1 - sum(inherited)) AS factor"),
+            F.expr("sum(smoothed * ln(smoothed / inherited)) AS of_listed"),
+            F.expr("bool_or(in_context) AS below_node"),
+        )
+        .withColumn("divergence", F.expr("of_listed + rest * ln(factor)"))
+        .where("size * divergence > n_listed * ln(size) / 2")
+        .where(F.col("divergence") >= growth.min_divergence)
+        .selectExpr("context AS key", "size AS count", "log10(factor) AS backoff", "below_node")
+    )
+    backoffs = nodes.selectExpr("key AS context", "backoff")
+    level = join_salted(entries, backoffs, ["context"], "left").selectExpr(
+        "key",
+        "count",
+        "if(backoff IS NULL, inherited, smoothed) AS probability",
+        "in_context OR backoff IS NOT NULL AS in_context",
+        "log10(smoothed / inherited) - backoff AS lift",
     )
+    return nodes, store(level)
 
 
-def _in_context(entries: np.ndarray, tested: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places that follow a tested entry, and those entries. -1 stands for no entry."""
-    places = np.flatnonzero(np.append(tested, False)[entries[:-1]])
-    return places + 1, entries[places]
+def _count_grams(
+    texts: DataFrame, above: DataFrame, depth: int, n_tokens: int, min_count: int
+) -> DataFrame:
+    """All grams of ``depth + 1`` tokens that occur ``min_count`` times, given those of ``depth``.
+
+    Most grams occur once, so partial counts are many. They are shuffled as one list per bucket
+    rather than as a row each, and the buckets grow in number with the corpus.
+    """
+    frequent = KeyFilter.of(above)
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(8 * n_partitions, n_tokens // _TOKENS_PER_BUCKET)
+
+    def count_partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, owners in _counting_chunks(batches):
+            for _ in range(depth - 1):
+                keys = _key_of(keys[:-1], keys[1:])
+            # A gram occurs no more often than its context or its suffix.
+            passed = frequent.may_hold(keys)
+            starts = np.flatnonzero(passed[:-1] & passed[1:] & _in_one_text(owners, depth + 1))
+            grams = _summed(keys[starts], keys[starts + 1], np.ones(len(starts), np.int32))
+            yield _bucketed(grams, n_buckets)
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        grams = _summed(*(pc.list_flatten(lists[name]) for name in ("context", "suffix", "count")))
+        return pa.table(grams).filter(grams["count"] >= min_count)
+
+    buckets = texts.mapInArrow(count_partly, _PARTIAL_COUNTS).groupBy("bucket")
+    schema = "key BIGINT, context BIGINT, suffix BIGINT, count BIGINT"
+    return store_in_batches(buckets.applyInArrow(add_up, schema))
+
+
+def _summed(contexts: ArrayLike, suffixes: ArrayLike, counts: ArrayLike) -> dict[str, np.ndarray]:
+    contexts, suffixes, counts = map(np.asarray, (contexts, suffixes, counts))
+    numbers, keys = pd.factorize(_key_of(contexts, suffixes))
+    places = np.empty(len(keys), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    sums = np.bincount(numbers, counts).astype(np.int64)
+    return {"key": keys, "context": contexts[places], "suffix": suffixes[places], "count": sums}
+
+
+def _bucketed(grams: dict[str, np.ndarray], n_buckets: int) -> pa.RecordBatch:
+    rows, buckets = pd.factorize(grams["key"] % n_buckets)
+    order = np.argsort(rows.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    columns = grams["context"], grams["suffix"], grams["count"].astype(np.int32)
+    lists = [lists_by_owner(pa.array(column[order]), rows, len(buckets)) for column in columns]
+    return pa.record_batch([buckets, *lists], ["bucket", "context", "suffix", "count"])
 
 
-def _descend(
-    level: Level, entries: np.ndarray, symbols: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Given the entry above that ends at each place: ``_in_context``, and this level's entries."""
-    places, contexts = _in_context(entries, level.tested)
-    longer = np.full(len(symbols), -1)
-    longer[places] = find_sorted(level.keys, contexts << 32 | symbols[places])
-    return places, contexts, longer
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, _ in _counting_chunks(batches):
+        yield pa.record_batch(pc.value_counts(keys).flatten(), ["key", "count"])
 
 
-def _counting_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+def _counting_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for run in chunks(batch["text"], _COUNTING_BYTES):
-            yield split_words(batch["text"][run], NON_SPACE)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _counting_chunks(batches):
-        tokens, counts = pc.value_counts(words.values).flatten()
-        yield pa.record_batch({"key": tokens.cast(pa.string()), "count": counts})
-        yield pa.record_batch({"key": [END], "count": [len(words.counts)]})
+            yield _tokens(batch["text"][run])
 
 
-def _count_pairs(texts: DataFrame, tree: ContextTree, tested: np.ndarray) -> DataFrame:
-    return texts.mapInArrow(lambda rows: tree.count_pairs(tested, rows), "key BIGINT, count BIGINT")
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each token, and the number of its text."""
+    words = split_words(texts, NON_SPACE)
+    ids, distinct = words.encoded()
+    spellings = [*distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False), END.encode()]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+    keys = np.insert(hashes[ids], offsets_of(words.counts)[1:], hashes[-1])
+    return keys, np.repeat(np.arange(len(texts)), words.counts + 1)
 
 
-def _summed(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of grams. The context is scrambled as in SplitMix64, so that order matters."""
+    mixed = contexts.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return (mixed ^ mixed >> 31).view(np.int64) + suffixes
 
 
-def _sorted_columns(counts: DataFrame) -> list[pa.Array]:
-    return [column.combine_chunks() for column in counts.toArrow().sort_by("key").columns]
+def _in_one_text(owners: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` tokens, whether it ends in the text where it starts."""
+    lasts = owners[length - 1 :]
+    return owners[: len(lasts)] == lasts

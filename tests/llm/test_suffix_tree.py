@@ -2,11 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from rosterlake.llm import queries
-from rosterlake.llm.suffix_tree import END, LONGEST_SYMBOL_BYTES, Growth, SuffixTreeModel
+from rosterlake.llm.key_filter import KeyFilter
+from rosterlake.llm.suffix_tree import END, Growth, SuffixTreeModel
 from rosterlake.operators.summaries import local_table
 from rosterlake.session import temporary_settings
 from tests.llm.support import (
@@ -35,14 +37,13 @@ class PlainTree:
             for text in map(tokens, texts)
             for length in range(1, growth.max_depth + 2)
             for start in range(len(text) - length + 1)
-            if length == 1 or max(map(len, text[start : start + length])) <= LONGEST_SYMBOL_BYTES
         )
         self.vocabulary = [gram[0] for gram in self.counts if len(gram) == 1]
         self.total = sum(self.counts[token,] for token in self.vocabulary)
         self.depth, self.nodes = growth.max_depth, {}
         for context in sorted(self.counts, key=len):
             size = self.counts[context]
-            if len(context) <= self.depth and size >= growth.min_context_share * self.total:
+            if len(context) <= self.depth and size >= growth.min_count:
                 self.try_context(context, size, growth)
 
     def try_context(self, context, size, growth):
@@ -86,8 +87,16 @@ def phrased(seed, phrases=30):
     )
 
 
-def test_scores_agree_with_a_plain_tree(spark):
-    growth = Growth(min_context_share=0.002)
+@pytest.mark.parametrize("outgrown", [False, True])
+def test_scores_agree_with_a_plain_tree(spark, monkeypatch, outgrown):
+    if outgrown:
+        empty = KeyFilter.of(spark.range(0).toDF("key"))
+        monkeypatch.setattr("rosterlake.llm.suffix_tree.CACHED_WEIGHTS", 10)
+        full = KeyFilter(~empty.cells)
+        monkeypatch.setattr(
+            "rosterlake.llm.suffix_tree.KeyFilter", SimpleNamespace(of=lambda _: full)
+        )
+    growth = Growth()
     training = [*ODD_TEXTS, *map(phrased, range(80))]
     texts = [*ODD_TEXTS, *map(phrased, range(70, 100)), "never seen", phrased(0, 30_000)]
     plain = PlainTree(training, growth)
@@ -100,6 +109,15 @@ def test_scores_agree_with_a_plain_tree(spark):
         assert_same_rows(scores, [(n, *plain.describe(text)) for n, text in enumerate(texts)])
 
 
+def test_a_rare_context_is_a_node_however_large_the_corpus(spark):
+    filler = spark.range(600).selectExpr("repeat('la ', 10000) AS text")
+    phrases = ["hong kong", f"{'x' * 70} ray"]
+    training = filler.union(documents(spark, phrases * Growth().min_count).select("text"))
+    scores = SuffixTreeModel.fit(training).score(documents(spark, phrases)).collect()
+    assert [row["n_in_context"] for row in scores] == [2, 2]
+    assert all(row["score"] > row["base_score"] + 9 for row in scores)
+
+
 def test_a_corpus_too_small_for_any_node_and_odd_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, None), (None, "b z")]
     docs = with_clashes(local_table(spark, rows, DOCUMENTS), "score", "key", "count", "document")
