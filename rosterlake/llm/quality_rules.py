@@ -44,15 +44,14 @@ class Limits:
     Attributes:
         min_words: A shorter document fails.
         max_repeat_percent: So does one with more of its words in repeated three-word windows.
-        max_line_documents: A line in more documents of one host than this is boilerplate,
-        max_line_share: provided that they are also more than this share of the host's documents.
+        max_line_documents: A line in more documents of one host than this is boilerplate, however
+            many documents the host has.
         max_removed_percent: A document that loses more of its words as boilerplate is depleted.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.01
     max_removed_percent: int = 50
 
 
@@ -122,17 +121,14 @@ def _verdicts(profiles: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """The lines that are above both limits on a host."""
+    """The lines that are in too many distinct documents of a host."""
     frequent = (
         profiles.select("host", F.explode(F.array_distinct("lines.line_hash")).alias("line_hash"))
         .groupBy(*_HOST_LINE)
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
     )
-    hosts = store(profiles.groupBy("host").agg(F.count("*").alias("host_documents")))
-    widespread = f"documents > {limits.max_line_share} * host_documents"
-    found = join_salted(frequent, hosts, ["host"], "left_semi", widespread, skewed_like=profiles)
-    return store(found.select(*_HOST_LINE))
+    return store(frequent.select(*_HOST_LINE))
 
 
 def _profile(texts: pa.Array) -> pa.Array:

@@ -54,13 +54,24 @@ def test_boilerplate_is_cut_per_host_and_depleted_documents_go(spark):
     assert set(tuples(judged, "host", "digest", "lines")) == {("extra",) * 3}
 
 
-def test_copies_and_lines_below_the_share_are_left_alone(spark):
+def test_copies_are_left_alone_and_a_line_goes_from_its_sixth_document(spark):
     rows = [(1, prose(0, 60), "web")] * 20 + [(None, None, None)] * 2
     rows += [(n, "rare line\n" * (n < 8) + prose(n, 60), "web") for n in range(2, 700)]
+    rows += [(n, f"rarer one\n{prose(n, 60)}", "web") for n in range(700, 705)]
     judged = apply_quality_rules(local_table(spark, rows, DOCUMENTS), "source")
     assert_same_rows(
         tuples(judged, "doc_id", "clean_text", "kept"),
-        [(doc_id, text, text is not None) for doc_id, text, _ in rows],
+        [(n, text and text.removeprefix("rare line\n"), text is not None) for n, text, _ in rows],
+    )
+
+
+def test_a_passage_in_a_few_dozen_documents_is_cut_on_a_host_with_thousands(spark):
+    passage = prose(9999, 70)
+    rows = [(n, f"{passage}\n" * (n < 36) + prose(n, 60), "web") for n in range(8000)]
+    judged = apply_quality_rules(local_table(spark, rows, DOCUMENTS), "source")
+    assert_same_rows(
+        tuples(judged, "doc_id", "removed_words", "clean_text", "kept"),
+        [(n, 70 * (n < 36), prose(n, 60), n >= 36) for n in range(8000)],
     )
 
 
