@@ -10,12 +10,19 @@ from rosterlake.sources.workspace import store
 # By default a batch holds 10,000 texts, and each task keeps several copies outside the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Limit the batches of the jobs that run inside a ``with`` block."""
     return temporary_settings(spark, _SMALL_BATCHES)
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each job's shuffle files when it ends, for steps whose results are stored."""
+    return temporary_settings(spark, _RELEASE_SHUFFLES)
+
+
 def store_in_batches(rows: DataFrame) -> DataFrame:
     """``store`` for rows that Python computes from texts."""
     with small_batches(rows.sparkSession):

@@ -1,11 +1,12 @@
 """A Bloom filter of 64-bit hashes, with which tasks keep hopeless keys out of a shuffle.
 
-It has a fixed size and never rejects a key that it was given. As it fills up it lets more other
-keys pass, which costs time and changes no result.
+It never rejects a key that it was given, and grows with the keys from 8 MB up to 64 MB. As it then
+fills up it lets more other keys pass, which costs time and disk space and changes no result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key sets three bits in one 64-bit cell. Each segment of cells is filled by one task.
-_CELLS = 1 << 20
+_LEAST_CELLS, _MOST_CELLS = 1 << 20, 1 << 23
+_KEYS_PER_CELL = 8
 _SEGMENT_CELLS = 256
 
 
@@ -25,26 +27,30 @@ class KeyFilter:
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
         """The filter of the column ``key``."""
-        keys = rows.select("key").repartition(F.expr(f"(key & {_CELLS - 1}) div {_SEGMENT_CELLS}"))
-        cells = np.zeros(_CELLS, np.int64)
-        for segment, bits in keys.mapInArrow(_fill, "segment BIGINT, bits BINARY").collect():
+        needed = 1 << (rows.count() // _KEYS_PER_CELL).bit_length()
+        n_cells = min(max(needed, _LEAST_CELLS), _MOST_CELLS)
+        segment_of_key = F.expr(f"(key & {n_cells - 1}) div {_SEGMENT_CELLS}")
+        keys = rows.select("key").repartition(segment_of_key)
+        segments = keys.mapInArrow(partial(_fill, n_cells=n_cells), "segment BIGINT, bits BINARY")
+        cells = np.zeros(n_cells, np.int64)
+        for segment, bits in segments.collect():
             cells.reshape(-1, _SEGMENT_CELLS)[segment] |= np.frombuffer(bits, np.int64)
         return cls(cells)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = _bits(keys)
-        return self.cells[keys & _CELLS - 1] & bits == bits
+        return self.cells[keys & len(self.cells) - 1] & bits == bits
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:
     return 1 << (keys >> 40 & 63) | 1 << (keys >> 46 & 63) | 1 << (keys >> 52 & 63)
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = np.zeros(_CELLS, np.int64)
+def _fill(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    cells = np.zeros(n_cells, np.int64)
     for batch in batches:
         keys = batch["key"].to_numpy()
-        np.bitwise_or.at(cells, keys & _CELLS - 1, _bits(keys))
+        np.bitwise_or.at(cells, keys & n_cells - 1, _bits(keys))
     segments = cells.reshape(-1, _SEGMENT_CELLS)
     used = np.flatnonzero(segments.any(axis=1))
     bits = pa.array([segments[segment].tobytes() for segment in used], pa.binary())

@@ -28,12 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.llm.arrays import lists_by_owner, offsets_of, struct_of
-from rosterlake.llm.batches import store_in_batches
+from rosterlake.llm.batches import released_shuffles, store_in_batches
 from rosterlake.llm.key_filter import KeyFilter
+from rosterlake.llm.lookups import sums_by_document
 from rosterlake.llm.model_files import load_arrays, save_arrays
 from rosterlake.llm.words import NON_SPACE, chunks, map_texts, split_words
 from rosterlake.operators.joins import join_salted
-from rosterlake.session import temporary_settings
 from rosterlake.sources.workspace import store
 
 # The token that closes every text. No word can equal it, since words hold no white space.
@@ -51,9 +51,6 @@ _WEIGHTS = ("n_known", "n_in_context", "log_weight", "lift")
 _PARTIAL_SCORE = f"n_tokens BIGINT, {' DOUBLE, '.join(_WEIGHTS)} DOUBLE, lookups ARRAY<BIGINT>"
 _PARTIAL_COUNTS = "bucket BIGINT, context ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<INT>"
 
-# Every step of the training is stored, so its shuffle files are of no use once it has ended.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @dataclass(frozen=True)
 class Growth:
@@ -98,7 +95,7 @@ class SuffixTreeModel:
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> Self:
         """Count over every ``text``: one pass for the vocabulary and one for each level."""
         texts = docs.select("text")
-        with temporary_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        with released_shuffles(docs.sparkSession):
             counts = texts.mapInArrow(_count_tokens, "key BIGINT, count BIGINT")
             tokens = store_in_batches(counts.groupBy("key").agg(F.sum("count").alias("count")))
             n_tokens, n_distinct = tokens.selectExpr("ifnull(sum(count), 0)", "count(*)").first()
@@ -147,9 +144,9 @@ class SuffixTreeModel:
                 F.monotonically_increasing_id().alias("document"), "carried", "partly.*"
             )
         )
-        lookups = documents.select("document", F.explode("lookups").alias("key"))
         others = self.weights.where(F.col("count") <= cache.above_count).drop("count")
-        found = join_salted(lookups, others, ["key"], "inner").groupBy("document").agg(*_sums("_"))
+        found = sums_by_document(documents, others)
+        found = found.withColumnsRenamed({name: f"_{name}" for name in _WEIGHTS})
         total = {name: F.expr(f"{name} + ifnull(_{name}, 0)") for name in _WEIGHTS}
         unseen = math.log10(PSEUDO_COUNT / _root_total(self.n_tokens, self.n_distinct))
         base_score = F.col("n_tokens") * unseen + total["log_weight"]
@@ -218,8 +215,8 @@ def _weights(grams: DataFrame, **given: str) -> DataFrame:
     return grams.selectExpr("key", "count", *(f"{given.get(w, 0)} AS {w}" for w in _WEIGHTS))
 
 
-def _sums(prefix: str = "") -> list[Column]:
-    return [F.sum(name).alias(prefix + name) for name in _WEIGHTS]
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _WEIGHTS]
 
 
 def _grow(above: DataFrame, grams: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
@@ -237,7 +234,7 @@ def _grow(above: DataFrame, grams: DataFrame, growth: Growth) -> tuple[DataFrame
     entries = join_salted(grams, contexts, ["context"], "inner")
     entries = join_salted(entries, suffixes, ["suffix"], "inner", skewed_like=grams)
     smoothed = f"(count - {growth.discount}D * (1 - n_listed * inherited)) / size"
-    entries = store(entries.withColumn("smoothed", F.expr(smoothed)))
+    entries = store(entries.drop("suffix")).withColumn("smoothed", F.expr(smoothed))
 
     nodes = store(
         entries.groupBy("context", "size", "n_listed")
