@@ -25,6 +25,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file whose values may span lines is read by one task, so no written file has more rows.
+ROWS_PER_FILE = 200_000
+
 # A generated row_no is the file's number times this, plus a position within the file.
 _POSITIONS_PER_FILE = 1 << 44
 
@@ -33,8 +36,9 @@ _POSITION = f"input_file_block_start() + monotonically_increasing_id() % {1 << 3
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, each with a header and with ISO dates."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    """Overwrite a folder of CSV files of bounded length, each with a header and with ISO dates."""
+    writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
