@@ -35,10 +35,10 @@ _POSITIONS_PER_FILE = 1 << 44
 _POSITION = f"input_file_block_start() + monotonically_increasing_id() % {1 << 33} + 1"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Overwrite a folder of CSV files of bounded length, each with a header and with ISO dates."""
     writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
-    writer.csv(path)
+    writer.csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
