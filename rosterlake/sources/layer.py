@@ -20,6 +20,11 @@ FORMATS = ("parquet", "csv")
 # A table stored in this few bytes is sorted by one task, which saves a sampling job and a shuffle.
 _ONE_TASK_BYTES = 1024 * 1024
 
+# Plain CSV is about ten times the size of Parquet, so a table stored in more bytes than this gets
+# gzipped parts. The setting names one codec for tables of every size instead, such as "none".
+PLAIN_CSV_BYTES = 16 * 1024 * 1024
+CSV_COMPRESSION_SETTING = "spark.rosterlake.csv.compression"
+
 
 class Layer:
     """Tables stored as ``<name>.parquet`` and ``<name>.csv`` under one root.
@@ -57,10 +62,10 @@ class Layer:
         if order:
             with cached(rows.orderBy(*order)) as in_order:
                 stored = write_parquet(in_order, self.path(name))
-                write_csv(in_order, self.path(name, "csv"))
+                self._write_csv(name, in_order)
         else:
             stored = write_parquet(rows, self.path(name))
-            write_csv(stored, self.path(name, "csv"))
+            self._write_csv(name, stored)
         status = {"complete": True, "built_from": built_from, "schema": stored.schema.jsonValue()}
         self._folder.write_json(_status_file(name), status)
         logger.info("Wrote %s", self._folder.path(name))
@@ -113,6 +118,11 @@ class Layer:
             rows = read_csv(self.spark, self.path(name, "csv"), rows.schema)
         return self._sorted(name, rows, order)
 
+    def _write_csv(self, name: str, rows: DataFrame) -> None:
+        is_large = Folder(self.spark, self.path(name)).size() > PLAIN_CSV_BYTES
+        compression = self.spark.conf.get(CSV_COMPRESSION_SETTING, "gzip" if is_large else "none")
+        write_csv(rows, self.path(name, "csv"), compression)
+
     def _sorted(self, name: str, stored: DataFrame, order: Sequence[Column]) -> DataFrame:
         if not order:
             return stored
