@@ -20,6 +20,9 @@ _PIECES_PER_TASK = 4
 # Fewer sightings than this say nothing about a key's share.
 _LEAST_SIGHTINGS = 5
 
+# A task sorts about this many rows, so that it needs no more memory as the table grows.
+ROWS_PER_TASK = 1_000_000
+
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -76,16 +79,31 @@ def with_salt(
     skewed_like: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The two sides and the keys of ``join_salted``, each with a salt added if any key is hot."""
-    pieces = _pieces_per_key(rows if skewed_like is None else skewed_like, keys)
+    pieces, _ = _layout(rows if skewed_like is None else skewed_like, keys)
     if pieces is None:
         return rows, lookup, list(keys)
     salt = unused_name("_salt", rows, lookup)
-    own_hash = F.hash(*(spread_by or _hashable_columns(rows)))
-    own_piece = F.when(pieces > 1, F.pmod(own_hash, pieces)).otherwise(0)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    own_piece, every_piece = _salts(rows, pieces, spread_by)
     return rows.withColumn(salt, own_piece), lookup.withColumn(salt, every_piece), [*keys, salt]
 
 
+def with_groups(
+    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], group: str
+) -> tuple[list[DataFrame], list[int | str]]:
+    """The rows and the lookups with a new column ``group``, and how to ``repartition`` them by it.
+
+    A group is the hash of a key, or of one piece of a hot key as in ``join_salted``. A large table
+    gets a task for every ``ROWS_PER_TASK`` rows. Adaptive execution would go by their compressed
+    size instead, and never make more tasks than the session has shuffle partitions.
+    """
+    pieces, n_tasks = _layout(rows, keys)
+    own_piece, every_piece = (F.lit(0), F.lit(0)) if pieces is None else _salts(rows, pieces)
+    salted = rows.withColumn(group, own_piece), *(t.withColumn(group, every_piece) for t in lookups)
+    tables = [table.withColumn(group, F.xxhash64(*keys, group)) for table in salted]
+    at_least = min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+    return tables, [n_tasks, group] if n_tasks > at_least else [group]
+
+
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, less those whose keys ``wanted`` lacks if that can be told without a shuffle.
 
@@ -110,13 +128,29 @@ def _hashable_columns(rows: DataFrame) -> list[str]:
     return [quoted(name) for name, sql_type in rows.dtypes if not _UNHASHABLE.search(sql_type)]
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many pieces a row's key needs, as a power of two. None if no key needs more than one."""
-    all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts(rows: DataFrame, pieces: Column, spread_by: Sequence[str] = ()) -> tuple[Column, Column]:
+    """The piece that a row goes to, and all those that a lookup row is copied to."""
+    own_hash = F.hash(*(spread_by or _hashable_columns(rows)))
+    own_piece = F.when(pieces > 1, F.pmod(own_hash, pieces)).otherwise(0)
+    return own_piece, F.explode(F.sequence(F.lit(0), pieces - 1))
+
+
+def _layout(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """How many pieces a row's key needs, as a power of two, and how many tasks all rows need.
+
+    The pieces are None if no key needs more than one.
+    """
+    all_pieces = _PIECES_PER_TASK * _shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     largest_first = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
     counts = dict(largest_first.take(all_pieces + 1))
     sample_size = counts.pop(None, 0)
+    n_tasks = math.ceil(sample_size / SAMPLE_FRACTION / ROWS_PER_TASK)
+    all_pieces = max(all_pieces, _PIECES_PER_TASK * n_tasks)
 
     hot = defaultdict(list)
     for hashed, count in counts.items():
@@ -124,4 +158,4 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         if needed > 1 and count >= _LEAST_SIGHTINGS:
             hot[2 ** math.ceil(math.log2(needed))].append(hashed)
     cases = [F.when(F.xxhash64(*keys).isin(hashes), pieces) for pieces, hashes in hot.items()]
-    return F.coalesce(*cases, F.lit(1)) if cases else None
+    return F.coalesce(*cases, F.lit(1)) if cases else None, n_tasks

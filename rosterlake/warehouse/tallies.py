@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.measures import MEANS, training_bucket
-from rosterlake.operators.joins import is_broadcast_size, join_null_safe, join_salted, with_salt
+from rosterlake.operators.joins import is_broadcast_size, join_null_safe, join_salted, with_groups
 from rosterlake.sources.workspace import store
 from rosterlake.warehouse.star import FROM_EMPLOYEE, REVIEW_KEY
 
@@ -79,9 +79,10 @@ def _review_tallies(reviews: DataFrame, kpis: DataFrame, by: Sequence[str]) -> D
     Both tables are dealt out by id, so that matching the months and adding them up need no second
     shuffle. A review counts once per KPI row of its month, or once if there is none.
     """
-    keys = _ID
+    keys = dealing = _ID
     if not is_broadcast_size(reviews):
-        reviews, kpis, keys = with_salt(reviews, kpis, _ID)
+        (reviews, kpis), dealing = with_groups(reviews, [kpis], _ID, "_group")
+        keys = ["_group", *_ID]
     reviews = _with_amounts(_with_bucket(reviews), _OF_REVIEW)
     kpis = _with_amounts(kpis, _OF_KPIS | {"kpi_rows": "1"})
     in_month = list(dict.fromkeys([*keys, *REVIEW_KEY]))
@@ -90,7 +91,7 @@ def _review_tallies(reviews: DataFrame, kpis: DataFrame, by: Sequence[str]) -> D
     )
     month = Window.partitionBy(*in_month)
     matched = (
-        both.repartition(*keys)
+        both.repartition(*dealing)
         .withColumns({name: F.sum(name).over(month) for name in ("kpi_rows", *_OF_KPIS)})
         .where("fact_rows IS NOT NULL")
         .selectExpr(
