@@ -4,12 +4,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.parsing import quoted
 from rosterlake.operators.keyed import unused_name
+from rosterlake.session import temporary_settings
 
 # The share of the rows that is looked at to lay out a join. Results never depend on the sample.
 SAMPLE_FRACTION = 0.02
@@ -23,6 +25,9 @@ _LEAST_SIGHTINGS = 5
 # A task sorts about this many rows, so that it needs no more memory as the table grows.
 ROWS_PER_TASK = 1_000_000
 
+# Unless this is off, Spark shuffles tables again that are dealt out by only some of the join keys.
+_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -104,6 +109,35 @@ def with_groups(
     return tables, [n_tasks, group] if n_tasks > at_least else [group]
 
 
+def join_in_groups(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    group: str,
+    more_keys: Sequence[str] = (),
+    condition: str = "true",
+) -> DataFrame:
+    """A null-safe left join of tables that were dealt out ``with_groups`` of ``keys``.
+
+    Under ``shared_shuffles``, any number of such joins move no row, whatever their ``more_keys``.
+    """
+    right = {key: unused_name(f"_right_{key}", rows, lookup) for key in (group, *more_keys, *keys)}
+    same_keys = f"least(true, {', '.join(f'{key} <=> {right[key]}' for key in keys)})"
+    tests = [f"{group} = {right[group]}", *(f"{key} <=> {right[key]}" for key in more_keys)]
+    matches = F.expr(" AND ".join([*tests, same_keys, f"({condition})"]))
+    return rows.join(lookup.withColumnsRenamed(right), matches, "left").drop(*right.values())
+
+
+def shared_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the joins that are built and run inside a ``with`` block share a shuffle by one key."""
+    return temporary_settings(spark, {_NEEDS_ALL_KEYS: "false"})
+
+
+def shares_shuffles(spark: SparkSession) -> bool:
+    """Whether ``shared_shuffles`` is in force."""
+    return spark.conf.get(_NEEDS_ALL_KEYS).lower() == "false"
+
+
 def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, less those whose keys ``wanted`` lacks if that can be told without a shuffle.
 

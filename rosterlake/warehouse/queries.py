@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.dataset import EXPORT_DAY, Dataset
+from rosterlake.operators.joins import shared_shuffles
 from rosterlake.plans.catalog import ANALYTICS_TABLES
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.workspace import output_folder
@@ -115,5 +116,6 @@ def age_vs_performance(
 def _publish(data: Dataset, name: str, output_dir: str | None) -> DataFrame:
     table = ANALYTICS_TABLES[name]
     layer = Layer(data.spark, output_folder(data.spark, output_dir))
-    layer.publish(name, table.build_alone(data.all_staged(table.exports).get), table.order)
+    with shared_shuffles(data.spark):
+        layer.publish(name, table.build_alone(data.all_staged(table.exports).get), table.order)
     return layer.read(name, order=table.order)

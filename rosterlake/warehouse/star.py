@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import estimated_bytes, join_salted
-from rosterlake.operators.keyed import present
+from rosterlake.operators.joins import (
+    estimated_bytes,
+    join_in_groups,
+    join_salted,
+    shares_shuffles,
+    with_groups,
+)
+from rosterlake.operators.keyed import present, unused_name
 from rosterlake.staging.tables import first_listed
 
 REVIEW_KEY = ("employee_id", "year_month")
@@ -113,10 +119,31 @@ def fact_employee_monthly(reviews: DataFrame, kpis: DataFrame, employees: DataFr
 
 
 def with_kpis_and_employee(reviews: DataFrame, kpis: DataFrame, employees: DataFrame) -> DataFrame:
-    """The fact's two joins, keeping whatever columns the reviews have."""
+    """The fact's two joins, keeping whatever columns the reviews have.
+
+    Under ``shared_shuffles`` the reviews are shuffled once for both.
+    """
+    if shares_shuffles(reviews.sparkSession):
+        return joined_by_employee(reviews, kpis.select(*REVIEW_KEY, *FROM_KPIS), employees)
     return with_employee(with_kpis(reviews, kpis), employees, skewed_like=reviews)
 
 
+def joined_by_employee(
+    reviews: DataFrame, measures: DataFrame, employees: DataFrame, condition: str = "true"
+) -> DataFrame:
+    """Reviews with their month's ``measures`` that meet ``condition``, and the employee's columns.
+
+    All three are dealt out by id. Each person's months come out together, which also lets the
+    repeated attributes compress well.
+    """
+    ids, group = ["employee_id"], unused_name("_group", reviews, measures)
+    lookups = [measures, employees.select(*ids, *FROM_EMPLOYEE)]
+    tables, dealing = with_groups(reviews, lookups, ids, group)
+    reviews, measures, attributes = (table.repartition(*dealing) for table in tables)
+    paired = join_in_groups(reviews, measures.hint("merge"), ids, group, ["year_month"], condition)
+    return join_in_groups(paired, attributes, ids, group).drop(group)
+
+
 def with_kpis(reviews: DataFrame, kpis: DataFrame, how: str = "left") -> DataFrame:
     """Add the fact's KPI columns to reviews, spreading out ids with many reviews in a month.
 
