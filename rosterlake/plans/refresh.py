@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rosterlake.concurrency import run_together
 from rosterlake.errors import MalformedExportError
+from rosterlake.operators.joins import shared_shuffles
 from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT, Table
 from rosterlake.sources.csv_files import read_export
 from rosterlake.sources.filesystem import Folder, fingerprint
@@ -134,7 +135,8 @@ def refresh_analytics(
 
     chosen = [ANALYTICS_TABLES[name] for name in tables]
     over_fact = [table for table in chosen if FACT in table.inputs]
-    report = refresh_all(table for table in chosen if table not in over_fact)
+    with shared_shuffles(spark):
+        report = refresh_all(table for table in chosen if table not in over_fact)
     if over_fact:
         inputs[FACT] = analytics.read(FACT)
         fingerprints[FACT] = fingerprint(spark, analytics.path(FACT))
