@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rosterlake.concurrency import run_together
 from rosterlake.functions import parsing
 from rosterlake.history.job_history import ERASED
-from rosterlake.operators.joins import join_salted
+from rosterlake.operators.joins import is_broadcast_size, join_salted
 from rosterlake.plans.catalog import ANALYTICS_TABLES, FACT
-from rosterlake.plans.refresh import Refreshed, refresh_analytics
+from rosterlake.plans.refresh import ANALYTICS, Refreshed, refresh_analytics
+from rosterlake.sources.filesystem import fingerprint
 from rosterlake.sources.layer import Layer
 from rosterlake.sources.workspace import store
 
@@ -27,16 +28,37 @@ def erase_people(
     whatever their ASCII case and outer spaces. Tables without personal data are not touched. The
     job may be repeated, also after a stop. A later refresh from exports that still hold these
     people brings them back, so run it after each one.
+
+    A fact that is current loses the same rows, which takes no shuffle. It is joined anew only if
+    it is stale or half written, or if the erased ids are too many to broadcast.
     """
     requests = changes.where(f"{ERASED} AND employee_id IS NOT NULL")
     erased = store(_with_plain_id(requests, "employee_id").select("_id").distinct())
-    staging = Layer(spark, staging_dir)
+    staging, analytics = Layer(spark, staging_dir), Layer(spark, analytics_dir)
+    can_filter_fact = is_broadcast_size(erased) and _has_current_fact(staging, analytics)
     forget = partial(_without_people, erased=erased)
     run_together(spark, [partial(staging.rewrite, table, forget) for table in PERSONAL_TABLES])
 
     personal = {*PERSONAL_TABLES, FACT}
     affected = [name for name, table in ANALYTICS_TABLES.items() if personal & set(table.inputs)]
-    return refresh_analytics(spark, staging_dir, analytics_dir, tables=affected)
+    report = []
+    if can_filter_fact:
+        analytics.rewrite(FACT, forget, _fact_inputs(staging))
+        report.append(Refreshed(ANALYTICS, FACT, analytics.read(FACT).count(), rebuilt=True))
+        affected.remove(FACT)
+    else:
+        analytics.clear_rewrite(FACT)
+    return report + refresh_analytics(spark, staging_dir, analytics_dir, tables=affected)
+
+
+def _has_current_fact(staging: Layer, analytics: Layer) -> bool:
+    are_whole = all(map(staging.is_complete, ANALYTICS_TABLES[FACT].inputs))
+    return are_whole and analytics.is_current(FACT, _fact_inputs(staging))
+
+
+def _fact_inputs(staging: Layer) -> dict[str, str]:
+    inputs = ANALYTICS_TABLES[FACT].inputs
+    return {table: fingerprint(staging.spark, staging.path(table)) for table in inputs}
 
 
 def _without_people(rows: DataFrame, erased: DataFrame) -> DataFrame:
@@ -44,9 +66,8 @@ def _without_people(rows: DataFrame, erased: DataFrame) -> DataFrame:
     if "manager_id" in rows.columns:
         marked = erased.withColumn("_gone", F.lit(True))
         kept = join_salted(_with_plain_id(kept, "manager_id"), marked, ["_id"], "left")
-        kept = kept.withColumns(
-            {name: F.expr(f"if(_gone, NULL, {name})") for name in _ABOUT_MANAGER}
-        )
+        named = [name for name in _ABOUT_MANAGER if name in rows.columns]
+        kept = kept.withColumns({name: F.expr(f"if(_gone, NULL, {name})") for name in named})
     return kept.drop("_id", "_gone")
 
 

@@ -45,6 +45,10 @@ class Layer:
         """Whether a table of this name was ever begun here."""
         return self._folder.has(_status_file(name))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the table was published here, and its last write finished."""
+        return bool((self._status(name) or {}).get("complete"))
+
     def publish(
         self,
         name: str,
@@ -70,24 +74,36 @@ class Layer:
         self._folder.write_json(_status_file(name), status)
         logger.info("Wrote %s", self._folder.path(name))
 
-    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        built_from: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace a table with a function of its own rows, and keep no copy of either version.
 
         The new rows are first put aside. If the job stops while it overwrites the table, the
-        next call restores the table from them before it goes on.
+        next call restores the table from them before it goes on. The record of its inputs stays,
+        unless ``built_from`` replaces it.
         """
-        aside, note = self._folder.path(f"_rewrites/{name}.parquet"), f"_rewrites/{name}.json"
+        aside, note = self._rewrite_files(name)
         stopped = self._folder.read_json(note)
-        if stopped and not (self._status(name) or {}).get("complete"):
+        if stopped and not self.is_complete(name):
             self.publish(name, self.spark.read.parquet(aside), **stopped)
 
         self._folder.write_json(note, {})
         rows = write_parquet(change(self.read(name)), aside)
-        origin = {"built_from": (self._status(name) or {}).get("built_from")}
+        origin = {"built_from": built_from or (self._status(name) or {}).get("built_from")}
         self._folder.write_json(note, origin)
         self.publish(name, rows, **origin)
-        self._folder.write_json(note, {})
-        write_parquet(self.spark.range(0), aside)
+        self.clear_rewrite(name)
+
+    def clear_rewrite(self, name: str) -> None:
+        """Blank the rows that a ``rewrite`` of the table put aside, if there ever was one."""
+        aside, note = self._rewrite_files(name)
+        if self._folder.has(note):
+            self._folder.write_json(note, {})
+            write_parquet(self.spark.range(0), aside)
 
     def mark_unfinished(self, name: str) -> None:
         """Bar a table from readers, and have the next refresh rebuild it even when resuming."""
@@ -123,6 +139,9 @@ class Layer:
         compression = self.spark.conf.get(CSV_COMPRESSION_SETTING, "gzip" if is_large else "none")
         write_csv(rows, self.path(name, "csv"), compression)
 
+    def _rewrite_files(self, name: str) -> tuple[str, str]:
+        return self._folder.path(f"_rewrites/{name}.parquet"), f"_rewrites/{name}.json"
+
     def _sorted(self, name: str, stored: DataFrame, order: Sequence[Column]) -> DataFrame:
         if not order:
             return stored
