@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.concurrency import run_together
-from rosterlake.operators.joins import prefiltered
+from rosterlake.operators.joins import narrowed, shared_shuffles
 from rosterlake.operators.keyed import first_per_key, present
-from rosterlake.sources.stored_tables import BY_MONTH, StoredTable
+from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, unsorted_writes
 from rosterlake.sources.workspace import cached
 from rosterlake.staging.tables import stage_monthly_performance
 from rosterlake.warehouse.star import FACT_COLUMNS, REVIEW_KEY, with_kpis_and_employee
@@ -28,6 +28,8 @@ class CorrectedReviews:
     Corrections without an employee or a readable month go to the table ``quarantine``.
     """
 
+    _has_balanced_rows = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = StoredTable(spark, f"{root}/rows", BY_MONTH)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", "year(received_at)")
@@ -41,7 +43,8 @@ class CorrectedReviews:
                 "CAST(NULL AS TIMESTAMP_NTZ) AS received_at",
                 "false AS withdrawn",
             )
-            self.table.replace(self._rows_for(uncorrected, months=None))
+            rows = self._rows_for(uncorrected, months=None)
+            self.table.replace(rows, balanced=self._has_balanced_rows)
 
     def apply(self, corrections: DataFrame) -> list[int]:
         """Merge a load of raw corrections, and return the months rewritten, as ``yyyymm``."""
@@ -49,7 +52,8 @@ class CorrectedReviews:
         unusable = staged.where("employee_id IS NULL OR year_month IS NULL").select("raw.*")
         usable = present(staged, *REVIEW_KEY).drop("raw")
         jobs = [partial(self._merge, usable), partial(self._set_aside, unusable)]
-        return run_together(self.table.spark, jobs)[0]
+        with shared_shuffles(self.table.spark), unsorted_writes(self.table.spark):
+            return run_together(self.table.spark, jobs)[0]
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The current rows. ``correction_id`` is null on those that were never corrected."""
@@ -93,6 +97,8 @@ class CorrectedFact(CorrectedReviews):
     the ``kpis`` are stored by month when the table is started, and later ones are not looked at.
     """
 
+    _has_balanced_rows = True
+
     def __init__(
         self, spark: SparkSession, root: str, kpis: DataFrame, employees: DataFrame
     ) -> None:
@@ -107,7 +113,8 @@ class CorrectedFact(CorrectedReviews):
             partial(super().start_from, reviews),
             partial(self.kpis_by_month.fill_once, self._kpis),
         ]
-        run_together(self.table.spark, jobs)
+        with shared_shuffles(self.table.spark), unsorted_writes(self.table.spark):
+            run_together(self.table.spark, jobs)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """The current fact rows."""
@@ -116,6 +123,6 @@ class CorrectedFact(CorrectedReviews):
     def _rows_for(self, reviews: DataFrame, months: Sequence[int] | None) -> DataFrame:
         kpis = self._kpis
         if months is not None:
-            kpis = prefiltered(self.kpis_by_month.read(months), reviews, REVIEW_KEY)
+            kpis = narrowed(self.kpis_by_month.read(months), reviews, REVIEW_KEY)
         fact = with_kpis_and_employee(reviews, kpis, self._employees)
         return fact.select(*FACT_COLUMNS, *_PROVENANCE)

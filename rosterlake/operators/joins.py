@@ -28,6 +28,9 @@ ROWS_PER_TASK = 1_000_000
 # Unless this is off, Spark shuffles tables again that are dealt out by only some of the join keys.
 _NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
+# The rows of a Bloom filter, of 64 bits each. Their number is fixed, so it can always be broadcast.
+_FILTER_CELLS = 1 << 20
+
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -147,6 +150,26 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, wanted, keys, "left_semi") if is_broadcast_size(wanted) else rows
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``prefiltered`` for a load of any size, which is read once more and so should be stored."""
+    if is_broadcast_size(wanted.select(*keys)):
+        return prefiltered(rows, wanted, keys)
+    return _split_by_filter(rows, wanted, keys)[0]
+
+
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], condition: str = "true"
+) -> tuple[DataFrame, DataFrame]:
+    """A null-safe anti-join in two parts: the rows that stay in their tasks, and those that move.
+
+    Only rows whose keys may be unwanted are shuffled, so few of a large table are for a small load.
+    """
+    if is_broadcast_size(unwanted):
+        return join_null_safe(rows, unwanted, keys, "left_anti", condition), rows.limit(0)
+    suspects, others = _split_by_filter(rows, unwanted, keys)
+    return others, join_null_safe(suspects, unwanted, keys, "left_anti", condition)
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Spark's own test: the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -157,6 +180,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _split_by_filter(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be listed, and those whose keys are not, by a Bloom filter."""
+    cell, bits = unused_name("_cell", rows, listed), unused_name("_bits", rows)
+    hashed = f"xxhash64({', '.join(keys)})"
+    own_cell = F.expr(f"{hashed} & {_FILTER_CELLS - 1}")
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46))
+    cells = listed.groupBy(own_cell.alias(cell)).agg(F.expr(f"bit_or({own_bits}) AS {bits}"))
+    tested = rows.join(F.broadcast(cells), own_cell == F.col(cell), "left")
+    may_be_listed = F.expr(f"(({own_bits}) & ~ifnull({bits}, 0L)) = 0")
+    suspects, others = tested.where(may_be_listed), tested.where(~may_be_listed)
+    return suspects.drop(cell, bits), others.drop(cell, bits)
+
+
 def _hashable_columns(rows: DataFrame) -> list[str]:
     """Spark refuses to hash maps and variants, at any depth."""
     return [quoted(name) for name, sql_type in rows.dtypes if not _UNHASHABLE.search(sql_type)]

@@ -7,6 +7,7 @@ one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.errors import MissingTableError
-from rosterlake.operators.joins import estimated_bytes, is_broadcast_size, join_null_safe
+from rosterlake.operators.joins import estimated_bytes, without_keys
+from rosterlake.session import temporary_settings
 from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.parquet_files import write_parquet
 
@@ -23,8 +25,8 @@ from rosterlake.sources.parquet_files import write_parquet
 UNPARTITIONED = "0"
 BY_MONTH = "coalesce(year(year_month) * 100 + month(year_month), 0)"
 
-# A small load copies the rows it leaves alone from file to file, without a shuffle. Once the files
-# average less than this, they are shuffled after all, which merges them.
+# A load copies the rows it leaves alone from file to file, without a shuffle. Partitions that
+# average less than this are shuffled after all, which merges their files.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 # A load with less than one key for every so many stored bytes is written as a layer of changes.
@@ -44,6 +46,11 @@ NO_BATCH = -1
 _LAYER_COLUMNS = StructType().add("_layer", "long").add("_replaces", "boolean")
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """In a ``with`` block, tasks keep a file open per partition instead of sorting their rows."""
+    return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "48"})
+
+
 def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> str:
     """A partitioning into hash buckets of a column; by default one for each core of the cluster."""
     return f"pmod(xxhash64({column}), {buckets or spark.sparkContext.defaultParallelism})"
@@ -153,13 +160,19 @@ class StoredTable(_ManifestTable):
             self.replace(rows)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[int] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[int] | None = None,
+        batch_id: int | None = None,
+        *,
+        balanced: bool = False,
     ) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table.
 
         ``rows`` may be derived from this table. A partition that gets no rows ceases to exist.
+        Rows that are already ``balanced`` over their tasks are written from there, unshuffled.
         """
-        self._write(self._balanced(rows), partitions, batch_id)
+        self._write(rows if balanced else self._balanced(rows), partitions, batch_id)
 
     def upsert(
         self,
@@ -195,11 +208,12 @@ class StoredTable(_ManifestTable):
             self._write(self._balanced(layer), partitions, batch_id, keys=list(keys), **notes)
             return
 
-        others = join_null_safe(self._read(manifest, partitions), replacing, keys, "left_anti")
-        if size >= LARGE_FILE_BYTES * len(files.inputFiles()) and is_broadcast_size(replacing):
-            content = others.unionByName(self._balanced(rows))
+        staying, moving = without_keys(self._read(manifest, partitions), replacing, keys)
+        moving = moving.unionByName(rows)
+        if size >= LARGE_FILE_BYTES * len(layers):
+            content = staying.unionByName(self._balanced(moving))
         else:
-            content = self._balanced(others.unionByName(rows))
+            content = self._balanced(staying.unionByName(moving))
         self._write(content, partitions, batch_id, **notes)
 
     def purge(self) -> None:
@@ -225,8 +239,8 @@ class StoredTable(_ManifestTable):
         replaced = self._read_folders(manifest, changes, _LAYER_COLUMNS).where("_replaces")
         replaced = replaced.selectExpr(*manifest["keys"], "_layer AS _replaced_in")
         later = "_replaced_in > ifnull(_layer, 0)"
-        current = join_null_safe(rows, replaced, manifest["keys"], "left_anti", later)
-        return current.drop(*_LAYER_COLUMNS.names)
+        staying, moving = without_keys(rows, replaced, manifest["keys"], later)
+        return staying.unionByName(moving).drop(*_LAYER_COLUMNS.names)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """The rows with each large partition spread over many tasks and each small one in one."""
