@@ -96,7 +96,11 @@ def with_salt(
 
 
 def with_groups(
-    rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], group: str
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    group: str,
+    skewed_like: DataFrame | None = None,
 ) -> tuple[list[DataFrame], list[int | str]]:
     """The rows and the lookups with a new column ``group``, and how to ``repartition`` them by it.
 
@@ -104,7 +108,7 @@ def with_groups(
     gets a task for every ``ROWS_PER_TASK`` rows. Adaptive execution would go by their compressed
     size instead, and never make more tasks than the session has shuffle partitions.
     """
-    pieces, n_tasks = _layout(rows, keys)
+    pieces, n_tasks = _layout(rows if skewed_like is None else skewed_like, keys)
     own_piece, every_piece = (F.lit(0), F.lit(0)) if pieces is None else _salts(rows, pieces)
     salted = rows.withColumn(group, own_piece), *(t.withColumn(group, every_piece) for t in lookups)
     tables = [table.withColumn(group, F.xxhash64(*keys, group)) for table in salted]
@@ -152,7 +156,7 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``prefiltered`` for a load of any size, which is read once more and so should be stored."""
-    if is_broadcast_size(wanted.select(*keys)):
+    if is_broadcast_size(wanted.select(*keys)) or is_broadcast_size(rows):
         return prefiltered(rows, wanted, keys)
     return _split_by_filter(rows, wanted, keys)[0]
 

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.operators.joins import join_null_safe, prefiltered
-from rosterlake.sources.stored_tables import BY_MONTH, AppendTable, StoredTable, in_months
+from rosterlake.operators.joins import narrowed, shared_shuffles
+from rosterlake.sources.stored_tables import (
+    BY_MONTH,
+    AppendTable,
+    StoredTable,
+    in_months,
+    unsorted_writes,
+)
+from rosterlake.sources.workspace import cached
 from rosterlake.staging.tables import stage_monthly_performance, stage_role_kpis
 from rosterlake.streaming.live_table import LiveTable
-from rosterlake.warehouse.star import FACT_COLUMNS, FROM_KPIS, REVIEW_KEY, with_employee, with_kpis
+from rosterlake.warehouse.star import (
+    FACT_COLUMNS,
+    FROM_KPIS,
+    REVIEW_KEY,
+    joined_by_employee,
+    with_employee,
+)
 
 
 class LiveFact(LiveTable):
@@ -40,7 +53,8 @@ class LiveFact(LiveTable):
 
     def _create(self, empty_batch: DataFrame) -> None:
         self._arrivals.create(empty_batch.schema)
-        schema = self._as_fact(empty_batch, empty_batch).schema
+        described = with_employee(empty_batch, self._employees, skewed_like=empty_batch)
+        schema = described.select(*FACT_COLUMNS).schema
         self._paired.create(schema)
         self._waiting.create(schema)
 
@@ -51,23 +65,35 @@ class LiveFact(LiveTable):
         batch = self._arrivals.read(through=batch_id, after=batch_id - 1)
         months = self._arrivals.latest_partitions()
         earlier = self._arrivals.read(through=batch_id - 1, holding=months).where(in_months(months))
-        earlier = prefiltered(earlier, batch, REVIEW_KEY)
-        new_kpis = batch.where("NOT is_review")
-        all_kpis = earlier.where("NOT is_review").unionByName(new_kpis)
+        with (
+            shared_shuffles(self.spark),
+            unsorted_writes(self.spark),
+            cached(self._news(batch, earlier)) as news,
+        ):
+            self._paired.append(news.where("is_paired").select(*FACT_COLUMNS), batch_id)
+            waiting = news.where("NOT is_paired").select(*FACT_COLUMNS)
+            served = news.where("NOT is_new").select(*REVIEW_KEY).distinct()
+            self._waiting.upsert(waiting, REVIEW_KEY, months, replacing=served, batch_id=batch_id)
+
+    def _news(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """As fact rows, the pairs of which either side is new, and new reviews without a pair."""
+        reviews = _with_partners(_reviews(batch), _reviews(earlier), _kpis(batch), "is_new")
+        kpis = _with_partners(_kpis(batch), _kpis(earlier), _reviews(batch), "has_new_kpis")
+        is_news, all_reviews = "is_new OR has_new_kpis", _reviews(batch.unionByName(earlier))
+        rows = joined_by_employee(reviews, kpis, self._employees, is_news, skewed_like=all_reviews)
+        is_paired = F.isnotnull("has_new_kpis").alias("is_paired")
+        return rows.where(is_news).select(*FACT_COLUMNS, "is_new", is_paired)
+
+
+def _with_partners(new: DataFrame, earlier: DataFrame, others: DataFrame, flag: str) -> DataFrame:
+    """The new rows, with ``flag`` set, and the earlier ones that may pair with the ``others``."""
+    partners = narrowed(earlier, others, REVIEW_KEY).withColumn(flag, F.lit(False))
+    return new.withColumn(flag, F.lit(True)).unionByName(partners)
 
-        pairs = with_kpis(_reviews(earlier), new_kpis, "inner").unionByName(
-            with_kpis(_reviews(batch), all_kpis, "inner")
-        )
-        self._paired.append(self._as_fact(pairs, batch), batch_id)
 
-        measured = all_kpis.select(*REVIEW_KEY)
-        unpaired = join_null_safe(batch.where("is_review"), measured, REVIEW_KEY, "left_anti")
-        waiting = self._as_fact(unpaired, batch)
-        self._waiting.upsert(waiting, REVIEW_KEY, months, replacing=new_kpis, batch_id=batch_id)
-
-    def _as_fact(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
-        return with_employee(rows, self._employees, skewed_like=batch).select(*FACT_COLUMNS)
+def _reviews(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("is_review").drop("is_review", *FROM_KPIS)
 
 
-def _reviews(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("is_review").drop(*FROM_KPIS)
+def _kpis(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("NOT is_review").select(*REVIEW_KEY, *FROM_KPIS)

@@ -129,7 +129,11 @@ def with_kpis_and_employee(reviews: DataFrame, kpis: DataFrame, employees: DataF
 
 
 def joined_by_employee(
-    reviews: DataFrame, measures: DataFrame, employees: DataFrame, condition: str = "true"
+    reviews: DataFrame,
+    measures: DataFrame,
+    employees: DataFrame,
+    condition: str = "true",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Reviews with their month's ``measures`` that meet ``condition``, and the employee's columns.
 
@@ -138,7 +142,7 @@ def joined_by_employee(
     """
     ids, group = ["employee_id"], unused_name("_group", reviews, measures)
     lookups = [measures, employees.select(*ids, *FROM_EMPLOYEE)]
-    tables, dealing = with_groups(reviews, lookups, ids, group)
+    tables, dealing = with_groups(reviews, lookups, ids, group, skewed_like)
     reviews, measures, attributes = (table.repartition(*dealing) for table in tables)
     paired = join_in_groups(reviews, measures.hint("merge"), ids, group, ["year_month"], condition)
     return join_in_groups(paired, attributes, ids, group).drop(group)
