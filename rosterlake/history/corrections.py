@@ -111,7 +111,7 @@ class CorrectedFact(CorrectedReviews):
         """Store the uncorrected fact and the KPIs, unless they exist."""
         jobs = [
             partial(super().start_from, reviews),
-            partial(self.kpis_by_month.fill_once, self._kpis),
+            partial(self.kpis_by_month.fill_once, self._kpis, balanced=True),
         ]
         with shared_shuffles(self.table.spark), unsorted_writes(self.table.spark):
             run_together(self.table.spark, jobs)

@@ -10,10 +10,11 @@ from rosterlake.history.corrections import CorrectedFact
 from rosterlake.operators.keyed import union_all
 from rosterlake.plans.catalog import ANALYTICS_TABLES
 from rosterlake.sources.layer import Layer
-from rosterlake.sources.stored_tables import BY_MONTH, StoredTable
-from rosterlake.warehouse.tallies import add_up
+from rosterlake.sources.stored_tables import BY_MONTH, StoredTable, unsorted_writes
+from rosterlake.sources.workspace import cached
+from rosterlake.warehouse.tallies import add_up, row_tallies
 
-# The two tables of monthly tallies, with what each is grouped by.
+# The two tables of monthly tallies, with the columns that each is added up by.
 _TALLIES = {
     "groups": ("year_month", "training_bucket", "department", "job_role", "age_band"),
     "people": ("year_month", "employee_id", "manager_id"),
@@ -58,9 +59,12 @@ class CorrectedViews:
 
     def refresh(self) -> None:
         """Bring the tallies up to the fact, and publish all seven views as Parquet and CSV."""
-        run_together(self._spark, [partial(self._retally, name) for name in _TALLIES])
-        tallies = {name: table.read() for name, table in self._tallies.items()}
-        run_together(self._spark, [partial(self._publish, name, tallies) for name in _VIEWS])
+        with unsorted_writes(self._spark):
+            run_together(self._spark, [partial(self._retally, name) for name in _TALLIES])
+        people = add_up(self._tallies["people"].read(), ["employee_id", "manager_id"])
+        with cached(people):
+            tallies = {"groups": self._tallies["groups"].read(), "people": people}
+            run_together(self._spark, [partial(self._publish, name, tallies) for name in _VIEWS])
 
     def overview(self) -> DataFrame:
         """The published views in one table: a row per view and group, null for absent measures."""
@@ -82,7 +86,10 @@ class CorrectedViews:
         table, version = self._tallies[name], self._fact.table.version
         if table.batch_id < version:
             months = self._fact.table.changed_since(table.batch_id)
-            table.replace(add_up(self._fact.read(months), _TALLIES[name]), months, batch_id=version)
+            # Most people have one row a month, which a shuffle would not make any fewer.
+            per_row = name == "people"
+            rows = (row_tallies if per_row else add_up)(self._fact.read(months), _TALLIES[name])
+            table.replace(rows, months, batch_id=version, balanced=per_row)
 
     def _publish(self, name: str, tallies: dict[str, DataFrame]) -> None:
         view = ANALYTICS_TABLES[name]

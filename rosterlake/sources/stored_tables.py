@@ -154,10 +154,10 @@ class StoredTable(_ManifestTable):
         manifest = self._manifest()
         return self._read(manifest, None), manifest.get("batch_id", NO_BATCH)
 
-    def fill_once(self, rows: DataFrame) -> None:
+    def fill_once(self, rows: DataFrame, *, balanced: bool = False) -> None:
         """Store the rows, unless the table exists."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, balanced=balanced)
 
     def replace(
         self,

@@ -44,6 +44,12 @@ def as_tallies(rows: DataFrame) -> DataFrame:
     return _with_amounts(_with_bucket(rows), _OF_REVIEW | _OF_KPIS)
 
 
+def row_tallies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns of ``add_up``, with a tally for each row and therefore without a shuffle."""
+    amounts = (f"{name} + 0L AS {name}" for name in _AMOUNTS)
+    return as_tallies(rows).selectExpr(*keys, *amounts)
+
+
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per key, null included, from fact rows or finer tallies."""
     return as_tallies(rows).groupBy(*keys).agg(*(F.expr(f"sum({n}) AS {n}") for n in _AMOUNTS))
