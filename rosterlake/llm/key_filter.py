@@ -39,7 +39,7 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = _bits(keys)
-        return self.cells[keys & len(self.cells) - 1] & bits == bits
+        return self.cells.take(keys & len(self.cells) - 1) & bits == bits
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:

@@ -2,19 +2,23 @@
 
 This is a join and a sum, for keys that far outnumber the documents. They travel as one packed list
 per bucket rather than as a row each, and only a share of them is on the shuffle disks at a time.
+Their values come back the same way, and become rows once they are added up over all buckets.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from rosterlake.llm.arrays import offsets_of
+from rosterlake.llm.arrays import offsets_of, struct_of
 from rosterlake.llm.batches import released_shuffles, small_batches, store_in_batches
 from rosterlake.operators.keyed import union_all
 
@@ -23,8 +27,25 @@ KEYS_PER_BUCKET = 1 << 18
 
 _SHARES = 4
 
+# A document's keys as bytes, in a field per share, so that each share is read without the others.
+_FIELDS = [f"share_{share}" for share in range(_SHARES)]
+PACKED_LOOKUPS = f"STRUCT<{', '.join(f'{field}: BINARY' for field in _FIELDS)}>"
+
 # A list names each key's document by its distance, in 16 bits, from ``first``.
 _LISTS = "bucket BIGINT, piece BIGINT, first BIGINT, keys BINARY, distances BINARY"
+_RUN_LENGTH = 1 << 16
+
+# An answer names each document once. ``sums`` holds their doubles, one column after the other.
+_ANSWERS = "first BIGINT, distances BINARY, sums BINARY"
+
+
+def packed_lookups(keys: np.ndarray, owners: np.ndarray, n_documents: int) -> pa.StructArray:
+    """``PACKED_LOOKUPS`` for each document, from keys in any order and their documents' numbers."""
+    slots, n_slots = keys % _SHARES * n_documents + owners, _SHARES * n_documents
+    order = np.argsort(slots.astype(np.min_scalar_type(n_slots)), kind="stable")
+    lists = _packed(keys[order], offsets_of(np.bincount(slots, minlength=n_slots)))
+    shares = (lists.slice(share * n_documents, n_documents) for share in range(_SHARES))
+    return struct_of(**dict(zip(_FIELDS, shares)))
 
 
 def sums_by_document(documents: DataFrame, table: DataFrame) -> DataFrame:
@@ -32,42 +53,57 @@ def sums_by_document(documents: DataFrame, table: DataFrame) -> DataFrame:
 
     ``table`` has one row per ``key``. A key counts as often as it is listed, and a document with
     no known key gets no row. Both inputs are read several times, so they should be stored.
+    ``lookups`` is an array of keys or, which is faster to read, ``PACKED_LOOKUPS``.
     """
-    spark, documents = documents.sparkSession, documents.select("document", "lookups")
+    spark, documents = documents.sparkSession, _as_packed(documents.select("document", "lookups"))
     names = [name for name in table.columns if name != "key"]
     schema = ", ".join(["document BIGINT", *(f"{name} DOUBLE" for name in names)])
     sums = [F.sum(name).alias(name) for name in names]
     n_rows = table.count()
-    n_keys = n_rows and documents.agg(F.sum(F.array_size("lookups"))).first()[0]
+    n_bytes = " + ".join(f"octet_length(lookups.{field})" for field in _FIELDS)
+    n_keys = n_rows and documents.selectExpr(f"sum({n_bytes}) div 8").first()[0]
     if not n_keys:
         return spark.createDataFrame([], schema).limit(0)
 
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = _SHARES * max(4 * n_partitions, (n_keys + n_rows) // KEYS_PER_BUCKET // _SHARES)
+    n_buckets = _SHARES * max(n_partitions, (n_keys + n_rows) // KEYS_PER_BUCKET // _SHARES)
     hot = _pieces_of_hot_buckets(documents, n_buckets)
     table = table.withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
     table = table.withColumn("piece", F.expr(_every_piece(hot)))
 
     def look_up(share: int) -> DataFrame:
-        deal = partial(_deal, share=share, n_buckets=n_buckets, hot=hot)
-        wanted = documents.mapInArrow(deal, _LISTS).groupBy("bucket", "piece")
+        keys = documents.selectExpr("document", f"lookups.{_FIELDS[share]} AS keys")
+        deal = partial(_deal, n_buckets=n_buckets, hot=hot)
+        wanted = keys.mapInArrow(deal, _LISTS).groupBy("bucket", "piece")
         offered = table.where(F.col("bucket") % _SHARES == share).groupBy("bucket", "piece")
-        found = wanted.cogroup(offered).applyInArrow(_match, schema)
-        return store_in_batches(found.groupBy("document").agg(*sums))
+        answers = wanted.cogroup(offered).applyInArrow(_match, _ANSWERS)
+        by_run = answers.repartition("first").sortWithinPartitions("first")
+        return store_in_batches(by_run.mapInArrow(partial(_add_up, names=names), schema))
 
     with released_shuffles(spark):
         return union_all(map(look_up, range(_SHARES))).groupBy("document").agg(*sums)
 
 
+def _as_packed(documents: DataFrame) -> DataFrame:
+    def pack(lists: pa.Array) -> pa.Array:
+        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        return packed_lookups(lists.flatten().to_numpy(), owners, len(lists))
+
+    if not isinstance(documents.schema["lookups"].dataType, ArrayType):
+        return documents
+    return documents.withColumn("lookups", F.arrow_udf(pack, PACKED_LOOKUPS)("lookups"))
+
+
 def _pieces_of_hot_buckets(documents: DataFrame, n_buckets: int) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.zeros(n_buckets, np.int64)
         for batch in batches:
-            buckets = batch["lookups"].flatten().to_numpy() % n_buckets
-            sizes += np.bincount(buckets, minlength=n_buckets)
+            for share in batch.columns:
+                sizes += np.bincount(_unpacked(share)[0] % n_buckets, minlength=n_buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
 
-    sizes = documents.mapInArrow(count, "bucket BIGINT, size BIGINT").groupBy("bucket")
+    shares = _as_packed(documents).select("lookups.*")
+    sizes = shares.mapInArrow(count, "bucket BIGINT, size BIGINT").groupBy("bucket")
     pieces = sizes.agg(F.expr(f"sum(size) div {KEYS_PER_BUCKET} AS pieces"))
     with small_batches(documents.sparkSession):
         return dict(pieces.where("pieces > 1").collect())
@@ -79,16 +115,14 @@ def _every_piece(hot: dict[int, int]) -> str:
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], share: int, n_buckets: int, hot: dict[int, int]
+    batches: Iterator[pa.RecordBatch], n_buckets: int, hot: dict[int, int]
 ) -> Iterator[pa.RecordBatch]:
     """The keys of one share, as a list per piece of a bucket and run of documents."""
     n_pieces = np.ones(n_buckets, np.int64)
     n_pieces[list(hot)] = list(hot.values())
     for batch in batches:
-        keys = batch["lookups"].flatten().to_numpy()
-        sizes = batch["lookups"].value_lengths().fill_null(0).to_numpy()
-        chosen = np.flatnonzero(keys % _SHARES == share)
-        keys, owners = keys[chosen], np.repeat(batch["document"].to_numpy(), sizes)[chosen]
+        keys, sizes = _unpacked(batch["keys"])
+        owners = np.repeat(batch["document"].to_numpy(), sizes)
         buckets = keys % n_buckets
         slots = owners % n_pieces[buckets] * n_buckets + buckets
         firsts = owners >> 16 << 16
@@ -103,27 +137,79 @@ def _deal(
                     "piece": used // n_buckets,
                     "first": np.full(len(used), first),
                     "keys": _packed(keys[run], offsets),
-                    "distances": _packed((owners[run] - first).astype(np.uint16), offsets),
+                    "distances": _packed_distances(owners[run] - first, offsets),
                 }
             )
 
 
 def _match(lists: pa.Table, offered: pa.Table) -> pa.Table:
-    packed = lists["keys"].to_pylist()
-    keys = np.frombuffer(b"".join(packed), np.int64)
-    owners = np.repeat(lists["first"].to_numpy(), [len(some) // keys.itemsize for some in packed])
-    owners += np.frombuffer(b"".join(lists["distances"].to_pylist()), np.uint16)
+    """One answer for each run of documents that lists a key which is offered."""
+    lists = lists.sort_by("first")
+    keys, sizes = _unpacked(lists["keys"])
+    owners = np.repeat(lists["first"].to_numpy(), sizes)
+    owners += np.frombuffer(b"".join(_unpacked_distances(lists["distances"])), np.uint16)
     places = pd.Index(offered["key"].to_numpy()).get_indexer(keys)
     rows, documents = pd.factorize(owners[places >= 0])
     values = offered.drop_columns(["key", "bucket", "piece"]).take(places[places >= 0])
-    sums = {
-        name: np.bincount(rows, values[name].to_numpy()).astype(float)
-        for name in values.column_names
-    }
-    return pa.table({"document": documents, **sums})
+    sums = np.array([np.bincount(rows, column.to_numpy()) for column in values.columns], float)
+    distances = documents % _RUN_LENGTH
+    runs, firsts = pd.factorize(documents - distances)
+    offsets = offsets_of(np.bincount(runs))
+    return pa.table(
+        {
+            "first": firsts,
+            "distances": _packed_distances(distances, offsets),
+            "sums": _compressed(sums, offsets),
+        }
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row per document, from answers sorted by run. Only one run's totals are held at once."""
+    answers = chain.from_iterable(
+        zip(firsts.to_pylist(), _unpacked_distances(distances), _decompressed(sums))
+        for firsts, distances, sums in (batch.columns for batch in batches)
+    )
+    for first, of_run in groupby(answers, itemgetter(0)):
+        totals, found = np.zeros((len(names), _RUN_LENGTH)), np.zeros(_RUN_LENGTH, bool)
+        for _, distances, sums in of_run:
+            places = distances.astype(np.intp)
+            found[places] = True
+            for total, column in zip(totals, np.frombuffer(sums).reshape(len(names), -1)):
+                total[places] += column
+        columns = [first + np.flatnonzero(found), *(total[found] for total in totals)]
+        yield pa.record_batch(columns, ["document", *names])
 
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
     buffers = [None, bounds, pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of packed lists, laid end to end, and the number in each list."""
+    packed = lists.to_pylist()
+    keys = np.frombuffer(b"".join(packed), np.int64)
+    return keys, np.fromiter(map(len, packed), np.int64) // keys.itemsize
+
+
+def _packed_distances(distances: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Lists that are not empty, as steps modulo 2 ** 16, which are small and compress well."""
+    steps = np.diff(distances, prepend=0)
+    steps[offsets[:-1]] = distances[offsets[:-1]]
+    return _compressed(steps.astype(np.uint16), offsets)
+
+
+def _unpacked_distances(lists: pa.Array) -> Iterator[np.ndarray]:
+    for steps in _decompressed(lists):
+        yield np.frombuffer(steps, np.uint16).cumsum(dtype=np.uint16)
+
+
+def _compressed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    lists = (values[..., start:stop].tobytes() for start, stop in pairwise(offsets))
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, lists), pa.binary())
+
+
+def _decompressed(lists: pa.Array) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, lists.to_pylist())

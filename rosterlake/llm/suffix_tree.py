@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.arrays import lists_by_owner, offsets_of, struct_of
 from rosterlake.llm.batches import released_shuffles, store_in_batches
 from rosterlake.llm.key_filter import KeyFilter
-from rosterlake.llm.lookups import sums_by_document
+from rosterlake.llm.lookups import PACKED_LOOKUPS, packed_lookups, sums_by_document
 from rosterlake.llm.model_files import load_arrays, save_arrays
 from rosterlake.llm.words import NON_SPACE, chunks, map_texts, split_words
 from rosterlake.operators.joins import join_salted
@@ -48,7 +48,7 @@ CACHED_WEIGHTS = 1 << 19
 _COUNTING_BYTES = 2 << 20
 _TOKENS_PER_BUCKET = 1 << 19
 _WEIGHTS = ("n_known", "n_in_context", "log_weight", "lift")
-_PARTIAL_SCORE = f"n_tokens BIGINT, {' DOUBLE, '.join(_WEIGHTS)} DOUBLE, lookups ARRAY<BIGINT>"
+_PARTIAL_SCORE = f"n_tokens BIGINT, {' DOUBLE, '.join(_WEIGHTS)} DOUBLE, lookups {PACKED_LOOKUPS}"
 _PARTIAL_COUNTS = "bucket BIGINT, context ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<INT>"
 
 
@@ -186,25 +186,28 @@ class _WeightCache:
 
     def score_partly(self, texts: pa.Array) -> pa.Array:
         """The sums of each text's cached weights, and the keys that are left to look up."""
-        keys, owners = _tokens(texts)
-        candidates = []
-        for length in range(1, self.depth + 2):
-            starts = np.flatnonzero(_in_one_text(owners, length) & self.weighted.may_hold(keys))
-            candidates.append((keys[starts], owners[starts]))
+        distinct, ids, owners = _tokens(texts)
+        # Single tokens repeat so often that it pays to look for each distinct one only once.
+        keys, places = distinct[ids], self.keys.get_indexer(distinct)[ids]
+        starts = np.flatnonzero(self.weighted.may_hold(distinct)[ids])
+        candidates = [(keys[starts], owners[starts], places[starts])]
+        for length in range(2, self.depth + 2):
             keys = _key_of(keys[:-1], keys[1:])
-        keys, holders = map(np.concatenate, zip(*candidates))
-        places = self.keys.get_indexer(keys)
-        hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        misses = misses[np.argsort(holders[misses], kind="stable")]
-        places, hit_holders = places[hits], holders[hits]
-        return struct_of(
-            n_tokens=np.bincount(owners),
-            **{
-                name: np.bincount(hit_holders, self.weights[name][places], len(texts)).astype(float)
-                for name in _WEIGHTS
-            },
-            lookups=lists_by_owner(pa.array(keys[misses]), holders[misses], len(texts)),
-        )
+            starts = np.flatnonzero(_in_one_text(owners, length) & self.weighted.may_hold(keys))
+            grams = keys[starts]
+            candidates.append((grams, owners[starts], self.keys.get_indexer(grams)))
+
+        sums, left = {name: np.zeros(len(texts)) for name in _WEIGHTS}, []
+        for keys, holders, places in candidates:
+            hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            left.append((keys[misses], holders[misses]))
+            places, bounds = places[hits], np.searchsorted(holders[hits], range(len(texts) + 1))
+            scored = np.flatnonzero(np.diff(bounds))
+            for name, weights in self.weights.items():
+                found = weights.take(places)
+                sums[name][scored] += np.add.reduceat(found, bounds[scored], dtype=float)
+        lookups = packed_lookups(*map(np.concatenate, zip(*left)), len(texts))
+        return struct_of(n_tokens=np.bincount(owners), **sums, lookups=lookups)
 
 
 def _root_total(n_tokens: int, n_distinct: int) -> float:
@@ -273,7 +276,8 @@ def _count_grams(
     n_buckets = max(8 * n_partitions, n_tokens // _TOKENS_PER_BUCKET)
 
     def count_partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, owners in _counting_chunks(batches):
+        for distinct, ids, owners in _counting_chunks(batches):
+            keys = distinct[ids]
             for _ in range(depth - 1):
                 keys = _key_of(keys[:-1], keys[1:])
             # A gram occurs no more often than its context or its suffix.
@@ -309,24 +313,24 @@ def _bucketed(grams: dict[str, np.ndarray], n_buckets: int) -> pa.RecordBatch:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, _ in _counting_chunks(batches):
-        yield pa.record_batch(pc.value_counts(keys).flatten(), ["key", "count"])
+    for distinct, ids, _ in _counting_chunks(batches):
+        yield pa.record_batch([distinct, np.bincount(ids)], ["key", "count"])
 
 
-def _counting_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _counting_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in batches:
         for run in chunks(batch["text"], _COUNTING_BYTES):
             yield _tokens(batch["text"][run])
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each token, and the number of its text."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of the distinct tokens; each token as an index into them; the number of its text."""
     words = split_words(texts, NON_SPACE)
     ids, distinct = words.encoded()
     spellings = [*distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False), END.encode()]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-    keys = np.insert(hashes[ids], offsets_of(words.counts)[1:], hashes[-1])
-    return keys, np.repeat(np.arange(len(texts)), words.counts + 1)
+    ids = np.insert(ids, offsets_of(words.counts)[1:], len(distinct)).astype(np.intp)
+    return hashes, ids, np.repeat(np.arange(len(texts)), words.counts + 1)
 
 
 def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

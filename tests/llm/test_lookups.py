@@ -6,6 +6,7 @@ from rosterlake.llm.key_filter import KeyFilter
 from rosterlake.llm.suffix_tree import Growth, SuffixTreeModel
 from tests.llm.support import documents
 from tests.support import assert_same_rows
+from tests.volume.support import shuffled_rows
 
 
 def test_sums_hold_for_hot_repeated_and_unknown_keys(spark, monkeypatch):
@@ -23,6 +24,18 @@ def test_sums_hold_for_hot_repeated_and_unknown_keys(spark, monkeypatch):
     )
 
 
+def test_the_buckets_answer_without_a_row_per_document(spark):
+    n_documents, found = 70_000, []
+    docs = spark.range(n_documents, numPartitions=2).selectExpr(
+        "id AS document", "sequence(id % 7, id % 7 + 19) AS lookups"
+    )
+    table = spark.range(30).selectExpr("id AS key", "1 AS one", "id / 2 AS half")
+    moved = shuffled_rows(spark, lambda: found.append(lookups.sums_by_document(docs, table)))
+    assert moved < n_documents / 100
+    assert found[0].count() == n_documents
+    assert found[0].where("one = 20 AND half = 95 + document % 7 * 10").count() == n_documents
+
+
 def test_scoring_makes_no_row_per_gram(spark, monkeypatch):
     monkeypatch.setattr("rosterlake.llm.suffix_tree.CACHED_WEIGHTS", 0)
     docs = documents(spark, ["a b a"])
