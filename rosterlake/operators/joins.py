@@ -108,12 +108,23 @@ def with_groups(
     gets a task for every ``ROWS_PER_TASK`` rows. Adaptive execution would go by their compressed
     size instead, and never make more tasks than the session has shuffle partitions.
     """
-    pieces, n_tasks = _layout(rows if skewed_like is None else skewed_like, keys)
-    own_piece, every_piece = (F.lit(0), F.lit(0)) if pieces is None else _salts(rows, pieces)
-    salted = rows.withColumn(group, own_piece), *(t.withColumn(group, every_piece) for t in lookups)
-    tables = [table.withColumn(group, F.xxhash64(*keys, group)) for table in salted]
-    at_least = min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
-    return tables, [n_tasks, group] if n_tasks > at_least else [group]
+    tables, hashed, n_tasks = _in_pieces(rows, lookups, keys, group, skewed_like)
+    return [table.withColumn(group, hashed) for table in tables], [*n_tasks, group]
+
+
+def dealt_in_groups(
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    group: str,
+    skewed_like: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The tables of ``with_groups``, each repartitioned.
+
+    Hashes do not compress, so ``group`` is computed after the shuffle instead of travelling in it.
+    """
+    tables, hashed, n_tasks = _in_pieces(rows, lookups, keys, group, skewed_like)
+    return [table.repartition(*n_tasks, hashed).withColumn(group, hashed) for table in tables]
 
 
 def join_in_groups(
@@ -124,7 +135,7 @@ def join_in_groups(
     more_keys: Sequence[str] = (),
     condition: str = "true",
 ) -> DataFrame:
-    """A null-safe left join of tables that were dealt out ``with_groups`` of ``keys``.
+    """A null-safe left join of tables that were ``dealt_in_groups`` of ``keys``.
 
     Under ``shared_shuffles``, any number of such joins move no row, whatever their ``more_keys``.
     """
@@ -208,6 +219,24 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_pieces(
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    salt: str,
+    skewed_like: DataFrame | None,
+) -> tuple[list[DataFrame], Column, list[int]]:
+    """The tables, salted if a key is hot; a row's group; and the number of tasks, if it is high."""
+    pieces, n_tasks = _layout(rows if skewed_like is None else skewed_like, keys)
+    at_least = min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+    fixed = [n_tasks] if n_tasks > at_least else []
+    if pieces is None:
+        return [rows, *lookups], F.xxhash64(*keys, F.lit(0)), fixed
+    own_piece, every_piece = _salts(rows, pieces)
+    salted = [rows.withColumn(salt, own_piece), *(t.withColumn(salt, every_piece) for t in lookups)]
+    return salted, F.xxhash64(*keys, salt), fixed
+
+
 def _salts(rows: DataFrame, pieces: Column, spread_by: Sequence[str] = ()) -> tuple[Column, Column]:
     """The piece that a row goes to, and all those that a lookup row is copied to."""
     own_hash = F.hash(*(spread_by or _hashable_columns(rows)))

@@ -71,7 +71,8 @@ def refresh_staging(
 
     All exports are checked before anything is written, so a missing file or column, an unclosed
     quote or an over-long record leaves the layer as it was. ``single_line`` names the exports
-    without line breaks in their values, whose files can be shared between tasks.
+    without line breaks in their values, whose files can be shared between tasks. With ``resume``,
+    an unchanged export whose table is complete is not read again.
     """
     as_of = as_of or date.today()
     raw, staging = Folder(spark, raw_dir), Layer(spark, staging_dir)
@@ -79,6 +80,8 @@ def refresh_staging(
     def prepare(table: str) -> Callable[[], Refreshed]:
         path = raw.path(f"{table}.csv")
         built_from = {"export": fingerprint(spark, path), "as_of": as_of.isoformat()}
+        if resume and staging.is_current(table, built_from):
+            return partial(_counted, staging, STAGING, table, rebuilt=False)
         export = read_export(spark, path, EXPORTS[table], single_line=table in single_line)
         build = partial(stage, table, export, as_of)
         return partial(_refresh_table, staging, STAGING, table, build, built_from, resume)
@@ -162,6 +165,10 @@ def _refresh_table(
     rebuilt = not (resume and layer.is_current(table, built_from))
     if rebuilt:
         layer.publish(table, build(), order, built_from)
+    return _counted(layer, layer_name, table, rebuilt)
+
+
+def _counted(layer: Layer, layer_name: str, table: str, rebuilt: bool) -> Refreshed:
     row_count = layer.read(table).count()
     logger.info("%s %s has %d rows", "New" if rebuilt else "Unchanged", table, row_count)
     return Refreshed(layer_name, table, row_count, rebuilt)

@@ -25,6 +25,9 @@ _ONE_TASK_BYTES = 1024 * 1024
 PLAIN_CSV_BYTES = 16 * 1024 * 1024
 CSV_COMPRESSION_SETTING = "spark.rosterlake.csv.compression"
 
+# Published Parquet is Zstandard, which is smaller than Snappy, unless the session names a codec.
+PARQUET_COMPRESSION_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class Layer:
     """Tables stored as ``<name>.parquet`` and ``<name>.csv`` under one root.
@@ -62,13 +65,14 @@ class Layer:
         the cached result of the sort. Files taken in name order give the rows in ``order``.
         ``built_from`` describes the inputs, for ``is_current``.
         """
+        compression = self.spark.conf.get(PARQUET_COMPRESSION_SETTING, "zstd")
         self.mark_unfinished(name)
         if order:
             with cached(rows.orderBy(*order)) as in_order:
-                stored = write_parquet(in_order, self.path(name))
+                stored = write_parquet(in_order, self.path(name), compression)
                 self._write_csv(name, in_order)
         else:
-            stored = write_parquet(rows, self.path(name))
+            stored = write_parquet(rows, self.path(name), compression)
             self._write_csv(name, stored)
         status = {"complete": True, "built_from": built_from, "schema": stored.schema.jsonValue()}
         self._folder.write_json(_status_file(name), status)

@@ -11,9 +11,9 @@ from rosterlake.sources.filesystem import Folder
 from rosterlake.sources.layouts import SCHEMAS
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that its rows are computed once."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

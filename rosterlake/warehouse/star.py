@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import (
+    dealt_in_groups,
     estimated_bytes,
     join_in_groups,
     join_salted,
     shares_shuffles,
-    with_groups,
 )
 from rosterlake.operators.keyed import present, unused_name
 from rosterlake.staging.tables import first_listed
@@ -142,8 +142,7 @@ def joined_by_employee(
     """
     ids, group = ["employee_id"], unused_name("_group", reviews, measures)
     lookups = [measures, employees.select(*ids, *FROM_EMPLOYEE)]
-    tables, dealing = with_groups(reviews, lookups, ids, group, skewed_like)
-    reviews, measures, attributes = (table.repartition(*dealing) for table in tables)
+    reviews, measures, attributes = dealt_in_groups(reviews, lookups, ids, group, skewed_like)
     paired = join_in_groups(reviews, measures.hint("merge"), ids, group, ["year_month"], condition)
     return join_in_groups(paired, attributes, ids, group).drop(group)
 

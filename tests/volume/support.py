@@ -1,18 +1,26 @@
-"""How many rows a job moves, from the session's own record of its stages."""
+"""How much a job moves, from the session's own record of its stages."""
 
 from collections.abc import Callable
 
 
 def shuffled_rows(spark, job: Callable[[], object]) -> int:
-    before = _shuffled_by_stage(spark)
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def shuffled_bytes(spark, job: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job: Callable[[], object]) -> list:
+    before = _stages(spark)
     job()
-    return sum(rows for stage, rows in _shuffled_by_stage(spark).items() if stage not in before)
+    return [stage for number, stage in _stages(spark).items() if number not in before]
 
 
-def _shuffled_by_stage(spark) -> dict[int, int]:
+def _stages(spark) -> dict:
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     context.listenerBus().waitUntilEmpty()
     no_quantiles = gateway.new_array(gateway.jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     listed = gateway.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}
+    return {stage.stageId(): stage for stage in listed}

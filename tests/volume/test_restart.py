@@ -1,6 +1,17 @@
+import pyarrow.parquet as pq
+import pytest
+
+from rosterlake.dataset import EXPORT_DAY
+from rosterlake.errors import MalformedExportError
+from rosterlake.operators.joins import shared_shuffles, with_salt
 from rosterlake.plans.catalog import FACT
-from rosterlake.plans.refresh import refresh_analytics
+from rosterlake.plans.refresh import refresh_analytics, refresh_staging
+from rosterlake.session import temporary_settings
+from rosterlake.sources.layer import Layer
+from rosterlake.sources.layouts import EXPORTS
 from rosterlake.sources.workspace import save
+from rosterlake.warehouse.star import REVIEW_KEY, joined_by_employee
+from tests.volume.support import shuffled_bytes
 
 
 def test_a_resumed_refresh_keeps_a_gzipped_fact(spark, chain, tmp_path, monkeypatch):
@@ -13,3 +24,49 @@ def test_a_resumed_refresh_keeps_a_gzipped_fact(spark, chain, tmp_path, monkeypa
     (entry,) = refresh_analytics(spark, root, root, tables=[FACT], resume=True)
     assert parts and not entry.rebuilt
     assert set(tmp_path.glob(f"{FACT}.csv/part-*")) == parts
+
+
+def test_a_resumed_refresh_reads_only_changed_exports(spark, tmp_path, monkeypatch):
+    export, header = tmp_path / "stores.csv", ",".join(EXPORTS["stores"].columns)
+    export.write_text(f"{header}\nS1,,,,,,\n")
+
+    def resume():
+        folders = str(tmp_path), str(tmp_path / "staging")
+        (entry,) = refresh_staging(spark, *folders, EXPORT_DAY, resume=True, tables=["stores"])
+        return entry.rebuilt, entry.row_count
+
+    assert resume() == (True, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr("rosterlake.plans.refresh.read_export", lambda *_, **__: pytest.fail("read"))
+        assert resume() == (False, 1)
+    # The unclosed quote is made up for the test.
+    export.write_text(f'{header}\nS1,"open,,,,,\n')
+    with pytest.raises(MalformedExportError):
+        resume()
+
+
+@pytest.mark.parametrize("number", ["id", "if(id % 3 = 0, 0, id)"])
+def test_the_fact_shuffles_little_more_than_its_reviews(spark, chain, no_broadcasts, number):
+    """Only a hot id adds anything to the rows: the salt that spreads it."""
+    reviews = spark.range(200_000, numPartitions=2).selectExpr(
+        f"concat('E', {number}) AS employee_id", "DATE '2024-01-01' AS year_month", "id AS bonus"
+    )
+    kpis = chain.all_staged()["role_kpis"].select(*REVIEW_KEY, "productivity_index")
+
+    def moved(rows):
+        return shuffled_bytes(spark, rows.write.format("noop").mode("overwrite").save)
+
+    salted, _, keys = with_salt(reviews, kpis, ["employee_id"])
+    with shared_shuffles(spark):
+        fact = joined_by_employee(reviews, kpis, chain.employees)
+        assert moved(fact) < 1.2 * moved(salted.repartition(*keys))
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_published_parquet_is_zstd_unless_told_otherwise(spark, tmp_path, settings, codec):
+    with temporary_settings(spark, settings):
+        Layer(spark, str(tmp_path)).publish("numbers", spark.range(10, numPartitions=1))
+    (part,) = tmp_path.glob("numbers.parquet/part-*")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == codec
